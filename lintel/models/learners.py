@@ -1,0 +1,231 @@
+"""The learners that MLlib provides, behind the same interface as ridge regression.
+
+MLlib's trees visit every feature of every row, so their cost would grow with the number of
+place names. A leaf must hold `min_leaf_share` of the rows, hence a rarer slot can never be
+split on, and leaving such slots out bounds the width without changing the choice of splits.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Any, ClassVar
+
+import numpy as np
+from pyspark.ml import Model
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lintel.functions.basics import total
+from lintel.functions.randomness import SEED
+from lintel.models.training_set import TrainingSet, with_features
+from lintel.operators.sizing import concurrently
+from lintel.operators.splits import with_holdout
+from lintel.sources.workspace import materialize
+
+# MLlib grows no deeper trees than this.
+MAX_TREE_DEPTH = 30
+N_SPLIT_CANDIDATES = 64
+
+_MODEL_TYPES = {
+    kind.__name__: kind
+    for kind in (
+        GBTClassificationModel,
+        GBTRegressionModel,
+        LogisticRegressionModel,
+        RandomForestClassificationModel,
+        RandomForestRegressionModel,
+    )
+}
+
+
+@dataclass(frozen=True)
+class MllibPredictor:
+    """One MLlib model, or one binary model per class, on the features at `ordinals` (None for all)."""
+
+    models: list[Model]
+    ordinals: list[int] | None
+
+    def apply(self, encoded: DataFrame) -> DataFrame:
+        """Add `output`."""
+        rows, outputs = with_features(encoded, self.ordinals), []
+        for index, model in enumerate(self.models):
+            name = f"_output_{index}"
+            if model.hasParam("probabilityCol"):
+                columns = {model.probabilityCol: name, model.rawPredictionCol: "", model.predictionCol: ""}
+                outputs.append(vector_to_array(F.col(name)))
+            else:
+                columns = {model.predictionCol: name}
+                outputs.append(F.col(name))
+            rows = model.transform(rows, columns)
+        if len(outputs) > 1:
+            scores = [probabilities[1] for probabilities in outputs]
+            outputs = [F.array(*[score / total(scores) for score in scores])]
+        return rows.select(*encoded.columns, outputs[0].alias("output"))
+
+    def importances(self, width: int) -> list[float]:
+        """Per feature: its share of the trees' gain, or its mean absolute weight over the classes."""
+        if isinstance(self.models[0], LogisticRegressionModel):
+            return np.abs(self.models[0].coefficientMatrix.toArray()).mean(axis=0).tolist()
+        shares = np.zeros(width)
+        shares[self.ordinals] = np.mean([model.featureImportances.toArray() for model in self.models], axis=0)
+        return shares.tolist()
+
+    def save(self, folder: str) -> dict[str, Any]:
+        """Write the models in MLlib's format."""
+        numbered = enumerate(self.models)
+        concurrently(SparkSession.active(), lambda item: item[1].save(f"{folder}/{item[0]}"), numbered)
+        return {"kind": "mllib", "types": [type(model).__name__ for model in self.models], "ordinals": self.ordinals}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, types: Sequence[str], ordinals: list[int] | None) -> MllibPredictor:
+        """Read what `save` wrote and returned."""
+        return cls(concurrently(spark, lambda item: _MODEL_TYPES[item[1]].load(f"{folder}/{item[0]}"), enumerate(types)), ordinals)
+
+
+@dataclass(frozen=True)
+class Forest:
+    """A random forest on bootstrap resamples. `max_features` is an MLlib subset strategy or a share."""
+
+    name: ClassVar[str] = "RandomForest"
+    n_estimators: int = 100
+    max_depth: int | None = 10
+    min_samples_split: int = 2
+    max_features: str | float = "all"
+    min_leaf_share: float = 0.005
+    seed: int = SEED
+
+    def fit(self, data: TrainingSet) -> MllibPredictor:
+        """Learn a number or a class."""
+        ordinals = data.preprocessor.common_features(self.min_leaf_share)
+        estimator = (RandomForestClassifier if data.n_classes else RandomForestRegressor)(
+            labelCol="target",
+            numTrees=self.n_estimators,
+            maxDepth=self.max_depth or MAX_TREE_DEPTH,
+            minInstancesPerNode=math.ceil(self.min_samples_split / 2),
+            minWeightFractionPerNode=self.min_leaf_share,
+            featureSubsetStrategy=str(self.max_features),
+            maxBins=N_SPLIT_CANDIDATES,
+            seed=self.seed,
+        )
+        return MllibPredictor([estimator.fit(data.for_mllib(ordinals, rows_per_task=1_500))], ordinals)
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Gradient-boosted trees. MLlib boosts two classes only, so each class is set against the rest."""
+
+    name: ClassVar[str] = "GradientBoosting"
+    n_estimators: int = 100
+    learning_rate: float = 0.1
+    max_depth: int = 3
+    subsample: float = 1.0
+    min_leaf_share: float = 0.002
+    seed: int = SEED
+
+    def fit(self, data: TrainingSet) -> MllibPredictor:
+        """Learn a number or a class."""
+        ordinals, rows = self.prepare(data)
+        if not data.n_classes:
+            return MllibPredictor([GBTRegressor(**self._settings()).fit(rows)], ordinals)
+        models = concurrently(rows.sparkSession, lambda index: self.fit_class(rows, index), range(data.n_classes))
+        return MllibPredictor(models, ordinals)
+
+    def prepare(self, data: TrainingSet) -> tuple[list[int], DataFrame]:
+        """The features that can be split on, and the rows laid out for MLlib."""
+        ordinals = data.preprocessor.common_features(self.min_leaf_share)
+        return ordinals, data.for_mllib(ordinals, rows_per_task=15_000)
+
+    def fit_class(self, rows: DataFrame, index: int) -> GBTClassificationModel:
+        """Tell one class from all others."""
+        return GBTClassifier(**self._settings()).fit(_against_rest(rows, index))
+
+    def _settings(self) -> dict[str, Any]:
+        return {
+            "labelCol": "target",
+            "maxIter": self.n_estimators,
+            "stepSize": self.learning_rate,
+            "maxDepth": self.max_depth,
+            "subsamplingRate": self.subsample,
+            "minWeightFractionPerNode": self.min_leaf_share,
+            "maxBins": N_SPLIT_CANDIDATES,
+            "seed": self.seed,
+        }
+
+
+@dataclass(frozen=True)
+class EarlyStoppedBoosting:
+    """Boosted classification in which each class keeps the rounds that serve a hold-out set best."""
+
+    name: ClassVar[str] = "GradientBoosting"
+    boosting: Boosting = Boosting(n_estimators=500, learning_rate=0.3, max_depth=6)
+    patience: int = 20
+    holdout_share: float = 0.15
+
+    def fit(self, data: TrainingSet) -> MllibPredictor:
+        """Learn a class from the rows that are not held out."""
+        marked = materialize(with_holdout(data.rows, self.holdout_share, "target", self.boosting.seed))
+        ordinals, rows = self.boosting.prepare(replace(data, rows=marked).where(~F.col("held_out")))
+        holdout = with_features(marked.where("held_out"), ordinals)
+        if holdout.isEmpty():
+            raise ValueError("Too few rows to hold any out for early stopping")
+        models = concurrently(rows.sparkSession, lambda index: self._fit_class(rows, holdout, index), range(data.n_classes))
+        return MllibPredictor(models, ordinals)
+
+    def _fit_class(self, rows: DataFrame, holdout: DataFrame, index: int) -> GBTClassificationModel:
+        """MLlib has no patience and cannot resume, so the budget grows until the stop lies within it."""
+        budget = 2 * self.patience
+        while True:
+            budget = min(budget, self.boosting.n_estimators)
+            model = replace(self.boosting, n_estimators=budget).fit_class(rows, index)
+            best = best_round(model.evaluateEachIteration(_against_rest(holdout, index)), self.patience)
+            if best + self.patience <= budget or budget == self.boosting.n_estimators:
+                return model if best == budget else replace(self.boosting, n_estimators=best).fit_class(rows, index)
+            budget *= 3
+
+
+@dataclass(frozen=True)
+class Logistic:
+    """Multinomial logistic regression: the summed log loss plus `penalty` / 2 times the squared weights."""
+
+    name: ClassVar[str] = "LogisticRegression"
+    penalty: float = 1.0
+    tolerance: float = 1e-9
+
+    def fit(self, data: TrainingSet) -> MllibPredictor:
+        """Learn a class. MLlib averages the loss, so the penalty is divided by the row count."""
+        estimator = LogisticRegression(
+            labelCol="target",
+            family="multinomial",
+            regParam=self.penalty / data.n_rows,
+            standardization=False,
+            maxIter=1_000,
+            tol=self.tolerance,
+        )
+        return MllibPredictor([estimator.fit(data.for_mllib(None, rows_per_task=15_000))], None)
+
+
+def best_round(losses: Sequence[float], patience: int) -> int:
+    """The number of rounds with the least loss before `patience` rounds pass without improvement."""
+    best = 0
+    for index, loss in enumerate(losses):
+        if index - best > patience:
+            break
+        if loss < losses[best]:
+            best = index
+    return best + 1
+
+
+def _against_rest(rows: DataFrame, index: int) -> DataFrame:
+    return rows.select("features", (F.col("target") == index).cast("double").alias("target"))
