@@ -1,0 +1,60 @@
+"""Scoring requests, and following the models' live error, as the logs grow."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lintel.columns import PRICE
+from lintel.functions.dates import utc_day, utc_month
+from lintel.functions.missing import is_finite
+from lintel.operators.price_metrics import error_metrics, low_r2_alert
+from lintel.operators.requests import with_bad_fields
+from lintel.operators.scoring import price_requests
+from lintel.plans.serving import saved_price_model
+from lintel.sources.tables import PRICE_PREDICTION_SCHEMA, REQUEST_SCHEMA, stream_table
+from lintel.sources.workspace import job_folder
+from lintel.streaming.sinks import append_new_rows, upsert_changes
+
+
+def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Price each new request once, and keep counters per day.
+
+    `results` is partitioned by `outcome`, which sets the quarantined requests apart. The counters
+    are a second stream over that table, so they always agree with what was written.
+    """
+    folder = job_folder(spark, output_dir)
+    model = saved_price_model(spark, data_dir)
+    requests = stream_table(spark, data_dir, "valuation_requests", REQUEST_SCHEMA).dropDuplicates(["request_id"])
+    status = F.col("status")
+    results = price_requests(with_bad_fields(requests), model).withColumn(
+        "outcome", F.when(status == "ok", "scored").otherwise("quarantined")
+    )
+    written = append_new_rows(results, f"{folder}/results", partition_by=["outcome"])
+
+    counters = (
+        spark.readStream.schema(results.schema)
+        .parquet(written)
+        .groupBy(utc_day("received_at").alias("request_day"))
+        .agg(
+            F.count_if(status == "invalid_property").alias("n_invalid"),
+            F.count_if(status == "prediction_failed").alias("n_errors"),
+            F.count_if(status == "ok").alias("n_predictions"),
+            F.avg("prediction").alias("mean_prediction"),
+        )
+        .withColumn("error_rate", F.col("n_errors") / F.greatest("n_predictions", F.lit(1)))
+    )
+    return upsert_changes(counters, f"{folder}/counters", ["request_day"])
+
+
+def stream_model_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each price model's live errors per month, with an alert where R² has dropped."""
+    outcomes = (
+        stream_table(spark, data_dir, "price_predictions", PRICE_PREDICTION_SCHEMA)
+        .where((F.col("dataset") == "live") & is_finite(PRICE) & is_finite("prediction"))
+        .dropDuplicates(["prediction_id"])
+        .withColumn("prediction_month", utc_month("predicted_at"))
+    )
+    keys = ["model_version", "prediction_month"]
+    metrics = error_metrics(outcomes, keys).select(*keys, "n_rows", "mae", "rmse", "r2", low_r2_alert())
+    return upsert_changes(metrics, job_folder(spark, output_dir), keys)
