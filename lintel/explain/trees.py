@@ -10,26 +10,37 @@ points integrate exactly for a whole batch of rows at once.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.columns import PREDICTORS
+from lintel.functions.vectors import as_arrays, as_matrix
+from lintel.models.boosting import BoostedPredictor
+from lintel.models.mllib import MllibPredictor, with_features
 from lintel.models.price import PriceModel
-from lintel.models.training_set import with_features
 from lintel.operators.sizing import spread
 from lintel.sources.workspace import job_folder
 
 
+class Node(NamedTuple):
+    """A node with its training weight. If it has children, the second takes feature > threshold."""
+
+    weight: float
+    value: float
+    feature: int = 0
+    threshold: float = 0.0
+    children: tuple[int, ...] = ()
+
+
 class Leaf(NamedTuple):
-    """A leaf's weighted value and, per feature on its path, the range (low, high] and its training share."""
+    """A leaf's value and, per feature on its path, the range (low, high] and its training share."""
 
     value: float
     features: np.ndarray
@@ -40,90 +51,90 @@ class Leaf(NamedTuple):
 
 @dataclass(frozen=True)
 class TreeExplainer:
-    """Explains a forest or boosted price model on the scale of its target.
-
-    `owners` gives, for each of the model's features, the index of the predictor it comes from.
-    """
+    """Explains a forest or boosted price model, whose trees add up, on the scale of its target."""
 
     model: PriceModel
-    leaves: list[Leaf]
-    owners: np.ndarray
+    trees: list[dict[int, Node]]
 
     @classmethod
     def of(cls, model: PriceModel) -> TreeExplainer:
-        """Read the trees through MLlib's saved format, the only public view of their nodes."""
-        spark = model.preprocessor.vocabulary.sparkSession
-        (ensemble,), ordinals = model.predictor.models, model.predictor.ordinals
-        folder = job_folder(spark, None)
-        ensemble.save(folder)
-        trees: dict[int, dict[int, Row]] = {}
-        for node in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect():
-            trees.setdefault(node.treeID, {})[node.id] = node
-        averages = isinstance(ensemble, RandomForestRegressionModel)
-        weights = [1 / len(trees)] * len(trees) if averages else ensemble.treeWeights
-        leaves = [leaf for tree, nodes in sorted(trees.items()) for leaf in _leaves(nodes, 0, weights[tree], {})]
-
-        used = model.preprocessor.features().where(F.col("ordinal").isin(ordinals)).select("ordinal", "feature")
-        names = [name if name in PREDICTORS else name.partition("_")[0] for _, name in sorted(used.collect())]
-        return cls(model, leaves, np.array([PREDICTORS.index(name) for name in names]))
-
-    @property
-    def base_value(self) -> float:
-        """The mean output over the training rows."""
-        return math.fsum(leaf.value * leaf.share.prod() for leaf in self.leaves)
+        """Read a model's trees."""
+        if isinstance(model.predictor, BoostedPredictor):
+            return cls(model, list(_boosted_trees(model.predictor)))
+        return cls(model, _forest_trees(model.preprocessor.vocabulary.sparkSession, model.predictor))
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """(id, predictor, contribution, base_value, prediction); a place sums its one-hot slots."""
-        leaves, owners = self.leaves, self.owners
+        ordinals = sorted({node.feature for tree in self.trees for node in tree.values()})
+        leaves = [leaf for tree in self.trees for leaf in _leaves(tree, 0, {}, ordinals)]
+        used = self.model.preprocessor.features().where(F.col("ordinal").isin(ordinals)).select("ordinal", "feature")
+        owners = [name if name in PREDICTORS else name.partition("_")[0] for _, name in sorted(used.collect())]
+        belongs = np.array([[float(owner == predictor) for owner in owners] for predictor in PREDICTORS])
 
-        @F.pandas_udf("array<double>")
-        def contributions(features: pd.Series) -> pd.Series:
-            by_feature = shapley_values(leaves, np.stack(features).T.copy())
-            return pd.Series(list(by_feature.T @ np.eye(len(PREDICTORS))[owners]))
+        @F.arrow_udf("array<double>")
+        def contributions(features: pa.Array) -> pa.Array:
+            return as_arrays(belongs @ _shapley_values(leaves, as_matrix(features)))
 
-        predictor = self.model.predictor
-        scored = with_features(predictor.apply(self.model.preprocessor.encode(spread(rows))), predictor.ordinals)
+        scored = with_features(self.model.predictor.apply(self.model.preprocessor.encode(spread(rows))), ordinals)
         named = F.map_from_arrays(F.lit(list(PREDICTORS)), contributions(vector_to_array(F.col("features"))))
         return scored.select(
             "id",
             F.explode(named).alias("predictor", "contribution"),
-            F.lit(self.base_value).alias("base_value"),
+            F.lit(math.fsum(leaf.value * leaf.share.prod() for leaf in leaves)).alias("base_value"),
             F.col("output").alias("prediction"),
         )
 
 
-def shapley_values(leaves: list[Leaf], values: np.ndarray) -> np.ndarray:
+def _shapley_values(leaves: Sequence[Leaf], values: np.ndarray) -> np.ndarray:
     """The contributions for a (feature, row) matrix, in the same shape."""
     longest = max(len(leaf.features) for leaf in leaves)
     points, weights = np.polynomial.legendre.leggauss(max(1, math.ceil(longest / 2)))
     points, weights = (points[:, None, None] + 1) / 2, weights[:, None, None] / 2
     result = np.zeros_like(values)
     for value, features, low, high, share in leaves:
-        # Rows differ only in which of the leaf's conditions they meet, so each pattern is solved once.
-        inside = (values[features] > low) & (values[features] <= high)
-        bits = np.arange(len(features))[:, None]
-        patterns, pattern_of_row = _distinct((inside << bits).sum(axis=0), 2 ** len(features))
-        change = ((patterns >> bits) & 1) - share
+        known = values[features]
+        change = ((known > low) & (known <= high)) - share
         factors = share + points * change
-        others = (weights * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
-        result[features] += (value * change * others).take(pattern_of_row, axis=1)
+        result[features] += value * change * (weights * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
     return result
 
 
-def _distinct(codes: np.ndarray, n_possible: int) -> tuple[np.ndarray, np.ndarray]:
-    return (np.arange(n_possible), codes) if n_possible <= len(codes) else np.unique(codes, return_inverse=True)
-
-
 def _leaves(
-    nodes: Mapping[int, Row], index: int, weight: float, path: Mapping[int, tuple[float, float, float]]
+    tree: Mapping[int, Node], index: int, path: Mapping[int, tuple[float, float, float]], ordinals: Sequence[int]
 ) -> Iterator[Leaf]:
-    node = nodes[index]
-    if node.leftChild < 0:
-        low, high, share = np.array(list(path.values())).reshape(-1, 3).T[:, :, None]
-        yield Leaf(weight * node.prediction, np.array(list(path), dtype=int), low, high, share)
+    node = tree[index]
+    if not node.children:
+        ranges = np.array(list(path.values())).reshape(-1, 3).T[:, :, None]
+        yield Leaf(node.value, np.searchsorted(ordinals, list(path)), *ranges)
         return
-    feature, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
-    low, high, share = path.get(feature, (-math.inf, math.inf, 1.0))
-    for child, bounds in ((node.leftChild, (low, min(high, threshold))), (node.rightChild, (max(low, threshold), high))):
-        passing = nodes[child].impurityStats[0] / node.impurityStats[0]
-        yield from _leaves(nodes, child, weight, {**path, feature: (*bounds, share * passing)})
+    low, high, share = path.get(node.feature, (-math.inf, math.inf, 1.0))
+    sides = (low, min(high, node.threshold)), (max(low, node.threshold), high)
+    for child, bounds in zip(node.children, sides, strict=True):
+        narrowed = {**path, node.feature: (*bounds, share * tree[child].weight / node.weight)}
+        yield from _leaves(tree, child, narrowed, ordinals)
+
+
+def _boosted_trees(predictor: BoostedPredictor) -> Iterator[dict[int, Node]]:
+    yield {0: Node(1.0, predictor.start[0])}
+    for (tree,) in predictor.rounds:
+        weights, sums = tree.node_totals(tree.weights), tree.node_totals(tree.weights * tree.values)
+        nodes = {index: Node(weight, sums[index] / weight) for index, weight in enumerate(weights) if weight > 0}
+        for index, (column, first, last) in enumerate(tree.splits.T.tolist()):
+            if first <= last:
+                children = 2 * index + 1, 2 * index + 2
+                nodes[index] = Node(weights[index], 0.0, *predictor.bins.condition(column, first), children)
+        yield nodes
+
+
+def _forest_trees(spark: SparkSession, predictor: MllibPredictor) -> list[dict[int, Node]]:
+    """Read through MLlib's saved format, the only public view of a forest's nodes."""
+    folder = job_folder(spark, None)
+    predictor.model.save(folder)
+    trees: list[dict[int, Node]] = [{} for _ in range(predictor.model.getNumTrees)]
+    for saved in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect():
+        node = Node(saved.impurityStats[0], saved.prediction / len(trees))
+        if saved.leftChild >= 0:
+            feature, (threshold,) = predictor.ordinals[saved.split.featureIndex], saved.split.leftCategoriesOrThreshold
+            node = node._replace(feature=feature, threshold=threshold, children=(saved.leftChild, saved.rightChild))
+        trees[saved.treeID][saved.id] = node
+    return trees

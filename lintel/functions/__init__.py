@@ -1 +1 @@
-"""Column expressions. Nothing here starts a Spark job or leaves the JVM."""
+"""Column expressions. Nothing here starts a Spark job."""

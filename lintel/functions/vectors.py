@@ -1,7 +1,9 @@
-"""MLlib vectors built from ordinary columns."""
+"""Moving between ordinary columns and the vectors and matrices that models work on."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,10 +11,23 @@ from pyspark.sql.types import StructField, StructType
 
 
 def sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """A sparse vector with the values at ascending indices.
+    """An MLlib vector with the values at ascending indices.
 
     Spark has no constructor for one, but its JSON reader accepts the vector's storage layout,
     which avoids both a dense array and a Python worker.
     """
     layout = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
     return F.from_json(F.to_json(F.struct(layout.alias("v"))), StructType([StructField("v", VectorUDT())]))["v"]
+
+
+def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Inside a task: a batch of equally long arrays as an (element, row) matrix, with -1 for null."""
+    if isinstance(arrays, pa.ChunkedArray):
+        arrays = arrays.combine_chunks()
+    return arrays.flatten().fill_null(-1).to_numpy().reshape(len(arrays), -1).T.copy()
+
+
+def as_arrays(matrix: np.ndarray) -> pa.Array:
+    """Inside a task: the inverse of `as_matrix`."""
+    length, n_rows = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * length, matrix.T.ravel())

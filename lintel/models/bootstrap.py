@@ -10,11 +10,13 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.randomness import SEED, poisson_copies, uniform
+from lintel.functions.vectors import as_arrays, as_matrix
+from lintel.models.boosting import Boosting, boost
 from lintel.models.ridge import LinearPredictor, Ridge
 from lintel.models.training_set import Learner, Predictor, TrainingSet
 from lintel.operators.sizing import concurrently, spread
@@ -25,7 +27,7 @@ N_RESAMPLES = 200
 def refit_on_resamples(
     learner: Learner, data: TrainingSet, n_resamples: int = N_RESAMPLES, seed: int = SEED
 ) -> list[Predictor]:
-    """One predictor per resample, keeping the encoding. All ridge fits share their passes."""
+    """One predictor per resample, keeping the encoding. Ridge and boosted fits share their passes."""
 
     def weighted(rows: DataFrame, resample: Column) -> DataFrame:
         drawn = rows.withColumn("part", resample).withColumn("draw", uniform("resample", "id", "part", seed=seed))
@@ -35,11 +37,13 @@ def refit_on_resamples(
         rows = weighted(spread(data.rows), F.explode(F.sequence(F.lit(0), F.lit(n_resamples - 1))))
         return learner.fit_many(rows, data.preprocessor, [[index] for index in range(n_resamples)])
 
-    def refit(index: int) -> Predictor:
+    def resample(index: int) -> TrainingSet:
         copies = weighted(data.rows, F.lit(index)).withColumn("id", F.explode(F.array_repeat("id", "weight")))
-        return learner.fit(replace(data, rows=copies))
+        return replace(data, rows=copies)
 
-    return concurrently(data.rows.sparkSession, refit, range(n_resamples))
+    if isinstance(learner, Boosting):
+        return boost([(learner, resample(index)) for index in range(n_resamples)])
+    return concurrently(data.rows.sparkSession, learner.fit, map(resample, range(n_resamples)))
 
 
 def with_output_range(encoded: DataFrame, predictors: Sequence[Predictor], confidence: float) -> DataFrame:
@@ -63,12 +67,12 @@ def _linear_percentiles(predictors: Sequence[LinearPredictor], fractions: Sequen
     """All outputs of a batch of rows are one matrix product."""
     intercepts = np.array([one.intercept for one in predictors])
     number_weights = np.array([one.number_weights for one in predictors]).T
+    # The last row is what the slot -1 of an unseen place selects.
     slot_weights = np.array([[*one.slot_weights, 0.0] for one in predictors]).T.copy()
 
-    @F.pandas_udf("array<double>")
-    def percentiles(numbers: pd.Series, slots: pd.Series) -> pd.Series:
-        outputs = intercepts + np.stack(numbers) @ number_weights + slot_weights[np.stack(slots)].sum(axis=1)
-        return pd.Series(list(np.quantile(outputs, fractions, axis=1).T))
+    @F.arrow_udf("array<double>")
+    def percentiles(numbers: pa.Array, slots: pa.Array) -> pa.Array:
+        outputs = intercepts + as_matrix(numbers).T @ number_weights + slot_weights[as_matrix(slots)].sum(axis=0)
+        return as_arrays(np.quantile(outputs, fractions, axis=1))
 
-    unseen_as_last = F.transform("slots", lambda slot: F.coalesce(slot, F.lit(-1)))
-    return percentiles("numbers", unseen_as_last)
+    return percentiles("numbers", "slots")

@@ -1,0 +1,135 @@
+"""MLlib's random forest and logistic regression, behind the library's learner interface."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Any, ClassVar
+
+import numpy as np
+from pyspark.ml import Model
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lintel.functions.randomness import SEED
+from lintel.models.training_set import TrainingSet
+from lintel.sources.workspace import materialize
+
+# MLlib grows no deeper trees than this.
+MAX_TREE_DEPTH = 30
+
+_MODEL_TYPES = {
+    kind.__name__: kind
+    for kind in (LogisticRegressionModel, RandomForestClassificationModel, RandomForestRegressionModel)
+}
+
+
+@dataclass(frozen=True)
+class MllibPredictor:
+    """An MLlib model of the features at `ordinals`, or of all features if that is None."""
+
+    model: Model
+    ordinals: list[int] | None
+
+    def apply(self, encoded: DataFrame) -> DataFrame:
+        """Add `output`."""
+        classifies = self.model.hasParam("probabilityCol")
+        columns = {"predictionCol": "", "rawPredictionCol": "", "probabilityCol": "output"} if classifies else {"predictionCol": "output"}
+        scored = self.model.transform(
+            with_features(encoded, self.ordinals), {self.model.getParam(role): name for role, name in columns.items()}
+        )
+        output = vector_to_array(F.col("output")) if classifies else F.col("output")
+        return scored.select(*encoded.columns, output.alias("output"))
+
+    def importances(self, width: int) -> list[float]:
+        """Per feature: its share of the trees' gain, or its mean absolute weight over the classes."""
+        if isinstance(self.model, LogisticRegressionModel):
+            return np.abs(self.model.coefficientMatrix.toArray()).mean(axis=0).tolist()
+        shares = np.zeros(width)
+        shares[self.ordinals] = self.model.featureImportances.toArray()
+        return shares.tolist()
+
+    def save(self, folder: str) -> dict[str, Any]:
+        """Write the model in MLlib's format."""
+        self.model.save(folder)
+        return {"kind": "mllib", "model_type": type(self.model).__name__, "ordinals": self.ordinals}
+
+    @classmethod
+    def load(cls, folder: str, model_type: str, ordinals: list[int] | None) -> MllibPredictor:
+        """Read what `save` wrote and returned."""
+        return cls(_MODEL_TYPES[model_type].load(folder), ordinals)
+
+
+@dataclass(frozen=True)
+class Forest:
+    """A random forest on bootstrap resamples. `max_features` is an MLlib subset strategy or a share.
+
+    MLlib visits every feature of every row, so its cost would grow with the number of place
+    names. A leaf must hold `min_leaf_share` of the rows, so a rarer slot cannot be split on, and
+    leaving such slots out bounds the width.
+    """
+
+    name: ClassVar[str] = "RandomForest"
+    n_estimators: int = 100
+    max_depth: int | None = 8
+    min_samples_split: int = 2
+    max_features: str | float = "all"
+    min_leaf_share: float = 0.005
+    seed: int = SEED
+
+    def fit(self, data: TrainingSet) -> MllibPredictor:
+        """Learn a number or a class."""
+        ordinals = data.preprocessor.common_features(self.min_leaf_share)
+        estimator = (RandomForestClassifier if data.n_classes else RandomForestRegressor)(
+            labelCol="target",
+            numTrees=self.n_estimators,
+            maxDepth=self.max_depth or MAX_TREE_DEPTH,
+            minInstancesPerNode=math.ceil(self.min_samples_split / 2),
+            minWeightFractionPerNode=self.min_leaf_share,
+            featureSubsetStrategy=str(self.max_features),
+            seed=self.seed,
+        )
+        return MllibPredictor(estimator.fit(_examples(data, ordinals, rows_per_task=1_500)), ordinals)
+
+
+@dataclass(frozen=True)
+class Logistic:
+    """Multinomial logistic regression: the summed log loss plus `penalty` / 2 times the squared weights."""
+
+    name: ClassVar[str] = "LogisticRegression"
+    penalty: float = 1.0
+    tolerance: float = 1e-9
+
+    def fit(self, data: TrainingSet) -> MllibPredictor:
+        """Learn a class. MLlib averages the loss, so the penalty is divided by the row count."""
+        estimator = LogisticRegression(
+            labelCol="target",
+            family="multinomial",
+            regParam=self.penalty / data.n_rows,
+            standardization=False,
+            maxIter=1_000,
+            tol=self.tolerance,
+        )
+        return MllibPredictor(estimator.fit(_examples(data, None, rows_per_task=15_000)), None)
+
+
+def with_features(encoded: DataFrame, ordinals: Sequence[int] | None) -> DataFrame:
+    """Add `features`: the given entries of `vector`, or all of them."""
+    if ordinals is None:
+        return encoded.withColumn("features", F.col("vector"))
+    return VectorSlicer(inputCol="vector", outputCol="features", indices=list(ordinals)).transform(encoded)
+
+
+def _examples(data: TrainingSet, ordinals: Sequence[int] | None, rows_per_task: int) -> DataFrame:
+    rows = with_features(data.laid_out(["target", "vector"], rows_per_task), ordinals)
+    return materialize(rows.select("target", "features"))

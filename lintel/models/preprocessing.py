@@ -153,6 +153,11 @@ class Preprocessor:
         common = self.vocabulary.where(F.col("n_rows") >= share * self.n_rows).select("slot").collect()
         return [*range(len(self.scales)), *sorted(len(self.scales) + row.slot for row in common)]
 
+    def commonest_slots(self, place: str, limit: int) -> list[int]:
+        """The slots of a place's most frequent values, in ascending order."""
+        values = self.vocabulary.where(F.col("feature").startswith(f"{place}_"))
+        return sorted(row.slot for row in values.orderBy(F.desc("n_rows"), "slot").take(limit))
+
     def save(self, folder: str) -> None:
         """Write the encoding, and the ordered feature names, into a new folder."""
         settings = {name: value for name, value in vars(self).items() if name != "vocabulary"}

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from lintel.models.learners import MllibPredictor
+from lintel.models.boosting import BoostedPredictor
+from lintel.models.mllib import MllibPredictor
 from lintel.models.preprocessing import Preprocessor
 from lintel.models.ridge import LinearPredictor
 from lintel.models.training_set import Predictor
@@ -21,17 +23,19 @@ def save_model(path: str, preprocessor: Preprocessor, predictors: Sequence[Predi
     with CommitLog(spark, path).commit() as commit:
         preprocessor.save(commit.folder)
         saved = [one.save(f"{commit.folder}/predictors/{index}") for index, one in enumerate(predictors)]
-        files.write_json(spark, f"{commit.folder}/model.json", {**settings, "predictors": saved})
+        files.write_json(spark, f"{commit.folder}/model.json", {**settings, "predictors": saved}, indent=None)
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[Preprocessor, list[Predictor], dict[str, Any]]:
     """The preprocessing, predictors and settings last published at the path."""
     folder = CommitLog(spark, path).latest().folder
     settings = files.read_json(spark, f"{folder}/model.json")
-    predictors: list[Predictor] = []
+    predictors = []
     for index, saved in enumerate(settings.pop("predictors")):
-        if saved.pop("kind") == "linear":
-            predictors.append(LinearPredictor(**saved))
-        else:
-            predictors.append(MllibPredictor.load(spark, f"{folder}/predictors/{index}", **saved))
+        loaders = {
+            "linear": LinearPredictor,
+            "boosted": BoostedPredictor.load,
+            "mllib": partial(MllibPredictor.load, f"{folder}/predictors/{index}"),
+        }
+        predictors.append(loaders[saved.pop("kind")](**saved))
     return Preprocessor.load(spark, folder), predictors, settings

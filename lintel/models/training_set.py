@@ -7,16 +7,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Any, Protocol
 
-from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import Column, DataFrame
 
 from lintel.models.preprocessing import Preprocessor
-from lintel.sources.workspace import materialize
 
 MAX_ROWS_PER_TASK = 500_000
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TrainingSet:
     """Encoded rows with `id` and a `target`: a number, or a class index below `n_classes`."""
 
@@ -30,23 +28,15 @@ class TrainingSet:
         rows = self.rows.where(condition)
         return replace(self, rows=rows, n_rows=rows.count())
 
-    def for_mllib(self, ordinals: Sequence[int] | None, rows_per_task: int) -> DataFrame:
-        """The chosen `features` and the `target`, stored in a repeatable layout.
+    def laid_out(self, columns: Sequence[Column | str], rows_per_task: int, core_share: float = 1.0) -> DataFrame:
+        """Some columns in a repeatable layout, on up to a share of the cores unless the size needs more.
 
-        MLlib samples by position, so a fixed order makes a seed mean the same every time. Its
-        learners run hundreds of short jobs, so small data gets few tasks.
+        A fixed order makes a seed mean the same every time. Learners run hundreds of short
+        jobs, so small data gets few tasks.
         """
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        cores = round(self.rows.sparkSession.sparkContext.defaultParallelism * core_share)
         n_tasks = max(1, min(cores, self.n_rows // rows_per_task), math.ceil(self.n_rows / MAX_ROWS_PER_TASK))
-        ordered = self.rows.select("id", "target", "vector").repartition(n_tasks, "id").sortWithinPartitions("id")
-        return materialize(with_features(ordered, ordinals).select("target", "features"))
-
-
-def with_features(encoded: DataFrame, ordinals: Sequence[int] | None) -> DataFrame:
-    """Add `features`: the given entries of `vector`, or all of them."""
-    if ordinals is None:
-        return encoded.withColumn("features", encoded["vector"])
-    return VectorSlicer(inputCol="vector", outputCol="features", indices=list(ordinals)).transform(encoded)
+        return self.rows.select("id", *columns).repartition(n_tasks, "id").sortWithinPartitions("id")
 
 
 class Predictor(Protocol):

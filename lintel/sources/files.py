@@ -41,7 +41,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
+def write_json(spark: SparkSession, path: str, content: Any, indent: int | None = 2) -> None:
     """Create a JSON file that appears whole or not at all. An existing file is never replaced."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
@@ -49,7 +49,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(content, indent=2, ensure_ascii=False, default=str).encode())
+        stream.write(json.dumps(content, indent=indent, ensure_ascii=False, default=str).encode())
     finally:
         stream.close()
     if not file_system.rename(draft, location):
