@@ -43,8 +43,8 @@ MAX_SLOTS_PER_PLACE = 1_000
 CHECKPOINT_INTERVAL = 20
 
 # A worthwhile task handles at least this many pairs of a row and a tree.
-_MIN_TASK_WORK = 40_000
-_REDUCE_FAN_IN = 32
+MIN_TASK_WORK = 40_000
+REDUCE_FAN_IN = 32
 
 
 @dataclass(frozen=True)
@@ -241,7 +241,7 @@ def _blocks(sources: Sequence[TrainingSet], at: int, bins: Bins, models: Sequenc
 
     n_trees = sum(len(model.start) for model in readers)
     columns = ["numbers", "slots", "target", _held_out(data).alias("held_out"), random_bits("subsample", "id").alias("luck")]
-    rows = data.laid_out(columns, rows_per_task=math.ceil(_MIN_TASK_WORK / n_trees), core_share=1 / len(sources))
+    rows = data.laid_out(columns, rows_per_task=math.ceil(MIN_TASK_WORK / n_trees), core_share=1 / len(sources))
     return rows.mapInArrow(pack, "block binary").rdd.map(unpack)
 
 
@@ -301,4 +301,4 @@ def _add_up(parts: RDD[dict]) -> dict:
     def merge(left: dict, right: dict) -> dict:
         return left | {key: left[key] + value if key in left else value for key, value in right.items()}
 
-    return parts.treeReduce(merge, depth=max(1, math.ceil(math.log(parts.getNumPartitions(), _REDUCE_FAN_IN))))
+    return parts.treeReduce(merge, depth=max(1, math.ceil(math.log(parts.getNumPartitions(), REDUCE_FAN_IN))))

@@ -12,12 +12,13 @@ from dataclasses import dataclass
 from typing import Any, ClassVar
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.basics import constant, total
-from lintel.functions.statistics import weighted_scatter
 from lintel.models.preprocessing import Preprocessor
 from lintel.models.training_set import TrainingSet
 from lintel.sources.workspace import materialize
@@ -88,12 +89,13 @@ class Ridge:
 
     def _fit_iteratively(self, rows: DataFrame, shape: Preprocessor) -> LinearPredictor:
         """The same optimum by L-BFGS. MLlib averages the loss and measures the target in deviations."""
-        n_rows, scatter = rows.agg(F.sum("weight"), weighted_scatter("target", "weight")).first()
+        spread = Summarizer.std(array_to_vector(F.array("target")), F.col("weight").cast("double"))
+        n_rows, (deviation,) = rows.agg(F.sum("weight"), spread).first()
         model = LinearRegression(
             featuresCol="vector",
             labelCol="target",
             weightCol="weight",
-            regParam=self.penalty * (scatter / n_rows) ** 0.5 / n_rows,
+            regParam=self.penalty * float(deviation) / n_rows,
             standardization=False,
             solver="l-bfgs",
             maxIter=1_000,

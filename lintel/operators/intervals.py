@@ -46,7 +46,7 @@ def sketch_conformal_radius(
     first_step = int(confidence * steps) - 1
     grid = constant([step / steps for step in range(first_step, steps + 1)], "array<double>")
     safe_fraction = (F.col("target_rank") - 0.5) / F.col("n_calibration") + 2 / accuracy
-    chosen = F.least(F.ceil(safe_fraction * steps), F.lit(steps)) - first_step
+    chosen = F.greatest(F.least(F.ceil(safe_fraction * steps), F.lit(steps)) - first_step, F.lit(0))
     return (
         calibration.select(*keys, _absolute_error().alias("error"))
         .groupBy(*keys)

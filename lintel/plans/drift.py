@@ -147,7 +147,7 @@ def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         compared.where("n_ref > 0 AND n_cur > 0")
         .drop("ref_std", "cur_std")
-        .withColumns({"mean_shift_pct": shift, "severity": drift.psi_severity()})
+        .withColumns({"p_value": F.round("p_value", 4), "mean_shift_pct": shift, "severity": drift.psi_severity()})
     )
 
 
