@@ -43,7 +43,7 @@ MAX_SLOTS_PER_PLACE = 1_000
 CHECKPOINT_INTERVAL = 20
 
 # A worthwhile task handles at least this many pairs of a row and a tree.
-MIN_TASK_WORK = 40_000
+MIN_TASK_WORK = 15_000
 REDUCE_FAN_IN = 32
 
 
@@ -177,6 +177,7 @@ def _grow(
     rounds: dict[_Model, list[list[Tree]]] = {model: [] for model in wanted}
     losses: dict[_Model, list[float]] = {model: [] for model in wanted}
     active, cached = list(wanted), [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
+    blocks.checkpoint()
     try:
         for done in count(1):
             trees = _grow_round(cached[-1], bins, active, done)

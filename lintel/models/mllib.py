@@ -117,7 +117,7 @@ class Logistic:
             family="multinomial",
             regParam=self.penalty / data.n_rows,
             standardization=False,
-            maxIter=1_000,
+            maxIter=10_000,
             tol=self.tolerance,
         )
         return MllibPredictor(estimator.fit(_examples(data, None, rows_per_task=15_000)), None)

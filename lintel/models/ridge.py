@@ -1,8 +1,8 @@
 """Ridge regression from sums that Spark aggregates.
 
 The optimum depends on the rows only through sums of products, and with one-hot places most of
-those products are zero. Because sums add up, one pass serves any number of fits on parts of the
-rows, where a learning curve or a bootstrap would otherwise read the data once per fit.
+those products are zero. Because sums add up, the same aggregation serves any number of fits on
+parts of the rows, where a learning curve or a bootstrap would otherwise read the data once per fit.
 """
 
 from __future__ import annotations
@@ -12,20 +12,22 @@ from dataclasses import dataclass
 from typing import Any, ClassVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lintel.columns import PLACES
 from lintel.functions.basics import constant, total
+from lintel.functions.vectors import as_matrix
 from lintel.models.preprocessing import Preprocessor
 from lintel.models.training_set import TrainingSet
-from lintel.sources.workspace import materialize
+from lintel.operators.sizing import spread
 
-# Beyond these sizes the sums are not collected, and MLlib's iterative solver takes over.
-MAX_DIRECT_WIDTH = 4_096
-MAX_DIRECT_CELLS = 4_000_000
+# The width bounds a fit's sums and its matrix. Wider models go to MLlib's iterative solver.
+MAX_DIRECT_WIDTH = 2_048
 
 
 @dataclass(frozen=True)
@@ -40,14 +42,14 @@ class LinearPredictor:
         """Add `output`."""
         return with_linear_output(encoded, [self], F.lit(0))
 
-    def save(self, folder: str) -> dict[str, Any]:
-        """The weights are small enough to need no files of their own."""
-        return {"kind": "linear", **vars(self)}
-
     def importances(self, width: int) -> list[float]:
         """The absolute weight of every feature."""
         return [abs(weight) for weight in self.number_weights + self.slot_weights]
 
+    def save(self, folder: str) -> dict[str, Any]:
+        """The weights are small enough to need no files of their own."""
+        return {"kind": "linear", **vars(self)}
+
 
 @dataclass(frozen=True)
 class Ridge:
@@ -61,36 +63,47 @@ class Ridge:
         rows = data.rows.withColumns({"part": F.lit(0), "weight": F.lit(1.0)})
         return self.fit_many(rows, data.preprocessor, [[0]])[0]
 
-    def fit_many(self, rows: DataFrame, shape: Preprocessor, parts: Sequence[Sequence[int]]) -> list[LinearPredictor]:
-        """Fit once per list of parts, on the encoded rows whose `part` is in it, each counted `weight` times."""
+    def fit_many(self, rows: DataFrame, shape: Preprocessor, fits: Sequence[Sequence[int]]) -> list[LinearPredictor]:
+        """Fit once per list of parts, on the encoded rows whose `part` is in it, each `weight` times."""
         if shape.width <= MAX_DIRECT_WIDTH:
-            cells = materialize(_cell_sums(rows, shape))
-            if cells.count() <= MAX_DIRECT_CELLS:
-                sums = _as_matrix(_product_sums(rows, shape)), _as_matrix(cells)
-                return [self._solve(shape, *[table[np.isin(table[:, 0], chosen), 1:] for table in sums]) for chosen in parts]
-        return [self._fit_iteratively(rows.where(F.col("part").isin(*chosen)), shape) for chosen in parts]
-
-    def _solve(self, shape: Preprocessor, products: np.ndarray, cells: np.ndarray) -> LinearPredictor:
-        """Solve the normal equations. The matrix runs over the target, a constant, numbers and slots."""
-        n_dense, n_places = len(shape.scales) + 2, len(shape.places)
-        gram = np.zeros((shape.width + 2, shape.width + 2))
-        gram[np.tril_indices(n_dense)] = products.sum(axis=0)
-        slots, sums = cells[:, :n_places].astype(int) + n_dense, cells[:, n_places:]
-        for place in range(n_places):
-            np.add.at(gram[:, :n_dense], slots[:, place], sums)
-            for earlier in range(place + 1):
-                np.add.at(gram, (slots[:, place], slots[:, earlier]), sums[:, 1])
-        gram += np.tril(gram, -1).T
-        if gram[1, 1] == 0:
+            solutions = self._solve_directly(rows, shape, fits)
+        else:
+            solutions = [self._solve_iteratively(rows.where(F.col("part").isin(*parts))) for parts in fits]
+        first_slot = 1 + len(shape.scales)
+        return [LinearPredictor(found[0], found[1:first_slot], found[first_slot:]) for found in solutions]
+
+    def _solve_directly(self, rows: DataFrame, shape: Preprocessor, fits: Sequence[Sequence[int]]) -> list[list[float]]:
+        """Solve each fit's normal equations in a task of its own."""
+        terms = ["target", "1D", *[f"numbers[{index}]" for index in range(len(shape.scales))]]
+        pairs = np.tril_indices(len(terms))
+        places = {place: F.col("slots")[index] for index, place in enumerate(shape.places)}
+        products = _weighted_sums(rows, [], [f"{terms[a]} * {terms[b]}" for a, b in zip(*pairs, strict=True)], fits)
+        cells = _weighted_sums(rows.withColumns(places), shape.places, terms, fits)
+        penalties = [0.0] + [self.penalty] * shape.width
+
+        def solve(key: tuple[pa.Scalar], dense: pa.Table, by_places: pa.Table) -> pa.Table:
+            # Rows and columns run over the target, the constant, the numbers and the slots.
+            gram = np.zeros((len(penalties) + 1,) * 2)
+            gram[pairs] = as_matrix(dense["sums"])[:, 0]
+            slots, sums = as_matrix(by_places["slots"]) + len(terms), as_matrix(by_places["sums"]).T
+            for place, slot in enumerate(slots):
+                np.add.at(gram[:, : len(terms)], slot, sums)
+                for other in slots[: place + 1]:
+                    np.add.at(gram, (slot, other), sums[:, 1])
+            gram += np.tril(gram, -1).T
+            solution = np.linalg.solve(gram[1:, 1:] + np.diag(penalties), gram[1:, 0])
+            return pa.table({"fit": list(key), "solution": [solution]})
+
+        by_fit = [(sums if len(fits) == 1 else spread(sums, "fit")).groupBy("fit") for sums in (products, cells)]
+        solved = dict(by_fit[0].cogroup(by_fit[1]).applyInArrow(solve, "fit int, solution array<double>").collect())
+        if len(solved) < len(fits):
             raise ValueError("Cannot fit a model on no rows")
-        penalties = np.diag([0.0] + [self.penalty] * shape.width)
-        intercept, *weights = np.linalg.solve(gram[1:, 1:] + penalties, gram[1:, 0]).tolist()
-        return _predictor(shape, intercept, weights)
+        return [solved[index] for index in range(len(fits))]
 
-    def _fit_iteratively(self, rows: DataFrame, shape: Preprocessor) -> LinearPredictor:
+    def _solve_iteratively(self, rows: DataFrame) -> list[float]:
         """The same optimum by L-BFGS. MLlib averages the loss and measures the target in deviations."""
-        spread = Summarizer.std(array_to_vector(F.array("target")), F.col("weight").cast("double"))
-        n_rows, (deviation,) = rows.agg(F.sum("weight"), spread).first()
+        deviations = Summarizer.std(array_to_vector(F.array("target")), F.col("weight").cast("double"))
+        n_rows, (deviation,) = rows.agg(F.sum("weight"), deviations).first()
         model = LinearRegression(
             featuresCol="vector",
             labelCol="target",
@@ -101,7 +114,7 @@ class Ridge:
             maxIter=1_000,
             tol=1e-12,
         ).fit(rows)
-        return _predictor(shape, model.intercept, model.coefficients.toArray().tolist())
+        return [model.intercept, *model.coefficients.toArray().tolist()]
 
 
 def with_linear_output(encoded: DataFrame, predictors: Sequence[LinearPredictor], choice: Column) -> DataFrame:
@@ -109,29 +122,22 @@ def with_linear_output(encoded: DataFrame, predictors: Sequence[LinearPredictor]
     dense = constant([[one.intercept, *one.number_weights] for one in predictors], "array<array<double>>")[choice]
     sparse = constant([one.slot_weights for one in predictors], "array<array<double>>")[choice]
     numbers = total(dense[index + 1] * F.col("numbers")[index] for index in range(len(predictors[0].number_weights)))
-    output = F.aggregate("slots", dense[0] + numbers, lambda so_far, slot: so_far + F.coalesce(sparse[slot], F.lit(0.0)))
-    return encoded.withColumn("output", output)
-
-
-def _dense_terms(shape: Preprocessor) -> list[str]:
-    return ["target", "1D", *[f"numbers[{index}]" for index in range(len(shape.scales))]]
-
-
-def _product_sums(rows: DataFrame, shape: Preprocessor) -> DataFrame:
-    terms = _dense_terms(shape)
-    pairs = zip(*np.tril_indices(len(terms)), strict=True)
-    return rows.groupBy("part").agg(*[F.expr(f"sum(weight * {terms[a]} * {terms[b]})") for a, b in pairs])
-
-
-def _cell_sums(rows: DataFrame, shape: Preprocessor) -> DataFrame:
-    """The sums of the dense terms for every combination of places that occurs."""
-    slots = [F.col("slots")[index].alias(place) for index, place in enumerate(shape.places)]
-    return rows.groupBy("part", *slots).agg(*[F.expr(f"sum(weight * {term})") for term in _dense_terms(shape)])
-
-
-def _as_matrix(sums: DataFrame) -> np.ndarray:
-    return np.column_stack([values.to_numpy() for values in sums.toArrow().columns]).astype(float)
-
-
-def _predictor(shape: Preprocessor, intercept: float, weights: list[float]) -> LinearPredictor:
-    return LinearPredictor(intercept, weights[: len(shape.scales)], weights[len(shape.scales) :])
+    places = total(F.coalesce(sparse[F.get("slots", index)], F.lit(0.0)) for index in range(len(PLACES)))
+    return encoded.withColumn("output", dense[0] + numbers + places)
+
+
+def _weighted_sums(
+    rows: DataFrame, places: Sequence[str], terms: Sequence[str], fits: Sequence[Sequence[int]]
+) -> DataFrame:
+    """The terms' `sums` per `fit` and combination of `slots`. A part in several fits is summed once."""
+    names = [f"sum_{index}" for index in range(len(terms))]
+    by_part = rows.groupBy("part", *places).agg(
+        *[F.expr(f"sum(weight * {term}) AS {name}") for term, name in zip(terms, names, strict=True)]
+    )
+    n_parts = 1 + max(part for parts in fits for part in parts)
+    users = [[fit for fit, parts in enumerate(fits) if part in parts] for part in range(n_parts)]
+    return (
+        by_part.withColumn("fit", F.explode(F.get(constant(users, "array<array<int>>"), F.col("part"))))
+        .groupBy("fit", F.array(*places).cast("array<int>").alias("slots"))
+        .agg(F.expr(f"array({', '.join(f'sum({name})' for name in names)}) AS sums"))
+    )

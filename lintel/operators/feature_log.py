@@ -18,6 +18,7 @@ from lintel.functions.dates import hours_between
 from lintel.functions.json_values import as_flag, as_number, as_text, canonical_text, member, with_json
 from lintel.functions.statistics import multiset_checksum
 from lintel.operators.ordered import max_before, max_so_far, scan
+from lintel.operators.sizing import broadcast_if_small
 from lintel.sources.workspace import materialize
 
 GROUP_VERSION = ["group_name", "version"]
@@ -137,9 +138,10 @@ def write_history(values: DataFrame, writes: DataFrame, n_calls: int = 10, per_g
     if not per_group:
         writes = writes.orderBy(*newest_first).limit(n_calls)
     recency = F.row_number().over(Window.partitionBy(["group_name"] if per_group else []).orderBy(*newest_first))
-    calls = writes.withColumn("recency", recency).where(F.col("recency") <= n_calls)
+    calls = materialize(writes.withColumn("recency", recency).where(F.col("recency") <= n_calls))
     # A null payload per call gives calls without rows their zeros and the checksum of nothing.
-    payloads = values.join(calls, CALL, "left_semi").select(*CALL, "features").union(calls.select(*CALL, F.lit(None)))
+    wanted = values.join(broadcast_if_small(calls), CALL, "left_semi")
+    payloads = wanted.select(*CALL, "features").union(calls.select(*CALL, F.lit(None)))
     content = payloads.groupBy(*CALL).agg(
         F.count("features").alias("n_rows"),
         F.coalesce(F.sum(F.length("features")), F.lit(0)).alias("size_chars"),
@@ -202,4 +204,4 @@ def freshness(
 def _with_survival(rows: DataFrame, writes: DataFrame) -> DataFrame:
     resets = writes.where("overwrites").groupBy(*GROUP_VERSION).agg(F.max("written_at").alias("reset_at"))
     survives = F.col("reset_at").isNull() | (F.col("written_at") >= F.col("reset_at"))
-    return rows.join(resets, GROUP_VERSION, "left").withColumn("survives", survives).drop("reset_at")
+    return rows.join(broadcast_if_small(resets), GROUP_VERSION, "left").withColumn("survives", survives).drop("reset_at")

@@ -23,6 +23,8 @@ class UnusableResults(ValueError):
 def evaluate_stage(runs: DataFrame) -> DataFrame:
     """Check every run's results record and return the metrics, or raise if any run does not pass."""
     checked = materialize(run_records.check_results(runs))
+    if checked.isEmpty():
+        raise UnusableResults("There is no results record to evaluate")
     n_failed, first = checked.where(~F.col("passed")).agg(F.count("*"), F.min(F.struct("run_id", "problem"))).first()
     if n_failed:
         raise UnusableResults(f"{n_failed} runs have unusable results, among them {first.run_id}: {first.problem}")

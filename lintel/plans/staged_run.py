@@ -19,9 +19,9 @@ from lintel.plans.extraction import extract_stage
 from lintel.plans.featurization import featurize_stage
 from lintel.plans.monitoring import evaluate_stage
 from lintel.plans.quality import validate_stage
-from lintel.plans.training import TrainingOptions, train_stage
+from lintel.plans.training import TrainingOptions, saved_runs, train_stage
 from lintel.sources.commits import CommitLog, load_table, save_table
-from lintel.sources.tables import file_fingerprint, local_table, read_reports, table_path
+from lintel.sources.tables import file_fingerprint, local_table, table_path
 from lintel.sources.workspace import job_folder
 
 log = logging.getLogger(__name__)
@@ -100,8 +100,6 @@ def _bring_up_to_date(stage: Stage, inputs: Mapping[str, str], finished: CommitL
 def _stages(
     spark: SparkSession, data_dir: str, table: str, options: TrainingOptions, limits: QualityThresholds
 ) -> Iterator[Stage]:
-    splitting = {"test_share": options.test_share, "calibrate": not options.n_resamples, "seed": options.seed}
-
     def extract(_: Mapping[str, str], folder: str) -> int:
         return extract_stage(spark, data_dir, table, folder).count()
 
@@ -109,17 +107,16 @@ def _stages(
         return validate_stage(load_table(spark, inputs["extract"]), folder, limits).n_rows
 
     def featurize(inputs: Mapping[str, str], folder: str) -> int:
-        return sum(featurize_stage(load_table(spark, inputs["extract"]), folder, **splitting).values())
+        return sum(featurize_stage(load_table(spark, inputs["extract"]), folder, **options.splitting()).values())
 
     def train(inputs: Mapping[str, str], folder: str) -> None:
         train_stage(spark, f"{inputs['featurize']}/sets", folder, options)
 
     def evaluate(inputs: Mapping[str, str], folder: str) -> None:
-        records = read_reports(spark, inputs["train"], "results").selectExpr("report_path AS run_id", "body AS results")
-        save_table(evaluate_stage(records), folder)
+        save_table(evaluate_stage(saved_runs(spark, inputs["train"])), folder)
 
     yield Stage("extract", (), {"table": table, "files": file_fingerprint(spark, table_path(data_dir, table))}, extract)
     yield Stage("validate", ("extract",), limits, validate)
-    yield Stage("featurize", ("extract", "validate"), splitting, featurize)
+    yield Stage("featurize", ("extract", "validate"), options.splitting(), featurize)
     yield Stage("train", ("featurize",), options, train)
     yield Stage("evaluate", ("train",), {}, evaluate)

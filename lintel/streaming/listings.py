@@ -14,14 +14,14 @@ from lintel.operators.validation import verdict_by_period
 from lintel.sources.commits import Table
 from lintel.sources.tables import LISTING_SCHEMA, local_table, read_table, stream_table
 from lintel.sources.workspace import job_folder
-from lintel.streaming.sinks import append_new_rows, upsert_changes
+from lintel.streaming.sinks import append_new_rows, first_copies, upsert_changes
 
 _WEEKLY_REPORT_SCHEMA = "week_start date, feature string, n_cur bigint, psi double, severity string"
 
 
 def stream_clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append each new listing with a usable price to the training table. Only ids are kept as state."""
-    clean = nan_to_null(_arrivals(spark, data_dir).where(has_usable_price())).dropDuplicates(["id"])
+    """Append each new listing with a usable price to the training table."""
+    clean = first_copies(nan_to_null(_arrivals(spark, data_dir).where(has_usable_price())), "id")
     return spark.read.schema(clean.schema).parquet(append_new_rows(clean, job_folder(spark, output_dir)))
 
 

@@ -14,7 +14,7 @@ from lintel.operators.scoring import price_requests
 from lintel.plans.serving import saved_price_model
 from lintel.sources.tables import PRICE_PREDICTION_SCHEMA, REQUEST_SCHEMA, stream_table
 from lintel.sources.workspace import job_folder
-from lintel.streaming.sinks import append_new_rows, upsert_changes
+from lintel.streaming.sinks import append_new_rows, first_copies, upsert_changes
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -25,7 +25,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str |
     """
     folder = job_folder(spark, output_dir)
     model = saved_price_model(spark, data_dir)
-    requests = stream_table(spark, data_dir, "valuation_requests", REQUEST_SCHEMA).dropDuplicates(["request_id"])
+    requests = first_copies(stream_table(spark, data_dir, "valuation_requests", REQUEST_SCHEMA), "request_id")
     status = F.col("status")
     results = price_requests(with_bad_fields(requests), model).withColumn(
         "outcome", F.when(status == "ok", "scored").otherwise("quarantined")
@@ -49,12 +49,9 @@ def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_model_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each price model's live errors per month, with an alert where R² has dropped."""
-    outcomes = (
-        stream_table(spark, data_dir, "price_predictions", PRICE_PREDICTION_SCHEMA)
-        .where((F.col("dataset") == "live") & is_finite(PRICE) & is_finite("prediction"))
-        .dropDuplicates(["prediction_id"])
-        .withColumn("prediction_month", utc_month("predicted_at"))
-    )
+    logged = stream_table(spark, data_dir, "price_predictions", PRICE_PREDICTION_SCHEMA)
+    comparable = logged.where((F.col("dataset") == "live") & is_finite(PRICE) & is_finite("prediction"))
+    outcomes = first_copies(comparable, "prediction_id").withColumn("prediction_month", utc_month("predicted_at"))
     keys = ["model_version", "prediction_month"]
     metrics = error_metrics(outcomes, keys).select(*keys, "n_rows", "mae", "rmse", "r2", low_r2_alert())
     return upsert_changes(metrics, job_folder(spark, output_dir), keys)

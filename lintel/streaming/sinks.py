@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,6 +13,20 @@ from lintel.sources.commits import Table
 from lintel.sources.tables import local_table
 
 
+def first_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Pass on one row per numeric key, however long after it a repeat comes. Only keys are kept as state.
+
+    On streams Spark drops repeats only after the shuffle, so a scraper stuck on one row would
+    flood a single task. The repeats within each batch of a file are therefore dropped first.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
 def append_new_rows(stream: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> str:
     """Append through Spark's file sink, whose log commits each batch once. Returns the rows' path."""
     writer = stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", f"{folder}/rows")
