@@ -17,7 +17,7 @@ from lintel import plans, streaming
 from lintel.models.price import PriceModel
 from lintel.plans.extraction import extract_stage
 from lintel.plans.featurization import featurize_stage
-from lintel.plans.full_run import train_all
+from lintel.plans.full_run import check_new_rows, train_all
 from lintel.plans.monitoring import evaluate_stage
 from lintel.plans.quality import validate_stage
 from lintel.plans.serving import score_requests
@@ -91,6 +91,8 @@ def _run(spark: SparkSession, given: argparse.Namespace) -> None:
             print(json.dumps({name: results[name] for name in ("run_id", "regression", "classification")}, indent=2))
         case "score":
             score_requests(spark.read.parquet(given.requests), PriceModel.load(spark, given.model), given.output_dir)
+        case "drift":
+            print(check_new_rows(spark.read.parquet(given.rows), given.output_dir)["recommendation"])
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -122,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
         ("stages", ["data_dir"], [table, training], "run the five stages above, reusing finished ones"),
         ("run", ["data_dir"], [table, training], "train, explain, publish and register all models"),
         ("score", ["requests", "model"], [], "price a table of requests with a trained model"),
+        ("drift", ["rows"], [], "compare a table with what `run` trained on in the same folder"),
     ]:
         command = commands.add_parser(name, parents=parents, help=purpose)
         for argument in (*inputs, "output_dir"):

@@ -32,12 +32,13 @@ def mean_linear_contributions(model: TermModel, background: DataFrame, rows: Dat
     and no row is ever paired with every term.
     """
     numbers, slots = _centred_terms(model, background)
-    n_rows, *means = with_interactions(rows).agg(F.count("*"), *[F.avg(F.abs(value)) for value in numbers.values()]).first()
+    averages = [F.avg(F.abs(value)) for value in numbers.values()]
+    n_rows, *means = with_interactions(rows).agg(F.count("*"), *averages).first()
     share, usual = F.col("share"), F.col("usual")
     placed = _with_share(slots, model, rows, n_rows, "share").select(
         "feature", (F.abs("weight") * (share * (1 - usual) + (1 - share) * usual)).alias("shap_mean")
     )
-    return placed.union(local_table(rows.sparkSession, zip(numbers, means, strict=True), "feature string, shap_mean double"))
+    return placed.union(local_table(rows.sparkSession, zip(numbers, means, strict=True), placed.schema.toDDL()))
 
 
 def _centred_terms(model: TermModel, background: DataFrame) -> tuple[dict[str, Column], DataFrame]:
@@ -55,5 +56,5 @@ def _centred_terms(model: TermModel, background: DataFrame) -> tuple[dict[str, C
 
 def _with_share(terms: DataFrame, model: TermModel, rows: DataFrame, n_rows: int, name: str) -> DataFrame:
     names = F.array(*[indicator_name(place) for place in model.places]).cast("array<string>")
-    counts = rows.select(F.explode(names).alias("feature")).groupBy("feature").agg(F.count("*").alias(name))
-    return terms.join(counts, "feature", "left").withColumn(name, F.try_divide(F.coalesce(name, F.lit(0)), F.lit(n_rows)))
+    shares = rows.select(F.explode(names).alias("feature")).groupBy("feature").agg((F.count("*") / n_rows).alias(name))
+    return terms.join(shares, "feature", "left").fillna({name: 0.0})

@@ -119,10 +119,8 @@ def _boosted_trees(predictor: BoostedPredictor) -> Iterator[dict[int, Node]]:
     for (tree,) in predictor.rounds:
         weights, sums = tree.node_totals(tree.weights), tree.node_totals(tree.weights * tree.values)
         nodes = {index: Node(weight, sums[index] / weight) for index, weight in enumerate(weights) if weight > 0}
-        for index, (column, first, last) in enumerate(tree.splits.T.tolist()):
-            if first <= last:
-                children = 2 * index + 1, 2 * index + 2
-                nodes[index] = Node(weights[index], 0.0, *predictor.bins.condition(column, first), children)
+        for index, condition in tree.conditions(predictor.bins).items():
+            nodes[index] = Node(weights[index], 0.0, *condition, children=(2 * index + 1, 2 * index + 2))
         yield nodes
 
 

@@ -7,19 +7,13 @@ being drawn, which keeps different decisions about one row independent.
 
 from __future__ import annotations
 
-import math
-from itertools import accumulate
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lintel.functions.basics import ColumnOrName, column
+from lintel.functions.basics import ColumnOrName
 
 SEED = 42
 
-# By 18 copies the cumulative probability is 1 in double precision.
-_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(copies) for copies in range(18)))
-
 
 def random_bits(purpose: str, *keys: ColumnOrName, seed: int = SEED) -> Column:
     """64 random bits, for shuffling."""
@@ -34,12 +28,3 @@ def uniform(purpose: str, *keys: ColumnOrName, seed: int = SEED) -> Column:
 def random_index(purpose: str, size: Column, *keys: ColumnOrName, seed: int = SEED) -> Column:
     """A whole number from 0 to size - 1."""
     return F.pmod(random_bits(purpose, *keys, seed=seed), size)
-
-
-def poisson_copies(draw: ColumnOrName) -> Column:
-    """How often a row appears in a full-size resample with replacement, given a uniform draw."""
-    draw = column(draw)
-    copies = F.when(draw < _POISSON_CDF[0], 0)
-    for count, bound in enumerate(_POISSON_CDF[1:], start=1):
-        copies = copies.when(draw < bound, count)
-    return copies.otherwise(len(_POISSON_CDF))

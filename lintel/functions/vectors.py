@@ -16,7 +16,8 @@ def sparse_vector(size: int, indices: Column, values: Column) -> Column:
     Spark has no constructor for one, but its JSON reader accepts the vector's storage layout,
     which avoids both a dense array and a Python worker.
     """
-    layout = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    layout = F.struct(*[value.alias(name) for name, value in fields.items()])
     return F.from_json(F.to_json(F.struct(layout.alias("v"))), StructType([StructField("v", VectorUDT())]))["v"]
 
 

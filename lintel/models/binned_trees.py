@@ -27,6 +27,9 @@ class Bins:
     edges: list[list[float]]
     slots: list[list[int]]
 
+    def __len__(self) -> int:
+        return int(self._starts[-1])
+
     def codes(self, numbers: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """The bins of scaled numbers and of slots. All three are (predictor, row) matrices."""
         local = [np.searchsorted(edges, values) for edges, values in zip(self.edges, numbers, strict=True)]
@@ -80,6 +83,11 @@ class Tree(NamedTuple):
             node = 2 * node + 1 + ((code >= first.take(node)) & (code <= last.take(node)))
         return node - len(predictor)
 
+    def conditions(self, bins: Bins) -> dict[int, tuple[int, float]]:
+        """The `Bins.condition` of every node that really splits. Node n's children are 2n + 1 and 2n + 2."""
+        splits = enumerate(self.splits.T.tolist())
+        return {node: bins.condition(predictor, first) for node, (predictor, first, last) in splits if first <= last}
+
     def node_totals(self, per_leaf: np.ndarray) -> np.ndarray:
         """The sum of a quantity over the leaves under each node, level by level and down to the leaves."""
         return np.concatenate([per_leaf.reshape(2**level, -1).sum(axis=1) for level in range(self.depth + 1)])

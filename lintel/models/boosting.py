@@ -7,7 +7,8 @@ its next tree level in the same Spark job: tasks sum residuals into histograms,
 up, and the splits follow from the sums. The job count is that of the longest single model.
 
 Rows stay partitioned, cached as blocks of bins together with their running scores. Those blocks
-are state that changes every round, which is why this is the one place that uses an RDD.
+are state that changes with every round, which is why this is the one place that uses an RDD.
+They are checkpointed regularly, so a lost executor costs a few rounds of its own rows.
 """
 
 from __future__ import annotations
@@ -18,22 +19,24 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count
-from typing import Any, ClassVar, NamedTuple
+from typing import Any, ClassVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lintel.functions.basics import constant
 from lintel.functions.randomness import SEED, random_bits, uniform
 from lintel.functions.vectors import as_arrays, as_matrix
+from lintel.models import boosting_tasks as tasks
 from lintel.models.binned_trees import Bins, Tree
+from lintel.models.boosting_tasks import Block, ModelKey
 from lintel.models.training_set import TrainingSet
 from lintel.operators.sizing import concurrently
 from lintel.operators.splits import with_holdout
-from lintel.sources.workspace import materialize, shared_folder
+from lintel.sources.workspace import materialize
 
 # Numbers are cut at these quantiles, more finely in the upper tail where prices move most.
 EDGE_FRACTIONS = [*(step / 64 for step in range(1, 64)), 0.99, 0.995, 0.998]
@@ -44,6 +47,8 @@ CHECKPOINT_INTERVAL = 20
 
 # A worthwhile task handles at least this many pairs of a row and a tree.
 MIN_TASK_WORK = 15_000
+
+# How many partial sums one receiver adds up.
 REDUCE_FAN_IN = 32
 
 
@@ -52,42 +57,46 @@ class BoostedPredictor:
     """Starting scores and, per round, one tree for each score: one for a number, else one per class."""
 
     bins: Bins
-    start: list[float]
+    start: Sequence[float]
     rounds: list[list[Tree]]
 
     def apply(self, encoded: DataFrame) -> DataFrame:
         """Add `output`."""
-        bins, start, rounds = self.bins, self.start, self.rounds
+        bins, start, rounds = self.bins, np.array(self.start)[:, None], self.rounds
 
         @F.arrow_udf("array<double>")
         def estimates(numbers: pa.Array, slots: pa.Array) -> pa.Array:
             codes = bins.codes(as_matrix(numbers), as_matrix(slots))
-            return as_arrays(_estimates(np.array(start)[:, None] + sum(_steps(trees, codes) for trees in rounds)))
+            return as_arrays(tasks.estimates(start + sum(tasks.steps(trees, codes) for trees in rounds)))
 
         output = estimates("numbers", "slots")
         return encoded.withColumn("output", output if len(start) > 1 else output[0])
 
+    def importances(self, width: int) -> list[float]:
+        """Each feature's share of the weighted squared differences that the splits open up."""
+        gains = np.zeros(width)
+        for tree in (tree for trees in self.rounds for tree in trees):
+            weights, sums = tree.node_totals(tree.weights), tree.node_totals(tree.weights * tree.values)
+            for node, (feature, _) in tree.conditions(self.bins).items():
+                parent, left, right = (sums[at] ** 2 / weights[at] for at in (node, 2 * node + 1, 2 * node + 2))
+                gains[feature] += left + right - parent
+        return (gains / (gains.sum() or 1)).tolist()
+
     def save(self, folder: str) -> dict[str, Any]:
         """The trees are small enough to need no files of their own."""
-        rounds = [[[part.tolist() for part in tree] for tree in trees] for trees in self.rounds]
-        return {"kind": "boosted", "edges": self.bins.edges, "slots": self.bins.slots, "start": self.start, "rounds": rounds}
+        return {
+            "kind": "boosted",
+            "edges": self.bins.edges,
+            "slots": self.bins.slots,
+            "start": self.start,
+            "rounds": [[[part.tolist() for part in tree] for tree in trees] for trees in self.rounds],
+        }
 
     @classmethod
     def load(cls, edges: list, slots: list, start: list[float], rounds: list) -> BoostedPredictor:
         """Rebuild what `save` returned."""
         return cls(Bins(edges, slots), start, [[Tree(*map(np.array, tree)) for tree in trees] for trees in rounds])
 
-    def importances(self, width: int) -> list[float]:
-        """Each feature's share of the weighted squared differences that the splits open up."""
-        gains = np.zeros(width)
-        for tree in (tree for trees in self.rounds for tree in trees):
-            weights, sums = tree.node_totals(tree.weights), tree.node_totals(tree.weights * tree.values)
-            for node, (predictor, first, last) in enumerate(tree.splits.T.tolist()):
-                if first <= last:
-                    parent, left, right = (sums[at] ** 2 / weights[at] for at in (node, 2 * node + 1, 2 * node + 2))
-                    gains[self.bins.condition(predictor, first)[0]] += left + right - parent
-        return (gains / (gains.sum() or 1)).tolist()
-
 
 @dataclass(frozen=True)
 class Boosting:
@@ -122,32 +131,7 @@ class EarlyStoppedBoosting:
         return boost([(self.boosting, replace(data, rows=marked))], self.patience)[0]
 
 
-class _Model(NamedTuple):
-    """What tasks need to know about a model: which training set it reads, and how."""
-
-    source: int
-    n_bins: int
-    start: tuple[float, ...]
-    learning_rate: float
-    max_depth: int
-    subsample: float
-    seed: int
-
-
-class _Block(NamedTuple):
-    """A batch of one training set's rows, with the scores that each of its models gives them so far."""
-
-    codes: np.ndarray
-    target: np.ndarray
-    held_out: np.ndarray
-    luck: np.ndarray
-    scores: dict[_Model, np.ndarray]
-
-
-Growth = Mapping[_Model, Sequence[Tree]]
-
-
-def boost(jobs: Sequence[tuple[Boosting, TrainingSet]], patience: int | None = None) -> list[BoostedPredictor]:
+def boost(jobs: Sequence[tuple[Boosting, TrainingSet]], patience: int = 0) -> list[BoostedPredictor]:
     """Fit every (settings, training set) job in the same passes.
 
     Settings that differ only in their number of rounds share a model, since the shorter is the
@@ -158,58 +142,65 @@ def boost(jobs: Sequence[tuple[Boosting, TrainingSet]], patience: int | None = N
     spark = sources[0].rows.sparkSession
     bins, starts = zip(*concurrently(spark, _bins_and_start, sources), strict=True)
 
-    def model_of(job: Boosting, data: TrainingSet) -> _Model:
+    keys, lengths = [], {}
+    for job, data in jobs:
         at = sources.index(data)
-        return _Model(at, bins[at].splits.shape[1], starts[at], job.learning_rate, job.max_depth, job.subsample, job.seed)
+        key = ModelKey(at, len(bins[at]), starts[at], job.learning_rate, job.max_depth, job.subsample, job.seed)
+        keys.append(key)
+        lengths[key] = max(job.n_estimators, lengths.get(key, 0))
 
-    longest_last = sorted(jobs, key=lambda job: job[0].n_estimators)
-    wanted = {model_of(job, data): job.n_estimators for job, data in longest_last}
-    blocks = concurrently(spark, lambda at: _blocks(sources, at, bins[at], list(wanted)), range(len(sources)))
-    shared_folder(spark)
-    grown = _grow(spark.sparkContext.union(blocks), bins, wanted, patience)
-    models = [(job, model_of(job, data)) for job, data in jobs]
-    return [BoostedPredictor(bins[model.source], list(model.start), grown[model][: job.n_estimators]) for job, model in models]
+    def blocks_of(at: int) -> RDD[Block]:
+        return _blocks(sources[at], bins[at], [key for key in lengths if key.source == at], 1 / len(sources))
+
+    blocks = spark.sparkContext.union(concurrently(spark, blocks_of, range(len(sources))))
+    grown = _grow(blocks, bins, lengths, patience)
+    return [
+        BoostedPredictor(bins[key.source], key.start, grown[key][: job.n_estimators])
+        for key, (job, _) in zip(keys, jobs, strict=True)
+    ]
 
 
 def _grow(
-    blocks: RDD[_Block], bins: Sequence[Bins], wanted: Mapping[_Model, int], patience: int | None
-) -> dict[_Model, list[list[Tree]]]:
-    rounds: dict[_Model, list[list[Tree]]] = {model: [] for model in wanted}
-    losses: dict[_Model, list[float]] = {model: [] for model in wanted}
-    active, cached = list(wanted), [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
-    blocks.checkpoint()
+    blocks: RDD[Block], bins: Sequence[Bins], lengths: Mapping[ModelKey, int], patience: int
+) -> dict[ModelKey, list[list[Tree]]]:
+    rounds: dict[ModelKey, list[list[Tree]]] = {key: [] for key in lengths}
+    kept, least_loss = dict(lengths), dict.fromkeys(lengths, math.inf)
+    cached = []
     try:
-        for done in count(1):
-            trees = _grow_round(cached[-1], bins, active, done)
-            for model in active:
-                rounds[model].append(trees[model])
-            while len(cached) > 1:
-                cached.pop(0).unpersist()
-            cached.append(cached[0].map(partial(_advance, trees)).persist(StorageLevel.MEMORY_AND_DISK))
+        for done in count():
+            cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
             if done % CHECKPOINT_INTERVAL == 0:
-                cached[-1].checkpoint()
+                blocks.checkpoint()
+            losses = _add_up(blocks.map(tasks.holdout_losses)) if patience and done else {}
+            for key, loss in losses.items():
+                if loss < least_loss[key]:
+                    kept[key], least_loss[key] = done, loss
 
-            active = [model for model in active if done < wanted[model]]
-            if patience:
-                for model, loss in _add_up(cached[-1].map(_holdout_losses)).items():
-                    losses[model].append(loss)
-                active = [model for model in active if done - 1 - np.argmin(losses[model]) < patience]
+            active = [key for key, length in lengths.items() if done < min(length, kept[key] + patience)]
             if not active:
-                return {model: grown[: np.argmin(losses[model]) + 1] if patience else grown for model, grown in rounds.items()}
+                return {key: grown[: kept[key]] for key, grown in rounds.items()}
+            trees = _grow_round(blocks, bins, active, done)
+            for key in active:
+                rounds[key].append(trees[key])
+            if len(cached) > 1:
+                cached.pop(0).unpersist()
+            blocks = blocks.map(partial(tasks.advance, trees))
     finally:
         for state in cached:
             state.unpersist()
 
 
-def _grow_round(blocks: RDD[_Block], bins: Sequence[Bins], models: Sequence[_Model], number: int) -> dict[_Model, list[Tree]]:
+def _grow_round(
+    blocks: RDD[Block], bins: Sequence[Bins], models: Sequence[ModelKey], number: int
+) -> dict[ModelKey, list[Tree]]:
     """The next trees of all models, with one Spark job per level."""
-    trees = {model: [Tree()] * len(model.start) for model in models}
-    for depth in range(max(model.max_depth for model in models)):
-        growing = {model: trees[model] for model in models if depth < model.max_depth}
-        for model, histograms in _add_up(blocks.mapPartitions(partial(_histograms, growing, number))).items():
+    trees = {key: [Tree()] * len(key.start) for key in models}
+    for depth in range(max(key.max_depth for key in models)):
+        growing = {key: trees[key] for key in models if depth < key.max_depth}
+        for key, histograms in _add_up(blocks.mapPartitions(partial(tasks.histograms, growing, number))).items():
             # Class scores get a unit penalty, which keeps the step finite in a pure leaf.
-            step = bins[model.source], model.learning_rate, float(len(model.start) > 1)
-            trees[model] = [tree.deepened(sums, *step) for tree, sums in zip(trees[model], histograms, strict=True)]
+            step = bins[key.source], key.learning_rate, float(len(key.start) > 1)
+            trees[key] = [tree.deepened(sums, *step) for tree, sums in zip(trees[key], histograms, strict=True)]
     return trees
 
 
@@ -226,23 +217,22 @@ def _bins_and_start(data: TrainingSet) -> tuple[Bins, tuple[float, ...]]:
     return Bins([sorted(set(values)) for values in found], slots), tuple(start)
 
 
-def _blocks(sources: Sequence[TrainingSet], at: int, bins: Bins, models: Sequence[_Model]) -> RDD[_Block]:
-    data, readers = sources[at], [model for model in models if model.source == at]
+def _blocks(data: TrainingSet, bins: Bins, models: Sequence[ModelKey], core_share: float) -> RDD[Block]:
+    """The rows as blocks. They cross from Arrow to the RDD as one value per batch, not row by row."""
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = bins.codes(as_matrix(batch["numbers"]), as_matrix(batch["slots"]))
-            columns = [batch[name].to_numpy(zero_copy_only=False) for name in ("target", "held_out", "luck")]
-            yield pa.record_batch([[pickle.dumps([codes, *columns])]], ["block"])
+            others = [batch[name].to_numpy(zero_copy_only=False) for name in ("target", "held_out", "random_bits")]
+            yield pa.record_batch([[pickle.dumps([codes, *others])]], ["block"])
 
-    def unpack(row: Sequence[bytes]) -> _Block:
-        codes, target, held_out, luck = pickle.loads(row[0])
-        scores = {model: np.tile(np.float32(model.start)[:, None], len(target)) for model in readers}
-        return _Block(codes, target, held_out, luck.view(np.uint64), scores)
+    def unpack(row: Row) -> Block:
+        codes, *others = pickle.loads(row.block)
+        return Block(codes, *others, {key: np.tile(np.float32(key.start)[:, None], codes.shape[1]) for key in models})
 
-    n_trees = sum(len(model.start) for model in readers)
-    columns = ["numbers", "slots", "target", _held_out(data).alias("held_out"), random_bits("subsample", "id").alias("luck")]
-    rows = data.laid_out(columns, rows_per_task=math.ceil(MIN_TASK_WORK / n_trees), core_share=1 / len(sources))
+    extras = _held_out(data).alias("held_out"), random_bits("subsample", "id").alias("random_bits")
+    rows_per_task = math.ceil(MIN_TASK_WORK / sum(len(key.start) for key in models))
+    rows = data.laid_out(["numbers", "slots", "target", *extras], rows_per_task, core_share)
     return rows.mapInArrow(pack, "block binary").rdd.map(unpack)
 
 
@@ -250,52 +240,6 @@ def _held_out(data: TrainingSet) -> Column:
     return F.col("held_out") if "held_out" in data.rows.columns else F.lit(False)
 
 
-def _histograms(growing: Growth, number: int, blocks: Iterable[_Block]) -> Iterator[dict[_Model, np.ndarray]]:
-    """One partition's residual sums per model, as (score, leaf, bin) arrays."""
-    sums: dict[_Model, np.ndarray] = {}
-    for block in blocks:
-        for model in block.scores.keys() & growing.keys():
-            trees, estimate = growing[model], _estimates(block.scores[model])
-            if len(trees) == 1:
-                residuals = block.target - estimate + 1j
-            else:
-                residuals = (block.target == np.arange(len(trees))[:, None]) - estimate + 1j * estimate * (1 - estimate)
-            counts = ~block.held_out
-            if model.subsample < 1:
-                # A random odd multiplier turns a row's fixed bits into a fresh draw for each round.
-                multiplier = np.random.default_rng([model.seed, number]).integers(2**64, dtype=np.uint64) | np.uint64(1)
-                counts &= block.luck * multiplier < model.subsample * 2.0**64
-            if model not in sums:
-                sums[model] = np.zeros((len(trees), len(trees[0].values), model.n_bins), dtype=complex)
-            for tree, histogram, values in zip(trees, sums[model], (residuals * counts).astype(complex), strict=True):
-                tree.add_to(histogram, block.codes, values)
-    yield sums
-
-
-def _advance(trees: Growth, block: _Block) -> _Block:
-    """Add a round's trees to the scores, and drop the scores of models that have finished."""
-    scores = {model: block.scores[model] + np.float32(_steps(trees[model], block.codes)) for model in block.scores.keys() & trees.keys()}
-    return block._replace(scores=scores)
-
-
-def _holdout_losses(block: _Block) -> dict[_Model, float]:
-    (rows,) = np.nonzero(block.held_out)
-    truth = block.target[rows].astype(int), rows
-    return {model: -np.log(_estimates(scores.astype(float))[truth]).sum() for model, scores in block.scores.items()}
-
-
-def _steps(trees: Sequence[Tree], codes: np.ndarray) -> np.ndarray:
-    return np.array([tree.values.take(tree.leaf_of(codes)) for tree in trees])
-
-
-def _estimates(scores: np.ndarray) -> np.ndarray:
-    """What (score, row) values predict: themselves for a number, their softmax for classes."""
-    if len(scores) == 1:
-        return scores
-    odds = np.exp(scores - scores.max(axis=0))
-    return odds / odds.sum(axis=0)
-
-
 def _add_up(parts: RDD[dict]) -> dict:
     """Sum dictionaries key by key, in as many stages as keep any one receiver's share small."""
 

@@ -1,49 +1,71 @@
-"""Intervals from refitting a model on resamples of its training rows.
-
-A resample counts each row a Poisson number of times, which is how sampling with replacement is
-done without bringing the rows together. Its size is that of the training set on average.
-"""
+"""Intervals from refitting a model on full-size resamples of its training rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, ByteType, StructField, StructType
 
-from lintel.functions.randomness import SEED, poisson_copies, uniform
+from lintel.functions.randomness import SEED
 from lintel.functions.vectors import as_arrays, as_matrix
 from lintel.models.boosting import Boosting, boost
 from lintel.models.ridge import LinearPredictor, Ridge
-from lintel.models.training_set import Learner, Predictor, TrainingSet
-from lintel.operators.sizing import concurrently, spread
+from lintel.models.training_set import Learner, Predictor, TrainingSet, with_outputs
+from lintel.operators.sizing import concurrently
+from lintel.sources.workspace import materialize
 
 N_RESAMPLES = 200
 
 
+def with_resample_counts(rows: DataFrame, n_resamples: int, seed: int = SEED) -> DataFrame:
+    """Add `copies`: how often each resample, drawn with replacement, holds the row.
+
+    The rows never meet. A resample's draws are first shared out among the partitions, and each
+    task shares its own out among its batches and their rows, so the sizes are exact.
+    """
+    stored = materialize(rows.withColumn("_partition", F.spark_partition_id()))
+    sizes = dict(sorted(stored.groupBy("_partition").count().collect()))
+    n_rows = sum(sizes.values())
+    shared_out = np.random.default_rng(seed).multinomial(n_rows, np.divide([*sizes.values()], n_rows), n_resamples)
+    quotas = dict(zip(sizes, shared_out.T, strict=True))
+
+    def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for partition, its_batches in groupby(batches, key=lambda batch: batch["_partition"][0].as_py()):
+            chance = np.random.default_rng([seed, partition + 1])
+            rows_left, draws_left = sizes[partition], quotas[partition]
+            for batch in its_batches:
+                size = batch.num_rows
+                draws = chance.binomial(draws_left, size / rows_left)
+                rows_left, draws_left = rows_left - size, draws_left - draws
+                copies = [np.bincount(chance.integers(size, size=count), minlength=size) for count in draws]
+                yield batch.append_column("copies", as_arrays(np.array(copies, dtype=np.int8)))
+
+    schema = StructType([*stored.schema, StructField("copies", ArrayType(ByteType()))])
+    return stored.mapInArrow(draw, schema).drop("_partition")
+
+
 def refit_on_resamples(
     learner: Learner, data: TrainingSet, n_resamples: int = N_RESAMPLES, seed: int = SEED
 ) -> list[Predictor]:
     """One predictor per resample, keeping the encoding. Ridge and boosted fits share their passes."""
-
-    def weighted(rows: DataFrame, resample: Column) -> DataFrame:
-        drawn = rows.withColumn("part", resample).withColumn("draw", uniform("resample", "id", "part", seed=seed))
-        return drawn.withColumn("weight", poisson_copies("draw"))
-
+    rows = data.laid_out(["target", "numbers", "slots"], rows_per_task=1_000)
+    counted = data.preprocessor.with_vector(with_resample_counts(rows, n_resamples, seed))
     if isinstance(learner, Ridge):
-        rows = weighted(spread(data.rows), F.explode(F.sequence(F.lit(0), F.lit(n_resamples - 1))))
-        return learner.fit_many(rows, data.preprocessor, [[index] for index in range(n_resamples)])
-
-    def resample(index: int) -> TrainingSet:
-        copies = weighted(data.rows, F.lit(index)).withColumn("id", F.explode(F.array_repeat("id", "weight")))
-        return replace(data, rows=copies)
+        weighted = counted.select("*", F.posexplode("copies").alias("part", "weight")).where("weight > 0")
+        return learner.fit_many(weighted, data.preprocessor, [[index] for index in range(n_resamples)])
 
+    repeats = (F.explode(F.array_repeat("id", F.col("copies")[index].cast("int"))) for index in range(n_resamples))
+    resamples = [replace(data, rows=counted.withColumn("id", ids)) for ids in repeats]
     if isinstance(learner, Boosting):
-        return boost([(learner, resample(index)) for index in range(n_resamples)])
-    return concurrently(data.rows.sparkSession, learner.fit, map(resample, range(n_resamples)))
+        return boost([(learner, resample) for resample in resamples])
+    return concurrently(rows.sparkSession, learner.fit, resamples)
 
 
 def with_output_range(encoded: DataFrame, predictors: Sequence[Predictor], confidence: float) -> DataFrame:
@@ -52,15 +74,12 @@ def with_output_range(encoded: DataFrame, predictors: Sequence[Predictor], confi
     if isinstance(predictors[0], LinearPredictor):
         return encoded.withColumn("output_range", _linear_percentiles(predictors, fractions))
 
-    names = [f"_resample_{index}" for index in range(len(predictors))]
-    for predictor, name in zip(predictors, names, strict=True):
-        encoded = predictor.apply(encoded).withColumnRenamed("output", name)
-    ordered = F.sort_array(F.array(*names))
+    ordered = F.sort_array("outputs")
     ends = []
-    for position in np.multiply(fractions, len(names) - 1).tolist():
-        below, above = ordered[int(np.floor(position))], ordered[int(np.ceil(position))]
+    for position in np.multiply(fractions, len(predictors) - 1).tolist():
+        below, above = ordered[math.floor(position)], ordered[math.ceil(position)]
         ends.append(below + (above - below) * (position % 1))
-    return encoded.withColumn("output_range", F.array(*ends)).drop(*names)
+    return with_outputs(encoded, predictors).withColumn("output_range", F.array(*ends)).drop("outputs")
 
 
 def _linear_percentiles(predictors: Sequence[LinearPredictor], fractions: Sequence[float]) -> Column:

@@ -43,12 +43,12 @@ class MllibPredictor:
 
     def apply(self, encoded: DataFrame) -> DataFrame:
         """Add `output`."""
-        classifies = self.model.hasParam("probabilityCol")
-        columns = {"predictionCol": "", "rawPredictionCol": "", "probabilityCol": "output"} if classifies else {"predictionCol": "output"}
-        scored = self.model.transform(
-            with_features(encoded, self.ordinals), {self.model.getParam(role): name for role, name in columns.items()}
-        )
-        output = vector_to_array(F.col("output")) if classifies else F.col("output")
+        model, output = self.model, F.col("output")
+        names = {model.predictionCol: "output"}
+        if model.hasParam("probabilityCol"):
+            names = {model.probabilityCol: "output", model.predictionCol: "", model.rawPredictionCol: ""}
+            output = vector_to_array(output)
+        scored = model.transform(with_features(encoded, self.ordinals), names)
         return scored.select(*encoded.columns, output.alias("output"))
 
     def importances(self, width: int) -> list[float]:

@@ -94,9 +94,8 @@ class Preprocessor:
             .groupBy("part", "value", "feature")
             .agg(F.count("*").alias("n"))
         )
-        ranked = scan(
-            counts, ["part"], ["value", "feature"], rank=sum_so_far("n"), size=over_group(F.sum, "n"), nth=count_so_far()
-        )
+        measures = {"rank": sum_so_far("n"), "size": over_group(F.sum, "n"), "nth": count_so_far()}
+        ranked = scan(counts, ["part"], ["value", "feature"], **measures)
         summaries = ranked.groupBy("part").agg(
             F.sum("n").alias("n"),
             quantile(0.5).alias("median"),
@@ -138,9 +137,12 @@ class Preprocessor:
         numbers = F.array(*[scale.apply() for scale in self.scales]).cast("array<double>")
         scaled = with_interactions(rows).select(*rows.columns, numbers.alias("numbers"))
         table = self.vocabulary.select("feature", "slot")
-        slotted = look_up_places(scaled, self.places, table, self.vocabulary_bytes, "slots")
+        return self.with_vector(look_up_places(scaled, self.places, table, self.vocabulary_bytes, "slots"))
+
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Add the `vector` of rows with `numbers` and `slots`. It costs nothing unless MLlib reads it."""
         hot = F.array_compact("slots")
-        return slotted.withColumn("vector", self.vector(hot, F.array_repeat(F.lit(1.0), F.size(hot))))
+        return rows.withColumn("vector", self.vector(hot, F.array_repeat(F.lit(1.0), F.size(hot))))
 
     def vector(self, slots: Column, weights: Column) -> Column:
         """The MLlib vector of `numbers` followed by weights in ascending slots."""

@@ -13,7 +13,7 @@ from lintel.models.bootstrap import with_output_range
 from lintel.models.preprocessing import ENCODED, Preprocessor, Scale, look_up_places
 from lintel.models.storage import load_model, save_model
 from lintel.models.training_set import Learner, Predictor, TrainingSet
-from lintel.operators.features import with_interactions
+from lintel.operators.features import FeatureSpace, with_interactions
 from lintel.operators.intervals import CONFIDENCE, conformal_radius, with_bounds, with_radius_bounds
 
 
@@ -71,6 +71,11 @@ class PriceModel:
         low, high = (self._as_price(F.col("output_range")[end]) for end in (0, 1))
         return with_bounds(ranged, low, high).drop(*ENCODED, "output_range")
 
+    def feature_space(self) -> FeatureSpace:
+        """The features on which drift matters to the model."""
+        fitted = self.preprocessor
+        return FeatureSpace({scale.feature: scale.fill for scale in fitted.scales}, fitted.places, fitted.vocabulary)
+
     def save(self, path: str) -> None:
         """Publish everything that serving needs."""
         settings = {name: getattr(self, name) for name in ("name", "log_target", "confidence", "radius")}
@@ -146,3 +151,7 @@ class TermModel:
     def predict_with_interval(self, rows: DataFrame) -> DataFrame:
         """Add `prediction`, `lower_bound` and `upper_bound`."""
         return with_radius_bounds(self.predict(rows), F.lit(self.radius))
+
+    def feature_space(self) -> FeatureSpace:
+        """The features on which drift matters to the model."""
+        return FeatureSpace({scale.feature: scale.fill for scale in self.weights}, self.places, self.indicators)

@@ -8,7 +8,7 @@ group in the result.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,7 @@ from lintel.functions.statistics import (
     weighted_mean,
     weighted_scatter,
 )
-from lintel.operators.features import indicator_name, with_interactions
+from lintel.operators.features import FeatureSpace, indicator_name, with_interactions
 from lintel.operators.ordered import over_group, scan, sum_so_far
 from lintel.sources.workspace import materialize
 
@@ -93,28 +93,26 @@ def counts_by_period(reference: DataFrame, current: DataFrame, period: str, peri
     )
 
 
-def encoded_counts(
-    sides: DataFrame, fills: Mapping[str, float], places: Sequence[str], indicators: DataFrame
-) -> DataFrame:
+def encoded_counts(sides: DataFrame, space: FeatureSpace) -> DataFrame:
     """Value counts of `both_sides` in a model's feature space, and of its prediction if present.
 
-    `fills` gives the numeric features with their stand-ins, and `indicators` lists the one-hot
-    features. These are never expanded per row: a slot's ones are the rows of its category, and
+    One-hot features are never expanded per row: a slot's ones are the rows of its category, and
     its zeros are all the others.
     """
-    numbers = {name: F.coalesce(finite(name), F.lit(fill)) for name, fill in fills.items()}
+    numbers = {name: F.coalesce(finite(name), F.lit(fill)) for name, fill in space.fills.items()}
     if PREDICTION in sides.columns:
         numbers[PREDICTION] = finite(PREDICTION)
     entries = [{"feature": F.lit(name), "value": value} for name, value in numbers.items()]
-    entries += [{"feature": indicator_name(place), "value": F.lit(1.0)} for place in places]
+    entries += [{"feature": indicator_name(place), "value": F.lit(1.0)} for place in space.places]
     entries += [{"feature": F.lit("rows"), "value": F.lit(1.0)}]
-    counts = materialize(value_counts(with_interactions(sides).select("is_reference", rows_of(entries)), ["feature"]))
+    values = with_interactions(sides).select("is_reference", rows_of(entries))
+    counts = materialize(value_counts(values, ["feature"]))
 
     ref_size, cur_size = counts.where("feature = 'rows'").select("n_ref", "n_cur").first() or (0, 0)
     ones = {"value": F.lit(1.0), "n_ref": F.col("n_ref"), "n_cur": F.col("n_cur")}
     zeros = {"value": F.lit(0.0), "n_ref": ref_size - F.col("n_ref"), "n_cur": cur_size - F.col("n_cur")}
     slots = (
-        indicators.select("feature")
+        space.indicators.select("feature")
         .join(counts, "feature", "left")
         .fillna(0, ["n_ref", "n_cur"])
         .select("feature", rows_of([ones, zeros]))
@@ -234,7 +232,8 @@ def sketch_ks(reference: DataFrame, current: DataFrame, features: Sequence[str],
     """
     fractions = constant([(step + 0.5) / steps for step in range(steps)], "array<double>")
     values = both_sides(reference, current, features).select("is_reference", numbers_of(features))
-    sides = {"ref": F.when(F.col("is_reference"), F.col("value")), "cur": F.when(~F.col("is_reference"), F.col("value"))}
+    is_reference = F.col("is_reference")
+    sides = {"ref": F.when(is_reference, F.col("value")), "cur": F.when(~is_reference, F.col("value"))}
     sketches = values.groupBy("feature").agg(
         *[F.count(value).alias(f"n_{side}") for side, value in sides.items()],
         *[F.percentile_approx(value, fractions, steps).alias(side) for side, value in sides.items()],

@@ -124,10 +124,9 @@ def assemble(current: DataFrame, groups: Sequence[str], features: Mapping[str, s
 
 def row_checksums(values: DataFrame) -> DataFrame:
     """Each row's checksum, which ignores key order, and whether it differs from the entity's last."""
+    checksum = F.substring(F.md5(canonical_text("features")), 1, 8)
     # Materialized because range partitioning reads its input twice, and this is the costly part.
-    summed = materialize(
-        values.select(*ENTITY, "written_at", "id", F.substring(F.md5(canonical_text("features")), 1, 8).alias("checksum"))
-    )
+    summed = materialize(values.select(*ENTITY, "written_at", "id", checksum.alias("checksum")))
     ordered = scan(summed, ENTITY, ["written_at", "id"], previous=max_before(F.struct("written_at", "id", "checksum")))
     return ordered.select("id", "checksum", (F.col("checksum") != F.col("previous.checksum")).alias("changed"))
 
@@ -172,7 +171,7 @@ def merge_catalog(catalog: DataFrame, writes: DataFrame) -> DataFrame:
     calls = writes.groupBy("group_name").agg(
         F.max_by(entry, F.struct("written_at", "write_id")).alias("latest"), F.min("written_at").alias("first_call")
     )
-    updated = {name: F.coalesce(f"latest.{name}", name) for name in ("description", "version", "features", "updated_at")}
+    updated = {name: F.coalesce(f"latest.{name}", name) for name in calls.select("latest.*").columns}
     return (
         catalog.join(calls, "group_name", "full")
         .withColumns({**updated, "created_at": F.coalesce("created_at", "first_call")})
@@ -204,4 +203,5 @@ def freshness(
 def _with_survival(rows: DataFrame, writes: DataFrame) -> DataFrame:
     resets = writes.where("overwrites").groupBy(*GROUP_VERSION).agg(F.max("written_at").alias("reset_at"))
     survives = F.col("reset_at").isNull() | (F.col("written_at") >= F.col("reset_at"))
-    return rows.join(broadcast_if_small(resets), GROUP_VERSION, "left").withColumn("survives", survives).drop("reset_at")
+    joined = rows.join(broadcast_if_small(resets), GROUP_VERSION, "left")
+    return joined.withColumn("survives", survives).drop("reset_at")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from lintel.functions.basics import ColumnOrName, column, constant, first_match
 from lintel.functions.missing import nan_to_null
 from lintel.functions.statistics import multiset_checksum
-from lintel.operators.feature_log import merge_catalog
+from lintel.operators.feature_log import freshness, merge_catalog
+from lintel.sources import files
 from lintel.sources.commits import Table
 from lintel.sources.tables import local_table
 
@@ -90,7 +91,7 @@ class FeatureStore:
                 F.lit(description).cast("string").alias("description"),
                 F.count("*").alias("n_rows"),
                 F.lit(len(names)).alias("n_features"),
-                F.coalesce(F.sum(F.octet_length(payload)), F.lit(0)).alias("size_bytes"),
+                F.lit(files.size_in_bytes(self.spark, table.log.latest().folder)).cast("bigint").alias("size_bytes"),
                 multiset_checksum(F.concat_ws(":", "entity_id", "checksum")).alias("checksum"),
             )
         )
@@ -112,6 +113,22 @@ class FeatureStore:
         known = self._table(group, version).history().where(F.col("written_at") <= instant)
         return known.groupBy("entity_id").agg(F.max_by(F.struct("*"), "written_at").alias("row")).select("row.*")
 
+    def training_set(self, groups: Sequence[str], version: str = "v1") -> DataFrame:
+        """The entities of the first written group, each feature taken from the first group that has it."""
+        written = [group for group in groups if self._table(group, version).exists()]
+        if not written:
+            raise FileNotFoundError(f"None of the groups {list(groups)} has been written")
+        wide, *others = (self.read(group, version).drop("written_at", "checksum") for group in written)
+        for other in others:
+            unseen = [column(name) for name in other.columns if name not in wide.columns]
+            wide = wide.join(other.select("entity_id", *unseen), "entity_id", "left")
+        return wide
+
+    def freshness(self, instant: datetime, max_age_hours: float = 24) -> DataFrame:
+        """When each group last got rows that it still holds, and whether that is too long before an instant."""
+        writes = self.write_statistics()
+        return freshness(self.catalog(), writes.where("n_rows > 0"), writes, instant, max_age_hours)
+
     def catalog(self) -> DataFrame:
         """One row per group that has been written."""
         return self._catalog.read() if self._catalog.exists() else local_table(self.spark, [], _CATALOG_SCHEMA)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -15,6 +18,14 @@ from lintel.functions.missing import finite
 DATE_COLUMNS = ("date_annonce", "created_at", "date_scraping")
 
 
+class FeatureSpace(NamedTuple):
+    """What a model sees: numbers with their stand-ins, and places with a table of their one-hot `feature` names."""
+
+    fills: Mapping[str, float]
+    places: Sequence[str]
+    indicators: DataFrame
+
+
 def with_interactions(rows: DataFrame) -> DataFrame:
     """Add the products and ratios of area and rooms; null where one is undefined."""
     surface, bedrooms, bathrooms = finite("surface_m2"), finite("nb_chambres"), finite("nb_salles_bain")

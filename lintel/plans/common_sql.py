@@ -89,7 +89,8 @@ def with_model_price(rows: str) -> str:
         return f"coalesce((SELECT {value} FROM price_model WHERE term = {name}), 0)"
 
     terms = [term("'intercept'")]
-    terms += [term(f"'{name}'", f"weight * ((coalesce(r.{name}, fill) - center) / if(spread = 0, 1, spread))") for name in NUMBERS]
+    for name in NUMBERS:
+        terms.append(term(f"'{name}'", f"weight * ((coalesce(r.{name}, fill) - center) / if(spread = 0, 1, spread))"))
     terms += [term(f"'{place}_' || coalesce(r.{place}, 'inconnu')") for place in ("ville", "quartier")]
     radius = term("'interval_radius'", "abs(weight)")
     return f"(SELECT r.*, {' + '.join(terms)} AS price, {radius} AS radius FROM {with_interactions(rows)} r)"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from typing import Any
 
@@ -15,7 +15,7 @@ from lintel.columns import MEASURES, MODEL_INPUTS, NUMERIC_PREDICTORS, PRICE
 from lintel.functions.basics import ratio_or_zero
 from lintel.functions.dates import utc_month
 from lintel.functions.missing import is_finite
-from lintel.models.preprocessing import Scale
+from lintel.models.price import PriceModel, TermModel
 from lintel.operators import drift
 from lintel.operators.drift import DriftThresholds
 from lintel.operators.features import with_interactions
@@ -35,7 +35,8 @@ def save_drift_report(
     findings: DataFrame, ref_size: int, cur_size: int, report_dir: str, limits: DriftThresholds = DriftThresholds()
 ) -> dict[str, Any]:
     """Roll findings up into a recommendation, and save that as a time-stamped JSON report."""
-    report = {"ref_size": ref_size, "cur_size": cur_size, **drift.summarise(findings, limits).first().asDict(recursive=True)}
+    summary = drift.summarise(findings, limits).first().asDict(recursive=True)
+    report = {"ref_size": ref_size, "cur_size": cur_size, **summary}
     files.save_report(findings.sparkSession, report_dir, "drift_report", report)
     log.info("Drift check says %(recommendation)s at a dataset PSI of %(dataset_psi).4f", report)
     return report
@@ -73,18 +74,19 @@ def check_drift(
 
 
 def check_model_drift(
-    sides: DataFrame,
-    scales: Iterable[Scale],
-    places: Sequence[str],
-    indicators: DataFrame,
+    model: PriceModel | TermModel,
+    reference: DataFrame,
+    current: DataFrame,
     report_dir: str,
     limits: DriftThresholds = DriftThresholds(),
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Compare `both_sides`, with their predictions, in a model's feature space, and save the report."""
-    counts = drift.encoded_counts(sides, {scale.feature: scale.fill for scale in scales}, places, indicators)
-    compared = materialize(drift.compare_numbers(counts, ["feature"]).withColumn("severity", drift.feature_severity(limits)))
-    sizes = compared.agg(F.max("n_ref"), F.max("n_cur")).first()
-    return compared, save_drift_report(drift.as_findings(compared), *sizes, report_dir, limits)
+    """Compare two tables in a model's features and predictions. Returns the comparison and the saved report."""
+    inputs = [name for name in MODEL_INPUTS if name in reference.columns]
+    sides = model.predict(drift.both_sides(reference, current, inputs))
+    compared = drift.compare_numbers(drift.encoded_counts(sides, model.feature_space()), ["feature"])
+    judged = materialize(compared.withColumn("severity", drift.feature_severity(limits)))
+    sizes = judged.agg(F.max("n_ref"), F.max("n_cur")).first()
+    return judged, save_drift_report(drift.as_findings(judged), *sizes, report_dir, limits)
 
 
 def detect_listing_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,15 +107,15 @@ def detect_request_drift(spark: SparkSession, data_dir: str, output_dir: str | N
     """Compare the requests, as sent, with the training rows in the saved model's terms and prices."""
     model = saved_price_model(spark, data_dir)
     requests = read_table(spark, data_dir, "valuation_requests").select("request_id", *MODEL_INPUTS).distinct()
-    sides = model.predict(drift.both_sides(priced_rows(spark, data_dir), requests, MODEL_INPUTS))
-    compared, _ = check_model_drift(sides, model.weights, model.places, model.indicators, job_folder(spark, output_dir))
+    compared, _ = check_model_drift(model, priced_rows(spark, data_dir), requests, job_folder(spark, output_dir))
     return compared.select("feature", "psi", "ref_mean", "cur_mean", "severity")
 
 
 def numeric_drift_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI, the Kolmogorov-Smirnov test and the moments of each numeric column with enough values."""
     compared = drift.numeric_drift(*_extracts(spark, data_dir), [*MEASURES, "annee_construction", PRICE])
-    moments = {name: F.when(F.col("ks").isNotNull(), F.col(name)) for name in ("ref_mean", "cur_mean", "ref_std", "cur_std")}
+    tested = F.col("ks").isNotNull()
+    moments = {name: F.when(tested, F.col(name)) for name in ("ref_mean", "cur_mean", "ref_std", "cur_std")}
     return compared.withColumns({**moments, "p_value": F.round("p_value", 4)})
 
 
@@ -126,7 +128,8 @@ def category_drift_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric drift inside every city, which the national figures can hide."""
     sides = (extract.where(F.col("ville").isNotNull()) for extract in _extracts(spark, data_dir))
-    return drift.numeric_drift(*sides, MEASURES, by=["ville"]).select("ville", "feature", "n_ref", "n_cur", "psi", "severity")
+    compared = drift.numeric_drift(*sides, MEASURES, by=["ville"])
+    return compared.select("ville", "feature", "n_ref", "n_cur", "psi", "severity")
 
 
 def approx_ks_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,14 +166,16 @@ def rolling_reference_drift(
     listings, recent = _extracts(spark, data_dir)
     month = utc_month("loaded_at")
     periods = listings.select(F.lit("listings").alias("period"), *MEASURES).union(recent.select(month, *MEASURES))
-    counts = materialize(periods.select("period", drift.numbers_of(MEASURES)).groupBy("period", "feature", "value").count())
+    values = periods.select("period", drift.numbers_of(MEASURES))
+    counts = materialize(values.groupBy("period", "feature", "value").count())
     sizes = dict(counts.where(F.col("feature") == MEASURES[0]).groupBy("period").sum("count").collect())
     months = sorted(sizes.keys() - {"listings"})
 
     checks, reference, psi = [], "listings", {}
     for index, name in enumerate(months):
         if not psi:
-            paired = drift.counts_by_period(counts.where(F.col("period") == reference), counts, "period", months[index:])
+            baseline = counts.where(F.col("period") == reference)
+            paired = drift.counts_by_period(baseline, counts, "period", months[index:])
             psi = dict(drift.compare_numbers(paired, ["period", "feature"]).groupBy("period").avg("psi").collect())
         check = {
             "load_month": name,

@@ -31,7 +31,8 @@ def compared(values: str, keys: str, min_values: int = 10) -> str:
             FROM observed WHERE x IS NOT NULL GROUP BY {keys}, x
         ),
         bins AS (
-            SELECT {keys}, greatest(sum(r) FILTER (own = bin), 1e-4) AS r, greatest(sum(c) FILTER (own = bin), 1e-4) AS c
+            SELECT {keys}, greatest(sum(r) FILTER (own = bin), 1e-4) AS r,
+                greatest(sum(c) FILTER (own = bin), 1e-4) AS c
             FROM (
                 SELECT *, len(list_filter(range(1, 10), lambda i: x >= low + i * ((high - low) / 10))) AS own
                 FROM tallies JOIN moments USING ({keys})
@@ -40,7 +41,10 @@ def compared(values: str, keys: str, min_values: int = 10) -> str:
         ),
         stability AS (
             SELECT {keys}, sum((c - r) * ln(c / r)) AS divergence
-            FROM (SELECT {keys}, r / sum(r) OVER side AS r, c / sum(c) OVER side AS c FROM bins WINDOW side AS (PARTITION BY {keys}))
+            FROM (
+                SELECT {keys}, r / sum(r) OVER side AS r, c / sum(c) OVER side AS c
+                FROM bins WINDOW side AS (PARTITION BY {keys})
+            )
             GROUP BY {keys}
         ),
         distances AS (
@@ -53,7 +57,8 @@ def compared(values: str, keys: str, min_values: int = 10) -> str:
             GROUP BY {keys}
         )
         SELECT *, if(ks IS NULL OR low = high, 0, divergence) AS psi,
-            if(z < 0.05, 1, 2 * list_sum(list_transform(range(1, 200), lambda k: (-1) ** (k - 1) * exp(-2 * (k * z) ** 2)))) AS p
+            if(z < 0.05, 1, 2 * list_sum(list_transform(range(1, 200),
+                lambda k: (-1) ** (k - 1) * exp(-2 * (k * z) ** 2)))) AS p
         FROM (
             SELECT *, ks * sqrt(n_ref / (n_ref + n_cur) * n_cur) AS z
             FROM moments LEFT JOIN stability USING ({keys}) LEFT JOIN distances USING ({keys})
@@ -62,24 +67,29 @@ def compared(values: str, keys: str, min_values: int = 10) -> str:
 
 
 def _category_fits(features: Iterable[str]) -> str:
+    values = union(f"SELECT is_ref, '{name}' AS feature, {name} AS x FROM {_EXTRACTS}" for name in features)
     return f"""(
-        WITH observed AS ({union(f"SELECT is_ref, '{name}' AS feature, {name} AS x FROM {_EXTRACTS}" for name in features)}),
+        WITH observed AS ({values}),
         sizes AS (
             SELECT feature, count(x) FILTER (is_ref) AS n_ref, count(x) FILTER (NOT is_ref) AS n_cur,
                 count(DISTINCT x) AS n_categories
             FROM observed GROUP BY feature
         ),
         tallies AS (
-            SELECT feature, greatest(count(*) FILTER (is_ref), 1e-4) AS r, greatest(count(*) FILTER (NOT is_ref), 1e-4) AS o
+            SELECT feature, greatest(count(*) FILTER (is_ref), 1e-4) AS r,
+                greatest(count(*) FILTER (NOT is_ref), 1e-4) AS o
             FROM observed WHERE x IS NOT NULL GROUP BY feature, x
         ),
-        expected AS (SELECT *, r / sum(r) OVER side * sum(o) OVER side AS e FROM tallies WINDOW side AS (PARTITION BY feature)),
+        expected AS (
+            SELECT *, r / sum(r) OVER side * sum(o) OVER side AS e FROM tallies WINDOW side AS (PARTITION BY feature)
+        ),
         fits AS (
             SELECT sizes.*, if(least(n_ref, n_cur) >= 5 AND n_categories > 1, sum((o - e) ** 2 / e), 0) AS chi2,
                 (n_categories - 1) / 2 AS shape
             FROM sizes LEFT JOIN expected USING (feature) GROUP BY feature, n_ref, n_cur, n_categories
         )
-        SELECT * EXCLUDE (shape), CASE WHEN chi2 = 0 THEN 1 WHEN chi2 > 2000 + 2 * n_categories THEN 0 ELSE 1 - list_sum(list_transform(
+        SELECT * EXCLUDE (shape),
+        CASE WHEN chi2 = 0 THEN 1 WHEN chi2 > 2000 + 2 * n_categories THEN 0 ELSE 1 - list_sum(list_transform(
             range(2000 + n_categories), lambda k: exp((shape + k) * ln(chi2 / 2) - chi2 / 2 - lgamma(shape + k + 1))
         )) END AS p
         FROM fits
@@ -107,7 +117,8 @@ FROM {compared(unpivoted(f"{_EXTRACTS} WHERE ville IS NOT NULL", MEASURES, "is_r
 LISTING_DRIFT_SUMMARY = f"""
 WITH findings AS (
     SELECT feature, psi, {_CONFIRMED_SEVERITY} AS severity FROM {compared(unpivoted(_EXTRACTS, MEASURES), "feature")}
-    UNION ALL SELECT feature, NULL, if(p < 0.05, 'drift', 'stable') FROM {_category_fits(("ville", "quartier", "region"))}
+    UNION ALL SELECT feature, NULL, if(p < 0.05, 'drift', 'stable')
+    FROM {_category_fits(("ville", "quartier", "region"))}
 )
 SELECT (SELECT count(*) FROM listings) AS ref_size, (SELECT count(*) FROM recent_listings) AS cur_size,
     avg(psi) AS dataset_psi,
@@ -132,6 +143,10 @@ WHERE n_ref > 0 AND n_cur > 0
 
 _MODEL_INPUTS = ", ".join((*MEASURES, "ville", "quartier"))
 
+_FILLED_NUMBERS = union(
+    f"SELECT is_ref, term, coalesce({name}, fill) FROM scored JOIN price_model ON term = '{name}'" for name in NUMBERS
+)
+
 _TERM_VALUES = f"""
 WITH sides AS (
     SELECT true AS is_ref, {_MODEL_INPUTS} FROM {priced("listings")}
@@ -140,10 +155,11 @@ WITH sides AS (
 scored AS {with_model_price("sides")}
 SELECT is_ref, 'prediction' AS feature, price AS x FROM scored
 UNION ALL
-SELECT is_ref, term, (term IN ('ville_' || coalesce(ville, 'inconnu'), 'quartier_' || coalesce(quartier, 'inconnu')))::DOUBLE
+SELECT is_ref, term,
+    (term IN ('ville_' || coalesce(ville, 'inconnu'), 'quartier_' || coalesce(quartier, 'inconnu')))::DOUBLE
 FROM scored, price_model WHERE regexp_matches(term, '^(ville|quartier)_')
 UNION ALL
-{union(f"SELECT is_ref, term, coalesce({name}, fill) FROM scored, price_model WHERE term = '{name}'" for name in NUMBERS)}
+{_FILLED_NUMBERS}
 """
 
 REQUEST_DRIFT = f"""

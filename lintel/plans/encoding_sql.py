@@ -16,7 +16,8 @@ WITH training AS {with_interactions(priced("listings"))},
 features AS (
     {_NUMBER_FEATURES}
     UNION ALL SELECT 8, 'ville_' || coalesce(ville, 'inconnu'), count(*), NULL, NULL, NULL FROM training GROUP BY 2
-    UNION ALL SELECT 9, 'quartier_' || coalesce(quartier, 'inconnu'), count(*), NULL, NULL, NULL FROM training GROUP BY 2
+    UNION ALL SELECT 9, 'quartier_' || coalesce(quartier, 'inconnu'), count(*), NULL, NULL, NULL
+    FROM training GROUP BY 2
 )
 SELECT feature, (row_number() OVER (ORDER BY part, feature) - 1)::INT AS ordinal, n_rows, fill, center, spread
 FROM features WHERE n_rows > 0
@@ -51,7 +52,8 @@ WITH counts AS (
     GROUP BY label
 )
 SELECT label, n_train, n_eval,
-    CASE WHEN n_train > 0 THEN (row_number() OVER (PARTITION BY n_train > 0 ORDER BY label) - 1)::INT END AS class_index,
+    CASE WHEN n_train > 0 THEN (row_number() OVER (PARTITION BY n_train > 0 ORDER BY label) - 1)::INT END
+        AS class_index,
     (SELECT count(*) >= 2 AND min(n_train) >= 2 AND sum(n_eval) > 0 FROM counts WHERE n_train > 0)
         AS classification_enabled
 FROM counts

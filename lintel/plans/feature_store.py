@@ -36,7 +36,7 @@ TRAINING_FEATURES = {
 def publish_matrix(training: DataFrame, preprocessor: Preprocessor, store: FeatureStore) -> list[str]:
     """Make the encoded rows the drift reference and write them as feature groups, whose names are returned.
 
-    A row holds a map of its `values`. One-hot features that are 0 are left out of it, so the
+    A row holds one map, named like its group. One-hot features that are 0 are left out, so the
     size of a row does not depend on how many places there are.
     """
     scaled = [F.lit(scale.feature) for scale in preprocessor.scales]
@@ -45,10 +45,10 @@ def publish_matrix(training: DataFrame, preprocessor: Preprocessor, store: Featu
     encoded = preprocessor.encode(training).select(*training.columns, F.map_from_arrays(names, values).alias("values"))
     matrix = store.drift_reference.replace(encoded)
 
-    members = preprocessor.features().groupBy(group_of("feature")).agg(F.sort_array(F.collect_list(F.struct("ordinal", "feature")))["feature"])
-    groups = dict(members.collect())
+    in_order = F.sort_array(F.collect_list(F.struct("ordinal", "feature")))["feature"]
+    groups = dict(preprocessor.features().groupBy(group_of("feature")).agg(in_order).collect())
     for group, features in groups.items():
-        store.write(matrix.select("id", _only("values", features)), group, feature_names=features)
+        store.write(matrix.select("id", _only("values", features).alias(group)), group, feature_names=features)
     return list(groups)
 
 
@@ -61,7 +61,7 @@ def publish_feature_groups(spark: SparkSession, data_dir: str, output_dir: str |
         rows = store.read(group)
         n_entities = F.lit(rows.count()).cast("bigint")
         return (
-            rows.select(F.explode("values").alias("feature", "value"))
+            rows.select(F.explode(group).alias("feature", "value"))
             .groupBy("feature")
             .agg(
                 F.lit(group).alias("group_name"),
@@ -181,7 +181,7 @@ def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _only(entries: str, keys: Sequence[str]) -> Column:
-    return F.map_filter(entries, lambda key, _: key.isin(*keys)).alias(entries)
+    return F.map_filter(entries, lambda key, _: key.isin(*keys))
 
 
 def _shelf(group: Column, version: Column) -> Column:

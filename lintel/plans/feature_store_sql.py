@@ -3,7 +3,9 @@
 from lintel.plans.common_sql import MEASURES, NUMBERS, WITHOUT_NAN, document, json_number, json_text, priced
 from lintel.plans.encoding_sql import FEATURE_MATRIX, MODEL_FEATURES
 
-LATEST_PER_ENTITY = "row_number() OVER (PARTITION BY group_name, version, entity_id ORDER BY written_at DESC, id DESC) = 1"
+LATEST_PER_ENTITY = """
+    row_number() OVER (PARTITION BY group_name, version, entity_id ORDER BY written_at DESC, id DESC) = 1
+"""
 
 _PAYLOAD = document("features")
 
@@ -14,12 +16,15 @@ _SURVIVING = """(
     )
 )"""
 
-CURRENT_ROWS = f"SELECT group_name, version, entity_id, id, written_at, features FROM {_SURVIVING} QUALIFY {LATEST_PER_ENTITY}"
+CURRENT_ROWS = f"""
+SELECT group_name, version, entity_id, id, written_at, features FROM {_SURVIVING} QUALIFY {LATEST_PER_ENTITY}
+"""
 
 PUBLISHED_FEATURES = f"""
 WITH numbers AS (
     SELECT feature, avg(abs(value)) AS mean_abs
-    FROM (UNPIVOT (FROM ({FEATURE_MATRIX}) WHERE dataset = 'train') ON {", ".join(NUMBERS)} INTO NAME feature VALUE value)
+    FROM (UNPIVOT (FROM ({FEATURE_MATRIX}) WHERE dataset = 'train')
+        ON {", ".join(NUMBERS)} INTO NAME feature VALUE value)
     GROUP BY feature
 )
 SELECT feature,
@@ -32,9 +37,11 @@ SELECT feature,
 FROM ({MODEL_FEATURES}) LEFT JOIN numbers USING (feature), (SELECT count(*) AS n_entities FROM {priced("listings")})
 """
 
+_FACTS = "DISTINCT id, struct_pack(prix, surface_m2, ville) AS facts"
+
 UPSERT_OUTCOMES = f"""
-WITH earlier AS (SELECT DISTINCT id, struct_pack(prix, surface_m2, ville) AS facts FROM (SELECT {WITHOUT_NAN} FROM listings)),
-later AS (SELECT DISTINCT id, struct_pack(prix, surface_m2, ville) AS facts FROM (SELECT {WITHOUT_NAN} FROM recent_listings))
+WITH earlier AS (SELECT {_FACTS} FROM (SELECT {WITHOUT_NAN} FROM listings)),
+later AS (SELECT {_FACTS} FROM (SELECT {WITHOUT_NAN} FROM recent_listings))
 SELECT id::VARCHAR AS entity_id, unnest(coalesce(later.facts, earlier.facts)),
     CASE WHEN later.id IS NULL THEN 'kept' WHEN earlier.id IS NULL THEN 'inserted'
         WHEN later.facts IS NOT DISTINCT FROM earlier.facts THEN 'unchanged' ELSE 'updated' END AS outcome
@@ -48,7 +55,8 @@ WITH calls AS (
 ),
 counts AS (SELECT group_name, count(DISTINCT (version, entity_id)) AS n FROM {_SURVIVING} GROUP BY group_name)
 SELECT group_name,
-    if(write_id IS NULL, listed.description, coalesce(nullif(calls.description, ''), 'Feature group ''' || group_name || ''''))
+    if(write_id IS NULL, listed.description,
+        coalesce(nullif(calls.description, ''), 'Feature group ''' || group_name || ''''))
         AS description,
     coalesce(calls.version, listed.version) AS version, coalesce(calls.features, listed.features) AS features,
     coalesce(listed.created_at, first_call) AS created_at, coalesce(written_at, listed.updated_at) AS updated_at,
@@ -66,7 +74,8 @@ WHERE group_name = 'geographic' AND version = 'v1'
 BASE_FEATURES_AS_OF = f"""
 SELECT entity_id, written_at, {", ".join(f"{json_number(_PAYLOAD, '$.' + name)} AS {name}" for name in MEASURES)}
 FROM feature_values
-WHERE group_name = 'property_base' AND version = 'v1' AND epoch_us(written_at) <= epoch_us(TIMESTAMP '2025-06-01 02:00:00')
+WHERE group_name = 'property_base' AND version = 'v1'
+    AND epoch_us(written_at) <= epoch_us(TIMESTAMP '2025-06-01 02:00:00')
 QUALIFY {LATEST_PER_ENTITY}
 """
 
@@ -93,7 +102,7 @@ def _from_first_carrier(name: str, value: str) -> str:
 
 
 def _json_flag(value: str, path: str) -> str:
-    return f"CASE WHEN json_type({value}, '{path}') = 'BOOLEAN' THEN json_extract_string({value}, '{path}') = 'true' END"
+    return f"CASE WHEN json_type({value}, '{path}') = 'BOOLEAN' THEN json_extract({value}, '{path}')::BOOLEAN END"
 
 
 _TRAINING_COLUMNS = ", ".join(

@@ -17,7 +17,9 @@ FROM {with_interactions("phases")}
 """
 
 TEMPORAL_FEATURES = """
-WITH parsed AS (SELECT DISTINCT id, date_annonce, try_strptime(date_annonce, '%Y-%m-%d %H:%M:%S') AS moment FROM listings),
+WITH parsed AS (
+    SELECT DISTINCT id, date_annonce, try_strptime(date_annonce, '%Y-%m-%d %H:%M:%S') AS moment FROM listings
+),
 posted AS (
     SELECT id, CASE WHEN strftime(moment, '%Y-%m-%d %H:%M:%S') = date_annonce THEN moment END AS posted_at FROM parsed
 )

@@ -52,13 +52,17 @@ FROM versions WINDOW registry AS (PARTITION BY experiment, task)
 GAINS_OVER_BASELINES = f"""
 WITH entries AS (
     SELECT *, unnest(json_keys(others)) AS baseline, unnest(json_extract(others, '$.*')) AS other
-    FROM (SELECT *, json_extract(record, if(task = 'regression', '$.baselines_reg', '$.baselines_clf')) AS others FROM {_MODELS})
+    FROM (
+        SELECT *, json_extract(record, if(task = 'regression', '$.baselines_reg', '$.baselines_clf')) AS others
+        FROM {_MODELS}
+    )
 ),
 gains AS (
     SELECT run_id, task, baseline, score AS model_score,
         if(task = 'regression', {json_number("other", "$.R2")}, {json_number("other", "$.F1")}) AS baseline_score,
         model_score - baseline_score AS score_gain,
-        if(task = 'regression', {json_number("other", "$.MAE")} - {json_number("record", "$.regression.MAE")}, NULL) AS mae_gain,
+        if(task = 'regression', {json_number("other", "$.MAE")} - {json_number("record", "$.regression.MAE")}, NULL)
+            AS mae_gain,
         score_gain > 0 AS beaten
     FROM entries
 )

@@ -5,7 +5,9 @@ from lintel.plans.common_sql import ERROR_MEASURES, amount
 
 def outcomes(dataset: str) -> str:
     """The distinct predictions of one dataset with a finite price and prediction."""
-    return f"(SELECT DISTINCT * FROM price_predictions WHERE dataset = '{dataset}' AND isfinite(prix) AND isfinite(prediction))"
+    return f"""(
+        SELECT DISTINCT * FROM price_predictions WHERE dataset = '{dataset}' AND isfinite(prix) AND isfinite(prediction)
+    )"""
 
 
 _RADII = f"""(
@@ -17,7 +19,8 @@ _RADII = f"""(
 ERROR_METRICS = f"""
 SELECT model_version, count(*) AS n_rows, {ERROR_MEASURES}, avg((prix - prediction) ** 2) AS mse,
     avg(100 * abs(prix - prediction) / abs(prix)) FILTER (prix <> 0) AS mape,
-    CASE WHEN r2 >= 0.85 THEN 'excellent' WHEN r2 >= 0.7 THEN 'good' WHEN r2 >= 0.5 THEN 'fair' ELSE 'weak' END AS quality
+    CASE WHEN r2 >= 0.85 THEN 'excellent' WHEN r2 >= 0.7 THEN 'good' WHEN r2 >= 0.5 THEN 'fair'
+        ELSE 'weak' END AS quality
 FROM {outcomes("test")} GROUP BY model_version
 """
 
@@ -31,7 +34,8 @@ FROM {outcomes("test")} WINDOW model AS (PARTITION BY model_version)
 RESIDUAL_HISTOGRAMS = f"""
 WITH measured AS (UNPIVOT ({RESIDUALS}) ON residual, relative_pct INTO NAME measure VALUE x),
 spans AS (
-    SELECT model_version, measure, if(min(x) = max(x), 0.5, 0) AS pad, min(x) - pad AS low, (max(x) + pad - low) / 45 AS width
+    SELECT model_version, measure, if(min(x) = max(x), 0.5, 0) AS pad,
+        min(x) - pad AS low, (max(x) + pad - low) / 45 AS width
     FROM measured GROUP BY model_version, measure
 )
 SELECT model_version, measure, bin::INT AS bin, low + bin * width AS bin_low,
@@ -41,7 +45,9 @@ GROUP BY ALL
 """
 
 QUINTILE_ERRORS = f"""
-WITH sorted AS (SELECT model_version, list_sort(list(prix)) AS prices, count(*) - 1 AS top FROM {outcomes("test")} GROUP BY 1),
+WITH sorted AS (
+    SELECT model_version, list_sort(list(prix)) AS prices, count(*) - 1 AS top FROM {outcomes("test")} GROUP BY 1
+),
 cut AS (
     SELECT model_version, list_transform(range(6), lambda i:
         prices[top * i // 5 + 1] + (prices[(top * i + 4) // 5 + 1] - prices[top * i // 5 + 1]) * (top * i % 5 / 5)

@@ -64,5 +64,8 @@ def listing_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _check_extracts(spark: SparkSession, data_dir: str, output_dir: str | None) -> dict[str, ValidationReport]:
     folder = job_folder(spark, output_dir)
-    reports = concurrently(spark, lambda name: report_quality(read_table(spark, data_dir, name), f"{folder}/{name}"), EXTRACTS)
-    return dict(zip(EXTRACTS, reports, strict=True))
+
+    def check(name: str) -> tuple[str, ValidationReport]:
+        return name, report_quality(read_table(spark, data_dir, name), f"{folder}/{name}")
+
+    return dict(concurrently(spark, check, EXTRACTS))

@@ -7,16 +7,15 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.columns import MEASURES, MODEL_INPUTS, PLACES
+from lintel.columns import MODEL_INPUTS
 from lintel.functions.dates import utc_month
 from lintel.models.price import PriceModel
 from lintel.models.ridge import Ridge
 from lintel.models.training_set import Learner
 from lintel.operators.cleaning import priced_listings
-from lintel.operators.drift import PREDICTION
 from lintel.operators.price_metrics import error_metrics
 from lintel.operators.splits import with_split
-from lintel.plans.drift import check_drift
+from lintel.plans.drift import check_model_drift
 from lintel.plans.model_inputs import priced_rows
 from lintel.sources.commits import Table, save_table
 from lintel.sources.tables import local_table, read_table
@@ -46,7 +45,7 @@ def retrain_on_drift(
 ) -> DataFrame:
     """Replay the recent listings month by month; one row tells what was found and decided in each.
 
-    The first model learns from the listings, which are the first reference. A month whose inputs
+    The first model learns from the listings, which are the first reference. A month whose features
     or predictions are not 'ok' against the reference triggers a challenger, trained on everything
     known by then but a fifth of that month. If its R² on that fifth beats the production model's,
     it is saved as `production_model` and its training rows become the `reference`.
@@ -64,8 +63,7 @@ def retrain_on_drift(
     decisions = []
     for month, n_holdout in months:
         rows = arrivals.where(F.col("month") == month)
-        sides = production.predict(reference), production.predict(rows)
-        decision = check_drift(*sides, f"{folder}/drift_reports", [*MEASURES, PREDICTION], PLACES)
+        _, decision = check_model_drift(production, reference, rows, f"{folder}/drift_reports")
         triggered = decision["recommendation"] != "ok" and n_holdout >= MIN_HOLDOUT_ROWS
         decision |= {"load_month": month, "retrained": triggered, "promoted": False}
         if triggered:

@@ -37,7 +37,8 @@ def score_requests(requests: DataFrame, model: Pricer, output_dir: str) -> DataF
     sent = [*REQUEST_FIELDS, "extra_fields"]
     checked = with_bad_fields(requests.select("request_id", *sent).distinct().withColumn("sent", F.struct(*sent)))
     columns = ["request_id", "status", "bad_fields", "property_type", *ANSWER, "formatted"]
-    results = _save_by_outcome(price_requests(checked, model).select(*columns, "sent"), F.col("status") == "ok", output_dir)
+    priced = price_requests(checked, model).select(*columns, "sent")
+    results = _save_by_outcome(priced, F.col("status") == "ok", output_dir)
 
     counts = results.agg(*outcome_counts("n_requests")).first().asDict()
     files.save_report(requests.sparkSession, output_dir, "scoring_report", counts)
@@ -53,9 +54,11 @@ def score_batches(batches: DataFrame, model: Pricer, output_dir: str) -> DataFra
     """
     columns = ["batch_id", "item_index", "status", "bad_fields", *ANSWER]
     accepted = F.col("batch_status") == "accepted"
-    priced = price_requests(unpack_batches(batches), model).withColumns(
-        {"status": F.when(accepted, F.col("status")).otherwise(F.col("batch_status")), "bad_fields": F.when(accepted, F.col("bad_fields"))}
-    )
+    verdict = {
+        "status": F.when(accepted, F.col("status")).otherwise(F.col("batch_status")),
+        "bad_fields": F.when(accepted, F.col("bad_fields")),
+    }
+    priced = price_requests(unpack_batches(batches), model).withColumns(verdict)
     results = _save_by_outcome(priced.select(*columns, "body").distinct(), F.col("item_index").isNotNull(), output_dir)
     records = results.where("outcome = 'scored'").select(*columns)
     save_table(records.groupBy("batch_id").agg(*outcome_counts("n_properties")), f"{output_dir}/batch_counts")

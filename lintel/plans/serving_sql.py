@@ -59,7 +59,8 @@ FROM {with_interactions(_checked(REQUESTS))} WHERE len(bad_fields) = 0
 SCORED_REQUESTS = f"""
 SELECT request_id, status, bad_fields, if(status = 'ok', type_bien, NULL) AS property_type,
     prediction, lower_bound, upper_bound,
-    {amount("prediction")} || ' MAD [' || {amount("lower_bound")} || ' à ' || {amount("upper_bound")} || ']' AS formatted
+    {amount("prediction")} || ' MAD [' || {amount("lower_bound")} || ' à ' || {amount("upper_bound")} || ']'
+        AS formatted
 FROM {answered(REQUESTS)}
 """
 
@@ -76,7 +77,9 @@ _FIELDS = {
     **{name: f"if({_typed_in_number(name)} % 1 = 0, {_typed_in_number(name)}, NULL)" for name in _LIMITS},
 }
 
-_MISTYPED = ", ".join(f"if({name} IS NULL AND json_type(record, '$.{name}') <> 'NULL', '{name}', NULL)" for name in _FIELDS)
+_MISTYPED = ", ".join(
+    f"if({name} IS NULL AND json_type(record, '$.{name}') <> 'NULL', '{name}', NULL)" for name in _FIELDS
+)
 
 _BATCH_RECORDS = f"""
 WITH parsed AS (SELECT batch_id, {document("body")} AS body FROM (SELECT DISTINCT * FROM request_batches)),
@@ -116,7 +119,9 @@ SELECT batch_id, item_index, status, bad_fields, prediction, lower_bound, upper_
 
 SERVING_SKEW = f"""
 WITH recent AS (SELECT DISTINCT * FROM recent_listings),
-changed AS ({union(f"SELECT '{rule}' AS serving_rule, * REPLACE ({change}) FROM recent" for rule, change in _RULES.items())}),
+changed AS (
+    {union(f"SELECT '{rule}' AS serving_rule, * REPLACE ({change}) FROM recent" for rule, change in _RULES.items())}
+),
 shifts AS (
     SELECT serving_rule, served.price - unchanged.price AS shift
     FROM {with_model_price("changed")} served JOIN {with_model_price("recent")} unchanged USING (id)

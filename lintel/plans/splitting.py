@@ -30,7 +30,8 @@ def split_listings(spark: SparkSession, data_dir: str, test_share: float = 0.2,
 
 def assign_cv_folds(spark: SparkSession, data_dir: str, n_folds: int = N_FOLDS) -> DataFrame:
     """Cut the clean listings, in id order, into equally large validation folds."""
-    return consecutive_folds(priced_listings(read_table(spark, data_dir, "listings")).select("id"), n_folds).drop("position")
+    rows = priced_listings(read_table(spark, data_dir, "listings"))
+    return consecutive_folds(rows.select("id"), n_folds).drop("position")
 
 
 def assign_stratified_folds(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

@@ -25,7 +25,7 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     logged = _logged(spark, data_dir)
     counts = _confusion(logged).join(_classes(logged).withColumn("known", F.lit(True)), VERSION_CLASS, "left")
     counts = materialize(counts.fillna({"known": False}))
-    ignored = counts.groupBy(*VERSION).agg(F.sum(F.when(F.col("known"), 0).otherwise(F.col("n_rows"))).alias("n_ignored"))
+    ignored = counts.groupBy(*VERSION).agg(F.expr("sum(if(known, 0, n_rows)) AS n_ignored"))
     scores = type_metrics.weighted_scores(counts.where("known"), VERSION)
     return scores.join(ignored, VERSION).select(*scores.columns[:2], "n_ignored", *scores.columns[2:])
 
@@ -78,7 +78,8 @@ def _classes(logged: DataFrame) -> DataFrame:
 
 
 def _confusion(logged: DataFrame) -> DataFrame:
-    return type_metrics.confusion_counts(logged.select("prediction_id", *VERSION_CLASS, "predicted").distinct(), VERSION)
+    answers = logged.select("prediction_id", *VERSION_CLASS, "predicted").distinct()
+    return type_metrics.confusion_counts(answers, VERSION)
 
 
 def _score_counts(logged: DataFrame, classes: DataFrame) -> DataFrame:

@@ -18,11 +18,13 @@ scored AS (
 
 CLASS_REPORT = f"""
 {_JUDGED}
-SELECT * EXCLUDE (hits), hits / greatest(n_predicted, 1) AS class_precision, hits / greatest(support, 1) AS class_recall,
+SELECT * EXCLUDE (hits), hits / greatest(n_predicted, 1) AS class_precision,
+    hits / greatest(support, 1) AS class_recall,
     2 * hits / greatest(support + n_predicted, 1) AS class_f1
 FROM (
     SELECT model_version, label, count(*) FILTER (actual = label) AS support,
-        count(*) FILTER (predicted = label) AS n_predicted, count(*) FILTER (actual = label AND predicted = label) AS hits
+        count(*) FILTER (predicted = label) AS n_predicted,
+            count(*) FILTER (actual = label AND predicted = label) AS hits
     FROM classes LEFT JOIN judged USING (model_version) GROUP BY 1, 2
 )
 """
@@ -34,7 +36,8 @@ SELECT model_version, sum(support)::BIGINT AS n_rows, any_value(n_logged) - n_ro
     CASE WHEN weighted_f1 >= 0.85 THEN 'excellent' WHEN weighted_f1 >= 0.7 THEN 'good'
         WHEN weighted_f1 >= 0.55 THEN 'fair' ELSE 'weak' END AS quality
 FROM ({CLASS_REPORT})
-JOIN (SELECT model_version, count(DISTINCT prediction_id) AS n_logged FROM type_predictions GROUP BY 1) USING (model_version)
+JOIN (SELECT model_version, count(DISTINCT prediction_id) AS n_logged FROM type_predictions GROUP BY 1)
+    USING (model_version)
 GROUP BY model_version HAVING sum(support) > 0
 """
 
@@ -43,7 +46,8 @@ CONFUSION_MATRIX = f"""
 SELECT model_version, actual, predicted, sum(n)::BIGINT AS n_rows
 FROM (
     SELECT model_version, actual, predicted, 1 AS n FROM judged
-    UNION ALL SELECT model_version, truth.label, answer.label, 0 FROM classes truth JOIN classes answer USING (model_version)
+    UNION ALL SELECT model_version, truth.label, answer.label, 0
+    FROM classes truth JOIN classes answer USING (model_version)
 )
 GROUP BY ALL
 """
@@ -51,7 +55,8 @@ GROUP BY ALL
 ROC_POINTS = f"""
 {_JUDGED}
 SELECT DISTINCT model_version, label, threshold,
-    count(*) FILTER (NOT positive) OVER (curve ORDER BY threshold DESC) / count(*) FILTER (NOT positive) OVER curve AS fpr,
+    count(*) FILTER (NOT positive) OVER (curve ORDER BY threshold DESC) /
+        count(*) FILTER (NOT positive) OVER curve AS fpr,
     count(*) FILTER (positive) OVER (curve ORDER BY threshold DESC) / count(*) FILTER (positive) OVER curve AS tpr
 FROM scored WINDOW curve AS (PARTITION BY model_version, label)
 QUALIFY bool_or(positive) OVER curve AND bool_or(NOT positive) OVER curve
@@ -66,7 +71,8 @@ ranked AS (
 ),
 areas AS (
     SELECT model_version, label, count(*) FILTER (positive) AS n_positive, count(*) FILTER (NOT positive) AS n_negative,
-        (sum(mid_rank) FILTER (positive) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0) AS auc
+        (sum(mid_rank) FILTER (positive) - n_positive * (n_positive + 1) / 2)
+            / nullif(n_positive * n_negative, 0) AS auc
     FROM classes LEFT JOIN ranked USING (model_version, label) GROUP BY 1, 2
 )
 SELECT *, sum(auc * n_positive) OVER model / sum(n_positive) FILTER (auc IS NOT NULL) OVER model AS weighted_auc

@@ -35,6 +35,7 @@ FEATURE_VALUE_SCHEMA = """
     id bigint, group_name string, entity_id bigint, version string, features string,
     written_at timestamp
 """
+TRAINING_RUN_SCHEMA = "run_id string, experiment string, started_at timestamp, status string, results string"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -47,7 +47,8 @@ def stream_weekly_drift(spark: SparkSession, data_dir: str, output_dir: str | No
     def judge(changed: DataFrame, counts: Table) -> None:
         weeks = [row.week_start for row in changed.select("week_start").distinct().collect()]
         if weeks:
-            compared = drift.compare_numbers(drift.counts_by_period(reference.read(), counts.read(), "week_start", weeks), keys)
+            paired = drift.counts_by_period(reference.read(), counts.read(), "week_start", weeks)
+            compared = drift.compare_numbers(paired, keys)
             report.upsert(compared.select(*keys, "n_cur", "psi", drift.psi_severity().alias("severity")))
 
     arriving = _arrivals(spark, data_dir).select(utc_week(_seen_at()).alias("week_start"), drift.numbers_of(MEASURES))

@@ -18,7 +18,8 @@ WITH counts AS (
     FROM (SELECT {WITHOUT_NAN} FROM recent_listings) GROUP BY 1
 )
 SELECT * EXCLUDE (missing, bad),
-    CASE WHEN missing > 0.5 OR bad >= 0.1 THEN 'error' WHEN missing > 0.3 OR bad >= 0.05 THEN 'warning' ELSE 'ok' END AS verdict
+    CASE WHEN missing > 0.5 OR bad >= 0.1 THEN 'error'
+        WHEN missing > 0.3 OR bad >= 0.05 THEN 'warning' ELSE 'ok' END AS verdict
 FROM counts
 """
 

@@ -66,7 +66,9 @@ def logistic(matrix: pd.DataFrame, labels: pd.Series) -> np.ndarray:
         gradient = design.T @ (p - truth) + penalty[:, None] * weights
         if np.abs(gradient).max() < 1e-6:
             return weights
-        blocks = [[(design.T * (p[:, a] * ((a == b) - p[:, b]))) @ design for b in range(n_classes)] for a in range(n_classes)]
+        blocks = [
+            [(design.T * (p[:, a] * ((a == b) - p[:, b]))) @ design for b in range(n_classes)] for a in range(n_classes)
+        ]
         step = np.linalg.solve(np.block(blocks) + np.diag(np.tile(penalty, n_classes)), gradient.T.ravel())
         weights -= step.reshape(n_classes, width).T / max(1, np.abs(step).max() / 2)
 
@@ -76,10 +78,11 @@ def r_squared(actual: np.ndarray, predicted: np.ndarray) -> float:
 
 
 def weighted_f1(actual: pd.Series, predicted: pd.Series) -> float:
-    return sum(
-        share * 2 * ((actual == label) & (predicted == label)).sum() / ((actual == label).sum() + (predicted == label).sum())
-        for label, share in actual.value_counts(normalize=True).items()
-    )
+    def f1(label: str) -> float:
+        has, given = actual == label, predicted == label
+        return 2 * (has & given).sum() / (has.sum() + given.sum())
+
+    return sum(share * f1(label) for label, share in actual.value_counts(normalize=True).items())
 
 
 def psi(reference: np.ndarray, current: np.ndarray) -> float:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
@@ -63,10 +64,18 @@ def assert_same_rows(actual: Iterable[Mapping[str, Any]], expected: Iterable[Map
 
 def assert_matches_sql(result: DataFrame, data_dir: str | Path, statement: str) -> None:
     expected = run_sql(data_dir, statement)
-    assert dict(result.dtypes) == {field.name: field.dataType.simpleString() for field in from_arrow_schema(expected.schema)}
+    assert dict(result.dtypes) == {
+        field.name: field.dataType.simpleString() for field in from_arrow_schema(expected.schema)
+    }
     assert_same_rows(records(result), records(expected))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
     """Rows given by the fields that matter to a test; the other fields are null."""
     names = StructType.fromDDL(schema).names

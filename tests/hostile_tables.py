@@ -20,7 +20,13 @@ _LISTING_VALUES = {
     "quartier": _PLACES,
     "region": _PLACES,
     "type_bien": [None, "", "　", " VILLA\n", "ENTREPÔT", "entrepot"],
-    "date_annonce": ["2024-02-29 23:59:59", "2023-02-29 10:00:00", "2024-1-05 10:00:00", "2024-03-01 24:00:00", "2024-03-01 10:00:00\n"],
+    "date_annonce": [
+        "2024-02-29 23:59:59",
+        "2023-02-29 10:00:00",
+        "2024-1-05 10:00:00",
+        "2024-03-01 24:00:00",
+        "2024-03-01 10:00:00\n",
+    ],
 }
 _NOT_OBJECTS = ["", "null", "[]", '[{"a": 1}]', '"text"', "{} {}", '{"a": 1} x', "{'a': 1}", '{"a": 1', "{}"]
 _RECORD = '"ville": "x", "type_bien": "y"'
@@ -44,7 +50,9 @@ ODD_VALUES = {
         ]
     },
     "price_model": {"spread": [0.0]},
-    "price_predictions": {"prediction": [None, math.nan, math.inf, -5.0, 0.0, 1000.5, 1001.5], "prix": [None, -math.inf, 0.0, -7.0]},
+    "price_predictions": {
+        "prediction": [None, math.nan, math.inf, -5.0, 0.0, 1000.5, 1001.5], "prix": [None, -math.inf, 0.0, -7.0]
+    },
     "type_predictions": {
         "type_bien": _LISTING_VALUES["type_bien"],
         "predicted": ["Villa", "château"],
@@ -75,7 +83,8 @@ ODD_VALUES = {
     "drift_reports": {
         "body": [
             *_NOT_OBJECTS[:4],
-            '{"recommendation": 1, "dataset_psi": "0.3", "features": [1, {}, {"statistic": 2}, {"feature": 5, "statistic": 2}]}',
+            '{"recommendation": 1, "dataset_psi": "0.3",'
+            ' "features": [1, {}, {"statistic": 2}, {"feature": 5, "statistic": 2}]}',
         ]
     },
 }
@@ -91,7 +100,9 @@ HOT_KEYS = {
 }
 
 # Tables in which a row may come any number of times.
-WITH_COPIES = ("listings", "recent_listings", "valuation_requests", "request_batches", "price_predictions", "type_predictions")
+WITH_COPIES = (
+    "listings", "recent_listings", "valuation_requests", "request_batches", "price_predictions", "type_predictions"
+)
 
 
 def write_hostile_tables(source: str, folder: Path) -> str:

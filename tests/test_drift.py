@@ -36,8 +36,12 @@ def markets(spark):
 
 
 def test_reports_accumulate_and_feed_the_retraining_decision(spark, markets, tmp_path):
-    calm, stormy = (drift.check_drift(markets["reference"], markets[name], f"{tmp_path}/model") for name in ("similar", "shifted"))
-    assert (calm["recommendation"], calm["n_drifted"], calm["dataset_psi"]) == ("ok", 0, pytest.approx(0.039847, abs=1e-6))
+    calm, stormy = (
+        drift.check_drift(markets["reference"], markets[name], f"{tmp_path}/model") for name in ("similar", "shifted")
+    )
+    assert (calm["recommendation"], calm["n_drifted"], calm["dataset_psi"]) == (
+        "ok", 0, pytest.approx(0.039847, abs=1e-6)
+    )
     assert (stormy["recommendation"], stormy["n_drifted"], stormy["n_features_checked"]) == ("retrain", 4, 4)
     assert {row["feature"]: row["statistic"] for row in calm["features"]}["ville"] == pytest.approx(2.017935, abs=1e-6)
 
@@ -50,13 +54,18 @@ def test_reports_accumulate_and_feed_the_retraining_decision(spark, markets, tmp
 def test_thresholds_apply_and_absent_features_are_skipped(markets, tmp_path):
     current = markets["similar"].drop("age_bien")
     report = drift.check_drift(markets["reference"], current, str(tmp_path), limits=DriftThresholds(psi_warning=0.035))
-    assert (report["n_features_checked"], report["warning_features"], report["recommendation"]) == (3, ["surface_m2"], "monitor")
+    assert (
+        report["n_features_checked"], report["warning_features"], report["recommendation"]
+    ) == (3, ["surface_m2"], "monitor")
 
 
 @pytest.mark.parametrize(("shift", "recommendation"), [(0.0, "ok"), (0.38, "monitor"), (1.0, "retrain")])
 def test_predictions_alone_can_call_for_action(spark, tmp_path, shift, recommendation):
     values = np.random.default_rng(1).normal(size=4000)
-    sides = (spark.createDataFrame(pd.DataFrame({"x": values, "prediction": (values + by).clip(-2.5, 2.5)})) for by in (0, shift))
+    sides = (
+        spark.createDataFrame(pd.DataFrame({"x": values, "prediction": (values + by).clip(-2.5, 2.5)}))
+        for by in (0, shift)
+    )
     report = drift.check_drift(*sides, str(tmp_path))
     assert (report["recommendation"], report["n_features_checked"], report["dataset_psi"]) == (recommendation, 1, 0)
 
@@ -64,7 +73,9 @@ def test_predictions_alone_can_call_for_action(spark, tmp_path, shift, recommend
 def test_constant_sparse_and_empty_features_are_stable(spark):
     schema = "same double, sparse double, nothing double, one string, rare string"
     reference = local_table(spark, [(1.0, float(n), math.nan, "a", "a") for n in range(20)], schema)
-    current = local_table(spark, [(1.0, 99.0 if n < 9 else math.inf, None, "a", "b" if n < 4 else None) for n in range(12)], schema)
+    current = local_table(
+        spark, [(1.0, 99.0 if n < 9 else math.inf, None, "a", "b" if n < 4 else None) for n in range(12)], schema
+    )
     numbers = keyed(numeric_drift(reference, current, ["same", "sparse", "nothing"]), "feature")
     assert {name: (row["n_cur"], row["psi"], row["ks"], row["severity"]) for name, row in numbers.items()} == {
         "same": (12, 0, 0, "stable"),
@@ -81,18 +92,24 @@ def test_rolling_reference_matches_a_replay(spark, tables, tmp_path):
     for month, rows in recent.groupby(recent.loaded_at.dt.strftime("%Y-%m")):
         psi = float(np.mean([brute_force.psi(reference[feature], rows[feature]) for feature in MEASURES]))
         sizes = {"ref_size": len(reference), "cur_size": len(rows)}
-        expected.append({"load_month": month, "reference_name": name, **sizes, "dataset_psi": psi, "replaced": psi > 0.2})
+        expected.append(
+            {"load_month": month, "reference_name": name, **sizes, "dataset_psi": psi, "replaced": psi > 0.2}
+        )
         if psi > 0.2:
             name, reference = month, rows
     assert_same_rows(records(drift.rolling_reference_drift(spark, tables, str(tmp_path))), expected)
     assert name != "listings" and load_table(spark, f"{tmp_path}/reference").count() == len(reference)
-    assert [report["load_month"] for report in saved_reports(tmp_path, "drift_report")] == [row["load_month"] for row in expected]
+    assert [
+        report["load_month"] for report in saved_reports(tmp_path, "drift_report")
+    ] == [row["load_month"] for row in expected]
 
 
 def test_sketched_distance_stays_within_its_bound_also_with_ties(spark):
     def side(size, salt, stretch):
         draw = f"abs(hash(id, {salt})) / 2e9 * {stretch}"
-        return spark.range(size, numPartitions=16).selectExpr(f"{draw} AS smooth", f"floor({draw} * 4) AS tied", "if(id < 9, id, NULL) AS few")
+        return spark.range(size, numPartitions=16).selectExpr(
+            f"{draw} AS smooth", f"floor({draw} * 4) AS tied", "if(id < 9, id, NULL) AS few"
+        )
 
     reference, current = side(150_000, 1, 1.0), side(40_000, 2, 1.07)
     found = keyed(sketch_ks(reference, current, ["smooth", "tied", "few"]), "feature")
@@ -103,7 +120,9 @@ def test_sketched_distance_stays_within_its_bound_also_with_ties(spark):
 
 
 def test_screening_agrees_with_the_exact_test(spark, tables):
-    screened, exact = (keyed(job(spark, tables), "feature") for job in (drift.approx_ks_by_feature, drift.numeric_drift_by_feature))
+    screened, exact = (
+        keyed(job(spark, tables), "feature") for job in (drift.approx_ks_by_feature, drift.numeric_drift_by_feature)
+    )
     assert len(screened) == 9
     for name in screened.keys() & exact.keys():
         assert screened[name] == pytest.approx({column: exact[name][column] for column in screened[name]}, abs=0.003)

@@ -36,7 +36,9 @@ def expected_output(tree, values, known, index=0):
         return node.value
     if node.feature in known:
         return expected_output(tree, values, known, node.children[int(values[node.feature] > node.threshold)])
-    return sum(tree[child].weight / node.weight * expected_output(tree, values, known, child) for child in node.children)
+    return sum(
+        tree[child].weight / node.weight * expected_output(tree, values, known, child) for child in node.children
+    )
 
 
 def written_csv(folder):
@@ -49,7 +51,9 @@ def assert_adds_up(contributions):
 
 
 def test_linear_contributions_match_the_dense_computation(spark, small_tables, tmp_path):
-    terms = pd.read_parquet(f"{small_tables}/price_model.parquet").set_index("term").drop(["intercept", "interval_radius"])
+    terms = pd.read_parquet(f"{small_tables}/price_model.parquet").set_index("term").drop(
+        ["intercept", "interval_radius"]
+    )
 
     def features(rows):
         def values(name, term):
@@ -91,9 +95,13 @@ def test_forest_importances_cover_every_feature_and_favour_the_area(spark, small
     assert found[found.feature.str.startswith("surface_")].importance.sum() >= 0.3
 
 
-@pytest.mark.parametrize("learner", [Boosting(n_estimators=6), Forest(n_estimators=3, max_depth=4)], ids=lambda one: one.name)
+@pytest.mark.parametrize(
+    "learner", [Boosting(n_estimators=6), Forest(n_estimators=3, max_depth=4)], ids=lambda one: one.name
+)
 def test_tree_contributions_are_shapley_values_by_definition(spark, small_tables, learner):
-    rows = price_training_rows(spark, small_tables).withColumn("prix", F.col("prix") * F.length(F.coalesce("ville", F.lit("x"))))
+    rows = price_training_rows(spark, small_tables).withColumn(
+        "prix", F.col("prix") * F.length(F.coalesce("ville", F.lit("x")))
+    )
     model, explained = PriceModel.fit(rows, learner), rows.orderBy(F.desc("prix")).limit(6)
     explainer = TreeExplainer.of(model)
     found = explainer.explain(explained).toPandas()
@@ -142,9 +150,16 @@ class Formula:
 
 def test_kernel_contributions_are_exact_with_all_coalitions_and_close_with_few(spark):
     inputs = ["surface_m2", "nb_chambres", "nb_salles_bain", "etage", "age_bien"]
-    listing, *others = (dict(zip(inputs, values, strict=True)) for values in np.random.default_rng(5).uniform(2, 4, (3, 5)).tolist())
+    listing, *others = (
+        dict(zip(inputs, values, strict=True)) for values in np.random.default_rng(5).uniform(2, 4, (3, 5)).tolist()
+    )
     typical = [{"share": share, **other} for share, other in zip((0.7, 0.3), others, strict=True)]
-    expected = shapley(inputs, lambda known: sum(one["share"] * Formula.price(one | {name: listing[name] for name in known}) for one in typical))
+    expected = shapley(
+        inputs,
+        lambda known: sum(
+            one["share"] * Formula.price(one | {name: listing[name] for name in known}) for one in typical
+        ),
+    )
     rows = spark.range(1).withColumns({name: F.lit(value) for name, value in listing.items()})
     for depth, tolerance in ((2, 1e-9), (1, 0.2)):
         found = kernel_contributions(Formula(), typical, rows, depth).toPandas()

@@ -68,7 +68,9 @@ def test_sample_is_exact_in_size_representative_and_independent_of_layout(spark,
 
 
 def test_sample_gives_every_copy_of_a_row_its_own_chance(spark):
-    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS id", "1D AS prix", "1D AS surface_m2", "'x' AS ville")
+    rows = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, 0, id) AS id", "1D AS prix", "1D AS surface_m2", "'x' AS ville"
+    )
     assert sample_rows(rows, 900).where("id = 0").count() == pytest.approx(300, abs=45)
     assert sample_rows(rows.limit(7), 900).count() == 7
 
@@ -101,7 +103,11 @@ def test_repeats_are_whole_rows_with_missing_values_equal(spark):
 
 @pytest.mark.parametrize(
     ("n_bad", "n_missing", "range_verdict", "missing_verdict"),
-    [(4, 30, (True, "warning"), (True, "info")), (5, 50, (False, "warning"), (False, "warning")), (10, 51, (False, "error"), (False, "error"))],
+    [
+        (4, 30, (True, "warning"), (True, "info")),
+        (5, 50, (False, "warning"), (False, "warning")),
+        (10, 51, (False, "error"), (False, "error")),
+    ],
 )
 def test_rules_turn_exactly_at_their_thresholds(spark, n_bad, n_missing, range_verdict, missing_verdict):
     rows = [(n, 999.0 if n < n_bad else 1000.0, 5.0, None if n < n_missing else "") for n in range(100)]

@@ -2,7 +2,7 @@ import hashlib
 import json
 import math
 import re
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import pandas as pd
 
@@ -24,21 +24,39 @@ def test_store_upserts_reads_the_past_and_keeps_its_catalog(spark, tmp_path):
     store, schema = FeatureStore(spark, str(tmp_path)), "id bigint, area double, city string"
     store.write(local_table(spark, [(1, 50.0, "a"), (2, math.nan, "b")], schema), "homes/all", description="first")
     between, (created,) = datetime.now(UTC), records(store.catalog())
-    store.write(local_table(spark, [("b", None, 2), (None, 70.0, 1)], "city string, area double, id bigint"), "homes/all", overwrite=False)
+    store.write(
+        local_table(spark, [("b", None, 2), (None, 70.0, 1)], "city string, area double, id bigint"),
+        "homes/all",
+        overwrite=False,
+    )
     then, now = keyed(store.read_as_of("homes/all", between), "entity_id"), keyed(store.read("homes/all"), "entity_id")
     assert (then["1"]["area"], now["1"]["area"], now["1"]["city"]) == (50.0, 70.0, None)
     assert then["1"]["checksum"] != now["1"]["checksum"] and then["2"]["checksum"] == now["2"]["checksum"]
 
     store.write(local_table(spark, [(3, 1.0, "c"), (4, 2.0, "d")], schema), "homes/all")
-    assert records(store.read("homes/all", entities=spark.range(4), features=["city"])) == [{"entity_id": "3", "city": "c"}]
+    assert records(
+        store.read("homes/all", entities=spark.range(4), features=["city"])
+    ) == [{"entity_id": "3", "city": "c"}]
     assert store.read_as_of("homes/all", between).count() == 2
     (entry,) = records(store.catalog())
     assert entry["created_at"] == created["created_at"] < entry["updated_at"]
     assert [(row["n_rows"], row["n_features"]) for row in records(store.write_statistics())] == [(2, 2)] * 3
 
 
+def test_a_training_set_skips_unwritten_groups_and_takes_each_feature_once(spark, tmp_path):
+    store = FeatureStore(spark, str(tmp_path))
+    store.write(local_table(spark, [(1, None), (2, 3)], "id bigint, floor int"), "base")
+    store.write(local_table(spark, [(1, 9, True), (7, 9, True)], "id bigint, floor int, pool boolean"), "extras")
+    wide = store.training_set(["unwritten", "base", "extras"])
+    assert sorted(wide.collect()) == [("1", None, True), ("2", 3, None)]
+    tomorrow = datetime.now(UTC) + timedelta(hours=25)
+    assert {row.group_name: row.stale for row in store.freshness(tomorrow).collect()} == {"base": True, "extras": True}
+
+
 def test_publishing_twice_gives_the_same_groups_and_one_reference(spark, small_tables, tmp_path):
-    first, second = (records(feature_store.publish_feature_groups(spark, small_tables, str(tmp_path))) for _ in range(2))
+    first, second = (
+        records(feature_store.publish_feature_groups(spark, small_tables, str(tmp_path))) for _ in range(2)
+    )
     assert_same_rows(second, first)
     store = FeatureStore(spark, str(tmp_path))
     listed = {(row["group_name"], feature) for row in records(store.catalog()) for feature in row["features"]}
@@ -48,12 +66,16 @@ def test_publishing_twice_gives_the_same_groups_and_one_reference(spark, small_t
 
 
 def test_upserting_listings_again_gives_the_same_outcomes(spark, small_tables, tmp_path):
-    first, second = (records(feature_store.feature_store_upsert_listings(spark, small_tables, str(tmp_path))) for _ in range(2))
+    first, second = (
+        records(feature_store.feature_store_upsert_listings(spark, small_tables, str(tmp_path))) for _ in range(2)
+    )
     assert_same_rows(second, first)
 
 
 def test_applying_the_same_calls_again_changes_nothing(spark, small_tables, tmp_path):
-    first, second = (records(feature_store.feature_store_apply_writes(spark, small_tables, str(tmp_path))) for _ in range(2))
+    first, second = (
+        records(feature_store.feature_store_apply_writes(spark, small_tables, str(tmp_path))) for _ in range(2)
+    )
     assert_same_rows(second, first)
     pricing = feature_store.read_applied_group(spark, str(tmp_path), "pricing")
     assert_same_rows(records(pricing), [row for row in first if row["group_name"] == "pricing"])
@@ -62,11 +84,16 @@ def test_applying_the_same_calls_again_changes_nothing(spark, small_tables, tmp_
 
 
 def test_an_overwrite_without_rows_hides_only_strictly_earlier_rows_of_its_version(spark):
-    written = [(1, "v1", 1, day(1)), (2, "v1", 2, day(2)), (3, "v1", 2, day(2)), (4, "v1", 2, day(1)), (5, "v2", 1, day(1))]
+    written = [
+        (1, "v1", 1, day(1)), (2, "v1", 2, day(2)), (3, "v1", 2, day(2)), (4, "v1", 2, day(1)), (5, "v2", 1, day(1))
+    ]
     values = frame(
         spark,
         FEATURE_VALUE_SCHEMA,
-        [{"id": n, "group_name": "g", "version": version, "entity_id": entity, "written_at": at} for n, version, entity, at in written],
+        [
+            {"id": n, "group_name": "g", "version": version, "entity_id": entity, "written_at": at}
+            for n, version, entity, at in written
+        ],
     )
     writes = local_table(spark, [(1, "g", "v1", day(2), True), (2, "g", "v2", day(3), False)], WRITE_SCHEMA)
     assert sorted(row.id for row in feature_log.current_rows(values, writes).collect()) == [3, 5]
@@ -76,14 +103,18 @@ def test_an_overwrite_without_rows_hides_only_strictly_earlier_rows_of_its_versi
 def test_row_checksums_and_changes_match_a_replay(spark, tables, as_if_large):
     def checksum(text):
         try:
-            return hashlib.md5(json.dumps(json.loads(text), sort_keys=True, ensure_ascii=text.isascii()).encode()).hexdigest()[:8]
+            return hashlib.md5(
+                json.dumps(json.loads(text), sort_keys=True, ensure_ascii=text.isascii()).encode()
+            ).hexdigest()[:8]
         except ValueError:
             return None
 
     expected, last = [], {}
     for row in pd.read_parquet(f"{tables}/feature_values.parquet").sort_values(["written_at", "id"]).itertuples():
         key, current = (row.group_name, row.version, row.entity_id), checksum(row.features)
-        expected.append({"id": row.id, "checksum": current, "changed": current != last[key] if current and last.get(key) else None})
+        expected.append(
+            {"id": row.id, "checksum": current, "changed": current != last[key] if current and last.get(key) else None}
+        )
         last[key] = current
     assert_same_rows(records(feature_store.feature_row_checksums(spark, tables)), expected)
 
@@ -95,7 +126,9 @@ def test_write_history_describes_the_newest_calls(spark, tables):
     found, contents = keyed(feature_store.feature_write_history(spark, tables), "write_id"), set()
     assert found.keys() == set(calls[calls.recency <= 10].write_id)
     for call in calls[calls.recency <= 10].itertuples():
-        texts = values.query("group_name == @call.group_name and version == @call.version and written_at == @call.written_at").features
+        texts = values.query(
+            "group_name == @call.group_name and version == @call.version and written_at == @call.written_at"
+        ).features
         row = found[call.write_id]
         assert (row["recency"], row["n_features"]) == (call.recency, len(call.features))
         assert (row["n_rows"], row["size_chars"]) == (len(texts), sum(map(len, texts)))

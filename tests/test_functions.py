@@ -48,15 +48,15 @@ def test_only_real_times_in_the_exact_layout_are_parsed(spark):
 def test_calendar_periods_are_in_utc(spark):
     sunday_night = [datetime(2024, 3, 31, 23, 30, tzinfo=UTC)]
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
-        periods = [apply(spark, of("x"), sunday_night, "timestamp") for of in (dates.utc_day, dates.utc_week, dates.utc_month)]
+        periods = [
+            apply(spark, of("x"), sunday_night, "timestamp") for of in (dates.utc_day, dates.utc_week, dates.utc_month)
+        ]
     assert periods == [[date(2024, 3, 31)], [date(2024, 3, 25)], ["2024-03"]]
 
 
 def test_draws_are_uniform_and_independent_between_purposes(spark):
     draws = spark.range(50_000).select(*[randomness.uniform(purpose, "id").alias(purpose) for purpose in "ab"])
-    copies = randomness.poisson_copies("a")
-    mean, correlation, *poisson = draws.agg(F.avg("a"), F.corr("a", "b"), F.avg(copies), F.var_pop(copies)).first()
-    assert (mean, correlation, *poisson) == pytest.approx((0.5, 0, 1, 1), abs=0.02)
+    assert draws.agg(F.avg("a"), 12 * F.var_pop("a"), F.corr("a", "b")).first() == pytest.approx((0.5, 1, 0), abs=0.02)
 
 
 def test_json_values_are_read_only_as_their_own_type(spark):
@@ -65,9 +65,8 @@ def test_json_values_are_read_only_as_their_own_type(spark):
     value = json_values.member("document", "v")
     readers = (json_values.as_number, json_values.as_text, json_values.as_flag)
     read = json_values.with_json(rows, "body", "document").orderBy("n").select(*[reader(value) for reader in readers])
-    assert [[found for found in row if found is not None] for row in read.collect()] == [
-        [1.5], [7.0], ["7"], [True], [], [], [], [], ["NaN"],
-    ]
+    readings = [[found for found in row if found is not None] for row in read.collect()]
+    assert readings == [[1.5], [7.0], ["7"], [True], [], [], [], [], ["NaN"]]
 
 
 def test_canonical_text_sorts_by_decoded_key_and_keeps_spellings(spark):
@@ -88,7 +87,9 @@ def test_chi_square_tail_matches_closed_forms(spark, freedom):
     def exact(statistic):
         if freedom == 1:
             return math.erfc(math.sqrt(statistic / 2))
-        return math.fsum(math.exp(k * math.log(statistic / 2) - statistic / 2 - math.lgamma(k + 1)) for k in range(freedom // 2))
+        return math.fsum(
+            math.exp(k * math.log(statistic / 2) - statistic / 2 - math.lgamma(k + 1)) for k in range(freedom // 2)
+        )
 
     points = [freedom * factor for factor in (1e-6, 0.5, 0.98, 1.0, 1.03, 3.84, 30.0, 1e8)]
     tails = apply(spark, statistics.chi_square_tail("x", F.lit(freedom)), points, "double")
@@ -110,7 +111,9 @@ def test_bins_agree_with_numpy_on_and_beside_every_edge(spark):
 def test_weighted_scatter_keeps_its_digits_on_large_similar_values(spark):
     values, weights = [1e9 + 1, 1e9 + 2, 1e9 + 4, 5.0], [3, 1, 6, 0]
     rows = local_table(spark, zip(values, weights, strict=True), "x double, n bigint")
-    assert rows.agg(statistics.weighted_scatter("x", "n")).first()[0] == pytest.approx(np.repeat(values, weights).var() * 10)
+    assert rows.agg(statistics.weighted_scatter("x", "n")).first()[0] == pytest.approx(
+        np.repeat(values, weights).var() * 10
+    )
 
 
 def test_checksum_ignores_order_but_not_a_pair_of_equal_rows(spark):

@@ -12,7 +12,9 @@ from tests.helpers import assert_same_rows, keyed, records
 @pytest.fixture
 def skewed(spark):
     """One group with half of the rows, a null group, many tiny groups, ties and null values."""
-    key = F.when(F.col("id") % 2 == 0, "hot").when(F.col("id") % 3 == 0, None).otherwise((F.col("id") % 97).cast("string"))
+    key = F.when(F.col("id") % 2 == 0, "hot").when(F.col("id") % 3 == 0, None).otherwise(
+        (F.col("id") % 97).cast("string")
+    )
     value = F.when(F.col("id") % 11 > 0, (F.xxhash64("id") % 50).cast("double"))
     return spark.range(3_000).select("id", key.alias("key"), value.alias("x"))
 
@@ -53,7 +55,9 @@ def test_scan_divides_a_hot_group_between_tasks(skewed, as_if_large):
 
 def test_quantiles_equal_numpy(skewed, as_if_large):
     fractions = [0.0, 0.2, 0.5, 0.75, 1.0]
-    found = ordered.ranked_values(skewed, ["key"], "x").groupBy("key").agg(F.array(*map(ordered.quantile, fractions)).alias("q"))
+    found = ordered.ranked_values(skewed, ["key"], "x").groupBy("key").agg(
+        F.array(*map(ordered.quantile, fractions)).alias("q")
+    )
     rows = records(skewed.where("x IS NOT NULL"))
     for key, row in keyed(found, "key").items():
         assert row["q"] == pytest.approx(np.quantile([one["x"] for one in rows if one["key"] == key], fractions))

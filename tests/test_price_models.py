@@ -5,9 +5,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lintel.models import price_selection, ridge
+from lintel.models import boosting, price_selection, ridge
 from lintel.models.boosting import Boosting, boost
-from lintel.models.bootstrap import refit_on_resamples
+from lintel.models.bootstrap import refit_on_resamples, with_resample_counts
 from lintel.models.mllib import Forest
 from lintel.models.preprocessing import Preprocessor
 from lintel.models.price import PriceModel, TermModel, price_training_set
@@ -46,7 +46,7 @@ def training(spark, small_tables):
 
 
 def test_preprocessing_uses_only_allowed_predictors_that_have_values(spark):
-    schema = "prix double, prix_par_m2 double, type_bien string, surface_m2 double, etage int, age_bien int, ville string"
+    schema = "prix double, log_prix double, type_bien string, surface_m2 double, etage int, age_bien int, ville string"
     areas = [1.0, 2.0, 4.0, 10.0, math.inf]
     fitted = Preprocessor.fit(local_table(spark, [(9.0, 9.0, "villa", area, 3, None, None) for area in areas], schema))
     filled = np.array([1, 2, 4, 10, 3])
@@ -62,7 +62,10 @@ def test_preprocessing_uses_only_allowed_predictors_that_have_values(spark):
 
 
 @pytest.mark.parametrize("source", ["tables", "hostile_tables"])
-@pytest.mark.parametrize(("job", "there", "back"), [(price_models.ridge_price_model, np.array, np.array), (price_models.log_target_price_model, np.log1p, np.expm1)])
+@pytest.mark.parametrize(
+    ("job", "there", "back"),
+    [(price_models.ridge_price_model, np.array, np.array), (price_models.log_target_price_model, np.log1p, np.expm1)],
+)
 def test_ridge_prices_are_the_closed_form_optimum(spark, request, source, job, there, back):
     folder = request.getfixturevalue(source)
     train, recent = brute_force.priced(folder), brute_force.listings(folder, "recent_listings")
@@ -112,7 +115,10 @@ def test_boosting_equals_exhaustive_greedy_trees_across_many_partitions(spark, m
     monkeypatch.setattr("lintel.models.boosting.CHECKPOINT_INTERVAL", 2)
     monkeypatch.setattr("lintel.models.boosting.REDUCE_FAN_IN", 3)
     rows = spark.range(900).selectExpr(
-        "id", "abs(hash(id, 1)) % 6 AS etage", "abs(hash(id, 2)) % 9 AS age_bien", "string(abs(hash(id, 3)) % 7) AS ville"
+        "id",
+        "abs(hash(id, 1)) % 6 AS etage",
+        "abs(hash(id, 2)) % 9 AS age_bien",
+        "string(abs(hash(id, 3)) % 7) AS ville",
     )
     rows = rows.withColumn("prix", F.expr("100D + etage * age_bien + if(ville = '3', 9 * etage, 0) + hash(id) % 10"))
     local = by_id(rows)
@@ -135,13 +141,32 @@ def test_models_boosted_together_equal_those_boosted_alone(training):
         np.testing.assert_allclose(*[by_id(one.apply(whole.rows).select("id", "output")) for one in (together, alone)])
 
 
+def test_boosting_recovers_when_its_cached_rows_are_lost(training, monkeypatch):
+    learner, grow_round = Boosting(n_estimators=5, subsample=0.8), boosting._grow_round
+    undisturbed = by_id(PriceModel.fit(training, learner).predict(training))
+
+    def grow_then_lose_the_cache(blocks, *arguments):
+        trees = grow_round(blocks, *arguments)
+        blocks.unpersist(blocking=True)
+        return trees
+
+    monkeypatch.setattr(boosting, "CHECKPOINT_INTERVAL", 3)
+    monkeypatch.setattr(boosting, "_grow_round", grow_then_lose_the_cache)
+    assert by_id(PriceModel.fit(training, learner).predict(training)).equals(undisturbed)
+
+
 def test_selection_refits_preprocessing_in_each_fold_and_saves_the_best(spark, small_tables, tmp_path):
     found = price_models.select_price_model(spark, small_tables, str(tmp_path), QUICK_LEARNERS).toPandas()
     rows, expected = brute_force.priced(small_tables), []
     for ids in np.array_split(rows.index, 5):
         train, held = rows.drop(ids), rows.loc[ids]
         weights = brute_force.ridge(brute_force.encode(train, train), train.prix)
-        expected.append((len(held), brute_force.r_squared(held.prix, brute_force.with_ones(brute_force.encode(train, held)) @ weights)))
+        expected.append(
+            (
+                len(held),
+                brute_force.r_squared(held.prix, brute_force.with_ones(brute_force.encode(train, held)) @ weights),
+            )
+        )
     np.testing.assert_allclose(found[found.model_name == "Ridge"].sort_values("fold")[["n_validation", "r2"]], expected)
     np.testing.assert_allclose(found.mean_r2, found.groupby("model_name").r2.transform("mean"))
     assert found.selected.equals(found.mean_r2 == found.mean_r2.max())
@@ -152,7 +177,11 @@ def test_settings_are_drawn_without_repeats_from_the_learners_grid():
     for learner in (Boosting(), Forest()):
         drawn = price_selection.draw_settings(learner)
         assert len(set(drawn)) == 20 and drawn == price_selection.draw_settings(learner)
-        assert all(getattr(one, name) in values for one in drawn for name, values in price_selection.GRIDS[learner.name].items())
+        assert all(
+            getattr(one, name) in values
+            for one in drawn
+            for name, values in price_selection.GRIDS[learner.name].items()
+        )
     assert price_selection.draw_settings(Ridge()) == [Ridge()]
 
 
@@ -185,16 +214,28 @@ def test_learning_curve_equals_forty_separate_fits(spark, small_tables):
     np.testing.assert_allclose(sorted(price_models.price_learning_curve(spark, small_tables).collect()), expected)
 
 
+def test_resamples_are_exactly_full_size_and_favour_no_partition(spark):
+    rows = spark.range(25_000, numPartitions=1).union(spark.range(25_000, 25_500, numPartitions=3))
+    copies = np.stack(by_id(with_resample_counts(rows, 40)).copies).astype(int)
+    assert set(copies.sum(axis=0)) == {25_500}
+    assert (copies == 0).mean() == pytest.approx(math.exp(-1), abs=0.003)
+    assert copies[25_000:].mean() == pytest.approx(1, abs=0.03)
+
+
 def test_bootstrap_intervals_are_as_wide_as_those_of_plain_resampling(spark, small_tables, tmp_path):
     found = by_id(price_models.bootstrap_price_intervals(spark, small_tables, str(tmp_path)))
     train, recent = brute_force.priced(small_tables), brute_force.listings(small_tables, "recent_listings")
     matrix, new = brute_force.encode(train, train).to_numpy(), brute_force.with_ones(brute_force.encode(train, recent))
     draws = np.random.default_rng(0).integers(0, len(train), (200, len(train)))
-    low, high = np.quantile([new @ brute_force.ridge(matrix[rows], train.prix.to_numpy()[rows]) for rows in draws], [0.025, 0.975], axis=0)
+    low, high = np.quantile(
+        [new @ brute_force.ridge(matrix[rows], train.prix.to_numpy()[rows]) for rows in draws], [0.025, 0.975], axis=0
+    )
 
     np.testing.assert_allclose(found.prediction, new @ brute_force.ridge(matrix, train.prix))
     assert found.lower_bound.isna().equals(found.prediction < 0)
-    assert not ((found.lower_bound > found.prediction) | (found.upper_bound < found.prediction) | (found.lower_bound < 0)).any()
+    assert not (
+        (found.lower_bound > found.prediction) | (found.upper_bound < found.prediction) | (found.lower_bound < 0)
+    ).any()
     assert ((found.upper_bound - found.lower_bound) / (high - low.clip(0))).median() == pytest.approx(1, abs=0.05)
     assert saved_reports(tmp_path, "interval_report")[0]["n_zero_width"] == 0
     reloaded = PriceModel.load(spark, f"{tmp_path}/price_model").predict_with_interval(new_rows(spark, small_tables))
@@ -204,8 +245,12 @@ def test_bootstrap_intervals_are_as_wide_as_those_of_plain_resampling(spark, sma
 @pytest.mark.parametrize("learner", QUICK_LEARNERS, ids=lambda learner: learner.name)
 def test_bootstrap_bounds_are_percentiles_of_the_refitted_prices(training, learner):
     data = price_training_set(training)
-    model = PriceModel(learner.name, data.preprocessor, learner.fit(data), resamples=refit_on_resamples(learner, data, 3))
+    model = PriceModel(
+        learner.name, data.preprocessor, learner.fit(data), resamples=refit_on_resamples(learner, data, 3)
+    )
     found = by_id(model.predict_with_interval(training)).query("prediction >= 0")
-    refitted = [by_id(replace(model, predictor=one).predict(training)).prediction[found.index] for one in model.resamples]
+    refitted = [
+        by_id(replace(model, predictor=one).predict(training)).prediction[found.index] for one in model.resamples
+    ]
     assert not refitted[0].equals(refitted[1])
     np.testing.assert_allclose(found.upper_bound, np.maximum(found.prediction, np.quantile(refitted, 0.975, axis=0)))

@@ -27,7 +27,9 @@ def test_a_write_that_fails_midway_is_never_visible(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(3))
     with pytest.raises(PySparkException, match="lost"):
-        table.replace(spark.range(100).select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("lost")).alias("id")))
+        table.replace(
+            spark.range(100).select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+        )
     assert table.read().count() == 3
 
 
@@ -61,9 +63,8 @@ def test_saved_reports_read_back_in_the_order_of_saving(spark, tmp_path):
     for number in range(3):
         files.save_report(spark, f"{tmp_path}/model", "drift_report", {"number": number})
     reports = read_reports(spark, str(tmp_path)).orderBy("report_path")
-    assert reports.select(F.get_json_object("body", "$.number"), F.col("folder").endswith("/model")).collect() == [
-        ("0", True), ("1", True), ("2", True),
-    ]
+    found = reports.select(F.get_json_object("body", "$.number"), F.col("folder").endswith("/model"))
+    assert found.collect() == [("0", True), ("1", True), ("2", True)]
 
 
 def test_fingerprint_changes_with_the_files(spark, tmp_path):

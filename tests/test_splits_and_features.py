@@ -18,7 +18,9 @@ from tests.helpers import keyed
 def test_split_keeps_its_shares_overall_and_in_every_city_and_month(spark, tables):
     rows = brute_force.priced(tables)
     rows["split"] = splitting.split_listings(spark, tables).toPandas().set_index("id").split
-    groups = [rows, *(part for key in (rows.ville, rows.loaded_at.dt.strftime("%Y%m")) for _, part in rows.groupby(key))]
+    groups = [
+        rows, *(part for key in (rows.ville, rows.loaded_at.dt.strftime("%Y%m")) for _, part in rows.groupby(key))
+    ]
     assert rows.split.notna().all()
     for group in groups:
         for name, share in {"train": 0.64, "calibration": 0.16, "test": 0.2}.items():
@@ -61,9 +63,15 @@ def test_holdout_takes_its_share_of_each_label_but_never_all(spark, tables):
 
 
 def test_features_without_their_sources_are_skipped(spark):
-    rows = local_table(spark, [(1, 2, 1, True, "cher")], "id int, nb_chambres int, nb_salles_bain int, jardin boolean, categorie_prix string")
+    rows = local_table(
+        spark,
+        [(1, 2, 1, True, "cher")],
+        "id int, nb_chambres int, nb_salles_bain int, jardin boolean, categorie_prix string",
+    )
     (row,) = with_temporal_features(with_row_features(rows, F.lit(True))).collect()
-    assert row.asDict() == {"id": 1, "nb_chambres": 2, "nb_salles_bain": 1, "jardin": True, "ratio_chambres_bains": 1.0, "score_luxe": 1}
+    assert row.asDict() == {
+        "id": 1, "nb_chambres": 2, "nb_salles_bain": 1, "jardin": True, "ratio_chambres_bains": 1.0, "score_luxe": 1
+    }
 
 
 def test_tied_cities_share_a_rank_and_unseen_ones_come_last(spark):
@@ -97,7 +105,9 @@ def test_featurized_sets_use_training_prices_only(spark, tables, tmp_path):
     written = PreparedSets.load(spark, f"{tmp_path}/sets")
     extra = {"trimestre", "est_weekend", "jours_depuis_annonce", "log_prix_par_m2"}
     assert set(written.test.columns) >= {*read_table(spark, tables, "listings").columns, *extra}
-    assert keyed(load_table(spark, f"{tmp_path}/place_prices"), "geo_level", "place")["global", "all"]["n_rows"] == len(train)
+    assert keyed(
+        load_table(spark, f"{tmp_path}/place_prices"), "geo_level", "place"
+    )["global", "all"]["n_rows"] == len(train)
 
 
 def test_without_calibration_its_set_is_empty_but_keeps_its_schema(spark, small_tables, tmp_path):
@@ -107,7 +117,9 @@ def test_without_calibration_its_set_is_empty_but_keeps_its_schema(spark, small_
 
 
 def test_sketched_medians_stay_within_their_rank_error(spark, tmp_path):
-    rows = spark.range(200_000).selectExpr("id", "if(id % 3 = 0, 'hot', string(id % 50)) AS ville", "exp(hash(id) / 1e9) AS prix")
+    rows = spark.range(200_000).selectExpr(
+        "id", "if(id % 3 = 0, 'hot', string(id % 50)) AS ville", "exp(hash(id) / 1e9) AS prix"
+    )
     rows.write.parquet(f"{tmp_path}/listings.parquet")
     found = keyed(featurization.approx_city_medians(spark, str(tmp_path)), "ville")
     for city, prices in rows.toPandas().groupby("ville").prix:

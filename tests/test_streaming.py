@@ -37,7 +37,9 @@ def test_resuming_after_each_arrival_loses_and_repeats_nothing(spark, hostile_ta
     assert_matches_sql(job(spark, str(landing), output), hostile_tables, statement)
 
 
-def test_replaying_a_batch_that_was_written_but_not_acknowledged_changes_nothing(spark, hostile_tables, tmp_path, monkeypatch):
+def test_replaying_a_batch_that_was_written_but_not_acknowledged_changes_nothing(
+    spark, hostile_tables, tmp_path, monkeypatch
+):
     landing, output, upsert = tmp_path / "landing", str(tmp_path / "output"), Table.upsert
 
     def upsert_then_crash(table, rows):

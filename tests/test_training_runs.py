@@ -38,7 +38,9 @@ def test_train_stage_calibrates_on_its_own_set_and_records_its_results(spark, ta
     errors = np.sort((calibration.prix - calibration.prediction).abs())
     assert model.preprocessor.n_rows + len(errors) == len(brute_force.priced(tables))
     np.testing.assert_allclose(found.radius, errors[math.ceil(0.95 * (len(errors) + 1)) - 1])
-    np.testing.assert_allclose(found.lower_bound, (found.prediction - found.radius).clip(0).where(found.prediction >= 0))
+    np.testing.assert_allclose(
+        found.lower_bound, (found.prediction - found.radius).clip(0).where(found.prediction >= 0)
+    )
 
     (results,) = saved_reports(tmp_path, "results")
     assert results["regression"]["MAE"] == pytest.approx((found.prix - found.prediction).abs().mean())
@@ -96,22 +98,30 @@ def test_only_stages_behind_a_change_or_a_crash_run_again(spark, small_tables, t
 
 def test_full_run_leaves_everything_that_serving_and_monitoring_need(spark, small_tables, tmp_path):
     summary = full_run.full_training_run(spark, small_tables, str(tmp_path)).first()
-    assert summary.n_train + summary.n_calibration + summary.n_test == summary.n_clean == len(brute_force.priced(small_tables))
+    assert summary.n_train + summary.n_calibration + summary.n_test == summary.n_clean == len(
+        brute_force.priced(small_tables)
+    )
     assert summary.r2 > summary.baseline_r2 + 0.2 and summary.f1 >= 0.55 and summary.picp >= 0.85
 
     (results,) = saved_reports(tmp_path, "results")
     run = tmp_path / "runs" / results["run_id"]
     for task in ("regression", "classification"):
         assert production_run(spark, f"{tmp_path}/registry", "listings", task) == results["run_id"]
-    assert PriceModel.load(spark, f"{run}/price_model").radius > 0
+    assert full_run.production_price_model(spark, str(tmp_path)).radius > 0
     assert TypeModel.load(spark, f"{run}/type_model").name == summary.type_model_name
     assert results["oversampling"]["applied"] and list(run.glob("contribution_ranking/*/*.csv"))
     assert saved_reports(run, "validation_report")[0]["n_rows"] == summary.n_raw
     assert saved_reports(tmp_path, "drift_report")[0]["recommendation"] == summary.recommendation
     assert FeatureStore(spark, f"{tmp_path}/feature_store").read("property_base").count() == summary.n_train
 
+    palaces = read_table(spark, small_tables, "valuation_requests").withColumn("surface_m2", F.col("surface_m2") * 5)
+    report = full_run.check_new_rows(palaces, str(tmp_path))
+    assert (report["ref_size"], report["recommendation"]) == (summary.n_train, "retrain")
 
-def test_full_run_only_warns_about_bad_data_side_steps_and_weak_models(spark, small_tables, tmp_path, monkeypatch, caplog):
+
+def test_full_run_only_warns_about_bad_data_side_steps_and_weak_models(
+    spark, small_tables, tmp_path, monkeypatch, caplog
+):
     def unavailable(*_):
         raise OSError("store unavailable")
 
