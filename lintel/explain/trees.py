@@ -69,11 +69,12 @@ class TreeExplainer:
         leaves = [leaf for tree in self.trees for leaf in _leaves(tree, 0, {}, ordinals)]
         used = self.model.preprocessor.features().where(F.col("ordinal").isin(ordinals)).select("ordinal", "feature")
         owners = [name if name in PREDICTORS else name.partition("_")[0] for _, name in sorted(used.collect())]
-        belongs = np.array([[float(owner == predictor) for owner in owners] for predictor in PREDICTORS])
+        members = [np.flatnonzero(np.array(owners) == predictor) for predictor in PREDICTORS]
 
         @F.arrow_udf("array<double>")
         def contributions(features: pa.Array) -> pa.Array:
-            return as_arrays(belongs @ _shapley_values(leaves, as_matrix(features)))
+            by_feature = _shapley_values(leaves, as_matrix(features))
+            return as_arrays(np.array([by_feature[own].sum(axis=0) for own in members]))
 
         scored = with_features(self.model.predictor.apply(self.model.preprocessor.encode(spread(rows))), ordinals)
         named = F.map_from_arrays(F.lit(list(PREDICTORS)), contributions(vector_to_array(F.col("features"))))

@@ -80,7 +80,8 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **
         return scanned.drop(_RANGE)
 
     group = F.struct(F.lit(0), *keys)
-    carried = _carried(ranged.withColumn(_GROUP, group), measures)
+    grouped = ranged.withColumn(_GROUP, group)
+    carried = _carried(_leading_groups(grouped) if keys else grouped, measures)
     return (
         scanned.withColumn(_GROUP, group)
         .join(F.broadcast(carried), [_RANGE, _GROUP], "left")
@@ -89,18 +90,19 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **
     )
 
 
-def _carried(ranged: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-    """What each part of a split group has to know about its other parts.
+def _leading_groups(ranged: DataFrame) -> DataFrame:
+    """The rows of the groups that come first in some range, as any that crosses a boundary does.
 
-    A group that crosses a boundary is the first group of some range, so there are at most two
-    rows per range, however large the data is.
+    There is at most one such group per range, so what is broadcast about them is bounded by the
+    number of partitions, however large the data is.
     """
     leading = ranged.groupBy(_RANGE).agg(F.min(_GROUP).alias(_GROUP)).select(_GROUP)
-    parts = (
-        ranged.join(F.broadcast(leading), _GROUP, "left_semi")
-        .groupBy(_GROUP, _RANGE)
-        .agg(*[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()])
-    )
+    return ranged.join(F.broadcast(leading), _GROUP, "left_semi")
+
+
+def _carried(ranged: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+    """What each part of a split group has to know about its other parts."""
+    parts = ranged.groupBy(_GROUP, _RANGE).agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
     across = Window.partitionBy(_GROUP).orderBy(_RANGE)
     amounts = []
     for name, measure in measures.items():

@@ -82,10 +82,7 @@ def unpack_batches(batches: DataFrame) -> DataFrame:
             F.posexplode_outer(F.when(accepted, records)).alias("item_index", "record"),
         )
     )
-    unknown = F.array_except(F.map_keys(as_object("record")), F.lit(list(REQUEST_FIELDS)))
-    mistyped = [F.when(F.col(name).isNull() & is_given(member("record", name)), name) for name in REQUEST_FIELDS]
-    typed = unpacked.withColumns(_typed_fields("record")).withColumn("refused", F.concat(unknown, F.array(*mistyped)))
-    return with_bad_fields(typed, "refused").drop("record", "refused")
+    return with_bad_fields(_with_record_fields(unpacked), "refused").drop("record", "refused")
 
 
 def batch_verdicts(batches: DataFrame) -> DataFrame:
@@ -107,11 +104,18 @@ def batch_verdicts(batches: DataFrame) -> DataFrame:
     )
 
 
-def _typed_fields(record: str) -> dict[str, Column]:
-    """A record's fields with the types of a request row; null where a value does not fit."""
-    fields = {"surface_m2": as_typed_in_number(member(record, "surface_m2"))}
-    fields |= {name: as_text(member(record, name)) for name in TEXT_FIELDS}
-    for name in COUNT_LIMITS:
-        number = as_typed_in_number(member(record, name))
-        fields[name] = F.when(number % 1 == 0, number.try_cast("int"))
-    return fields
+def _with_record_fields(records: DataFrame) -> DataFrame:
+    """Add each `record`'s fields as a request row has them, and in `refused` its unknown and mistyped keys."""
+    sent = {name: f"_sent_{name}" for name in REQUEST_FIELDS}
+    read = {name: (as_text if name in TEXT_FIELDS else as_typed_in_number)(sent[name]) for name in REQUEST_FIELDS}
+    # The lambda also keeps its projection out of whole-stage code generation, which would put
+    # all of this into one method too long for the JVM to compile.
+    unknown = F.filter(F.map_keys(as_object("record")), lambda key: ~key.isin(*REQUEST_FIELDS))
+    mistyped = [F.when(F.col(name).isNull() & is_given(sent[name]), name) for name in REQUEST_FIELDS]
+    return (
+        records.withColumns({value: member("record", name) for name, value in sent.items()})
+        .withColumns({**read, "refused": unknown})
+        .withColumns({name: F.when(F.col(name) % 1 == 0, F.col(name).try_cast("int")) for name in COUNT_LIMITS})
+        .withColumn("refused", F.concat("refused", F.array(*mistyped)))
+        .drop(*sent.values())
+    )
