@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lintel.columns import PREDICTORS
 from lintel.functions.vectors import as_arrays, as_matrix
 from lintel.models.boosting import BoostedPredictor
-from lintel.models.mllib import MllibPredictor, with_features
+from lintel.models.forest import ForestPredictor, with_features
 from lintel.models.price import PriceModel
 from lintel.operators.sizing import spread
 from lintel.sources.workspace import job_folder
@@ -125,7 +125,7 @@ def _boosted_trees(predictor: BoostedPredictor) -> Iterator[dict[int, Node]]:
         yield nodes
 
 
-def _forest_trees(spark: SparkSession, predictor: MllibPredictor) -> list[dict[int, Node]]:
+def _forest_trees(spark: SparkSession, predictor: ForestPredictor) -> list[dict[int, Node]]:
     """Read through MLlib's saved format, the only public view of a forest's nodes."""
     folder = job_folder(spark, None)
     predictor.model.save(folder)

@@ -1,4 +1,4 @@
-"""MLlib's random forest and logistic regression, behind the library's learner interface."""
+"""MLlib's random forests, behind the library's learner interface."""
 
 from __future__ import annotations
 
@@ -8,13 +8,7 @@ from dataclasses import dataclass
 from typing import Any, ClassVar
 
 import numpy as np
-from pyspark.ml import Model
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -28,33 +22,31 @@ from lintel.sources.workspace import materialize
 # MLlib grows no deeper trees than this.
 MAX_TREE_DEPTH = 30
 
-_MODEL_TYPES = {
-    kind.__name__: kind
-    for kind in (LogisticRegressionModel, RandomForestClassificationModel, RandomForestRegressionModel)
-}
-
 
 @dataclass(frozen=True)
-class MllibPredictor:
-    """An MLlib model of the features at `ordinals`, or of all features if that is None."""
+class ForestPredictor:
+    """A forest over the features at `ordinals`."""
+
+    model: RandomForestClassificationModel | RandomForestRegressionModel
+    ordinals: list[int]
 
-    model: Model
-    ordinals: list[int] | None
+    @property
+    def classifies(self) -> bool:
+        """Whether the forest answers with class probabilities rather than a number."""
+        return isinstance(self.model, RandomForestClassificationModel)
 
     def apply(self, encoded: DataFrame) -> DataFrame:
         """Add `output`."""
         model, output = self.model, F.col("output")
         names = {model.predictionCol: "output"}
-        if model.hasParam("probabilityCol"):
+        if self.classifies:
             names = {model.probabilityCol: "output", model.predictionCol: "", model.rawPredictionCol: ""}
             output = vector_to_array(output)
         scored = model.transform(with_features(encoded, self.ordinals), names)
         return scored.select(*encoded.columns, output.alias("output"))
 
     def importances(self, width: int) -> list[float]:
-        """Per feature: its share of the trees' gain, or its mean absolute weight over the classes."""
-        if isinstance(self.model, LogisticRegressionModel):
-            return np.abs(self.model.coefficientMatrix.toArray()).mean(axis=0).tolist()
+        """Every feature's share of the gain of a tree's splits, averaged over the trees."""
         shares = np.zeros(width)
         shares[self.ordinals] = self.model.featureImportances.toArray()
         return shares.tolist()
@@ -62,12 +54,13 @@ class MllibPredictor:
     def save(self, folder: str) -> dict[str, Any]:
         """Write the model in MLlib's format."""
         self.model.save(folder)
-        return {"kind": "mllib", "model_type": type(self.model).__name__, "ordinals": self.ordinals}
+        return {"kind": "forest", "classifies": self.classifies, "ordinals": self.ordinals}
 
     @classmethod
-    def load(cls, folder: str, model_type: str, ordinals: list[int] | None) -> MllibPredictor:
+    def load(cls, folder: str, classifies: bool, ordinals: list[int]) -> ForestPredictor:
         """Read what `save` wrote and returned."""
-        return cls(_MODEL_TYPES[model_type].load(folder), ordinals)
+        kind = RandomForestClassificationModel if classifies else RandomForestRegressionModel
+        return cls(kind.load(folder), ordinals)
 
 
 @dataclass(frozen=True)
@@ -87,9 +80,10 @@ class Forest:
     min_leaf_share: float = 0.005
     seed: int = SEED
 
-    def fit(self, data: TrainingSet) -> MllibPredictor:
+    def fit(self, data: TrainingSet) -> ForestPredictor:
         """Learn a number or a class."""
         ordinals = data.preprocessor.common_features(self.min_leaf_share)
+        rows = with_features(data.laid_out(["target", "vector"], rows_per_task=1_500), ordinals)
         estimator = (RandomForestClassifier if data.n_classes else RandomForestRegressor)(
             labelCol="target",
             numTrees=self.n_estimators,
@@ -99,37 +93,9 @@ class Forest:
             featureSubsetStrategy=str(self.max_features),
             seed=self.seed,
         )
-        return MllibPredictor(estimator.fit(_examples(data, ordinals, rows_per_task=1_500)), ordinals)
-
+        return ForestPredictor(estimator.fit(materialize(rows.select("target", "features"))), ordinals)
 
-@dataclass(frozen=True)
-class Logistic:
-    """Multinomial logistic regression: the summed log loss plus `penalty` / 2 times the squared weights."""
-
-    name: ClassVar[str] = "LogisticRegression"
-    penalty: float = 1.0
-    tolerance: float = 1e-9
 
-    def fit(self, data: TrainingSet) -> MllibPredictor:
-        """Learn a class. MLlib averages the loss, so the penalty is divided by the row count."""
-        estimator = LogisticRegression(
-            labelCol="target",
-            family="multinomial",
-            regParam=self.penalty / data.n_rows,
-            standardization=False,
-            maxIter=10_000,
-            tol=self.tolerance,
-        )
-        return MllibPredictor(estimator.fit(_examples(data, None, rows_per_task=15_000)), None)
-
-
-def with_features(encoded: DataFrame, ordinals: Sequence[int] | None) -> DataFrame:
-    """Add `features`: the given entries of `vector`, or all of them."""
-    if ordinals is None:
-        return encoded.withColumn("features", F.col("vector"))
+def with_features(encoded: DataFrame, ordinals: Sequence[int]) -> DataFrame:
+    """Add `features`: the given entries of `vector`."""
     return VectorSlicer(inputCol="vector", outputCol="features", indices=list(ordinals)).transform(encoded)
-
-
-def _examples(data: TrainingSet, ordinals: Sequence[int] | None, rows_per_task: int) -> DataFrame:
-    rows = with_features(data.laid_out(["target", "vector"], rows_per_task), ordinals)
-    return materialize(rows.select("target", "features"))

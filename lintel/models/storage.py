@@ -9,7 +9,8 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from lintel.models.boosting import BoostedPredictor
-from lintel.models.mllib import MllibPredictor
+from lintel.models.forest import ForestPredictor
+from lintel.models.logistic import SoftmaxPredictor
 from lintel.models.preprocessing import Preprocessor
 from lintel.models.ridge import LinearPredictor
 from lintel.models.training_set import Predictor
@@ -34,8 +35,9 @@ def load_model(spark: SparkSession, path: str) -> tuple[Preprocessor, list[Predi
     for index, saved in enumerate(settings.pop("predictors")):
         loaders = {
             "linear": LinearPredictor,
+            "softmax": SoftmaxPredictor,
             "boosted": BoostedPredictor.load,
-            "mllib": partial(MllibPredictor.load, f"{folder}/predictors/{index}"),
+            "forest": partial(ForestPredictor.load, f"{folder}/predictors/{index}"),
         }
         predictors.append(loaders[saved.pop("kind")](**saved))
     return Preprocessor.load(spark, folder), predictors, settings

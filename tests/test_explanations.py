@@ -10,7 +10,7 @@ from lintel.explain.importance import contribution_ranking, importance_ranking
 from lintel.explain.kernel import kernel_contributions
 from lintel.explain.trees import TreeExplainer
 from lintel.models.boosting import Boosting
-from lintel.models.mllib import Forest
+from lintel.models.forest import Forest
 from lintel.models.price import PriceModel
 from lintel.models.ridge import Ridge
 from lintel.plans import explanations

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lintel.models import boosting, price_selection, ridge
 from lintel.models.boosting import Boosting, boost
 from lintel.models.bootstrap import refit_on_resamples, with_resample_counts
-from lintel.models.mllib import Forest
+from lintel.models.forest import Forest
 from lintel.models.preprocessing import Preprocessor
 from lintel.models.price import PriceModel, TermModel, price_training_set
 from lintel.models.ridge import Ridge
