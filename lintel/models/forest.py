@@ -83,7 +83,7 @@ class Forest:
     def fit(self, data: TrainingSet) -> ForestPredictor:
         """Learn a number or a class."""
         ordinals = data.preprocessor.common_features(self.min_leaf_share)
-        rows = with_features(data.laid_out(["target", "vector"], rows_per_task=1_500), ordinals)
+        rows = with_features(data.laid_out(["target", "vector"], rows_per_task=2_500), ordinals)
         estimator = (RandomForestClassifier if data.n_classes else RandomForestRegressor)(
             labelCol="target",
             numTrees=self.n_estimators,

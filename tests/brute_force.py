@@ -60,17 +60,23 @@ def logistic(matrix: pd.DataFrame, labels: pd.Series) -> np.ndarray:
     design, truth = with_ones(matrix), pd.get_dummies(labels).to_numpy(float)
     width, n_classes = design.shape[1], truth.shape[1]
     penalty = np.array([1e-9] + [1.0] * (width - 1))
+
+    def objective(weights: np.ndarray) -> float:
+        scores = design @ weights
+        return np.logaddexp.reduce(scores, axis=1).sum() - (scores * truth).sum() + (penalty @ weights**2).sum() / 2
+
     weights = np.zeros((width, n_classes))
-    while True:
+    for _ in range(50):
         p = softmax(design @ weights)
         gradient = design.T @ (p - truth) + penalty[:, None] * weights
-        if np.abs(gradient).max() < 1e-6:
+        if np.abs(gradient).max() < 1e-5:
             return weights
         blocks = [
             [(design.T * (p[:, a] * ((a == b) - p[:, b]))) @ design for b in range(n_classes)] for a in range(n_classes)
         ]
         step = np.linalg.solve(np.block(blocks) + np.diag(np.tile(penalty, n_classes)), gradient.T.ravel())
-        weights -= step.reshape(n_classes, width).T / max(1, np.abs(step).max() / 2)
+        weights = min((weights - step.reshape(n_classes, width).T / 2**halved for halved in range(10)), key=objective)
+    raise AssertionError("Newton's method did not converge")
 
 
 def r_squared(actual: np.ndarray, predicted: np.ndarray) -> float:
