@@ -98,8 +98,8 @@ class Tree(NamedTuple):
         for code in codes:
             np.add.at(cells, leaf_start + code, residuals)
 
-    def deepened(self, histogram: np.ndarray, bins: Bins, rate: float, penalty: float) -> Tree:
-        """The tree with every leaf split where a Newton step gains most."""
+    def deepened(self, histogram: np.ndarray, bins: Bins, rate: float, penalty: float, max_step: float) -> Tree:
+        """The tree with every leaf split where a Newton step gains most. Values are `rate` times that step."""
         predictor, _, last = bins.splits
         running = np.pad(histogram, ((0, 0), (1, 0))).cumsum(axis=1)
         right = running.take(last + 1, axis=1) - running[:, :-1]
@@ -109,5 +109,5 @@ class Tree(NamedTuple):
         worthwhile = (np.minimum(left.imag, right.imag) >= MIN_SIDE_WEIGHT) & (gain > gain[:, :1] * (1 + 1e-9))
         best = np.arange(len(gain)), np.where(worthwhile, gain, 0).astype(np.float32).argmax(axis=1)
         sums = np.column_stack([left[best], right[best]]).ravel()
-        values = rate * sums.real / np.maximum(sums.imag + penalty, MIN_SIDE_WEIGHT)
+        values = rate * np.clip(sums.real / np.maximum(sums.imag + penalty, MIN_SIDE_WEIGHT), -max_step, max_step)
         return Tree(np.hstack([self.splits, bins.splits[:, best[1]]]), values, sums.imag)

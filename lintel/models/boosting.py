@@ -43,6 +43,11 @@ EDGE_FRACTIONS = [*(step / 64 for step in range(1, 64)), 0.99, 0.995, 0.998]
 ROWS_FOR_EDGES = 200_000
 MAX_SLOTS_PER_PLACE = 1_000
 
+# The log loss is nearly flat where a class is thought unlikely, so an undamped Newton step in a
+# leaf full of that class overshoots, and the next round overshoots further.
+CLASS_PENALTY = 1.0
+MAX_CLASS_STEP = 4.0
+
 CHECKPOINT_INTERVAL = 20
 
 # A worthwhile task handles at least this many pairs of a row and a tree.
@@ -198,8 +203,8 @@ def _grow_round(
     for depth in range(max(key.max_depth for key in models)):
         growing = {key: trees[key] for key in models if depth < key.max_depth}
         for key, histograms in _add_up(blocks.mapPartitions(partial(tasks.histograms, growing, number))).items():
-            # Class scores get a unit penalty, which keeps the step finite in a pure leaf.
-            step = bins[key.source], key.learning_rate, float(len(key.start) > 1)
+            damping = (CLASS_PENALTY, MAX_CLASS_STEP) if len(key.start) > 1 else (0.0, math.inf)
+            step = bins[key.source], key.learning_rate, *damping
             trees[key] = [tree.deepened(sums, *step) for tree, sums in zip(trees[key], histograms, strict=True)]
     return trees
 

@@ -9,17 +9,21 @@ from lintel.models.boosting import Boosting, boost
 from lintel.models.training_set import Learner, Predictor, TrainingSet
 from lintel.operators.sizing import concurrently
 
+# Up to this many pairs of a row and a learner cost less than starting a Spark job does.
+MAX_SPARE_WORK = 500_000
+
 Job = tuple[Learner, TrainingSet]
 
 
 def fit_on_folds(learners: Sequence[Learner], folds: Sequence[TrainingSet], whole: TrainingSet) -> dict[Job, Predictor]:
     """Fit every learner on every fold: the boosted ones in shared passes, the others beside them.
 
-    A lone boosted learner is also fitted on the `whole` set. That adds one fold's work to passes
-    that run anyway, and saves repeating all of them if it is chosen.
+    Where that adds little work, boosted learners are also fitted on the `whole` set in the passes
+    that run anyway, which saves repeating all of them for the one that is chosen.
     """
     boosted = [learner for learner in learners if isinstance(learner, Boosting)]
-    shared = list(product(boosted, [*folds, whole] if len(boosted) == 1 else folds))
+    cheap = len(boosted) == 1 or len(boosted) * whole.n_rows <= MAX_SPARE_WORK
+    shared = list(product(boosted, [*folds, whole] if cheap else folds))
     batches = [[job] for job in product(learners, folds) if job[0] not in boosted]
 
     def fit(batch: list[Job]) -> dict[Job, Predictor]:

@@ -79,6 +79,7 @@ class FeatureStore:
         )
         table = self._table(group, version)
         stored = table.replace(stamped) if overwrite else table.upsert(stamped)
+        folder = next(commit.folder for commit in table.log.newest_first() if commit.note["replaces"] == overwrite)
 
         statistics = self._writes.upsert(
             stored.agg(
@@ -91,7 +92,7 @@ class FeatureStore:
                 F.lit(description).cast("string").alias("description"),
                 F.count("*").alias("n_rows"),
                 F.lit(len(names)).alias("n_features"),
-                F.lit(files.size_in_bytes(self.spark, table.log.latest().folder)).cast("bigint").alias("size_bytes"),
+                F.lit(files.size_in_bytes(self.spark, folder)).cast("bigint").alias("size_bytes"),
                 multiset_checksum(F.concat_ws(":", "entity_id", "checksum")).alias("checksum"),
             )
         )

@@ -95,8 +95,8 @@ def feature_store_apply_writes(spark: SparkSession, data_dir: str, output_dir: s
     folder = job_folder(spark, output_dir)
     values, writes = _logs(spark, data_dir)
     history, calls = Table(spark, f"{folder}/history", key=["id"]), Table(spark, f"{folder}/calls", key=["write_id"])
-    history.upsert(values)
-    calls.upsert(writes)
+    history.insert_new(values)
+    calls.insert_new(writes)
     current = feature_log.current_rows(history.read(), calls.read())
     shelved = current.withColumn("shelf", _shelf(F.col("group_name"), F.col("version")))
     return Table(spark, f"{folder}/current").replace(shelved, partition_by=["shelf"]).drop("shelf")

@@ -96,6 +96,10 @@ class Table:
             self.replace(self.read())
         return stored
 
+    def insert_new(self, rows: DataFrame) -> DataFrame:
+        """As `upsert`, but a row whose key is already stored is left out."""
+        return self.upsert(rows.join(self.read(), self.key, "left_anti") if self.exists() else rows)
+
     def read(self) -> DataFrame:
         """The current content."""
         commits = self._current_commits() or [self.log.latest()]

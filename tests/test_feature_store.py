@@ -79,7 +79,7 @@ def test_applying_the_same_calls_again_changes_nothing(spark, small_tables, tmp_
     assert_same_rows(second, first)
     pricing = feature_store.read_applied_group(spark, str(tmp_path), "pricing")
     assert_same_rows(records(pricing), [row for row in first if row["group_name"] == "pricing"])
-    history = Table(spark, f"{tmp_path}/history", key=["id"]).read()
+    history = Table(spark, f"{tmp_path}/history", key=["id"]).history()
     assert history.count() == len(pd.read_parquet(f"{small_tables}/feature_values.parquet"))
 
 
