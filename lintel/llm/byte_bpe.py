@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 from functools import cached_property
+from itertools import accumulate, groupby
 
 import duckdb
 import numpy as np
@@ -24,6 +25,8 @@ from lintel.llm.pieces import TOKEN_ID, PieceCache, cut_pieces, piece_edges, rea
 # The query takes a step per merge and rewrites the piece in each, which is quadratic in its
 # length. The rare longer pieces get the same merges, in the same order, from a heap.
 MAX_QUERY_PIECE_BYTES = 256
+# Bounds on the rows that one query holds.
+STEP_ROWS_PER_QUERY = 2**21
 IDS_PER_QUERY = 2**18
 
 _ENCODE = """
@@ -153,8 +156,10 @@ class _Codec:
                 encodings[piece] = np.array(merge_long_piece(piece, self.ranks), TOKEN_ID).tobytes()
             else:
                 short.append(piece)
-        if short:
-            encodings.update(zip(short, self._merge(Packed.of(pa.array(short))), strict=True))
+        step_rows = accumulate(len(piece) ** 2 // 2 for piece in short)
+        for _, group in groupby(zip(short, step_rows, strict=True), lambda pair: pair[1] // STEP_ROWS_PER_QUERY):
+            some = [piece for piece, _ in group]
+            encodings.update(zip(some, self._merge(Packed.of(pa.array(some))), strict=True))
         return [encodings[piece] for piece in pieces]
 
     def _merge(self, pieces: Packed) -> list[bytes]:
