@@ -5,38 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lintel.operators.sizing import broadcast_if_small
 from lintel.sources.workspace import materialize
 
+EDGES_PER_TASK = 2_000_000
+_BYTES_PER_EDGE = 32
+
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """For links between the nodes `a` and `b`: each `node` with the smallest one it can reach, its `root`.
+    """For links between the integer nodes `a` and `b`: each `node` with the smallest one it can reach, its `root`.
 
     Roots and nodes without a link to another get no row. Rounds grow with the logarithm of the
     largest component. Neighbours are reduced by a partial minimum and never gathered, so a
     component may be of any size.
     """
     edges = links.where(F.col("a") != F.col("b"))
-    edges = materialize(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    edges = materialize(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")))
+    # No step adds edges, so one count sizes the tasks and the broadcasts of all rounds.
+    n_edges = edges.count()
+    n_tasks = max(links.sparkSession.sparkContext.defaultParallelism, n_edges // EDGES_PER_TASK)
+
+    def smallest_neighbours(current: DataFrame) -> DataFrame:
+        smallest = current.groupBy("node").agg(F.min("root").alias("smallest")).coalesce(n_tasks)
+        return broadcast_if_small(smallest, n_edges * _BYTES_PER_EDGE)
+
+    edges = edges.coalesce(n_tasks)
+    while not _are_stars(edges, n_tasks):
+        edges = _large_star(edges, smallest_neighbours(edges))
+        edges = materialize(_small_star(edges, smallest_neighbours(edges)).coalesce(n_tasks))
     return edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Hand the greater neighbours of each node over to its smallest one."""
-    smallest = edges.groupBy("node").agg(F.min("root").alias("smallest")).withColumnRenamed("node", "root")
-    return edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    joined = edges.join(smallest.withColumnRenamed("node", "root"), "root", "left")
+    return joined.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    joined = edges.join(edges.groupBy("node").agg(F.min("root").alias("smallest")), "node")
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return joined.select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
+    return edges.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
+def _are_stars(edges: DataFrame, n_tasks: int) -> bool:
     """Whether every node that has a root is on no other edge."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))
     tangled = ends.groupBy("end").agg(((F.max("has_root") == 1) & (F.count("*") > 1)).alias("tangled"))
-    return not tangled.agg(F.bool_or("tangled")).first()[0]
+    return not tangled.coalesce(n_tasks).agg(F.bool_or("tangled")).first()[0]

@@ -114,7 +114,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     nodes = materialize(rows.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("n")))
     roots = component_roots(link_fingerprints(nodes, max_distance)).withColumnRenamed("node", "fingerprint")
 
-    members = nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    members = nodes.join(broadcast_if_small(roots), "fingerprint", "left")
+    members = members.withColumn("root", F.coalesce("root", "fingerprint"))
     groups = members.groupBy("root").agg(F.min("first").alias("leader"), F.sum("n").alias("size")).where("size > 1")
     leaders = materialize(members.join(groups, "root").select("fingerprint", "leader"))
     joined = rows.join(broadcast_if_small(leaders), "fingerprint", "left")
