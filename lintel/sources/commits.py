@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lintel.operators.sizing import broadcast_if_small
 from lintel.sources import files
 
 # A keyed table is rewritten once its readers would have to merge more writes than this.
@@ -93,7 +94,7 @@ class Table:
             raise ValueError("Only a table with a key can be upserted")
         stored = self._write(rows, replaces=False)
         if len(self._current_commits()) > MAX_PENDING_UPSERTS:
-            self.replace(self.read())
+            self._write(self.read(), replaces=True, merges=True)
         return stored
 
     def insert_new(self, rows: DataFrame) -> DataFrame:
@@ -101,21 +102,23 @@ class Table:
         return self.upsert(rows.join(self.read(), self.key, "left_anti") if self.exists() else rows)
 
     def read(self) -> DataFrame:
-        """The current content."""
-        commits = self._current_commits() or [self.log.latest()]
-        if len(commits) == 1:
-            return self._rows(commits[0])
-        layers = _union([self._rows(commit).withColumn("_age", F.lit(age)) for age, commit in enumerate(commits)])
+        """The current content. Only upserted rows are shuffled, as long as their keys can be broadcast."""
+        *upserts, oldest = map(self._rows, self._current_commits() or [self.log.latest()])
+        if not upserts:
+            return oldest
+        layers = _union([rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(upserts)])
         newest = F.row_number().over(Window.partitionBy(*self.key).orderBy("_age"))
-        return layers.withColumn("_age", newest).where("_age = 1").drop("_age")
+        key = F.struct(*self.key)
+        untouched = oldest.join(broadcast_if_small(layers.select(key.alias("_key"))), key == F.col("_key"), "left_anti")
+        return _union([layers.withColumn("_age", newest).where("_age = 1").drop("_age"), untouched])
 
     def history(self) -> DataFrame:
-        """Every row that was ever current. Merged writes appear more than once."""
+        """Every row that was ever written. The copies that merges make are not read."""
         commits = list(self.log.newest_first()) or [self.log.latest()]
-        return _union([self._rows(commit) for commit in commits])
+        return _union([self._rows(commit) for commit in commits if not commit.note.get("merges")])
 
-    def _write(self, rows: DataFrame, replaces: bool, partition_by: Sequence[str] = ()) -> DataFrame:
-        with self.log.commit(replaces=replaces, schema=rows.schema.jsonValue()) as commit:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = (), **note: bool) -> DataFrame:
+        with self.log.commit(**note, schema=rows.schema.jsonValue()) as commit:
             rows.write.parquet(commit.folder, partitionBy=list(partition_by) or None)
         return self._rows(commit)
 

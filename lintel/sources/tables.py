@@ -59,12 +59,14 @@ def stream_table(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def read_database_table(spark: SparkSession, url: str, name: str, key: str = "id") -> DataFrame:
+def read_database_table(
+    spark: SparkSession, url: str, name: str, key: str = "id", max_connections: int = 32
+) -> DataFrame:
     """A JDBC table, read in parallel ranges of a numeric key."""
     low, high = spark.read.jdbc(url, f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {name}) b").first()
     if low is None:
         return spark.read.jdbc(url, name)
-    return spark.read.jdbc(url, name, key, low, high + 1, min(spark.sparkContext.defaultParallelism, 32))
+    return spark.read.jdbc(url, name, key, low, high + 1, min(spark.sparkContext.defaultParallelism, max_connections))
 
 
 def read_reports(spark: SparkSession, root: str, name: str = "drift_report") -> DataFrame:

@@ -1,3 +1,6 @@
+import re
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -5,9 +8,9 @@ from pyspark.sql import functions as F
 from lintel.operators.sizing import broadcast_if_small, concurrently
 from lintel.sources import commits, files
 from lintel.sources.commits import CommitLog, Table
-from lintel.sources.tables import file_fingerprint, local_table, read_reports
+from lintel.sources.tables import file_fingerprint, local_table, read_database_table, read_reports
 from lintel.sources.workspace import job_folder, shared_folder
-from tests.helpers import write_table
+from tests.helpers import physical_plan, write_table
 
 
 def pairs(spark, *rows):
@@ -40,6 +43,23 @@ def test_upserts_replace_whole_rows_and_survive_merging(spark, tmp_path, monkeyp
         table.upsert(pairs(spark, *rows))
     assert dict(table.read().collect()) == {1: None, 2: "b", 3: "c", None: "m"}
     assert [commit.note["replaces"] for commit in table.log.newest_first()] == [False, True, False, False, False]
+    assert table.history().count() == 6
+
+
+def test_a_small_upsert_does_not_make_readers_shuffle_the_table(spark, tmp_path):
+    table = Table(spark, str(tmp_path), key=["id"])
+    table.replace(spark.range(1_000).withColumn("v", F.lit("old")))
+    table.upsert(spark.range(1).withColumn("v", F.lit("new")))
+    assert dict(table.read().groupBy("v").count().collect()) == {"old": 999, "new": 1}
+    base_branch = physical_plan(table.read()).partition("BroadcastHashJoin LeftAnti")[2].partition("\n\n")[0]
+    assert base_branch and not re.search(r"\bExchange", base_branch)
+
+
+def test_a_database_table_is_read_in_key_ranges_over_few_connections():
+    session = Mock(sparkContext=Mock(defaultParallelism=100))
+    session.read.jdbc.return_value.first.return_value = (5, 9)
+    read_database_table(session, "jdbc:made-up", "listings", max_connections=4)
+    session.read.jdbc.assert_called_with("jdbc:made-up", "listings", "id", 5, 10, 4)
 
 
 def test_an_empty_partitioned_table_keeps_its_schema(spark, tmp_path):
