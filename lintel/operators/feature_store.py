@@ -10,7 +10,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.functions.basics import ColumnOrName, column, constant, first_match
+from lintel.functions.basics import ColumnOrName, column, first_match
 from lintel.functions.missing import nan_to_null
 from lintel.functions.statistics import multiset_checksum
 from lintel.operators.feature_log import freshness, merge_catalog
@@ -60,15 +60,16 @@ class FeatureStore:
         version: str = "v1",
         description: str | None = None,
         overwrite: bool = True,
-        feature_names: Sequence[str] | None = None,
+        feature_names: DataFrame | None = None,
     ) -> DataFrame:
         """Replace or upsert a group with one row per entity, and return the write's statistics.
 
-        All columns but the key are features. `feature_names` is for a group that packs many
-        sparse features into one map column.
+        All columns but the key are features. A group that packs many sparse features into one map
+        column names them in the table `feature_names`, with `feature` and `ordinal`.
         """
         features = [name for name in rows.columns if name != entity_key]
-        names = list(feature_names or features)
+        if feature_names is None:
+            feature_names = local_table(self.spark, enumerate(features), "ordinal int, feature string")
         payload = F.to_json(F.struct(*map(column, sorted(features))), {"ignoreNullFields": "false", "timeZone": "UTC"})
         now = F.lit(datetime.now(UTC))
         stamped = nan_to_null(rows).select(
@@ -81,19 +82,23 @@ class FeatureStore:
         stored = table.replace(stamped) if overwrite else table.upsert(stamped)
         folder = next(commit.folder for commit in table.log.newest_first() if commit.note["replaces"] == overwrite)
 
+        content = multiset_checksum(F.concat_ws(":", "entity_id", "checksum"))
+        of_rows = stored.agg(F.count("*").alias("n_rows"), content.alias("checksum"))
+        in_order = F.sort_array(F.collect_list(F.struct("ordinal", "feature")))["feature"]
+        of_names = feature_names.agg(in_order.alias("features"))
         statistics = self._writes.upsert(
-            stored.agg(
+            of_rows.unionByName(of_names, allowMissingColumns=True).agg(
                 F.unix_micros(now).alias("write_id"),
                 F.lit(group).alias("group_name"),
                 F.lit(version).alias("version"),
                 now.alias("written_at"),
                 F.lit(overwrite).alias("overwrites"),
-                constant(names, "array<string>").alias("features"),
+                F.max("features").alias("features"),
                 F.lit(description).cast("string").alias("description"),
-                F.count("*").alias("n_rows"),
-                F.lit(len(names)).alias("n_features"),
+                F.max("n_rows").alias("n_rows"),
+                F.size(F.max("features")).alias("n_features"),
                 F.lit(files.size_in_bytes(self.spark, folder)).cast("bigint").alias("size_bytes"),
-                multiset_checksum(F.concat_ws(":", "entity_id", "checksum")).alias("checksum"),
+                F.max("checksum").alias("checksum"),
             )
         )
         self._catalog.replace(merge_catalog(self.catalog(), statistics))

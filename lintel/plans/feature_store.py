@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -45,11 +44,12 @@ def publish_matrix(training: DataFrame, preprocessor: Preprocessor, store: Featu
     encoded = preprocessor.encode(training).select(*training.columns, F.map_from_arrays(names, values).alias("values"))
     matrix = store.drift_reference.replace(encoded)
 
-    in_order = F.sort_array(F.collect_list(F.struct("ordinal", "feature")))["feature"]
-    groups = dict(preprocessor.features().groupBy(group_of("feature")).agg(in_order).collect())
-    for group, features in groups.items():
-        store.write(matrix.select("id", _only("values", features).alias(group)), group, feature_names=features)
-    return list(groups)
+    features = preprocessor.features().withColumn("group", group_of("feature"))
+    groups = sorted(row.group for row in features.select("group").distinct().collect())
+    for group in groups:
+        own = features.where(F.col("group") == group)
+        store.write(matrix.select("id", _only("values", group).alias(group)), group, feature_names=own)
+    return groups
 
 
 def publish_feature_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -180,8 +180,8 @@ def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "feature_values"), read_table(spark, data_dir, "feature_writes")
 
 
-def _only(entries: str, keys: Sequence[str]) -> Column:
-    return F.map_filter(entries, lambda key, _: key.isin(*keys))
+def _only(entries: str, group: str) -> Column:
+    return F.map_filter(entries, lambda key, _: group_of(key) == group)
 
 
 def _shelf(group: Column, version: Column) -> Column:
