@@ -30,7 +30,10 @@ def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     Spark's parser ignores whatever follows the first value, so the text is parsed as the head
     of a list with a known end. Passing the result through a generator keeps later filters
     from being pushed below it, where each of them would parse the text again.
+
+    Of a repeated key, the last value counts. Spark offers that only as a session setting, so it is set here.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
     pair = F.from_json(wrapped, "array<variant>", {"allowSingleQuotes": "false"})
     complete = (F.size("_pair") == 2) & (as_text(F.get("_pair", 1)) == _END)

@@ -37,6 +37,8 @@ EMPTY_COUNT = 0.0001
 # The feature under which a model's output is compared.
 PREDICTION = "prediction"
 
+MAX_LISTED_FINDINGS = 10_000
+
 
 @dataclass(frozen=True)
 class DriftThresholds:
@@ -259,26 +261,31 @@ def as_findings(comparison: DataFrame) -> DataFrame:
 
 
 def summarise(findings: DataFrame, limits: DriftThresholds = DriftThresholds()) -> DataFrame:
-    """Roll the findings up into one row that recommends 'ok', 'monitor' or 'retrain'."""
+    """Roll the findings up into one row that recommends 'ok', 'monitor' or 'retrain'.
+
+    Counts and advice cover all findings, which should be stored or materialized. One-hot features
+    can be any number, so the row lists at most the MAX_LISTED_FINDINGS worst.
+    """
     is_input = F.col("feature") != PREDICTION
     finding = F.struct(*findings.columns)
+    is_listed, is_counted = F.col("listed"), is_input & ~F.col("listed")
+    worst_first = [F.col("severity") != "drift", F.col("severity") != "warning", F.desc("statistic"), "feature"]
+    worst = findings.where(is_input).orderBy(*worst_first).limit(MAX_LISTED_FINDINGS)
 
-    def inputs_with(severity: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(is_input & (F.col("severity") == severity), F.col("feature"))))
+    def listed_with(severity: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(is_listed & (F.col("severity") == severity), F.col("feature"))))
 
-    mean_psi = F.avg(F.when(is_input & (F.col("test") == "psi"), F.col("statistic")))
-    summary = findings.agg(
+    mean_psi = F.avg(F.when(is_counted & (F.col("test") == "psi"), F.col("statistic")))
+    both = findings.withColumn("listed", F.lit(False)).union(worst.withColumn("listed", F.lit(True)))
+    summary = both.agg(
         F.coalesce(mean_psi, F.lit(0.0)).alias("dataset_psi"),
-        inputs_with("drift").alias("drifted_features"),
-        inputs_with("warning").alias("warning_features"),
-        F.sort_array(F.collect_list(F.when(is_input, finding))).alias("features"),
+        listed_with("drift").alias("drifted_features"),
+        listed_with("warning").alias("warning_features"),
+        F.sort_array(F.collect_list(F.when(is_listed, finding))).alias("features"),
         F.max(F.when(~is_input, finding)).alias("prediction_drift"),
-    ).withColumns(
-        {
-            "n_features_checked": F.size("features"),
-            "n_drifted": F.size("drifted_features"),
-            "n_warnings": F.size("warning_features"),
-        }
+        F.count_if(is_counted).alias("n_features_checked"),
+        F.count_if(is_counted & (F.col("severity") == "drift")).alias("n_drifted"),
+        F.count_if(is_counted & (F.col("severity") == "warning")).alias("n_warnings"),
     )
     prediction, psi = F.col("prediction_drift.severity"), F.col("dataset_psi")
     widespread = ratio_or_zero("n_drifted", "n_features_checked") > limits.retrain_share

@@ -34,8 +34,14 @@ WATCHED_CATEGORIES = ("ville", "quartier", "region")
 def save_drift_report(
     findings: DataFrame, ref_size: int, cur_size: int, report_dir: str, limits: DriftThresholds = DriftThresholds()
 ) -> dict[str, Any]:
-    """Roll findings up into a recommendation, and save that as a time-stamped JSON report."""
+    """Roll findings up into a recommendation, and save that as a time-stamped JSON report.
+
+    If the report cannot list all findings, they are saved as the table `findings` beside it.
+    """
+    findings = materialize(findings)
     summary = drift.summarise(findings, limits).first().asDict(recursive=True)
+    if summary["n_features_checked"] > len(summary["features"]):
+        save_table(findings, f"{report_dir}/findings")
     report = {"ref_size": ref_size, "cur_size": cur_size, **summary}
     files.save_report(findings.sparkSession, report_dir, "drift_report", report)
     log.info("Drift check says %(recommendation)s at a dataset PSI of %(dataset_psi).4f", report)
@@ -52,13 +58,14 @@ def check_drift(
 ) -> dict[str, Any]:
     """Compare two tables, save the report and return it.
 
-    Features default to all numeric and all text columns; those that `current` lacks are skipped.
-    A numeric feature named `prediction` is judged as a model's output.
+    Features default to the model inputs and `prediction`, which is judged as a model's output. Ids and
+    free text differ between any two tables, so other columns must be named. Absent features are skipped.
     """
 
     def chosen(names: Sequence[str] | None, kind: type) -> list[str]:
         if names is None:
-            names = [field.name for field in reference.schema if isinstance(field.dataType, kind)]
+            watched = [field for field in reference.schema if field.name in (*MODEL_INPUTS, drift.PREDICTION)]
+            names = [field.name for field in watched if isinstance(field.dataType, kind)]
         return [name for name in names if name in current.columns and name in reference.columns]
 
     numbers, categories = chosen(numbers, NumericType), chosen(categories, StringType)

@@ -16,7 +16,6 @@ SETTINGS = {
     # The JVM interprets longer methods instead of compiling them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every id they have seen, which soon outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -11,7 +11,7 @@ from lintel.plans import drift
 from lintel.sources.commits import load_table
 from lintel.sources.tables import local_table, read_reports
 from tests import brute_force
-from tests.helpers import assert_same_rows, keyed, records, saved_reports
+from tests.helpers import assert_same_rows, keyed, records, saved_reports, session_settings
 
 
 def market(spark, seed, size, surface, rooms, age, cities):
@@ -63,13 +63,33 @@ def test_thresholds_apply_and_absent_features_are_skipped(markets, tmp_path):
 def test_predictions_alone_can_call_for_action(spark, tmp_path, shift, recommendation):
     values = np.random.default_rng(1).normal(size=4000)
     sides = (
-        spark.createDataFrame(pd.DataFrame({"x": values, "prediction": (values + by).clip(-2.5, 2.5)}))
+        spark.createDataFrame(pd.DataFrame({"surface_m2": values, "prediction": (values + by).clip(-2.5, 2.5)}))
         for by in (0, shift)
     )
     report = drift.check_drift(*sides, str(tmp_path))
     assert (report["recommendation"], report["n_features_checked"], report["dataset_psi"]) == (recommendation, 1, 0)
 
 
+def test_ids_and_free_text_are_not_watched_by_default(spark, tmp_path):
+    rows = spark.range(400).selectExpr("id", "string(id) AS titre", "id % 5 AS etage", "string(id % 4) AS ville")
+    report = drift.check_drift(rows.where("id < 200"), rows.where("id >= 200"), str(tmp_path))
+    assert (report["recommendation"], report["n_features_checked"]) == ("ok", 2)
+
+
+def test_a_report_too_long_to_list_counts_all_findings_and_saves_them(spark, markets, tmp_path, monkeypatch):
+    monkeypatch.setattr("lintel.operators.drift.MAX_LISTED_FINDINGS", 1)
+    report = drift.check_drift(markets["reference"], markets["shifted"], str(tmp_path))
+    assert (report["n_drifted"], len(report["features"]), report["recommendation"]) == (4, 1, "retrain")
+    assert load_table(spark, f"{tmp_path}/findings").count() == 4
+
+
+def test_a_repeated_key_does_not_make_a_report_unreadable_on_a_plain_session(spark):
+    body = '{"recommendation": "ok", "note": 1, "note": 2}'
+    reports = local_table(spark, [("f/1.json", "f", body)], "report_path string, folder string, body string")
+    with session_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        assert not retraining_decisions(reports).first().triggered
+
+
 def test_constant_sparse_and_empty_features_are_stable(spark):
     schema = "same double, sparse double, nothing double, one string, rare string"
     reference = local_table(spark, [(1.0, float(n), math.nan, "a", "a") for n in range(20)], schema)
