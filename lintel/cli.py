@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lintel import plans, streaming
 from lintel.models.price import PriceModel
+from lintel.operators.registry import STAGES, move_version, newest_by_stage, roll_back
 from lintel.plans.extraction import extract_stage
 from lintel.plans.featurization import featurize_stage
 from lintel.plans.full_run import check_new_rows, train_all
+from lintel.plans.model_versions import EXPERIMENT
 from lintel.plans.monitoring import evaluate_stage
 from lintel.plans.quality import validate_stage
 from lintel.plans.serving import score_requests
@@ -93,6 +95,11 @@ def _run(spark: SparkSession, given: argparse.Namespace) -> None:
             score_requests(spark.read.parquet(given.requests), PriceModel.load(spark, given.model), given.output_dir)
         case "drift":
             print(check_new_rows(spark.read.parquet(given.rows), given.output_dir)["recommendation"])
+        case "move":
+            moved = move_version(spark, f"{given.output_dir}/registry", EXPERIMENT, int(given.version), given.stage)
+            newest_by_stage(moved).show()
+        case "rollback":
+            newest_by_stage(roll_back(spark, f"{given.output_dir}/registry")).show()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -104,6 +111,8 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument("--force-oversampling", action="store_true", help="also balance nearly even types")
     training.add_argument("--calibrate-probabilities", action="store_true", help="calibrate the type model")
     training.add_argument("--n-resamples", type=int, help="use bootstrap intervals from this many refits")
+    training.add_argument("--confidence", type=float, help="the confidence level of price intervals")
+    training.add_argument("--diagnostics", action="store_true", help="save the evaluation tables of a whole run")
     training.add_argument("--test-share", type=float, help="the share of rows set aside for testing")
     training.add_argument("--seed", type=int, help="the seed of every random choice")
 
@@ -125,6 +134,8 @@ def _parser() -> argparse.ArgumentParser:
         ("run", ["data_dir"], [table, training], "train, explain, publish and register all models"),
         ("score", ["requests", "model"], [], "price a table of requests with a trained model"),
         ("drift", ["rows"], [], "compare a table with what `run` trained on in the same folder"),
+        ("move", ["version", "stage"], [], f"put a version of the price model into one of {', '.join(STAGES)}"),
+        ("rollback", [], [], "archive the production models and restore their predecessors"),
     ]:
         command = commands.add_parser(name, parents=parents, help=purpose)
         for argument in (*inputs, "output_dir"):

@@ -2,24 +2,36 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lintel.functions.basics import rows_of
+from lintel.columns import PREDICTORS
+from lintel.functions.basics import constant, rows_of, total
+from lintel.models.preprocessing import look_up_slots
 from lintel.models.price import TermModel
+from lintel.models.property_type import TypeModel
 from lintel.operators.features import indicator_name, with_interactions
 from lintel.operators.sizing import broadcast_if_small
 from lintel.sources.tables import local_table
 
+TERM_BYTES_PER_BLOCK = 2**20
+
 
 def linear_contributions(model: TermModel, background: DataFrame, rows: DataFrame) -> DataFrame:
-    """(id, feature, contribution) for every term. A row's sum is its price minus the background's mean."""
+    """(id, feature, contribution) for every term. A row's sum is its price minus the background's mean.
+
+    The result has a row per listing and term, so it is for looking at chosen listings.
+    """
     numbers, slots = _centred_terms(model, background)
     parts = rows_of({"feature": F.lit(name), "contribution": value} for name, value in numbers.items())
     own = rows.select("id", rows_of({"place": F.lit(place), "own": indicator_name(place)} for place in model.places))
-    terms = slots.withColumn("place", F.substring_index("feature", "_", 1))
+    # There are only two places, so their terms are cut into blocks to give the join enough keys.
+    n_blocks = 1 + model.indicator_bytes // TERM_BYTES_PER_BLOCK
+    own = own.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    keys = {"place": F.substring_index("feature", "_", 1), "block": F.pmod(F.hash("feature"), F.lit(n_blocks))}
     switched_on = (F.col("feature") == F.col("own")).cast("double")
-    placed = own.join(broadcast_if_small(terms, model.indicator_bytes), "place").select(
+    placed = own.join(broadcast_if_small(slots.withColumns(keys), model.indicator_bytes), list(keys)).select(
         "id", "feature", F.col("weight") * (switched_on - F.col("usual"))
     )
     return with_interactions(rows).select("id", parts).union(placed)
@@ -41,6 +53,32 @@ def mean_linear_contributions(model: TermModel, background: DataFrame, rows: Dat
     return placed.union(local_table(rows.sparkSession, zip(numbers, means, strict=True), placed.schema.toDDL()))
 
 
+def class_score_contributions(model: TypeModel, background: DataFrame, rows: DataFrame) -> DataFrame:
+    """(id, label, predictor, contribution, base_value, prediction) for the class scores of a logistic model."""
+    shape, index = model.preprocessor, F.col("index")
+    dense, sparse = np.hsplit(np.array(model.predictor.weights), [1 + len(shape.scales)])
+    weights = constant(dense.tolist(), "array<array<double>>")[index]
+
+    def terms_of(listings: DataFrame) -> DataFrame:
+        placed, slot_weights = look_up_slots(shape.encode(listings), sparse)
+        terms = dict.fromkeys(PREDICTORS, F.lit(0.0))
+        terms |= {scale.feature: weights[at + 1] * F.col("numbers")[at] for at, scale in enumerate(shape.scales)}
+        terms |= {place: slot_weights[at][index] for at, place in enumerate(shape.places)}
+        by_class = placed.drop("label").select("*", F.posexplode(F.lit(model.labels)).alias("index", "label"))
+        return by_class.select("id", "index", "label", *[term.alias(name) for name, term in terms.items()])
+
+    means = sorted(terms_of(background).groupBy("index").avg(*PREDICTORS).collect())
+    usual = constant([row[1:] for row in means], "array<array<double>>")[index]
+    parts = [{"predictor": F.lit(name), "contribution": F.col(name) - usual[at]} for at, name in enumerate(PREDICTORS)]
+    return terms_of(rows).select(
+        "id",
+        "label",
+        rows_of(parts),
+        (weights[0] + total(usual[at] for at in range(len(PREDICTORS)))).alias("base_value"),
+        (weights[0] + total(map(F.col, PREDICTORS))).alias("prediction"),
+    )
+
+
 def _centred_terms(model: TermModel, background: DataFrame) -> tuple[dict[str, Column], DataFrame]:
     """Each number's contribution, and the place terms with their `usual` share in the background."""
     averages = [F.avg(scale.apply()) for scale in model.weights]

@@ -16,24 +16,28 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.columns import PREDICTORS
+from lintel.functions.basics import rows_of
 from lintel.functions.vectors import as_arrays, as_matrix
 from lintel.models.boosting import BoostedPredictor
-from lintel.models.forest import ForestPredictor, with_features
+from lintel.models.forest import ForestPredictor
 from lintel.models.price import PriceModel
+from lintel.models.property_type import TypeModel
 from lintel.operators.sizing import spread
 from lintel.sources.workspace import job_folder
 
 
 class Node(NamedTuple):
-    """A node with its training weight. If it has children, the second takes feature > threshold."""
+    """A node with its training weight. If it has children, the second takes feature > threshold.
+
+    A leaf's value is a number, or for a classifier an array with one per class.
+    """
 
     weight: float
-    value: float
+    value: float | np.ndarray
     feature: int = 0
     threshold: float = 0.0
     children: tuple[int, ...] = ()
@@ -42,7 +46,7 @@ class Node(NamedTuple):
 class Leaf(NamedTuple):
     """A leaf's value and, per feature on its path, the range (low, high] and its training share."""
 
-    value: float
+    value: np.ndarray
     features: np.ndarray
     low: np.ndarray
     high: np.ndarray
@@ -51,53 +55,68 @@ class Leaf(NamedTuple):
 
 @dataclass(frozen=True)
 class TreeExplainer:
-    """Explains a forest or boosted price model, whose trees add up, on the scale of its target."""
+    """Explains what a model's trees add up to: its target, a forest's class probabilities or boosted class scores."""
 
-    model: PriceModel
+    model: PriceModel | TypeModel
     trees: list[dict[int, Node]]
 
     @classmethod
-    def of(cls, model: PriceModel) -> TreeExplainer:
+    def of(cls, model: PriceModel | TypeModel) -> TreeExplainer:
         """Read a model's trees."""
         if isinstance(model.predictor, BoostedPredictor):
             return cls(model, list(_boosted_trees(model.predictor)))
         return cls(model, _forest_trees(model.preprocessor.vocabulary.sparkSession, model.predictor))
 
     def explain(self, rows: DataFrame) -> DataFrame:
-        """(id, predictor, contribution, base_value, prediction); a place sums its one-hot slots."""
+        """(id, predictor, contribution, base_value, prediction); a place sums its one-hot slots.
+
+        For a classifier there are such rows for each `label`.
+        """
         ordinals = sorted({node.feature for tree in self.trees for node in tree.values()})
         leaves = [leaf for tree in self.trees for leaf in _leaves(tree, 0, {}, ordinals)]
         used = self.model.preprocessor.features().where(F.col("ordinal").isin(ordinals)).select("ordinal", "feature")
         owners = [name if name in PREDICTORS else name.partition("_")[0] for _, name in sorted(used.collect())]
         members = [np.flatnonzero(np.array(owners) == predictor) for predictor in PREDICTORS]
+        n_numbers, labels = len(self.model.preprocessor.scales), getattr(self.model, "labels", None)
+        used_numbers = [ordinal for ordinal in ordinals if ordinal < n_numbers]
+        used_slots = np.array(ordinals[len(used_numbers) :]) - n_numbers
 
         @F.arrow_udf("array<double>")
-        def contributions(features: pa.Array) -> pa.Array:
-            by_feature = _shapley_values(leaves, as_matrix(features))
-            return as_arrays(np.array([by_feature[own].sum(axis=0) for own in members]))
-
-        scored = with_features(self.model.predictor.apply(self.model.preprocessor.encode(spread(rows))), ordinals)
-        named = F.map_from_arrays(F.lit(list(PREDICTORS)), contributions(vector_to_array(F.col("features"))))
-        return scored.select(
-            "id",
-            F.explode(named).alias("predictor", "contribution"),
-            F.lit(math.fsum(leaf.value * leaf.share.prod() for leaf in leaves)).alias("base_value"),
-            F.col("output").alias("prediction"),
+        def explained(numbers: pa.Array, slots: pa.Array) -> pa.Array:
+            is_on = (used_slots[:, None, None] == as_matrix(slots)).any(axis=1)
+            by_feature, outputs = _shapley_values(leaves, np.vstack([as_matrix(numbers)[used_numbers], is_on]))
+            return as_arrays(np.vstack([outputs, *[by_feature[own].sum(axis=0) for own in members]]))
+
+        bases = sum(leaf.value * leaf.share.prod() for leaf in leaves).tolist()
+        values, index = F.col("values"), F.col("index")
+        parts = [
+            {"predictor": F.lit(name), "contribution": values[index + number * len(bases)]}
+            for number, name in enumerate(PREDICTORS, start=1)
+        ]
+        named = [F.lit(labels)[index].alias("label")] if labels else []
+        return (
+            self.model.preprocessor.encode(spread(rows))
+            .select("id", explained("numbers", "slots").alias("values"))
+            .select("*", F.posexplode(F.lit(bases)).alias("index", "base_value"))
+            .select("id", *named, rows_of(parts), "base_value", values[index].alias("prediction"))
         )
 
 
-def _shapley_values(leaves: Sequence[Leaf], values: np.ndarray) -> np.ndarray:
-    """The contributions for a (feature, row) matrix, in the same shape."""
+def _shapley_values(leaves: Sequence[Leaf], values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For a (feature, row) matrix: the (feature, output, row) contributions, and the (output, row) sums of leaves."""
     longest = max(len(leaf.features) for leaf in leaves)
     points, weights = np.polynomial.legendre.leggauss(max(1, math.ceil(longest / 2)))
     points, weights = (points[:, None, None] + 1) / 2, weights[:, None, None] / 2
-    result = np.zeros_like(values)
+    outputs = np.zeros((len(leaves[0].value), values.shape[1]))
+    result = np.zeros((len(values), *outputs.shape))
     for value, features, low, high, share in leaves:
         known = values[features]
-        change = ((known > low) & (known <= high)) - share
-        factors = share + points * change
-        result[features] += value * change * (weights * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
-    return result
+        inside = (known > low) & (known <= high)
+        factors = share + points * (inside - share)
+        effects = (inside - share) * (weights * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
+        result[features] += value[:, None] * effects[:, None]
+        outputs += value[:, None] * inside.all(axis=0)
+    return result, outputs
 
 
 def _leaves(
@@ -106,7 +125,7 @@ def _leaves(
     node = tree[index]
     if not node.children:
         ranges = np.array(list(path.values())).reshape(-1, 3).T[:, :, None]
-        yield Leaf(node.value, np.searchsorted(ordinals, list(path)), *ranges)
+        yield Leaf(np.atleast_1d(node.value), np.searchsorted(ordinals, list(path)), *ranges)
         return
     low, high, share = path.get(node.feature, (-math.inf, math.inf, 1.0))
     sides = (low, min(high, node.threshold)), (max(low, node.threshold), high)
@@ -116,10 +135,11 @@ def _leaves(
 
 
 def _boosted_trees(predictor: BoostedPredictor) -> Iterator[dict[int, Node]]:
-    yield {0: Node(1.0, predictor.start[0])}
-    for (tree,) in predictor.rounds:
+    units = np.eye(len(predictor.start)) if len(predictor.start) > 1 else np.ones(1)
+    yield {0: Node(1.0, predictor.start @ units)}
+    for unit, tree in (pair for trees in predictor.rounds for pair in zip(units, trees, strict=True)):
         weights, sums = tree.node_totals(tree.weights), tree.node_totals(tree.weights * tree.values)
-        nodes = {index: Node(weight, sums[index] / weight) for index, weight in enumerate(weights) if weight > 0}
+        nodes = {at: Node(weight, unit * sums[at] / weight) for at, weight in enumerate(weights) if weight > 0}
         for index, condition in tree.conditions(predictor.bins).items():
             nodes[index] = Node(weights[index], 0.0, *condition, children=(2 * index + 1, 2 * index + 2))
         yield nodes
@@ -131,9 +151,17 @@ def _forest_trees(spark: SparkSession, predictor: ForestPredictor) -> list[dict[
     predictor.model.save(folder)
     trees: list[dict[int, Node]] = [{} for _ in range(predictor.model.getNumTrees)]
     for saved in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect():
-        node = Node(saved.impurityStats[0], saved.prediction / len(trees))
+        if predictor.classifies:
+            weight = sum(saved.impurityStats)
+            node = Node(weight, np.array(saved.impurityStats) / weight / len(trees))
+        else:
+            node = Node(saved.impurityStats[0], saved.prediction / len(trees))
         if saved.leftChild >= 0:
-            feature, (threshold,) = predictor.ordinals[saved.split.featureIndex], saved.split.leftCategoriesOrThreshold
-            node = node._replace(feature=feature, threshold=threshold, children=(saved.leftChild, saved.rightChild))
+            feature, children = saved.split.featureIndex, (saved.leftChild, saved.rightChild)
+            (threshold,) = saved.split.leftCategoriesOrThreshold
+            if feature >= predictor.n_numbers:
+                # The split of a slot names the value, 0 or 1, that goes left.
+                threshold, children = 0.5, children[::-1] if threshold else children
+            node = node._replace(feature=feature, threshold=threshold, children=children)
         trees[saved.treeID][saved.id] = node
     return trees

@@ -15,17 +15,20 @@ import numpy as np
 # Each side of a split must hold this much weight, which for the squared error is one row.
 MIN_SIDE_WEIGHT = 1.0
 
+# A split whose range of bins is empty.
+_ALL_LEFT = np.array([[0], [0], [-1]], dtype=np.int32)
+
 
 @dataclass(frozen=True, eq=False)
 class Bins:
-    """Consecutive numbers for the ranges between each number's `edges` and for each place's `slots`.
+    """Consecutive numbers for the ranges between each number's `edges` and for all slots of each place.
 
     A row falls in one bin per predictor, so a place costs as little as a number although each of
-    its slots can be split on. The first bin of a place holds its unlisted values.
+    its slots can be split on. The first bin of a place holds its unseen values.
     """
 
     edges: list[list[float]]
-    slots: list[list[int]]
+    place_sizes: list[int]
 
     def __len__(self) -> int:
         return int(self._starts[-1])
@@ -33,29 +36,46 @@ class Bins:
     def codes(self, numbers: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """The bins of scaled numbers and of slots. All three are (predictor, row) matrices."""
         local = [np.searchsorted(edges, values) for edges, values in zip(self.edges, numbers, strict=True)]
-        for listed, values in zip(self.slots, slots, strict=True):
-            local.append(np.isin(values, listed) * (np.searchsorted(listed, values) + 1))
-        return (np.array(local) + self._starts[:-1, None]).astype(np.int16)
+        local += [np.maximum(values - sum(self.place_sizes[:place]) + 1, 0) for place, values in enumerate(slots)]
+        return (np.array(local) + self._starts[:-1, None]).astype(np.min_scalar_type(len(self)))
 
-    @cached_property
-    def splits(self) -> np.ndarray:
-        """Per bin, the (predictor, first bin, last bin) that go right when a node is split there."""
-        predictor = np.repeat(np.arange(len(self._starts) - 1), np.diff(self._starts))
-        first = np.arange(len(predictor))
+    def splits(self, first: np.ndarray) -> np.ndarray:
+        """For each of some bins, the (predictor, first bin, last bin) that go right when a node is split there."""
+        predictor = np.searchsorted(self._starts, first, "right") - 1
         last = np.where(predictor < len(self.edges), self._starts[predictor + 1] - 1, first)
-        nothing_goes_right = first == self._starts[predictor]
-        return np.array([predictor, first, np.where(nothing_goes_right, first - 1, last)], dtype=np.int16)
+        return np.array([predictor, first, last])
 
     def condition(self, predictor: int, first: int) -> tuple[int, float]:
         """A split in terms of the encoded features: right if this ordinal exceeds this threshold."""
-        index = first - self._starts[predictor] - 1
+        index = int(first - self._starts[predictor] - 1)
         if predictor < len(self.edges):
             return predictor, self.edges[predictor][index]
-        return len(self.edges) + self.slots[predictor - len(self.edges)][index], 0.5
+        return len(self.edges) + sum(self.place_sizes[: predictor - len(self.edges)]) + index, 0.5
 
     @cached_property
     def _starts(self) -> np.ndarray:
-        return np.cumsum([0, *[len(values) + 1 for values in self.edges + self.slots]])
+        return np.cumsum([0, *[size + 1 for size in [*map(len, self.edges), *self.place_sizes]]])
+
+
+@dataclass(frozen=True)
+class Histogram:
+    """Sums of complex residuals in ascending `cells`, numbered leaf * n_bins + bin. Empty cells are left out."""
+
+    cells: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def of(cls, cells: np.ndarray, residuals: np.ndarray) -> Histogram:
+        """Add up residuals by their cells, in memory that is bounded by their number."""
+        n_cells = cells.max(initial=0) + 1
+        distinct, at = (np.arange(n_cells), cells) if n_cells <= 8 * len(cells) else np.unique_inverse(cells)
+        sums = np.zeros(len(distinct), dtype=complex)
+        np.add.at(sums, at, residuals)
+        filled = np.flatnonzero(sums != 0)
+        return cls(distinct[filled], sums[filled])
+
+    def __add__(self, other: Histogram) -> Histogram:
+        return self.of(np.concatenate([self.cells, other.cells]), np.concatenate([self.sums, other.sums]))
 
 
 class Tree(NamedTuple):
@@ -64,7 +84,7 @@ class Tree(NamedTuple):
     A node that is not worth splitting sends every row left.
     """
 
-    splits: np.ndarray = np.zeros((3, 0), dtype=np.int16)
+    splits: np.ndarray = np.zeros((3, 0), dtype=np.int32)
     values: np.ndarray = np.zeros(1)
     weights: np.ndarray = np.zeros(1)
 
@@ -92,22 +112,35 @@ class Tree(NamedTuple):
         """The sum of a quantity over the leaves under each node, level by level and down to the leaves."""
         return np.concatenate([per_leaf.reshape(2**level, -1).sum(axis=1) for level in range(self.depth + 1)])
 
-    def add_to(self, histogram: np.ndarray, codes: np.ndarray, residuals: np.ndarray) -> None:
-        """Add each row's complex residual to the (leaf, bin) cells of all its predictors."""
-        cells, leaf_start = histogram.reshape(-1), self.leaf_of(codes) * histogram.shape[1]
-        for code in codes:
-            np.add.at(cells, leaf_start + code, residuals)
+    def histogram(self, codes: np.ndarray, residuals: np.ndarray, n_bins: int) -> Histogram:
+        """Each row's complex residual, added to the (leaf, bin) cells of all its predictors."""
+        return Histogram.of((self.leaf_of(codes) * n_bins + codes).ravel(), np.tile(residuals, len(codes)))
 
-    def deepened(self, histogram: np.ndarray, bins: Bins, rate: float, penalty: float, max_step: float) -> Tree:
+    def deepened(self, histogram: Histogram, bins: Bins, rate: float, penalty: float, max_step: float) -> Tree:
         """The tree with every leaf split where a Newton step gains most. Values are `rate` times that step."""
-        predictor, _, last = bins.splits
-        running = np.pad(histogram, ((0, 0), (1, 0))).cumsum(axis=1)
-        right = running.take(last + 1, axis=1) - running[:, :-1]
-        left = running[:, np.count_nonzero(predictor == 0), None] - right
-        gain = sum(side.real**2 / (np.maximum(side.imag, MIN_SIDE_WEIGHT) + penalty) for side in (left, right))
-        # Bin 0 sends nothing right, so it is what every real split has to beat.
-        worthwhile = (np.minimum(left.imag, right.imag) >= MIN_SIDE_WEIGHT) & (gain > gain[:, :1] * (1 + 1e-9))
-        best = np.arange(len(gain)), np.where(worthwhile, gain, 0).astype(np.float32).argmax(axis=1)
-        sums = np.column_stack([left[best], right[best]]).ravel()
+
+        def gain_of(side: np.ndarray) -> np.ndarray:
+            return side.real**2 / (np.maximum(side.imag, MIN_SIDE_WEIGHT) + penalty)
+
+        cells, n_leaves = histogram.cells, len(self.values)
+        leaf = cells // len(bins)
+        candidates = predictor, first, last = bins.splits(cells - leaf * len(bins))
+        sums, splits = np.zeros((n_leaves, 2), dtype=complex), np.tile(_ALL_LEFT, n_leaves)
+        np.add.at(sums[:, 0], leaf[predictor == 0], histogram.sums[predictor == 0])
+        running, whole = np.append(0, histogram.sums.cumsum()), sums[leaf, 0]
+        right = running[np.searchsorted(cells, cells + last - first, "right")] - running[:-1]
+        left = whole - right
+        gain = gain_of(left) + gain_of(right)
+
+        is_sound = np.minimum(left.imag, right.imag) >= MIN_SIDE_WEIGHT
+        # Gains are compared in single precision, so that rounding does not decide between equal splits.
+        merit = np.where(is_sound & (gain > gain_of(whole) * (1 + 1e-9)), gain, 0).astype(np.float32)
+        most = np.zeros(n_leaves, np.float32)
+        np.maximum.at(most, leaf, merit)
+        tied = np.flatnonzero((merit == most[leaf]) & (merit > 0))
+        best = tied[np.diff(leaf[tied], prepend=-1) > 0]
+        sums[leaf[best]], splits[:, leaf[best]] = np.column_stack([left[best], right[best]]), candidates[:, best]
+
+        sums = sums.ravel()
         values = rate * np.clip(sums.real / np.maximum(sums.imag + penalty, MIN_SIDE_WEIGHT), -max_step, max_step)
-        return Tree(np.hstack([self.splits, bins.splits[:, best[1]]]), values, sums.imag)
+        return Tree(np.hstack([self.splits, splits]), values, sums.imag)

@@ -3,8 +3,8 @@
 MLlib boosts one model at a time, for two classes at most, on dense features, and cannot stop
 after a run of rounds without improvement. Choosing among its one-against-the-rest models by
 cross-validation reads the data over ten thousand times. Here every class, fold and setting grows
-its next tree level in the same Spark job: tasks sum residuals into histograms, Spark adds those
-up, and the splits follow from the sums. The job count is that of the longest single model.
+its next tree level in the same Spark job: tasks sum residuals into sparse histograms, Spark adds
+those up, and the splits follow from the sums. The job count is that of the longest single model.
 
 Rows stay partitioned, cached as blocks of bins together with their running scores. Those blocks
 are state that changes with every round, which is why this is the one place that uses an RDD.
@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count
+from operator import add
 from typing import Any, ClassVar
 
 import numpy as np
@@ -27,22 +28,16 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lintel.functions.basics import constant
-from lintel.functions.randomness import SEED, random_bits, uniform
+from lintel.functions.randomness import SEED, random_bits
 from lintel.functions.vectors import as_arrays, as_matrix
 from lintel.models import boosting_tasks as tasks
-from lintel.models.binned_trees import Bins, Tree
+from lintel.models.binned_trees import Bins, Histogram, Tree
 from lintel.models.boosting_tasks import Block, ModelKey
-from lintel.models.training_set import TrainingSet
+from lintel.models.training_set import TrainingSet, tasks_needed
 from lintel.operators.sizing import concurrently
 from lintel.operators.splits import with_holdout
 from lintel.sources.workspace import materialize
 
-# Numbers are cut at these quantiles, more finely in the upper tail where prices move most.
-EDGE_FRACTIONS = [*(step / 64 for step in range(1, 64)), 0.99, 0.995, 0.998]
-ROWS_FOR_EDGES = 200_000
-MAX_SLOTS_PER_PLACE = 1_000
-
 # The log loss is nearly flat where a class is thought unlikely, so an undamped Newton step in a
 # leaf full of that class overshoots, and the next round overshoots further.
 CLASS_PENALTY = 1.0
@@ -56,6 +51,9 @@ MIN_TASK_WORK = 15_000
 # How many partial sums one receiver adds up.
 REDUCE_FAN_IN = 32
 
+# Histograms that cannot exceed this many cells in all are cheaper to fetch than to shuffle.
+MAX_FETCHED_CELLS = 16_000_000
+
 
 @dataclass(frozen=True)
 class BoostedPredictor:
@@ -92,15 +90,16 @@ class BoostedPredictor:
         return {
             "kind": "boosted",
             "edges": self.bins.edges,
-            "slots": self.bins.slots,
+            "place_sizes": self.bins.place_sizes,
             "start": self.start,
             "rounds": [[[part.tolist() for part in tree] for tree in trees] for trees in self.rounds],
         }
 
     @classmethod
-    def load(cls, edges: list, slots: list, start: list[float], rounds: list) -> BoostedPredictor:
+    def load(cls, edges: list, place_sizes: list, start: list[float], rounds: list) -> BoostedPredictor:
         """Rebuild what `save` returned."""
-        return cls(Bins(edges, slots), start, [[Tree(*map(np.array, tree)) for tree in trees] for trees in rounds])
+        grown = [[Tree(*map(np.array, tree)) for tree in trees] for trees in rounds]
+        return cls(Bins(edges, place_sizes), start, grown)
 
 
 @dataclass(frozen=True)
@@ -130,7 +129,7 @@ class EarlyStoppedBoosting:
 
     def fit(self, data: TrainingSet) -> BoostedPredictor:
         """Learn a class from the rows that are not held out, and keep the best round."""
-        marked = materialize(with_holdout(data.rows.drop("vector"), self.holdout_share, "target", self.boosting.seed))
+        marked = materialize(with_holdout(data.rows, self.holdout_share, "target", self.boosting.seed))
         if marked.where("held_out").isEmpty():
             raise ValueError("Too few rows to hold any out for early stopping")
         return boost([(self.boosting, replace(data, rows=marked))], self.patience)[0]
@@ -145,7 +144,8 @@ def boost(jobs: Sequence[tuple[Boosting, TrainingSet]], patience: int = 0) -> li
     """
     sources = list(dict.fromkeys(data for _, data in jobs))
     spark = sources[0].rows.sparkSession
-    bins, starts = zip(*concurrently(spark, _bins_and_start, sources), strict=True)
+    bins = [Bins(data.preprocessor.cuts, data.preprocessor.place_sizes) for data in sources]
+    starts = concurrently(spark, _starting_scores, sources)
 
     keys, lengths = [], {}
     for job, data in jobs:
@@ -155,10 +155,11 @@ def boost(jobs: Sequence[tuple[Boosting, TrainingSet]], patience: int = 0) -> li
         lengths[key] = max(job.n_estimators, lengths.get(key, 0))
 
     def blocks_of(at: int) -> RDD[Block]:
-        return _blocks(sources[at], bins[at], [key for key in lengths if key.source == at], 1 / len(sources))
+        return _blocks(sources[at], bins[at], [key for key in lengths if key.source == at], len(sources))
 
     blocks = spark.sparkContext.union(concurrently(spark, blocks_of, range(len(sources))))
-    grown = _grow(blocks, bins, lengths, patience)
+    n_tasks = max(2 * spark.sparkContext.defaultParallelism, tasks_needed(sum(data.n_rows for data in sources)))
+    grown = _grow(blocks.coalesce(n_tasks), bins, lengths, patience)
     return [
         BoostedPredictor(bins[key.source], key.start, grown[key][: job.n_estimators])
         for key, (job, _) in zip(keys, jobs, strict=True)
@@ -202,27 +203,39 @@ def _grow_round(
     trees = {key: [Tree()] * len(key.start) for key in models}
     for depth in range(max(key.max_depth for key in models)):
         growing = {key: trees[key] for key in models if depth < key.max_depth}
-        for key, histograms in _add_up(blocks.mapPartitions(partial(tasks.histograms, growing, number))).items():
-            damping = (CLASS_PENALTY, MAX_CLASS_STEP) if len(key.start) > 1 else (0.0, math.inf)
-            step = bins[key.source], key.learning_rate, *damping
-            trees[key] = [tree.deepened(sums, *step) for tree, sums in zip(trees[key], histograms, strict=True)]
+        deeper = _deepen(blocks, bins, growing, number)
+        for index, key in enumerate(growing):
+            trees[key] = [deeper[index, score] for score in range(len(key.start))]
     return trees
 
 
-def _bins_and_start(data: TrainingSet) -> tuple[Bins, tuple[float, ...]]:
-    """The candidate splits, and the constant scores that fit the targets best."""
-    shape, rows = data.preprocessor, data.rows.where(~_held_out(data))
-    # Edges only propose thresholds, so as in MLlib they come from a bounded draw of the rows.
-    drawn = uniform("bin edges", "id") * data.n_rows < ROWS_FOR_EDGES
-    fractions = constant(EDGE_FRACTIONS, "array<double>")
-    edges = [F.percentile(F.when(drawn, F.col("numbers")[index]), fractions) for index in range(len(shape.scales))]
+def _deepen(blocks: RDD[Block], bins: Sequence[Bins], growing: tasks.Round, number: int) -> dict[tuple[int, int], Tree]:
+    """One more level of the tree of each (model index, score). Large histograms never leave the executors."""
+    models = list(growing)
+
+    def deepened(entry: tuple[tuple[int, int], Histogram]) -> tuple[tuple[int, int], Tree]:
+        (index, score), histogram = entry
+        key = models[index]
+        damping = (CLASS_PENALTY, MAX_CLASS_STEP) if len(key.start) > 1 else (0.0, math.inf)
+        return (index, score), growing[key][score].deepened(histogram, bins[key.source], key.learning_rate, *damping)
+
+    parts = blocks.mapPartitions(partial(tasks.histograms, growing, number))
+    n_cells = sum(key.n_bins * len(tree.values) for key, trees in growing.items() for tree in trees)
+    if n_cells * blocks.getNumPartitions() > MAX_FETCHED_CELLS:
+        return dict(parts.mapValues(lambda part: Histogram(*part)).reduceByKey(add).map(deepened).collect())
+    totals: dict[tuple[int, int], Histogram] = {}
+    for key, part in parts.collect():
+        totals[key] = totals[key] + Histogram(*part) if key in totals else Histogram(*part)
+    return dict(map(deepened, totals.items()))
+
+
+def _starting_scores(data: TrainingSet) -> tuple[float, ...]:
+    """The constant scores that fit the targets best."""
     priors = [F.log1p(F.count_if(F.col("target") == index)) for index in range(data.n_classes)]
-    found, start = rows.agg(F.array(*edges), F.array(*(priors or [F.avg("target")]))).first()
-    slots = [shape.commonest_slots(place, MAX_SLOTS_PER_PLACE) for place in shape.places]
-    return Bins([sorted(set(values)) for values in found], slots), tuple(start)
+    return tuple(data.rows.where(~_held_out(data)).agg(*(priors or [F.avg("target")])).first())
 
 
-def _blocks(data: TrainingSet, bins: Bins, models: Sequence[ModelKey], core_share: float) -> RDD[Block]:
+def _blocks(data: TrainingSet, bins: Bins, models: Sequence[ModelKey], n_sources: int) -> RDD[Block]:
     """The rows as blocks. They cross from Arrow to the RDD as one value per batch, not row by row."""
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,8 +249,9 @@ def _blocks(data: TrainingSet, bins: Bins, models: Sequence[ModelKey], core_shar
         return Block(codes, *others, {key: np.tile(np.float32(key.start)[:, None], codes.shape[1]) for key in models})
 
     extras = _held_out(data).alias("held_out"), random_bits("subsample", "id").alias("random_bits")
-    rows_per_task = math.ceil(MIN_TASK_WORK / sum(len(key.start) for key in models))
-    rows = data.laid_out(["numbers", "slots", "target", *extras], rows_per_task, core_share)
+    n_cores = max(1, round(data.rows.sparkSession.sparkContext.defaultParallelism / n_sources))
+    rows_per_task = max(math.ceil(MIN_TASK_WORK / sum(len(key.start) for key in models)), data.n_rows // n_cores)
+    rows = data.laid_out(["numbers", "slots", "target", *extras], rows_per_task)
     return rows.mapInArrow(pack, "block binary").rdd.map(unpack)
 
 

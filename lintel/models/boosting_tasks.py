@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from lintel.models.binned_trees import Tree
+from lintel.models.binned_trees import Histogram, Tree
 
 
 class ModelKey(NamedTuple):
@@ -48,18 +48,19 @@ def estimates(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=0)
 
 
-def histograms(growing: Round, round_number: int, blocks: Iterable[Block]) -> Iterator[dict[ModelKey, np.ndarray]]:
-    """One partition's residual sums per model, as (score, leaf, bin) arrays."""
-    sums: dict[ModelKey, np.ndarray] = {}
+def histograms(
+    growing: Round, round_number: int, blocks: Iterable[Block]
+) -> Iterator[tuple[tuple[int, int], tuple[np.ndarray, np.ndarray]]]:
+    """One partition's histogram (cells, sums) for each (index of a growing model, score)."""
+    sums: dict[tuple[int, int], Histogram] = {}
+    indices = {model: index for index, model in enumerate(growing)}
     for block in blocks:
         for model in block.scores.keys() & growing.keys():
-            trees = growing[model]
-            if model not in sums:
-                sums[model] = np.zeros((len(trees), len(trees[0].values), model.n_bins), dtype=complex)
             residuals = _residuals(block, model) * _takes_part(block, model, round_number)
-            for tree, histogram, values in zip(trees, sums[model], residuals, strict=True):
-                tree.add_to(histogram, block.codes, values)
-    yield sums
+            for score, tree in enumerate(growing[model]):
+                key, part = (indices[model], score), tree.histogram(block.codes, residuals[score], model.n_bins)
+                sums[key] = sums[key] + part if key in sums else part
+    return ((key, (histogram.cells, histogram.sums)) for key, histogram in sums.items())
 
 
 def advance(finished: Round, block: Block) -> Block:

@@ -9,16 +9,16 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, ByteType, StructField, StructType
 
 from lintel.functions.randomness import SEED
 from lintel.functions.vectors import as_arrays, as_matrix
-from lintel.models.boosting import Boosting, boost
+from lintel.models.fitting import fit_all
+from lintel.models.preprocessing import look_up_slots
 from lintel.models.ridge import LinearPredictor, Ridge
 from lintel.models.training_set import Learner, Predictor, TrainingSet, with_outputs
-from lintel.operators.sizing import concurrently
 from lintel.sources.workspace import materialize
 
 N_RESAMPLES = 200
@@ -56,23 +56,21 @@ def refit_on_resamples(
 ) -> list[Predictor]:
     """One predictor per resample, keeping the encoding. Ridge and boosted fits share their passes."""
     rows = data.laid_out(["target", "numbers", "slots"], rows_per_task=1_000)
-    counted = data.preprocessor.with_vector(with_resample_counts(rows, n_resamples, seed))
+    counted = with_resample_counts(rows, n_resamples, seed)
     if isinstance(learner, Ridge):
         weighted = counted.select("*", F.posexplode("copies").alias("part", "weight")).where("weight > 0")
         return learner.fit_many(weighted, data.preprocessor, [[index] for index in range(n_resamples)])
 
     repeats = (F.explode(F.array_repeat("id", F.col("copies")[index].cast("int"))) for index in range(n_resamples))
     resamples = [replace(data, rows=counted.withColumn("id", ids)) for ids in repeats]
-    if isinstance(learner, Boosting):
-        return boost([(learner, resample) for resample in resamples])
-    return concurrently(rows.sparkSession, learner.fit, resamples)
+    return list(fit_all([(learner, resample) for resample in resamples]).values())
 
 
 def with_output_range(encoded: DataFrame, predictors: Sequence[Predictor], confidence: float) -> DataFrame:
     """Add `output_range`: the interpolated lower and upper percentile of the predictors' outputs."""
     fractions = [(1 - confidence) / 2, (1 + confidence) / 2]
     if isinstance(predictors[0], LinearPredictor):
-        return encoded.withColumn("output_range", _linear_percentiles(predictors, fractions))
+        return _with_linear_range(encoded, predictors, fractions)
 
     ordered = F.sort_array("outputs")
     ends = []
@@ -82,16 +80,15 @@ def with_output_range(encoded: DataFrame, predictors: Sequence[Predictor], confi
     return with_outputs(encoded, predictors).withColumn("output_range", F.array(*ends)).drop("outputs")
 
 
-def _linear_percentiles(predictors: Sequence[LinearPredictor], fractions: Sequence[float]) -> Column:
+def _with_linear_range(encoded: DataFrame, predictors: Sequence[LinearPredictor], fractions: list[float]) -> DataFrame:
     """All outputs of a batch of rows are one matrix product."""
     intercepts = np.array([one.intercept for one in predictors])
     number_weights = np.array([one.number_weights for one in predictors]).T
-    # The last row is what the slot -1 of an unseen place selects.
-    slot_weights = np.array([[*one.slot_weights, 0.0] for one in predictors]).T.copy()
+    placed, slot_weights = look_up_slots(encoded, np.array([one.slot_weights for one in predictors]))
 
     @F.arrow_udf("array<double>")
-    def percentiles(numbers: pa.Array, slots: pa.Array) -> pa.Array:
-        outputs = intercepts + as_matrix(numbers).T @ number_weights + slot_weights[as_matrix(slots)].sum(axis=0)
+    def percentiles(numbers: pa.Array, city: pa.Array, quarter: pa.Array) -> pa.Array:
+        outputs = intercepts + as_matrix(numbers).T @ number_weights + (as_matrix(city) + as_matrix(quarter)).T
         return as_arrays(np.quantile(outputs, fractions, axis=1))
 
-    return percentiles("numbers", "slots")
+    return placed.select(*encoded.columns, percentiles("numbers", *slot_weights).alias("output_range"))

@@ -23,12 +23,18 @@ def fit_on_folds(learners: Sequence[Learner], folds: Sequence[TrainingSet], whol
     """
     boosted = [learner for learner in learners if isinstance(learner, Boosting)]
     cheap = len(boosted) == 1 or len(boosted) * whole.n_rows <= MAX_SPARE_WORK
-    shared = list(product(boosted, [*folds, whole] if cheap else folds))
-    batches = [[job] for job in product(learners, folds) if job[0] not in boosted]
+    spare = product(boosted, [whole] if cheap else [])
+    return fit_all([*product(learners, folds), *spare])
+
+
+def fit_all(jobs: Sequence[Job]) -> dict[Job, Predictor]:
+    """Fit the boosted jobs in shared passes, and the others beside them."""
+    shared = [job for job in jobs if isinstance(job[0], Boosting)]
+    batches = [[job] for job in jobs if not isinstance(job[0], Boosting)]
 
     def fit(batch: list[Job]) -> dict[Job, Predictor]:
         fitted = boost(batch) if batch is shared else [learner.fit(data) for learner, data in batch]
         return dict(zip(batch, fitted, strict=True))
 
-    results = concurrently(whole.rows.sparkSession, fit, filter(None, [shared, *batches]))
+    results = concurrently(jobs[0][1].rows.sparkSession, fit, filter(None, [shared, *batches]))
     return {job: predictor for result in results for job, predictor in result.items()}

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Any, ClassVar
 
-import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -25,10 +24,11 @@ MAX_TREE_DEPTH = 30
 
 @dataclass(frozen=True)
 class ForestPredictor:
-    """A forest over the features at `ordinals`."""
+    """A forest over so many numbers, followed by the slots of places of these sizes."""
 
     model: RandomForestClassificationModel | RandomForestRegressionModel
-    ordinals: list[int]
+    n_numbers: int
+    place_sizes: list[int]
 
     @property
     def classifies(self) -> bool:
@@ -42,34 +42,32 @@ class ForestPredictor:
         if self.classifies:
             names = {model.probabilityCol: "output", model.predictionCol: "", model.rawPredictionCol: ""}
             output = vector_to_array(output)
-        scored = model.transform(with_features(encoded, self.ordinals), names)
+        scored = model.transform(_with_features(encoded, self.n_numbers, self.place_sizes), names)
         return scored.select(*encoded.columns, output.alias("output"))
 
     def importances(self, width: int) -> list[float]:
         """Every feature's share of the gain of a tree's splits, averaged over the trees."""
-        shares = np.zeros(width)
-        shares[self.ordinals] = self.model.featureImportances.toArray()
-        return shares.tolist()
+        return self.model.featureImportances.toArray().tolist()
 
     def save(self, folder: str) -> dict[str, Any]:
         """Write the model in MLlib's format."""
         self.model.save(folder)
-        return {"kind": "forest", "classifies": self.classifies, "ordinals": self.ordinals}
+        shape = {"n_numbers": self.n_numbers, "place_sizes": self.place_sizes}
+        return {"kind": "forest", "classifies": self.classifies, **shape}
 
     @classmethod
-    def load(cls, folder: str, classifies: bool, ordinals: list[int]) -> ForestPredictor:
+    def load(cls, folder: str, classifies: bool, n_numbers: int, place_sizes: list[int]) -> ForestPredictor:
         """Read what `save` wrote and returned."""
         kind = RandomForestClassificationModel if classifies else RandomForestRegressionModel
-        return cls(kind.load(folder), ordinals)
+        return cls(kind.load(folder), n_numbers, place_sizes)
 
 
 @dataclass(frozen=True)
 class Forest:
     """A random forest on bootstrap resamples. `max_features` is an MLlib subset strategy or a share.
 
-    MLlib visits every feature of every row, so its cost would grow with the number of place
-    names. A leaf must hold `min_leaf_share` of the rows, so a rarer slot cannot be split on, and
-    leaving such slots out bounds the width.
+    Every slot can be split on, however rare. MLlib visits every feature of every row, so the cost
+    grows with the number of place names, and only `max_depth` bounds it.
     """
 
     name: ClassVar[str] = "RandomForest"
@@ -77,25 +75,32 @@ class Forest:
     max_depth: int | None = 8
     min_samples_split: int = 2
     max_features: str | float = "all"
-    min_leaf_share: float = 0.005
     seed: int = SEED
 
     def fit(self, data: TrainingSet) -> ForestPredictor:
         """Learn a number or a class."""
-        ordinals = data.preprocessor.common_features(self.min_leaf_share)
-        rows = with_features(data.laid_out(["target", "vector"], rows_per_task=2_500), ordinals)
+        shape = len(data.preprocessor.scales), data.preprocessor.place_sizes
+        rows = _with_features(data.laid_out(["target", "numbers", "slots"], rows_per_task=1_500), *shape)
         estimator = (RandomForestClassifier if data.n_classes else RandomForestRegressor)(
             labelCol="target",
             numTrees=self.n_estimators,
             maxDepth=self.max_depth or MAX_TREE_DEPTH,
             minInstancesPerNode=math.ceil(self.min_samples_split / 2),
-            minWeightFractionPerNode=self.min_leaf_share,
             featureSubsetStrategy=str(self.max_features),
             seed=self.seed,
         )
-        return ForestPredictor(estimator.fit(materialize(rows.select("target", "features"))), ordinals)
-
-
-def with_features(encoded: DataFrame, ordinals: Sequence[int]) -> DataFrame:
-    """Add `features`: the given entries of `vector`."""
-    return VectorSlicer(inputCol="vector", outputCol="features", indices=list(ordinals)).transform(encoded)
+        return ForestPredictor(estimator.fit(materialize(rows.select("target", "features"))), *shape)
+
+
+def _with_features(encoded: DataFrame, n_numbers: int, place_sizes: list[int]) -> DataFrame:
+    """Add the vector `features`. Its slots are marked as binary, so MLlib needs no sample to find their splits."""
+    numbers = {f"_number_{index}": F.col("numbers")[index] for index in range(n_numbers)}
+    rows, blocks = encoded.withColumns(numbers), []
+    for index, (size, end) in enumerate(zip(place_sizes, accumulate(place_sizes), strict=True)):
+        # An unseen value takes an extra, last category, which the encoder drops.
+        category = F.coalesce(F.col("slots")[index] - (end - size), F.lit(size))
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+        rows = rows.select("*", category.alias(f"_category_{index}", metadata=nominal))
+        blocks.append(f"_slots_{index}")
+        rows = OneHotEncoder(inputCol=f"_category_{index}", outputCol=blocks[-1]).fit(rows).transform(rows)
+    return VectorAssembler(inputCols=[*numbers, *blocks], outputCol="features").transform(rows)

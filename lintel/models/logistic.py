@@ -2,40 +2,57 @@
 
 One-hot places make the problem so ill-conditioned that MLlib's L-BFGS needs about a thousand
 passes, and more as the data grows. The curvature is a sum over pairs of a row's few non-zero
-features, which is one grouped aggregate, and with it a dozen passes reach the optimum.
+features, which tasks add up batch by batch, and with it a dozen passes reach the optimum.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 from typing import Any, ClassVar, NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lintel.functions.basics import array_sum, constant
-from lintel.models.ridge import MAX_DIRECT_WIDTH
+from lintel.functions.basics import array_sum, constant, total
+from lintel.functions.vectors import sparse_vector
+from lintel.models.linear_algebra import conjugate_gradients
+from lintel.models.preprocessing import look_up_slots
 from lintel.models.training_set import TrainingSet
 from lintel.sources.workspace import materialize
 
-# The sums grow with the squares of the width and of the classes. Larger models go to MLlib.
+# The sums grow with the squares of the width and of the classes. Larger models reach the same
+# optimum of the same rows with MLlib.
+MAX_NEWTON_WIDTH = 2_048
 MAX_NEWTON_CLASSES = 12
 MAX_PASSES = 100
 
 
 @dataclass(frozen=True)
 class SoftmaxPredictor:
-    """Per class, an intercept followed by one weight per feature."""
+    """Per class, an intercept followed by one weight per feature, of which the first `n_numbers` are numbers."""
 
     weights: list[list[float]]
+    n_numbers: int
 
     def apply(self, encoded: DataFrame) -> DataFrame:
         """Add `output`."""
-        return _with_probabilities(_with_terms(encoded), self.weights).select(*encoded.columns, "output")
+        dense, sparse = np.hsplit(np.array(self.weights), [1 + self.n_numbers])
+        placed, slot_weights = look_up_slots(encoded, sparse)
+        values = F.array_prepend("numbers", 1.0)
+
+        def score(own: Column, index: Column) -> Column:
+            return array_sum(F.zip_with(own, values, lambda a, b: a * b)) + total(one[index] for one in slot_weights)
+
+        return (
+            placed.withColumn("_scores", F.transform(constant(dense.tolist(), "array<array<double>>"), score))
+            .withColumn("_odds", F.transform("_scores", lambda value: F.exp(value - F.array_max("_scores"))))
+            .select(*encoded.columns, F.transform("_odds", lambda odds: odds / array_sum("_odds")).alias("output"))
+        )
 
     def importances(self, width: int) -> list[float]:
         """Every feature's mean absolute weight over the classes."""
@@ -43,7 +60,7 @@ class SoftmaxPredictor:
 
     def save(self, folder: str) -> dict[str, Any]:
         """The weights are small enough to need no files of their own."""
-        return {"kind": "softmax", "weights": self.weights}
+        return {"kind": "softmax", **vars(self)}
 
 
 class _Derivatives(NamedTuple):
@@ -65,19 +82,19 @@ class Logistic:
 
     def fit(self, data: TrainingSet) -> SoftmaxPredictor:
         """Learn a class."""
-        small = data.preprocessor.width <= MAX_DIRECT_WIDTH and data.n_classes <= MAX_NEWTON_CLASSES
-        return SoftmaxPredictor((self._by_newton(data) if small else self._by_lbfgs(data)).T.tolist())
+        small = data.preprocessor.width <= MAX_NEWTON_WIDTH and data.n_classes <= MAX_NEWTON_CLASSES
+        weights = self._by_newton(data) if small else self._by_lbfgs(data)
+        return SoftmaxPredictor(weights.T.tolist(), len(data.preprocessor.scales))
 
     def _by_newton(self, data: TrainingSet) -> np.ndarray:
         shape = data.preprocessor
-        examples = _with_terms(data.laid_out(["target", "numbers", "slots"], rows_per_task=2_000))
-        rows = materialize(examples.select(F.col("target").cast("int"), "terms", "values"))
+        rows = materialize(_examples(data, rows_per_task=4_000))
         penalties = np.array([0.0] + [self.penalty] * shape.width)[:, None]
         weights = step = np.zeros((1 + shape.width, data.n_classes))
         least = math.inf
         for _ in range(MAX_PASSES):
             trial = weights + step
-            found = _derivatives(rows, trial, 1 + len(shape.scales) + len(shape.places))
+            found = _derivatives(rows, trial, 1 + len(shape.scales))
             objective = found.loss + np.sum(penalties * trial**2) / 2
             if objective > least * (1 + 1e-12):
                 step = step / 2
@@ -90,55 +107,71 @@ class Logistic:
 
     def _by_lbfgs(self, data: TrainingSet) -> np.ndarray:
         """The same optimum. MLlib averages the loss, so the penalty is divided by the row count."""
+        features = sparse_vector(data.preprocessor.width, F.col("ordinals"), F.col("values"))
         model = LogisticRegression(
-            featuresCol="vector",
             labelCol="target",
             family="multinomial",
             regParam=self.penalty / data.n_rows,
             standardization=False,
             maxIter=10_000,
             tol=1e-10,
-        ).fit(materialize(data.laid_out(["target", "vector"], rows_per_task=15_000)))
+        ).fit(materialize(_examples(data, rows_per_task=15_000).select("target", features.alias("features"))))
         return np.vstack([model.interceptVector.toArray(), model.coefficientMatrix.toArray().T])
 
 
-def _with_terms(encoded: DataFrame) -> DataFrame:
-    """Add a row's non-zero `terms` and their `values`. Term 0 is the intercept's constant."""
-    return encoded.selectExpr(
-        "*",
-        "sequence(0, size(numbers)) || transform(array_compact(slots), slot -> slot + size(numbers) + 1) AS terms",
-        "array(1D) || numbers || array_repeat(1D, size(array_compact(slots))) AS values",
-    )
-
-
-def _with_probabilities(rows: DataFrame, weights: list[list[float]]) -> DataFrame:
-    """Add the class `scores`, the logarithm of their total odds, and the probabilities as `output`."""
-    scores = F.transform(
-        constant(weights, "array<array<double>>"),
-        lambda own: array_sum(F.zip_with("terms", "values", lambda term, value: own[term] * value)),
-    )
-    top = F.array_max("scores")
-    return (
-        rows.withColumn("scores", scores)
-        .withColumn("log_total", top + F.log(array_sum(F.transform("scores", lambda score: F.exp(score - top)))))
-        .withColumn("output", F.transform("scores", lambda score: F.exp(score - F.col("log_total"))))
+def _examples(data: TrainingSet, rows_per_task: int) -> DataFrame:
+    """The rows as both solvers see them: `target`, and the ascending `ordinals` and `values` of their features."""
+    weights = "map_from_arrays(array_compact(slots), array_repeat(1D, size(array_compact(slots))))"
+    entries = F.sort_array(F.map_entries("slot_weights" if "slot_weights" in data.rows.columns else F.expr(weights)))
+    return data.laid_out(["target", "numbers", entries.alias("entries")], rows_per_task).selectExpr(
+        "target",
+        "transform(numbers, (_, index) -> index) || transform(entries.key, slot -> slot + size(numbers)) AS ordinals",
+        "numbers || entries.value AS values",
     )
 
 
-def _derivatives(rows: DataFrame, weights: np.ndarray, terms_per_row: int) -> _Derivatives:
+def _batch_sums(batch: pa.RecordBatch, weights: np.ndarray, n_dense: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of terms, as first * n_terms + second, and their sums. Term 0 is the intercept's constant."""
+    # Shorter rows are filled up with the last term at a value of 0.
+    lengths = batch["values"].value_lengths().to_numpy()
+    present = np.arange(lengths.max()) < lengths[:, None]
+    terms, values = np.full(present.shape, len(weights) - 1), np.zeros(present.shape)
+    terms[present], values[present] = batch["ordinals"].flatten().to_numpy() + 1, batch["values"].flatten().to_numpy()
+    terms, values = np.insert(terms, 0, 0, axis=1), np.insert(values, 0, 1, axis=1)
+
+    scores = np.einsum("nt,ntk->nk", values, weights[terms])
+    log_shares = scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
+    shares, truth = np.exp(log_shares), batch["target"].to_numpy()[:, None] == np.arange(weights.shape[1])
+    a, b = np.triu_indices(weights.shape[1])
+    measures = np.column_stack([-log_shares[truth], shares - truth, shares[:, a] * ((a == b) - shares[:, b])])
+
+    a, b = np.triu_indices(n_dense)
+    pairs, sums = [a * len(weights) + b], [(values[:, a] * values[:, b]).T @ measures]
+    for second in range(n_dense, terms.shape[1]):
+        for first in range(second + 1):
+            pair = terms[:, first] * len(weights) + terms[:, second]
+            order = np.argsort(pair, kind="stable")
+            starts = np.flatnonzero(np.diff(pair[order], prepend=-1))
+            pairs.append(pair[order[starts]])
+            sums.append(np.add.reduceat((measures * values[:, [first]] * values[:, [second]])[order], starts))
+    return np.concatenate(pairs), np.concatenate(sums)
+
+
+def _derivatives(rows: DataFrame, weights: np.ndarray, n_dense: int) -> _Derivatives:
     """One pass. A term's pair with the constant carries its gradient, and the constant's own pair the loss."""
     n_classes = weights.shape[1]
     upper = np.triu_indices(n_classes)
-    measures = ["log_total - scores[target]"]
-    measures += [f"output[{a}] - int(target = {a})" for a in range(n_classes)]
-    measures += [f"output[{a}] * ({int(a == b)} - output[{b}])" for a, b in zip(*upper, strict=True)]
-    pairs = [{"a": a, "b": b} for a, b in combinations_with_replacement(range(terms_per_row), 2)]
+    names = [f"sum_{index}" for index in range(1 + n_classes + len(upper[0]))]
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs, sums = _batch_sums(batch, weights, n_dense)
+            yield pa.record_batch([*np.divmod(pairs, len(weights)), *sums.T], ["first", "second", *names])
+
     table = (
-        _with_probabilities(rows, weights.T.tolist())
-        .select("*", F.inline(constant(pairs, "array<struct<a int, b int>>")))
-        .selectExpr("*", "terms[a] AS first", "terms[b] AS second", "values[a] * values[b] AS product")
+        rows.mapInArrow(summed, ", ".join(["first bigint", "second bigint", *[f"{name} double" for name in names]]))
         .groupBy("first", "second")
-        .agg(*[F.expr(f"sum(product * ({measure}))") for measure in measures])
+        .sum(*names)
         .toArrow()
         .sort_by([("first", "ascending"), ("second", "ascending")])
     )
@@ -164,16 +197,4 @@ def _newton_step(found: _Derivatives, penalties: np.ndarray, gradient: np.ndarra
             np.add.at(result, into, np.einsum("nab,nb->na", blocks, vector[source]))
         return result
 
-    step, residual = np.zeros_like(gradient), -gradient
-    direction = np.einsum("nab,nb->na", inverse, residual)
-    size = initial_size = np.sum(residual * direction)
-    for _ in range(gradient.size):
-        if size <= 1e-6 * initial_size:
-            break
-        bent = curvature_times(direction)
-        length = size / np.sum(direction * bent)
-        step, residual = step + length * direction, residual - length * bent
-        preconditioned = np.einsum("nab,nb->na", inverse, residual)
-        size, last_size = np.sum(residual * preconditioned), size
-        direction = preconditioned + size / last_size * direction
-    return step
+    return conjugate_gradients(curvature_times, lambda rest: np.einsum("nab,nb->na", inverse, rest), -gradient, 1e-3)

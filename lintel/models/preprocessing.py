@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
@@ -18,7 +20,7 @@ from lintel.columns import NUMERIC_PREDICTORS, PLACES
 from lintel.functions.basics import constant, rows_of
 from lintel.functions.missing import finite
 from lintel.functions.statistics import weighted_mean, weighted_scatter
-from lintel.functions.vectors import sparse_vector
+from lintel.functions.vectors import as_arrays
 from lintel.operators.features import indicator_name, with_interactions
 from lintel.operators.ordered import count_so_far, over_group, quantile, scan, sum_so_far
 from lintel.operators.sizing import broadcast_if_small
@@ -27,7 +29,10 @@ from lintel.sources.tables import local_table
 from lintel.sources.workspace import materialize
 
 # The columns that `Preprocessor.encode` adds.
-ENCODED = ("numbers", "slots", "vector")
+ENCODED = ("numbers", "slots")
+
+# Trees may cut a number at these quantiles, more finely in the upper tail where prices move most.
+CUT_FRACTIONS = [*(step / 64 for step in range(1, 64)), 0.99, 0.995, 0.998]
 
 
 class Scale(NamedTuple):
@@ -60,18 +65,35 @@ def look_up_places(rows: DataFrame, places: Sequence[str], table: DataFrame, n_b
     return rows.withColumn(name, F.array(*found).cast(f"array<{table.dtypes[1][1]}>")).drop(*found)
 
 
+def look_up_slots(encoded: DataFrame, weights: np.ndarray) -> tuple[DataFrame, list[Column]]:
+    """Join a (model, slot) matrix to encoded rows. Per place, a column holds each model's weight; 0 if unseen."""
+    table = broadcast_if_small(indexed_table(encoded.sparkSession, weights), weights.nbytes + 48 * weights.shape[1])
+    names = [f"_{place}_weights" for place in PLACES]
+    for index, name in enumerate(names):
+        encoded = encoded.join(table.toDF("_slot", name), F.get("slots", index) == F.col("_slot"), "left").drop("_slot")
+    return encoded, [F.coalesce(name, F.array_repeat(F.lit(0.0), len(weights))) for name in names]
+
+
+def indexed_table(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
+    """The columns of a matrix as rows of `index` and `values`. As a literal, it would make plans grow with it."""
+    columns = {"index": np.arange(matrix.shape[1], dtype=np.int32), "values": as_arrays(matrix.astype(float))}
+    return spark.createDataFrame(pa.table(columns))
+
+
 @dataclass(frozen=True)
 class Preprocessor:
     """The fitted encoding. Features are the scaled numbers, then one slot per place seen in training.
 
     The vocabulary of places stays a table, because nothing bounds how many spellings there are.
+    Each place has `place_sizes` consecutive slots, and each number its scaled quantiles in `cuts`.
     """
 
     scales: list[Scale]
     places: list[str]
     vocabulary: DataFrame
     vocabulary_bytes: int
-    n_slots: int
+    place_sizes: list[int]
+    cuts: list[list[float]]
     n_rows: int
 
     @classmethod
@@ -96,31 +118,39 @@ class Preprocessor:
         )
         measures = {"rank": sum_so_far("n"), "size": over_group(F.sum, "n"), "nth": count_so_far()}
         ranked = scan(counts, ["part"], ["value", "feature"], **measures)
-        summaries = ranked.groupBy("part").agg(
+        is_cut = F.exists(
+            constant(CUT_FRACTIONS, "array<double>"),
+            lambda fraction: F.ceil(fraction * F.col("size")).between(F.col("rank") - F.col("n") + 1, F.col("rank")),
+        )
+        marked = ranked.withColumn("cut", F.when(is_cut, F.col("value")))
+        summaries = marked.groupBy("part").agg(
             F.sum("n").alias("n"),
             quantile(0.5).alias("median"),
             weighted_mean("value", "n").alias("mean"),
             weighted_scatter("value", "n").alias("scatter"),
-            F.count("feature").alias("n_slots"),
+            F.collect_list("cut").alias("cuts"),
+            F.array(*[F.count_if(F.col("value") == index) for index in range(len(PLACES))]).alias("place_sizes"),
             F.sum(F.octet_length("feature") + 16).alias("n_bytes"),
         )
         parts = {row.part: row for row in summaries.collect()}
         if not parts:
             raise ValueError("The training set is empty")
         slots = ranked.where("part = 'slots'").selectExpr("feature", "int(nth - 1) AS slot", "n AS n_rows")
+        scales = [_scale(parts[name], parts["rows"].n) for name in numeric if name in parts]
         return cls(
-            scales=[_scale(parts[name], parts["rows"].n) for name in numeric if name in parts],
+            scales=scales,
             places=places,
             vocabulary=materialize(slots),
             vocabulary_bytes=parts["slots"].n_bytes if places else 0,
-            n_slots=parts["slots"].n_slots if places else 0,
+            place_sizes=parts["slots"].place_sizes[: len(places)] if places else [],
+            cuts=[sorted((cut - one.center) / one.spread for cut in parts[one.feature].cuts) for one in scales],
             n_rows=parts["rows"].n,
         )
 
     @property
     def width(self) -> int:
         """The number of features."""
-        return len(self.scales) + self.n_slots
+        return len(self.scales) + sum(self.place_sizes)
 
     def features(self) -> DataFrame:
         """One row per feature with its `ordinal` from 0, its training count and its scaling."""
@@ -133,32 +163,11 @@ class Preprocessor:
         return numbers.unionByName(slots, allowMissingColumns=True)
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the scaled `numbers`, each place's slot in `slots` (null if unseen) and both as `vector`."""
+        """Add the scaled `numbers`, and each place's slot in `slots`, which is null for an unseen value."""
         numbers = F.array(*[scale.apply() for scale in self.scales]).cast("array<double>")
         scaled = with_interactions(rows).select(*rows.columns, numbers.alias("numbers"))
         table = self.vocabulary.select("feature", "slot")
-        return self.with_vector(look_up_places(scaled, self.places, table, self.vocabulary_bytes, "slots"))
-
-    def with_vector(self, rows: DataFrame) -> DataFrame:
-        """Add the `vector` of rows with `numbers` and `slots`. It costs nothing unless MLlib reads it."""
-        hot = F.array_compact("slots")
-        return rows.withColumn("vector", self.vector(hot, F.array_repeat(F.lit(1.0), F.size(hot))))
-
-    def vector(self, slots: Column, weights: Column) -> Column:
-        """The MLlib vector of `numbers` followed by weights in ascending slots."""
-        offset = len(self.scales)
-        indices = F.concat(constant(list(range(offset)), "array<int>"), F.transform(slots, lambda slot: slot + offset))
-        return sparse_vector(self.width, indices, F.concat("numbers", weights))
-
-    def common_features(self, share: float) -> list[int]:
-        """The ordinals of the numbers, and of the slots with at least this share of the training rows."""
-        common = self.vocabulary.where(F.col("n_rows") >= share * self.n_rows).select("slot").collect()
-        return [*range(len(self.scales)), *sorted(len(self.scales) + row.slot for row in common)]
-
-    def commonest_slots(self, place: str, limit: int) -> list[int]:
-        """The slots of a place's most frequent values, in ascending order."""
-        values = self.vocabulary.where(F.col("feature").startswith(f"{place}_"))
-        return sorted(row.slot for row in values.orderBy(F.desc("n_rows"), "slot").take(limit))
+        return look_up_places(scaled, self.places, table, self.vocabulary_bytes, "slots")
 
     def save(self, folder: str) -> None:
         """Write the encoding, and the ordered feature names, into a new folder."""

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.columns import NUMERIC_PREDICTORS, PLACES, PRICE
-from lintel.functions.basics import constant, total
+from lintel.functions.basics import total
 from lintel.models.bootstrap import with_output_range
-from lintel.models.preprocessing import ENCODED, Preprocessor, Scale, look_up_places
+from lintel.models.preprocessing import ENCODED, Preprocessor, Scale, indexed_table, look_up_places
 from lintel.models.storage import load_model, save_model
 from lintel.models.training_set import Learner, Predictor, TrainingSet
 from lintel.operators.features import FeatureSpace, with_interactions
-from lintel.operators.intervals import CONFIDENCE, conformal_radius, with_bounds, with_radius_bounds
+from lintel.operators.intervals import CONFIDENCE, check_confidence, conformal_radius, with_bounds, with_radius_bounds
 
 
 def price_target(log_target: bool = False) -> Column:
@@ -44,6 +45,9 @@ class PriceModel:
     radius: float | None = None
     resamples: list[Predictor] = field(default_factory=list)
 
+    def __post_init__(self) -> None:
+        check_confidence(self.confidence)
+
     @classmethod
     def fit(cls, rows: DataFrame, learner: Learner, log_target: bool = False) -> PriceModel:
         """Learn the price of clean rows."""
@@ -130,12 +134,13 @@ class TermModel:
     def from_ridge(cls, model: PriceModel) -> TermModel:
         """The terms of a trained linear model, on the scale of its target."""
         shape, fitted = model.preprocessor, model.predictor
-        weight = constant(fitted.slot_weights, "array<double>")[F.col("slot")]
+        weights = indexed_table(shape.vocabulary.sparkSession, np.array([fitted.slot_weights]))
+        indicators = shape.vocabulary.join(weights, F.col("slot") == F.col("index"))
         return cls(
             intercept=fitted.intercept,
             radius=model.radius or 0.0,
             weights=dict(zip(shape.scales, fitted.number_weights, strict=True)),
-            indicators=shape.vocabulary.select("feature", weight.alias("weight")),
+            indicators=indicators.select("feature", F.col("values")[0].alias("weight")),
             indicator_bytes=shape.vocabulary_bytes,
             places=tuple(shape.places),
         )

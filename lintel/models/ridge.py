@@ -13,22 +13,16 @@ from typing import Any, ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lintel.columns import PLACES
 from lintel.functions.basics import constant, total
 from lintel.functions.vectors import as_matrix
-from lintel.models.preprocessing import Preprocessor
+from lintel.models.linear_algebra import conjugate_gradients
+from lintel.models.preprocessing import Preprocessor, look_up_slots
 from lintel.models.training_set import TrainingSet
 from lintel.operators.sizing import spread
 
-# The width bounds a fit's sums and its matrix. Wider models go to MLlib's iterative solver.
-MAX_DIRECT_WIDTH = 2_048
-
 
 @dataclass(frozen=True)
 class LinearPredictor:
@@ -65,33 +59,28 @@ class Ridge:
 
     def fit_many(self, rows: DataFrame, shape: Preprocessor, fits: Sequence[Sequence[int]]) -> list[LinearPredictor]:
         """Fit once per list of parts, on the encoded rows whose `part` is in it, each `weight` times."""
-        if shape.width <= MAX_DIRECT_WIDTH:
-            solutions = self._solve_directly(rows, shape, fits)
-        else:
-            solutions = [self._solve_iteratively(rows.where(F.col("part").isin(*parts))) for parts in fits]
+        solutions = self._solve(rows, shape, fits)
         first_slot = 1 + len(shape.scales)
         return [LinearPredictor(found[0], found[1:first_slot], found[first_slot:]) for found in solutions]
 
-    def _solve_directly(self, rows: DataFrame, shape: Preprocessor, fits: Sequence[Sequence[int]]) -> list[list[float]]:
-        """Solve each fit's normal equations in a task of its own."""
+    def _solve(self, rows: DataFrame, shape: Preprocessor, fits: Sequence[Sequence[int]]) -> list[list[float]]:
+        """Solve each fit's sparse normal equations in a task of its own."""
         terms = ["target", "1D", *[f"numbers[{index}]" for index in range(len(shape.scales))]]
         pairs = np.tril_indices(len(terms))
         places = {place: F.col("slots")[index] for index, place in enumerate(shape.places)}
         products = _weighted_sums(rows, [], [f"{terms[a]} * {terms[b]}" for a, b in zip(*pairs, strict=True)], fits)
         cells = _weighted_sums(rows.withColumns(places), shape.places, terms, fits)
-        penalties = [0.0] + [self.penalty] * shape.width
+        penalty, size = self.penalty, 2 + shape.width
 
         def solve(key: tuple[pa.Scalar], dense: pa.Table, by_places: pa.Table) -> pa.Table:
             # Rows and columns run over the target, the constant, the numbers and the slots.
-            gram = np.zeros((len(penalties) + 1,) * 2)
-            gram[pairs] = as_matrix(dense["sums"])[:, 0]
-            slots, sums = as_matrix(by_places["slots"]) + len(terms), as_matrix(by_places["sums"]).T
+            slots, sums = as_matrix(by_places["slots"]) + len(terms), as_matrix(by_places["sums"])
+            entries = [(*pairs, as_matrix(dense["sums"])[:, 0])]
             for place, slot in enumerate(slots):
-                np.add.at(gram[:, : len(terms)], slot, sums)
-                for other in slots[: place + 1]:
-                    np.add.at(gram, (slot, other), sums[:, 1])
-            gram += np.tril(gram, -1).T
-            solution = np.linalg.solve(gram[1:, 1:] + np.diag(penalties), gram[1:, 0])
+                own, at = np.unique_inverse(slot)
+                entries += [(own, np.full_like(own, term), np.bincount(at, sums[term])) for term in range(len(terms))]
+                entries += [(slot, other, sums[1]) for other in slots[: place + 1]]
+            solution = _solve_gram(*map(np.concatenate, zip(*entries, strict=True)), size, penalty)
             return pa.table({"fit": list(key), "solution": [solution]})
 
         by_fit = [(sums if len(fits) == 1 else spread(sums, "fit")).groupBy("fit") for sums in (products, cells)]
@@ -100,30 +89,31 @@ class Ridge:
             raise ValueError("Cannot fit a model on no rows")
         return [solved[index] for index in range(len(fits))]
 
-    def _solve_iteratively(self, rows: DataFrame) -> list[float]:
-        """The same optimum by L-BFGS. MLlib averages the loss and measures the target in deviations."""
-        deviations = Summarizer.std(array_to_vector(F.array("target")), F.col("weight").cast("double"))
-        n_rows, (deviation,) = rows.agg(F.sum("weight"), deviations).first()
-        model = LinearRegression(
-            featuresCol="vector",
-            labelCol="target",
-            weightCol="weight",
-            regParam=self.penalty * float(deviation) / n_rows,
-            standardization=False,
-            solver="l-bfgs",
-            maxIter=1_000,
-            tol=1e-12,
-        ).fit(rows)
-        return [model.intercept, *model.coefficients.toArray().tolist()]
-
 
 def with_linear_output(encoded: DataFrame, predictors: Sequence[LinearPredictor], choice: Column) -> DataFrame:
     """Add `output`, by the predictor whose index each row chooses."""
     dense = constant([[one.intercept, *one.number_weights] for one in predictors], "array<array<double>>")[choice]
-    sparse = constant([one.slot_weights for one in predictors], "array<array<double>>")[choice]
     numbers = total(dense[index + 1] * F.col("numbers")[index] for index in range(len(predictors[0].number_weights)))
-    places = total(F.coalesce(sparse[F.get("slots", index)], F.lit(0.0)) for index in range(len(PLACES)))
-    return encoded.withColumn("output", dense[0] + numbers + places)
+    placed, weights = look_up_slots(encoded, np.array([one.slot_weights for one in predictors]))
+    output = dense[0] + numbers + total(by_model[choice] for by_model in weights)
+    return placed.select(*encoded.columns, output.alias("output"))
+
+
+def _solve_gram(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, size: int, penalty: float) -> np.ndarray:
+    """The intercept and weights, from the entries that add up to the lower triangle of the sums of products."""
+    values = np.where(rows == columns, values / 2, values)
+    rows, columns, values = np.append(rows, columns), np.append(columns, rows), np.tile(values, 2)
+    penalties = np.append(0.0, np.full(size - 2, penalty))
+
+    def row_sums(factors: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, values * factors, size)[1:]
+
+    def times(weights: np.ndarray) -> np.ndarray:
+        return row_sums(np.append(0.0, weights)[columns]) + penalties * weights
+
+    diagonal = row_sums(rows == columns) + penalties
+    diagonal[diagonal == 0] = 1
+    return conjugate_gradients(times, lambda residual: residual / diagonal, row_sums(columns == 0), 1e-14)
 
 
 def _weighted_sums(

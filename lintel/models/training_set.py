@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from lintel.models.preprocessing import Preprocessor
 
 MAX_ROWS_PER_TASK = 500_000
+TASKS_FOR_SMALL_DATA = 8
 
 
 @dataclass(frozen=True, eq=False)
 class TrainingSet:
-    """Encoded rows with `id` and a `target`: a number, or a class index below `n_classes`."""
+    """Encoded rows with `id` and a `target`: a number, or a class index below `n_classes`.
+
+    Rows that lie between places also have `slot_weights`, a map from slots to shares.
+    """
 
     preprocessor: Preprocessor
     rows: DataFrame
@@ -29,17 +33,21 @@ class TrainingSet:
         rows = self.rows.where(condition)
         return replace(self, rows=rows, n_rows=rows.count())
 
-    def laid_out(self, columns: Sequence[Column | str], rows_per_task: int, core_share: float = 1.0) -> DataFrame:
-        """Some columns in a repeatable layout, on up to a share of the cores unless the size needs more.
+    def laid_out(self, columns: Sequence[Column | str], rows_per_task: int) -> DataFrame:
+        """Some columns in a layout that depends on the rows alone.
 
-        A fixed order makes a seed mean the same every time. Learners run hundreds of short
-        jobs, so small data gets few tasks.
+        Fixed partitions and a fixed order make a seed mean the same on every cluster. Learners
+        run hundreds of short jobs, so small data gets few tasks.
         """
-        cores = round(self.rows.sparkSession.sparkContext.defaultParallelism * core_share)
-        n_tasks = max(1, min(cores, self.n_rows // rows_per_task), math.ceil(self.n_rows / MAX_ROWS_PER_TASK))
+        n_tasks = max(min(TASKS_FOR_SMALL_DATA, self.n_rows // rows_per_task), tasks_needed(self.n_rows))
         return self.rows.select("id", *columns).repartition(n_tasks, "id").sortWithinPartitions("id")
 
 
+def tasks_needed(n_rows: int) -> int:
+    """The fewest tasks that can hold so many training rows."""
+    return max(1, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+
+
 class Predictor(Protocol):
     """A fitted function of encoded rows."""
 

@@ -21,6 +21,12 @@ MIN_CALIBRATION_ROWS = 2
 COVERAGE_TOLERANCE = Decimal("0.05")
 
 
+def check_confidence(confidence: float) -> None:
+    """Refuse a confidence level that no interval can have."""
+    if not 0 < confidence < 1:
+        raise ValueError(f"The confidence level must lie between 0 and 1, not {confidence}")
+
+
 def conformal_radius(calibration: DataFrame, keys: Sequence[str] = (), confidence: float = CONFIDENCE) -> DataFrame:
     """Per group, the half-width that covers new rows with the given confidence.
 

@@ -10,16 +10,13 @@ from pyspark.sql import functions as F
 from lintel.columns import PROPERTY_TYPE
 from lintel.functions.text import as_label
 from lintel.operators.cleaning import distinct_listings, has_usable_price
-from lintel.operators.ordered import scan, sum_so_far
+from lintel.operators.ordered import count_so_far, scan, sum_so_far
 from lintel.sources.workspace import materialize
 
 # Classes are out of balance when the smallest is under this share of the largest.
 IMBALANCE_RATIO = 0.5
 MAX_NEIGHBOURS = 5
 
-# Beyond this, the label column holds free text rather than classes.
-MAX_CLASSES = 1_000
-
 
 def labelled_listings(listings: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
     """The clean listings that name their type, as id, `label` and the given columns."""
@@ -27,12 +24,16 @@ def labelled_listings(listings: DataFrame, columns: Iterable[str] = ()) -> DataF
     return distinct_listings(labelled.where(F.col("label") != ""), ["label", *columns])
 
 
+def class_table(rows: DataFrame) -> DataFrame:
+    """Per label: its `class_index` from 0, its `size`, and as `end` the sizes up to and including its own."""
+    sizes = rows.groupBy("label").agg(F.count("*").alias("size"))
+    numbered = scan(sizes, [], ["label"], class_index=count_so_far(), end=sum_so_far("size"))
+    return materialize(numbered.withColumn("class_index", F.col("class_index") - 1))
+
+
 def class_sizes(rows: DataFrame) -> dict[str, int]:
-    """The number of rows of each label, in the order of the label index."""
-    sizes = rows.groupBy("label").count().take(MAX_CLASSES + 1)
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"Cannot classify into more than {MAX_CLASSES} labels")
-    return dict(sorted(sizes))
+    """The label index of a classifier, with the rows of each label. Other uses keep to `class_table`."""
+    return dict(sorted(rows.groupBy("label").count().collect()))
 
 
 def can_classify(sizes: dict[str, int]) -> bool:

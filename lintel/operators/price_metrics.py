@@ -141,17 +141,22 @@ def price_quintiles(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def median_error_by_quintile(rows: DataFrame, quintiles: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The exact median absolute error in each right-closed quintile of stored `price_quintiles`."""
+def with_quintile(rows: DataFrame, quintiles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the right-closed `quintile` of stored, distinct `price_quintiles`, with its price_low and price_high."""
     passed = total((F.col(PRICE) > F.col("edges")[index]).cast("int") for index in range(1, len(QUINTILE_EDGES) - 1))
     band = {
         "quintile": F.concat(F.lit("Q"), (passed + 1).cast("string")),
         "price_low": F.get("edges", passed),
         "price_high": F.get("edges", passed + 1),
     }
-    banded = rows.join(broadcast_if_small(quintiles.where(F.col("distinct"))), list(keys)).withColumns(band)
+    return rows.join(broadcast_if_small(quintiles.where(F.col("distinct"))), list(keys)).withColumns(band)
+
+
+def median_error_by_quintile(rows: DataFrame, quintiles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The exact median absolute error in each quintile of `with_quintile`."""
+    band = [*keys, "quintile", "price_low", "price_high"]
     return (
-        ranked_values(banded, [*keys, *band], F.abs(residual()))
-        .groupBy(*keys, *band)
+        ranked_values(with_quintile(rows, quintiles, keys), band, F.abs(residual()))
+        .groupBy(*band)
         .agg(F.sum("n").alias("n_rows"), quantile(0.5).alias("median_abs_error"))
     )

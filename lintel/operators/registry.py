@@ -1,65 +1,161 @@
-"""A table of model versions, with one registry per experiment and task."""
+"""A table of model versions, with one registry per experiment and task.
+
+Stages are stored, not derived from metrics, so an operator's move lasts until the next one or
+until a new version beats the one in production. No version is ever deleted.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.functions.basics import first_match
+from lintel.functions.basics import first_match, rows_of
 from lintel.operators.ordered import count_so_far, group_size, max_before, over_group, scan
 from lintel.operators.run_records import trained_models
+from lintel.operators.sizing import broadcast_if_small
 from lintel.sources.commits import Table
+from lintel.sources.tables import local_table
+from lintel.sources.workspace import materialize
 
 REGISTRY = ["experiment", "task"]
+STAGES = ("Staging", "Production", "Archived")
+
+_VERSION = [*REGISTRY, "version"]
 
 
 def register_runs(runs: DataFrame, path: str) -> DataFrame:
     """Add the models of finished runs to the registry table, and return the whole table.
 
-    Registered runs keep their version. New ones follow in the order in which they started.
+    Registered runs keep their version. New ones follow in the order in which they started, and
+    each is promoted if it beats the version then in production.
     """
     table = Table(runs.sparkSession, path)
     models = trained_models(runs.where("status = 'FINISHED'")).select(*REGISTRY, "run_id", "started_at", "metric")
+    state = ["int(NULL) AS version", "false AS promoted", "string(NULL) AS manual_action", "string(NULL) AS stage"]
+    models = models.selectExpr("*", *state, "timestamp(NULL) AS entered_production_at")
     if table.exists():
-        registered = table.read().select(*REGISTRY, "run_id", "metric", F.col("version").alias("registered_as"))
+        registered = table.read()
         unseen = models.join(registered, [*REGISTRY, "run_id"], "left_anti")
         models = unseen.unionByName(registered, allowMissingColumns=True)
-    else:
-        models = models.withColumn("registered_as", F.lit(None).cast("int"))
     return table.replace(_with_stages(models))
 
 
+def move_versions(moves: DataFrame, path: str) -> DataFrame:
+    """Put versions into stages, whatever their metrics, and return the whole table.
+
+    A move has experiment, task, version, stage and optionally the `manual_action` to note. The
+    former holder of Production or Staging is archived. Nothing changes if a stage or version is
+    unknown, or if moves contradict each other.
+    """
+    table = Table(moves.sparkSession, path)
+    versions = table.read()
+    action = F.col("manual_action") if "manual_action" in moves.columns else F.lit("moved")
+    moves = materialize(moves.select(*_VERSION, F.col("stage").alias("goal"), action.alias("action")).distinct())
+    claims = moves.where("goal != 'Archived'").select(*REGISTRY, F.col("goal").alias("stage"))
+    faults = {
+        f"a stage is none of {STAGES}": moves.where(~F.col("goal").isin(*STAGES).eqNullSafe(True)),
+        "a version is not registered": moves.join(versions, _VERSION, "left_anti"),
+        "a version is moved twice": moves.groupBy(*_VERSION).count().where("count > 1"),
+        "two versions claim one stage": claims.groupBy(*claims.columns).count().where("count > 1"),
+    }
+    first, *others = (rows.select(F.lit(fault)) for fault, rows in faults.items())
+    if found := reduce(DataFrame.union, others, first).distinct().collect():
+        raise ValueError(f"Nothing was moved, because {' and '.join(sorted(fault for (fault,) in found))}")
+
+    displaced = F.when(F.col("claimed"), "Archived")
+    changes = {
+        "stage": F.coalesce("goal", displaced, "stage"),
+        "manual_action": F.coalesce("action", "manual_action"),
+        "entered_production_at": _entered_production(F.col("goal") == "Production"),
+    }
+    return table.replace(
+        versions.join(broadcast_if_small(moves), _VERSION, "left")
+        .join(broadcast_if_small(claims.withColumn("claimed", F.lit(True))), claims.columns, "left")
+        .withColumns(changes)
+        .select(versions.columns)
+    )
+
+
+def roll_back(spark: SparkSession, path: str, where: Column | None = None) -> DataFrame:
+    """Archive the production version of the chosen registries, by default all, and restore its predecessor.
+
+    That is the last version to enter production before it, leaving out those that were rolled back.
+    """
+    versions = Table(spark, path).read().where(F.lit(True) if where is None else where)
+    serves = F.col("stage") == "Production"
+    served = F.isnotnull("entered_production_at") & ~serves & ~F.col("manual_action").eqNullSafe("rolled_back")
+    pairs = versions.groupBy(*REGISTRY).agg(
+        F.max(F.when(serves, F.col("version"))).alias("rolled_back"),
+        F.max(F.when(served, F.struct("entered_production_at", "version")))["version"].alias("restored"),
+    )
+    moves = rows_of(
+        {"version": F.col(action), "stage": F.lit(stage), "manual_action": F.lit(action)}
+        for action, stage in (("rolled_back", "Archived"), ("restored", "Production"))
+    )
+    return move_versions(pairs.dropna(subset="rolled_back").select(*REGISTRY, moves).dropna(subset="version"), path)
+
+
+def move_version(
+    spark: SparkSession, path: str, experiment: str, version: int, stage: str, task: str = "regression"
+) -> DataFrame:
+    """`move_versions` for a single version."""
+    schema = "experiment string, task string, version int, stage string"
+    return move_versions(local_table(spark, [(experiment, task, version, stage)], schema), path)
+
+
+def newest_by_stage(versions: DataFrame) -> DataFrame:
+    """Each registry's newest version in each stage."""
+    return versions.groupBy(*REGISTRY, "stage").agg(F.max("version").alias("version"))
+
+
+def find_version(spark: SparkSession, path: str, experiment: str, which: str | int, task: str = "regression") -> Row:
+    """The version with a number, or the newest in a stage."""
+    chosen = F.col("stage" if isinstance(which, str) else "version") == which
+    versions = Table(spark, path).read().where((F.col("experiment") == experiment) & (F.col("task") == task) & chosen)
+    if (version := versions.orderBy(F.desc("version")).first()) is None:
+        raise LookupError(f"{experiment!r} has no {task} model with the stage or version {which!r}")
+    return version
+
+
 def production_run(spark: SparkSession, path: str, experiment: str, task: str = "regression") -> str:
     """The id of the run whose model is in production."""
-    wanted = (F.col("experiment") == experiment) & (F.col("task") == task) & (F.col("stage") == "Production")
-    version = Table(spark, path).read().where(wanted).first()
-    if version is None:
-        raise LookupError(f"No {task} model of {experiment!r} is in production")
-    return version.run_id
+    return find_version(spark, path, experiment, "Production", task).run_id
 
 
 def _with_stages(models: DataFrame) -> DataFrame:
-    """Replay the promotions. The model in production always holds the best metric so far."""
+    """Number the new versions and replay their promotions. Of the old ones, only that in production competes."""
+    metric, is_new, serves = F.col("metric"), F.isnull("version"), F.col("stage") == "Production"
+    contender = F.when(is_new | serves, metric)
     versions = scan(
         models,
         REGISTRY,
-        [F.col("registered_as").asc_nulls_last(), "started_at", "run_id"],
-        version=count_so_far(),
+        [F.asc_nulls_last("version"), "started_at", "run_id"],
+        number=count_so_far(),
         n_versions=group_size(),
-        to_beat=max_before("metric"),
-        best=over_group(F.max, "metric"),
+        any_new=over_group(F.max, is_new),
+        to_beat=max_before(contender),
+        best=over_group(F.max, contender),
     )
-    metric = F.col("metric")
-    promoted = F.coalesce(metric > F.col("to_beat"), metric.isNotNull())
+    wins = is_new & F.coalesce(metric > F.col("to_beat"), metric.isNotNull())
+    is_newest = F.col("number") == F.col("n_versions")
     stages = {
-        "Production": promoted & (metric == F.col("best")),
-        "Staging": F.col("version") == F.col("n_versions"),
+        "Production": (wins | serves) & metric.eqNullSafe(F.col("best")),
+        "Staging": F.when(F.col("any_new"), is_newest).otherwise(F.col("stage") == "Staging"),
     }
     return versions.select(
         *REGISTRY,
-        F.col("version").cast("int"),
+        F.col("number").cast("int").alias("version"),
         "run_id",
         "metric",
-        promoted.alias("promoted"),
+        (wins | F.col("promoted")).alias("promoted"),
+        "manual_action",
         first_match(stages, "Archived").alias("stage"),
+        _entered_production(wins).alias("entered_production_at"),
     )
+
+
+def _entered_production(enters_now: Column) -> Column:
+    return F.when(enters_now, F.lit(datetime.now(UTC))).otherwise(F.col("entered_production_at"))

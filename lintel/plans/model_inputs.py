@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lintel.columns import MODEL_INPUTS
+from lintel.columns import MODEL_INPUTS, PROPERTY_TYPE
 from lintel.operators.cleaning import distinct_listings, priced_listings
 from lintel.operators.labels import labelled_listings
 from lintel.sources.tables import read_table
@@ -29,3 +29,9 @@ def type_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recent listing with its model inputs, and nothing that a model must not see."""
     return distinct_listings(read_table(spark, data_dir, "recent_listings"), MODEL_INPUTS)
+
+
+def unseen_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean recent listings that the training extract lacks, with price and type, stored for several passes."""
+    recent = priced_listings(read_table(spark, data_dir, "recent_listings"), [*MODEL_INPUTS, PROPERTY_TYPE])
+    return materialize(recent.join(read_table(spark, data_dir, "listings").select("id"), "id", "left_anti"))

@@ -38,7 +38,8 @@ def evaluate_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promote_model_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Register the models of finished runs, promoting each that beats the one then in production."""
-    return register_runs(read_table(spark, data_dir, "training_runs"), job_folder(spark, output_dir))
+    versions = register_runs(read_table(spark, data_dir, "training_runs"), job_folder(spark, output_dir))
+    return versions.drop("manual_action", "entered_production_at")
 
 
 def runs_versus_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

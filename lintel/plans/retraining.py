@@ -21,9 +21,6 @@ from lintel.sources.commits import Table, save_table
 from lintel.sources.tables import local_table, read_table
 from lintel.sources.workspace import job_folder, materialize
 
-# Fewer held-out rows than this cannot tell two models apart.
-MIN_HOLDOUT_ROWS = 5
-
 _DECISION = {
     "load_month": "string",
     "ref_size": "bigint",
@@ -31,6 +28,7 @@ _DECISION = {
     "dataset_psi": "double",
     "recommendation": "string",
     "retrained": "boolean",
+    "n_holdout": "bigint",
     "production_mae": "double",
     "challenger_mae": "double",
     "production_r2": "double",
@@ -47,29 +45,32 @@ def retrain_on_drift(
 
     The first model learns from the listings, which are the first reference. A month whose features
     or predictions are not 'ok' against the reference triggers a challenger, trained on everything
-    known by then but a fifth of that month. If its R² on that fifth beats the production model's,
-    it is saved as `production_model` and its training rows become the `reference`.
+    known by then but a fifth of that month. The contest is on the `n_holdout` listings of that fifth
+    that the production model has not seen either. If the challenger's R² is higher, it is saved as
+    `production_model` and its training rows become the `reference`. Without such listings the
+    scores are null, and the production model stays.
     """
     folder = job_folder(spark, output_dir)
     recent = read_table(spark, data_dir, "recent_listings").withColumn("month", utc_month("loaded_at"))
     arrivals = with_split(priced_listings(recent, [*MODEL_INPUTS, "month"]), calibrate=False)
     arrivals = Table(spark, f"{folder}/arrivals").replace(arrivals, partition_by=["month"])
-    months = sorted(arrivals.groupBy("month").agg(F.count_if(F.col("split") == "test")).collect())
+    months = sorted(arrivals.select("month").distinct().collect())
 
     known = reference = save_table(priced_rows(spark, data_dir), f"{folder}/reference")
     production, version = PriceModel.fit(reference, learner), 1
     production.save(f"{folder}/production_model")
 
     decisions = []
-    for month, n_holdout in months:
+    for (month,) in months:
         rows = arrivals.where(F.col("month") == month)
         _, decision = check_model_drift(production, reference, rows, f"{folder}/drift_reports")
-        triggered = decision["recommendation"] != "ok" and n_holdout >= MIN_HOLDOUT_ROWS
+        triggered = decision["recommendation"] != "ok"
         decision |= {"load_month": month, "retrained": triggered, "promoted": False}
         if triggered:
             training = materialize(_known_by(month, known, arrivals))
             challenger = PriceModel.fit(training, learner)
-            decision |= _contest(production, challenger, rows.where("split = 'test'"))
+            holdout = materialize(rows.where("split = 'test'").join(reference, "id", "left_anti"))
+            decision |= _contest(production, challenger, holdout)
             if decision["promoted"]:
                 challenger.save(f"{folder}/production_model")
                 reference = save_table(training, f"{folder}/reference")
@@ -93,6 +94,9 @@ def _contest(production: PriceModel, challenger: PriceModel, holdout: DataFrame)
         for role, model in (("production", production), ("challenger", challenger))
     )
     measured = error_metrics(held.union(contested), ["role"]).collect()
+    if not measured:
+        return {"n_holdout": 0}
     scores = {f"{row.role}_{name}": row[name] for row in measured for name in ("mae", "mse", "r2")}
+    scores["n_holdout"] = measured[0].n_rows
     # On the same rows a lower squared error is a higher R², and it is defined even where R² is not.
     return {**scores, "promoted": scores["challenger_mse"] < scores["production_mse"]}

@@ -11,7 +11,9 @@ from lintel.explain.kernel import kernel_contributions
 from lintel.explain.trees import TreeExplainer
 from lintel.models.boosting import Boosting
 from lintel.models.forest import Forest
+from lintel.models.logistic import Logistic
 from lintel.models.price import PriceModel
+from lintel.models.property_type import TypeModel
 from lintel.models.ridge import Ridge
 from lintel.plans import explanations
 from lintel.plans.model_inputs import new_rows, price_training_rows
@@ -106,12 +108,16 @@ def test_tree_contributions_are_shapley_values_by_definition(spark, small_tables
     explainer = TreeExplainer.of(model)
     found = explainer.explain(explained).toPandas()
     assert_adds_up(found)
+    assert dict(zip(found.id, found.prediction, strict=True)) == pytest.approx(
+        dict(model.predict(explained).select("id", "prediction").collect())
+    )
     assert found[found.predictor == "ville"].contribution.abs().max() > 0
 
     names = dict(model.preprocessor.features().select("ordinal", "feature").collect())
     for row in model.preprocessor.encode(explained).collect():
         actual = found[found.id == row.id].set_index("predictor").contribution
-        expected, values = dict.fromkeys(actual.index, 0.0), row.vector.toArray()
+        expected, values = dict.fromkeys(actual.index, 0.0), np.zeros(model.preprocessor.width)
+        values[: len(row.numbers)], values[np.add(row.slots, len(row.numbers))] = row.numbers, 1
         for tree in explainer.trees:
             players = {node.feature for node in tree.values() if node.children}
             for ordinal, share in shapley(players, lambda known: expected_output(tree, values, known)).items():
@@ -130,6 +136,35 @@ def test_boosted_prices_are_explained_from_the_training_mean(spark, small_tables
     assert gains.feature.iloc[0].startswith("surface_") and gains.importance.sum() == pytest.approx(1)
 
 
+def test_boosted_and_classifier_importances_cover_every_feature(spark, small_tables, tmp_path):
+    learners = Boosting(n_estimators=6), Forest(n_estimators=5, max_depth=5)
+    found = explanations.boosted_and_classifier_importance(spark, small_tables, str(tmp_path), *learners).toPandas()
+    shares, train = found.pivot(index="feature", columns="model_name")["importance"], brute_force.priced(small_tables)
+    assert set(shares.index) == set(brute_force.encode(train, train).columns) and (shares >= 0).all(axis=None)
+    np.testing.assert_allclose(shares.sum(), 1)
+    assert shares.price_boosting.filter(like="surface_").sum() > 0.5 and len(written_csv(tmp_path)) == 45
+    types = shares[["type_boosting", "type_forest"]]
+    assert (types.loc["etage"] > types.drop(brute_force.NUMBERS).max()).all()
+
+
+@pytest.mark.parametrize(
+    "learner", [Forest(n_estimators=4), Boosting(n_estimators=3), Logistic()], ids=lambda one: one.name
+)
+def test_class_contributions_add_up_to_what_the_classifier_answers(spark, small_tables, tmp_path, learner):
+    found = explanations.type_shap_values(spark, small_tables, str(tmp_path), learner).toPandas()
+    found = found.rename(columns={"probability": "prediction", "score": "prediction"})
+    for _, of_label in found.groupby("label"):
+        assert_adds_up(of_label)
+    explained = found.pivot_table("prediction", "id", "label").to_numpy()
+    answers = TypeModel.load(spark, f"{tmp_path}/type_model").predict(new_rows(spark, small_tables)).orderBy("id")
+    expected = np.stack(answers.toPandas().probabilities)
+    if isinstance(learner, Forest):
+        np.testing.assert_allclose(explained, expected, atol=1e-12)
+        np.testing.assert_allclose(found.groupby(["id", "predictor"]).contribution.sum(), 0, atol=1e-12)
+    else:
+        np.testing.assert_allclose(brute_force.softmax(explained), expected, atol=1e-9)
+
+
 def test_a_trained_ridge_model_is_ranked_by_its_terms(spark, small_tables):
     rows = price_training_rows(spark, small_tables)
     model = PriceModel.fit(rows, Ridge())

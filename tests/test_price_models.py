@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lintel.models import boosting, price_selection, ridge
+from lintel.explain.importance import importance_ranking
+from lintel.models import boosting, price_selection
 from lintel.models.boosting import Boosting, boost
 from lintel.models.bootstrap import refit_on_resamples, with_resample_counts
 from lintel.models.forest import Forest
@@ -16,7 +17,7 @@ from lintel.plans import price_models
 from lintel.plans.model_inputs import new_rows, price_training_rows
 from lintel.sources.tables import local_table
 from tests import brute_force
-from tests.helpers import assert_same_rows, records, saved_reports
+from tests.helpers import assert_same_rows, physical_plan, records, saved_reports
 
 QUICK_LEARNERS = [Ridge(), Forest(n_estimators=5), Boosting(n_estimators=6, subsample=0.8)]
 
@@ -74,10 +75,43 @@ def test_ridge_prices_are_the_closed_form_optimum(spark, request, source, job, t
     np.testing.assert_allclose(by_id(job(spark, folder)).prediction, expected, rtol=1e-6)
 
 
-def test_a_model_too_wide_to_solve_directly_reaches_the_same_optimum(training, monkeypatch):
-    direct = by_id(PriceModel.fit(training, Ridge()).predict(training)).prediction
-    monkeypatch.setattr(ridge, "MAX_DIRECT_WIDTH", 10)
-    np.testing.assert_allclose(by_id(PriceModel.fit(training, Ridge()).predict(training)).prediction, direct, atol=50)
+def test_wide_ridge_fits_reach_the_optimum_in_shared_passes_and_with_a_small_plan(spark):
+    rows = spark.range(200_000).selectExpr("id", "string(id % 100000) AS ville", "1000D + id % 100000 % 77 AS prix")
+    data = price_training_set(rows)
+    priced = PriceModel("Ridge", data.preprocessor, Ridge().fit(data)).predict(rows)
+    found = by_id(priced)
+    # With two rows per city and a penalty of 1, a city keeps two thirds of its distance from the mean.
+    np.testing.assert_allclose(found.prediction, (2 * found.prix + found.prix.mean()) / 3)
+    assert len(physical_plan(priced)) < 10_000
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "resamples")
+    assert len(refit_on_resamples(Ridge(), data.where(F.col("id") < 3_000), 30)) == 30
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("resamples")) < 30
+
+
+def test_a_forest_learns_a_dear_city_with_a_thousandth_of_the_rows(spark):
+    city = "if(id % 1000 = 0, 'dear', string(id % 7)) AS ville"
+    rows = spark.range(20_000).selectExpr("id", city, "id % 5 AS etage", "if(ville = 'dear', 1e7, 1e5 + etage) AS prix")
+    model = PriceModel.fit(rows, Forest(n_estimators=3))
+    assert model.predict(rows.where("id = 0")).first().prediction == pytest.approx(1e7)
+    assert importance_ranking(model.preprocessor, model.predictor).orderBy("ordinal").first().feature == "ville_dear"
+
+
+def test_boosting_learns_the_last_of_seventy_thousand_cities_on_the_executors(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_FETCHED_CELLS", 0)
+    rows = spark.range(70_000).selectExpr("id", "lpad(id, 5, '0') AS ville", "if(id = 69999, 1e7, 1e5) AS prix")
+    model = PriceModel.fit(rows, Boosting(n_estimators=1, learning_rate=1.0, max_depth=2))
+    np.testing.assert_allclose(by_id(model.predict(rows.where("id >= 69998"))).prediction, [1e5, 1e7], rtol=1e-6)
+
+
+def test_resamples_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    data = price_training_set(spark.range(5_000).selectExpr("id", "id % 9 AS etage", "1D + abs(hash(id)) % 99 AS prix"))
+    intercepts = []
+    for n_cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        intercepts.append([one.intercept for one in refit_on_resamples(Ridge(), data, 2)])
+    np.testing.assert_allclose(*intercepts)
 
 
 def test_a_ridge_model_prices_the_same_as_its_terms(training):
@@ -194,7 +228,14 @@ def test_tuning_saves_its_best_trial(spark, small_tables, tmp_path):
     assert len(PriceModel.load(spark, str(tmp_path)).predictor.rounds) == 6
 
 
-def test_a_forest_can_be_tuned_over_every_kind_of_setting(training):
+def test_every_forest_setting_takes_effect(training):
+    data, plain = price_training_set(training), Forest(n_estimators=1, max_depth=10)
+    changes = [{"max_depth": 3}, {"min_samples_split": 10}, {}, {"n_estimators": 3}]
+    sizes = [replace(plain, **change).fit(data).model.totalNumNodes for change in changes]
+    assert sizes == sorted(set(sizes))
+
+
+def test_a_forest_can_be_tuned_over_its_features_per_split(training):
     grid = {**price_selection.GRIDS[Forest.name], "n_estimators": [3], "max_depth": [None], "min_samples_split": [10]}
     chosen = price_selection.select_model(training, price_selection.draw_settings(Forest(), grid=grid), n_folds=2)
     assert len(chosen.trials) == 3 and chosen.best.learner.max_features == 0.5

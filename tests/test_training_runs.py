@@ -138,6 +138,30 @@ def test_full_run_only_warns_about_bad_data_side_steps_and_weak_models(
         full_run.train_all(listings.limit(0), str(tmp_path))
 
 
+def test_a_rejected_run_leaves_the_drift_reference_of_the_production_model(spark, small_tables, tmp_path):
+    listings = read_table(spark, small_tables, "listings").drop("type_bien")
+    promoted = full_run.train_all(listings, str(tmp_path), replace(QUICK, confidence=0.8, diagnostics=True))
+    noise = {"prix": F.abs(F.hash("id")) / 1000.0, "surface_m2": F.col("surface_m2") * 9}
+    rejected = full_run.train_all(listings.withColumns(noise), str(tmp_path), QUICK)
+    assert not rejected["registry"]["regression"]["promoted"]
+
+    run = f"{tmp_path}/runs/{promoted['run_id']}"
+    report = full_run.check_new_rows(PreparedSets.load(spark, f"{run}/sets").train, str(tmp_path))
+    assert (report["recommendation"], report["dataset_psi"]) == ("ok", 0)
+    assert promoted["prediction_intervals"]["picp"] == pytest.approx(0.8, abs=0.12)
+    assert load_table(spark, f"{run}/diagnostics/test_predictions").count() == promoted["data"]["n_test"]
+
+
+def test_a_month_of_known_listings_retrains_but_holds_no_contest(spark, small_tables, tmp_path):
+    listings = read_table(spark, small_tables, "listings")
+    relisted = {"surface_m2": F.col("surface_m2") * 9, "loaded_at": F.lit("2025-07-15").cast("timestamp")}
+    write_table(tmp_path, "listings", listings)
+    (month,) = retraining.retrain_on_drift(
+        spark, write_table(tmp_path, "recent_listings", listings.withColumns(relisted))
+    ).collect()
+    assert (month.retrained, month.n_holdout, month.challenger_r2, month.promoted) == (True, 0, None, False)
+
+
 def test_retraining_promotes_only_better_challengers_and_moves_the_reference(spark, small_tables, tmp_path):
     months = retraining.retrain_on_drift(spark, small_tables, str(tmp_path)).toPandas().sort_values("load_month")
     assert months.cur_size.sum() == len(brute_force.priced(small_tables, "recent_listings"))
