@@ -19,7 +19,7 @@ from lintel.llm.packed import Packed
 from lintel.operators.sizing import broadcast_if_small
 from lintel.sources.workspace import materialize
 
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2**20
 
 ChunkFunction = Callable[[Packed], Sequence[Any]]
 Value = TypeVar("Value")

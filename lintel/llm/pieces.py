@@ -19,7 +19,6 @@ CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 # Token ids travel in binary columns as little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
 
-MAX_CACHE_BYTES = 128 * 2**20
 _BYTES_PER_CACHE_ENTRY = 130
 
 
@@ -73,13 +72,14 @@ def cut_pieces(texts: Packed, characters: Characters, edges: np.ndarray) -> Word
 class PieceCache:
     """Remembers the encodings of pieces in bounded memory. It only saves work: losing it changes no result."""
 
-    def __init__(self) -> None:
+    def __init__(self, max_bytes: int = 64 * 2**20) -> None:
+        self.max_bytes = max_bytes
         self._known: dict[bytes, bytes] = {}
         self._n_bytes = 0
 
     def encode(self, pieces: pa.Array, encode_new: Callable[[list[bytes]], list[bytes]]) -> Packed:
         """The encoding of every piece. `encode_new` gets only distinct pieces that are not remembered."""
-        if self._n_bytes > MAX_CACHE_BYTES:
+        if self._n_bytes > self.max_bytes:
             self._known, self._n_bytes = {}, 0
         coded = pieces.dictionary_encode()
         distinct = to_list(coded.dictionary)

@@ -36,6 +36,8 @@ from lintel.sources import files
 from lintel.sources.commits import CommitLog
 from lintel.sources.workspace import job_folder, materialize
 
+MAX_CACHE_BYTES = 224 * 2**20
+
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("unnamed", "?"), ("n_tokens", "<u4")])
 _BLOCKS = "shard bigint, file string, offset bigint, length bigint, crc32 bigint, n_tokens bigint"
 _MARKER = " \x01 "
@@ -133,7 +135,7 @@ class _Encoder:
             raise ValueError("end_id must lie between 0 and 2**24")
         self.definition, self.end_id, self.by_word = definition, end_id, by_word
         self.id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
-        self._cache = PieceCache()
+        self._cache = PieceCache(MAX_CACHE_BYTES)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

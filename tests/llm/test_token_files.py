@@ -28,9 +28,11 @@ def test_control_bytes_stand_apart_from_data_bytes():
     assert coded == bytes([0b11100100, 0b00000001]) + bytes([1, 3, 2, 6, 5, 4, 10, 9, 8, 7, 0, 1, 0, 0, 0])
 
 
-@pytest.mark.parametrize(("name", "by_word", "end_id"), [(WORD_TOKENIZER, True, 1), ("byte_bpe_50k.json", False, 70_000)])
+@pytest.mark.parametrize(
+    ("name", "by_word", "end_id"), [(WORD_TOKENIZER, True, 1), ("byte_bpe_50k.json", False, 70_000)]
+)
 def test_odd_rows_come_back_in_order(spark, tmp_path, small_chunks, as_if_large, monkeypatch, name, by_word, end_id):
-    monkeypatch.setattr("lintel.llm.pieces.MAX_CACHE_BYTES", 2_000)
+    monkeypatch.setattr("lintel.llm.token_files.MAX_CACHE_BYTES", 2_000)
     rows = [*ODD_ROWS, (8, "a \x01 word that is the marker")]
     write_token_files(documents(spark, rows), str(tmp_path), tokenizer_file(name), end_id, by_word)
     stored = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
