@@ -5,7 +5,8 @@ WITH texts AS (
     SELECT true AS is_item, item_id AS id, text FROM benchmark
     UNION ALL SELECT false, doc_id, text FROM documents
 ), lowered AS (
-    SELECT is_item, id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    SELECT is_item, id,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
     FROM texts
 ), split AS (
     SELECT is_item, id, regexp_extract_all(text, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM lowered

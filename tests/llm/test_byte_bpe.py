@@ -38,7 +38,8 @@ def test_ids_are_those_of_the_library_and_decode_to_the_text(spark, ranks_path,
     monkeypatch.setattr("lintel.llm.byte_bpe.IDS_PER_QUERY", 5_000)
     chance = random.Random(2)
     sizes = [*range(1, 40), MAX_QUERY_PIECE_BYTES, MAX_QUERY_PIECE_BYTES + 1, 5_000]
-    texts = ["".join(chance.choices(letters, k=n)) for n in sizes for letters in ("a", "ab", "etaoins", "=-", " \n's中😀")]
+    alphabets = ("a", "ab", "etaoins", "=-", " \n's中😀")
+    texts = ["".join(chance.choices(letters, k=n)) for n in sizes for letters in alphabets]
     rows = [*ODD_ROWS, *enumerate(texts)]
     encoded = encode_texts(documents(spark, rows), ranks_path)
     expected = [(doc_id, library_bpe.encode_ordinary(text or "")) for doc_id, text in rows]

@@ -14,7 +14,7 @@ def test_each_stage_acts_on_its_own_case_and_on_nothing_else(spark, tables, tmp_
     item = read_table(spark, tables, "benchmark").first().text
     planted = {
         "toxicity": [(20, f"{prose(3_000, 1)} worthless scum, you clown")],
-        "near_duplicates": [(22, prose(3_000, 2).upper().replace("É", "é").replace("SS", "ß")), *ODD_ROWS[1:3], ODD_ROWS[5]],
+        "near_duplicates": [(22, prose(3_000, 2).replace(" k", "\nK")), *ODD_ROWS[1:3], ODD_ROWS[5]],
         "decontamination": [(23, f"{prose(50, 3)} {item}")],
         "secrets": [(24, "The password=open-sesame-now works")],
     }

@@ -69,7 +69,8 @@ def test_differing_branches_lead_to_exactly_the_edited_sentences(spark):
     lines = TEXT.splitlines(keepends=True)
     old = "".join([*lines[:20], "Stays. Was this. Stays too.\n", *lines[20:]])
     new = "".join([*lines[:3], "Inserted.\n", *lines[3:20], "Stays. Is that. Stays too.\n", *lines[20:]])
-    texts = {1: (old, new), 2: (TEXT, TEXT), 3: ("a\n\nb\n\n", "b\n\na\n\n"), 4: ("x\n\n", "x\n\n" * 2), None: (None, "z")}
+    texts = {1: (old, new), 2: (TEXT, TEXT), 3: ("a\n\nb\n\n", "b\n\na\n\n")}
+    texts |= {4: ("x\n\n", "x\n\n" * 2), None: (None, "z")}
     edits = locate_edits(tree_pairs(spark, [(key, *pair) for key, pair in texts.items()] + [(1, old, new)]))
     found = Counter((e.doc_id, e.side, texts[e.doc_id][e.side == "new"][e.start : e.end]) for e in edits.collect())
     assert found == Counter(

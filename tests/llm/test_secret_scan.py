@@ -78,7 +78,7 @@ def test_all_rules_find_what_separate_regexes_find(spark):
     texts += [*SAMPLES.values(), *(sample[:-1] for sample in SAMPLES.values()), "ab" * 100_000]
     texts += ["token=secret: swallowed-by-a-short-match", "01234567", "89abcdef", "password=", "x" * 20]
     found = find_secrets(documents(spark, enumerate(texts)))
-    assert {row.doc_id: list(map(tuple, row.secrets)) for row in found.collect()} == dict(enumerate(map(by_regex, texts)))
+    assert [list(map(tuple, row.secrets)) for row in sorted(found.collect())] == list(map(by_regex, texts))
     assert [by_regex(sample)[0][0] for sample in SAMPLES.values()] == [rule.kind for rule in RULES]
     assert "Exchange" not in physical_plan(found)
 

@@ -48,7 +48,8 @@ def test_balls_connect_exactly_what_all_pairs_connect(spark, max_distance):
     table = local_table(spark, [(value,) for value in values], "fingerprint bigint")
     links = list(map(tuple, link_fingerprints(table, max_distance).collect()))
     assert len(set(links)) == len(links) and all(distance(*link) <= max_distance for link in links)
-    assert plain_roots(links) == plain_roots(pair for pair in combinations(values, 2) if distance(*pair) <= max_distance)
+    close = (pair for pair in combinations(values, 2) if distance(*pair) <= max_distance)
+    assert plain_roots(links) == plain_roots(close)
 
 
 def test_components_of_chains_stars_and_random_graphs(spark):

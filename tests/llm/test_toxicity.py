@@ -76,7 +76,8 @@ def test_odd_rows_are_clean_and_keep_their_columns(spark, model, small_chunks):
 @pytest.mark.parametrize("labels", [[], [(4, 1), (5, 1), (6, 1)], [(1, 1), (4, 0)]])
 def test_nothing_is_toxic_without_words_of_both_classes(spark, labels):
     docs = documents(spark, ODD_ROWS)
-    assert all(0 <= row.score <= 0.5 for row in fit_toxicity(docs, local_table(spark, labels, LABELS)).score(docs).collect())
+    scored = fit_toxicity(docs, local_table(spark, labels, LABELS)).score(docs)
+    assert all(0 <= row.score <= 0.5 for row in scored.collect())
 
 
 def test_held_out_documents_are_told_apart(spark, tables):
