@@ -2,7 +2,7 @@
 
 Messages have conv_id, turn, role and text. Quoted passages are hashed and joined to the message
 that first wrote them, which tells what each message replies to. The reply trees are then
-numbered by pointer jumping, so no conversation is ever gathered in one task.
+numbered, those of long conversations by pointer jumping, so that none of these is gathered in one task.
 """
 
 from __future__ import annotations
@@ -14,16 +14,20 @@ from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lintel.llm.documents import map_texts
-from lintel.llm.packed import Packed
+from lintel.llm.packed import Packed, to_list
 from lintel.operators.ordered import group_size, max_before, scan
+from lintel.operators.sizing import broadcast_if_small
 from lintel.sources.workspace import materialize
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
+# The links of a conversation up to this long are walked in one row, which gives the same order in one shuffle.
+MAX_WALKED_MESSAGES = 1_000
 
 _MARKS = re.compile(r"[ \t>]*>|")
 _ATTRIBUTION = re.compile(r"\b(wrote|writes|a écrit|schrieb|escribió)\s?:\s*$")
@@ -139,7 +143,49 @@ def _parents(parsed: DataFrame) -> DataFrame:
 
 
 def _preorder(nodes: DataFrame) -> DataFrame:
-    """Add `position` and `depth` to a forest of (message, parent), by ranking its Euler tour.
+    """Add `position` and `depth` to a forest of (message, parent)."""
+    named = nodes.withColumn("conversation", F.struct("message.conv_id"))
+    long = materialize(named.groupBy("conversation").count().where(F.col("count") > MAX_WALKED_MESSAGES))
+    if long.isEmpty():
+        return _walk(nodes)
+    long = broadcast_if_small(long)
+    walked, jumped = (named.join(long, "conversation", how).select(nodes.columns) for how in ("left_anti", "left_semi"))
+    return _walk(walked).unionByName(_jump(jumped))
+
+
+def _walk(nodes: DataFrame) -> DataFrame:
+    """`_preorder` for short conversations. A parent always comes before its replies."""
+
+    @F.arrow_udf("array<array<bigint>>")
+    def places(forests: pa.Array) -> pa.Array:
+        return pa.array([_places(parents.tolist()) for parents in to_list(forests)], pa.list_(pa.list_(pa.int64())))
+
+    parents = F.transform("parents", lambda parent: F.coalesce(F.array_position("messages", parent), F.lit(0)))
+    return (
+        nodes.groupBy("message.conv_id")
+        .agg(F.sort_array(F.collect_list(F.struct("message", "parent"))).alias("links"))
+        .select(F.col("links.message").alias("messages"), F.col("links.parent").alias("parents"))
+        .withColumn("places", places(parents))
+        .select(F.inline(F.arrays_zip("messages", "parents", "places")))
+        .selectExpr("messages AS message", "parents AS parent", "places[0] AS position", "places[1] AS depth")
+    )
+
+
+def _places(parents: list[int]) -> list[list[int]]:
+    """The position and depth of nodes that are numbered from 1, with 0 as the parent of roots."""
+    sizes = [1] * (len(parents) + 1)
+    for node in range(len(parents), 0, -1):
+        sizes[parents[node - 1]] += sizes[node]
+    places, next_free = [[-1, -1]], [0]
+    for node, parent in enumerate(parents, start=1):
+        places.append([next_free[parent], places[parent][1] + 1])
+        next_free.append(next_free[parent] + 1)
+        next_free[parent] += sizes[node]
+    return places[1:]
+
+
+def _jump(nodes: DataFrame) -> DataFrame:
+    """`_preorder` for conversations of any length, by ranking their Euler tours.
 
     Each step of the tour points to the one before it, and holds the sums of the steps it skips.
     Every round doubles that reach. No step is pointed to twice, so the joins have no hot keys.

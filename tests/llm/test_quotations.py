@@ -50,13 +50,15 @@ def test_replies_follow_the_message_that_they_quote(spark):
     assert parts[2, 0]["text"] == "<|im_start|>assistant\nOh.<|im_end|>\n"
 
 
-def test_deep_wide_and_random_trees_are_numbered_as_by_a_walk(spark, as_if_large):
+def test_deep_wide_and_random_trees_are_numbered_as_by_a_walk(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("lintel.llm.quotations.MAX_WALKED_MESSAGES", 25)
     chance = random.Random(1)
     forests = {
         1: [None, *range(59)],
-        2: [None] + [0] * 39,
+        None: [None] + [0] * 39,
         3: [chance.choice([None, *range(turn)]) for turn in range(30)],
-        4: [None],
+        4: [chance.choice([None, *range(turn)]) for turn in range(25)],
+        5: [None],
     }
     rows, expected = [], {}
     for conv_id, parents in forests.items():
