@@ -20,6 +20,7 @@ from lintel.operators.sizing import broadcast_if_small
 from lintel.sources.workspace import materialize
 
 CHUNK_BYTES = 2**20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 ChunkFunction = Callable[[Packed], Sequence[Any]]
 Value = TypeVar("Value")
@@ -63,7 +64,13 @@ def map_texts(docs: DataFrame, function: ChunkFunction, schema: str, **carried:
 
 
 def map_bytes(rows: DataFrame, values: Column, function: ChunkFunction, schema: str, **carried: Column) -> DataFrame:
-    """Call a function on chunks of a string or binary column; it returns one array or list per schema field."""
+    """Call a function on chunks of a string or binary column; it returns one array or list per schema field.
+
+    Spark's default batches of 64 MB would be held several times over by each task. Unless the
+    session names a size of its own, a smaller one is set.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, BATCH_BYTES))
     source = rows.select(*[column.alias(name) for name, column in carried.items()], values.alias("_values"))
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(added))
