@@ -25,9 +25,10 @@ from lintel.llm.pieces import TOKEN_ID, PieceCache, cut_pieces, piece_edges, rea
 # The query takes a step per merge and rewrites the piece in each, which is quadratic in its
 # length. The rare longer pieces get the same merges, in the same order, from a heap.
 MAX_QUERY_PIECE_BYTES = 256
-# Bounds on the rows that one query holds.
+# Bounds on what one query, and one worker's cache, may hold.
 STEP_ROWS_PER_QUERY = 2**21
-IDS_PER_QUERY = 2**18
+IDS_PER_QUERY = 2**17
+MAX_CACHE_BYTES = 32 * 2**20
 
 _ENCODE = """
 WITH RECURSIVE tokens AS (
@@ -99,7 +100,7 @@ class _Codec:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
-        self._cache = PieceCache()
+        self._cache = PieceCache(MAX_CACHE_BYTES)
 
     @classmethod
     def shared(cls, rows: DataFrame, ranks_path: str) -> Broadcast[_Codec]:

@@ -93,3 +93,5 @@ def chunks(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.RecordBa
             cuts = np.flatnonzero(np.diff(Packed.of(batch[name]).bounds[:-1] // CHUNK_BYTES)) + 1
             for first, last in pairwise([0, *cuts.tolist(), batch.num_rows]):
                 yield batch.slice(first, last - first)
+            # Workers outlive their tasks, and Arrow would keep its largest working set for good.
+            pa.default_memory_pool().release_unused()

@@ -28,7 +28,7 @@ SEPARATORS = b" \t\n\v\f\r"
 SEED = 42
 # The ball for a distance of 6 would have 43,745 variants.
 MAX_DISTANCE = 5
-VARIANTS_PER_TASK = 10_000_000
+VARIANTS_PER_TASK = 5_000_000
 
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
