@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from lintel.functions.basics import first_match
 from lintel.functions.json_values import as_list, as_number, as_text, is_object, member, with_json
+from lintel.operators.ordered import count_so_far, scan
+
+REPORTS_PER_STRETCH = 100_000
 
 
 def retraining_decisions(reports: DataFrame, force: bool = False) -> DataFrame:
@@ -57,7 +60,8 @@ def newest_findings(reports: DataFrame) -> DataFrame:
 def psi_trend(reports: DataFrame) -> DataFrame:
     """How the dataset PSI has moved, for folders with at least two reports that state it.
 
-    The history is one array per folder, so bodies are reduced to two values before the shuffle.
+    The history is one array per folder. Reports are put in order across tasks, so that only
+    finished stretches of doubles meet in the task that builds it.
     """
     points = with_json(reports, "body", "report").select(
         "folder",
@@ -65,14 +69,17 @@ def psi_trend(reports: DataFrame) -> DataFrame:
         as_number(member("report", "dataset_psi")).alias("psi"),
         (as_text(member("report", "recommendation")) == "retrain").alias("retrain"),
     )
+    ordered = scan(points.where(F.col("psi").isNotNull()), ["folder"], ["report_path"], nth=count_so_far())
+    stretches = ordered.groupBy("folder", F.floor(F.col("nth") / REPORTS_PER_STRETCH).alias("stretch")).agg(
+        _listed_in_order("nth", "psi").alias("values"), F.count_if("retrain").alias("n_retrain")
+    )
     rising = F.element_at("psi_history", -1) > F.element_at("psi_history", 1)
     return (
-        points.where(F.col("psi").isNotNull())
-        .groupBy("folder")
+        stretches.groupBy("folder")
         .agg(
-            F.count("*").alias("n_reports"),
-            F.sort_array(F.collect_list(F.struct("report_path", "psi")))["psi"].alias("psi_history"),
-            F.count_if("retrain").alias("retrain_triggered"),
+            F.sum(F.size("values")).alias("n_reports"),
+            F.flatten(_listed_in_order("stretch", "values")).alias("psi_history"),
+            F.sum("n_retrain").alias("retrain_triggered"),
         )
         .where("n_reports >= 2")
         .withColumn("psi_trend", first_match({"increasing": rising}, "decreasing"))
@@ -80,6 +87,10 @@ def psi_trend(reports: DataFrame) -> DataFrame:
     )
 
 
+def _listed_in_order(position: str, value: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(position, value)))[value]
+
+
 def _newest(reports: DataFrame) -> DataFrame:
     """Each folder's newest report, parsed. Every task passes on one body per folder."""
     newest = reports.groupBy("folder").agg(
