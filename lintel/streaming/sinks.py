@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lintel.sources.commits import Table
@@ -14,17 +15,20 @@ from lintel.sources.tables import local_table
 
 
 def first_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Pass on one row per numeric key, however long after it a repeat comes. Only keys are kept as state.
+    """Pass on one row per key, however long after it a repeat comes. Only keys are kept as state.
 
     On streams Spark drops repeats only after the shuffle, so a scraper stuck on one row would
     flood a single task. The repeats within each batch of a file are therefore dropped first.
+    Python sees only the keys; the rest of each row stays in the JVM.
     """
 
-    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(keys: pa.Array) -> pa.Array:
+        first = np.zeros(len(keys), dtype=bool)
+        first[np.unique(keys.dictionary_encode("encode").indices, return_index=True)[1]] = True
+        return pa.array(first)
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    return stream.where(is_first_in_batch.asNondeterministic()(key)).dropDuplicates([key])
 
 
 def append_new_rows(stream: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> str:
