@@ -58,8 +58,7 @@ def refit_on_resamples(
     rows = data.laid_out(["target", "numbers", "slots"], rows_per_task=1_000)
     counted = with_resample_counts(rows, n_resamples, seed)
     if isinstance(learner, Ridge):
-        weighted = counted.select("*", F.posexplode("copies").alias("part", "weight")).where("weight > 0")
-        return learner.fit_many(weighted, data.preprocessor, [[index] for index in range(n_resamples)])
+        return learner.fit_reweighted(counted.withColumnRenamed("copies", "weights"), data.preprocessor, n_resamples)
 
     repeats = (F.explode(F.array_repeat("id", F.col("copies")[index].cast("int"))) for index in range(n_resamples))
     resamples = [replace(data, rows=counted.withColumn("id", ids)) for ids in repeats]

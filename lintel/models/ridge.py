@@ -7,8 +7,9 @@ parts of the rows, where a learning curve or a bootstrap would otherwise read th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, ClassVar
 
 import numpy as np
@@ -17,12 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.basics import constant, total
-from lintel.functions.vectors import as_matrix
+from lintel.functions.vectors import as_arrays, as_matrix
 from lintel.models.linear_algebra import conjugate_gradients
 from lintel.models.preprocessing import Preprocessor, look_up_slots
 from lintel.models.training_set import TrainingSet
 from lintel.operators.sizing import spread
 
+# From rows, place columns and SQL terms to the terms' `sums` per `fit` and combination of `slots`.
+Summation = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
+
 
 @dataclass(frozen=True)
 class LinearPredictor:
@@ -59,17 +63,19 @@ class Ridge:
 
     def fit_many(self, rows: DataFrame, shape: Preprocessor, fits: Sequence[Sequence[int]]) -> list[LinearPredictor]:
         """Fit once per list of parts, on the encoded rows whose `part` is in it, each `weight` times."""
-        solutions = self._solve(rows, shape, fits)
-        first_slot = 1 + len(shape.scales)
-        return [LinearPredictor(found[0], found[1:first_slot], found[first_slot:]) for found in solutions]
+        return self._solve(rows, shape, len(fits), partial(_sums_of_parts, fits=fits))
+
+    def fit_reweighted(self, rows: DataFrame, shape: Preprocessor, n_fits: int) -> list[LinearPredictor]:
+        """Fit once per position in the encoded rows' array `weights`."""
+        return self._solve(rows, shape, n_fits, _sums_of_batches)
 
-    def _solve(self, rows: DataFrame, shape: Preprocessor, fits: Sequence[Sequence[int]]) -> list[list[float]]:
+    def _solve(self, rows: DataFrame, shape: Preprocessor, n_fits: int, sums_of: Summation) -> list[LinearPredictor]:
         """Solve each fit's sparse normal equations in a task of its own."""
         terms = ["target", "1D", *[f"numbers[{index}]" for index in range(len(shape.scales))]]
         pairs = np.tril_indices(len(terms))
         places = {place: F.col("slots")[index] for index, place in enumerate(shape.places)}
-        products = _weighted_sums(rows, [], [f"{terms[a]} * {terms[b]}" for a, b in zip(*pairs, strict=True)], fits)
-        cells = _weighted_sums(rows.withColumns(places), shape.places, terms, fits)
+        products = sums_of(rows, [], [f"{terms[a]} * {terms[b]}" for a, b in zip(*pairs, strict=True)])
+        cells = sums_of(rows.withColumns(places), shape.places, terms)
         penalty, size = self.penalty, 2 + shape.width
 
         def solve(key: tuple[pa.Scalar], dense: pa.Table, by_places: pa.Table) -> pa.Table:
@@ -83,11 +89,12 @@ class Ridge:
             solution = _solve_gram(*map(np.concatenate, zip(*entries, strict=True)), size, penalty)
             return pa.table({"fit": list(key), "solution": [solution]})
 
-        by_fit = [(sums if len(fits) == 1 else spread(sums, "fit")).groupBy("fit") for sums in (products, cells)]
+        by_fit = [(sums if n_fits == 1 else spread(sums, "fit")).groupBy("fit") for sums in (products, cells)]
         solved = dict(by_fit[0].cogroup(by_fit[1]).applyInArrow(solve, "fit int, solution array<double>").collect())
-        if len(solved) < len(fits):
+        if len(solved) < n_fits:
             raise ValueError("Cannot fit a model on no rows")
-        return [solved[index] for index in range(len(fits))]
+        solutions, first_slot = (solved[index] for index in range(n_fits)), 1 + len(shape.scales)
+        return [LinearPredictor(found[0], found[1:first_slot], found[first_slot:]) for found in solutions]
 
 
 def with_linear_output(encoded: DataFrame, predictors: Sequence[LinearPredictor], choice: Column) -> DataFrame:
@@ -116,10 +123,31 @@ def _solve_gram(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, size:
     return conjugate_gradients(times, lambda residual: residual / diagonal, row_sums(columns == 0), 1e-14)
 
 
-def _weighted_sums(
+def _sums_of_batches(rows: DataFrame, places: Sequence[str], terms: Sequence[str]) -> DataFrame:
+    """A `Summation` under each of the rows' `weights`. Batches are summed in place, so no row is copied per fit."""
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            slots, cell, sizes = np.unique(as_matrix(batch["slots"]), axis=1, return_inverse=True, return_counts=True)
+            by_cell = batch.take(np.argsort(cell.ravel(), kind="stable"))
+            cells, values, starts = as_arrays(slots), as_matrix(by_cell["terms"]), sizes.cumsum() - sizes
+            for fit, weights in enumerate(as_matrix(by_cell["weights"])):
+                sums = as_arrays(np.add.reduceat(values * weights, starts, axis=1))
+                yield pa.record_batch({"fit": np.full(len(cells), fit, np.int32), "slots": cells, "sums": sums})
+
+    slots = F.array(*places).cast("array<int>").alias("slots")
+    return (
+        rows.select("weights", slots, F.expr(f"array({', '.join(terms)}) AS terms"))
+        .mapInArrow(add_up, "fit int, slots array<int>, sums array<double>")
+        .groupBy("fit", "slots")
+        .agg(F.expr(f"array({', '.join(f'sum(sums[{index}])' for index in range(len(terms)))}) AS sums"))
+    )
+
+
+def _sums_of_parts(
     rows: DataFrame, places: Sequence[str], terms: Sequence[str], fits: Sequence[Sequence[int]]
 ) -> DataFrame:
-    """The terms' `sums` per `fit` and combination of `slots`. A part in several fits is summed once."""
+    """A `Summation` over each fit's parts of the rows. A part in several fits is summed once."""
     names = [f"sum_{index}" for index in range(len(terms))]
     by_part = rows.groupBy("part", *places).agg(
         *[F.expr(f"sum(weight * {term}) AS {name}") for term, name in zip(terms, names, strict=True)]
