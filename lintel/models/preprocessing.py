@@ -162,12 +162,15 @@ class Preprocessor:
         slots = self.vocabulary.select("feature", (F.col("slot") + len(self.scales)).alias("ordinal"), "n_rows")
         return numbers.unionByName(slots, allowMissingColumns=True)
 
+    def with_numbers(self, rows: DataFrame) -> DataFrame:
+        """Add the filled and scaled `numbers`."""
+        numbers = F.array(*[scale.apply() for scale in self.scales]).cast("array<double>")
+        return with_interactions(rows).select(*rows.columns, numbers.alias("numbers"))
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the scaled `numbers`, and each place's slot in `slots`, which is null for an unseen value."""
-        numbers = F.array(*[scale.apply() for scale in self.scales]).cast("array<double>")
-        scaled = with_interactions(rows).select(*rows.columns, numbers.alias("numbers"))
         table = self.vocabulary.select("feature", "slot")
-        return look_up_places(scaled, self.places, table, self.vocabulary_bytes, "slots")
+        return look_up_places(self.with_numbers(rows), self.places, table, self.vocabulary_bytes, "slots")
 
     def save(self, folder: str) -> None:
         """Write the encoding, and the ordered feature names, into a new folder."""

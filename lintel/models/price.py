@@ -63,7 +63,11 @@ class PriceModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `prediction`."""
-        return self._predict_encoded(rows).drop(*ENCODED)
+        return self.predict_encoded(self.preprocessor.encode(rows)).drop(*ENCODED)
+
+    def predict_encoded(self, encoded: DataFrame) -> DataFrame:
+        """Add `prediction` to rows that are already in the model's encoding."""
+        return self.predictor.apply(encoded).withColumn("prediction", self._as_price(F.col("output"))).drop("output")
 
     def predict_with_interval(self, rows: DataFrame) -> DataFrame:
         """Add `prediction`, `lower_bound` and `upper_bound`."""
@@ -71,7 +75,8 @@ class PriceModel:
             return with_radius_bounds(self.predict(rows), F.lit(self.radius))
         if not self.resamples:
             raise ValueError("The model has neither an interval radius nor refitted resamples")
-        ranged = with_output_range(self._predict_encoded(rows), self.resamples, self.confidence)
+        priced = self.predict_encoded(self.preprocessor.encode(rows))
+        ranged = with_output_range(priced, self.resamples, self.confidence)
         low, high = (self._as_price(F.col("output_range")[end]) for end in (0, 1))
         return with_bounds(ranged, low, high).drop(*ENCODED, "output_range")
 
@@ -91,10 +96,6 @@ class PriceModel:
         preprocessor, (predictor, *resamples), settings = load_model(spark, path)
         return cls(preprocessor=preprocessor, predictor=predictor, resamples=resamples, **settings)
 
-    def _predict_encoded(self, rows: DataFrame) -> DataFrame:
-        scored = self.predictor.apply(self.preprocessor.encode(rows))
-        return scored.withColumn("prediction", self._as_price(F.col("output"))).drop("output")
-
     def _as_price(self, output: Column) -> Column:
         return F.expm1(output) if self.log_target else output
 
