@@ -7,10 +7,11 @@ from collections.abc import Collection
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lintel.functions.missing import nan_to_null
 from lintel.functions.randomness import SEED
-from lintel.operators.cleaning import clean, priced_listings
+from lintel.operators.cleaning import clean, has_usable_price
 from lintel.operators.extraction import missing_profile, require_columns, sample_rows, select_listings
 from lintel.sources import files
 from lintel.sources.commits import save_table
@@ -65,8 +66,8 @@ def sample_listings(spark: SparkSession, data_dir: str, size: int = 1000, seed:
 def clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The distinct listings with a usable price. A report tells how many rows went and remain."""
     listings = read_table(spark, data_dir, "listings")
-    n_remaining = priced_listings(listings).count()
-    counts = {"n_removed": listings.count() - n_remaining, "n_remaining": n_remaining}
+    n_rows, n_remaining = listings.agg(F.count("*"), F.count_distinct(F.when(has_usable_price(), F.col("id")))).first()
+    counts = {"n_removed": n_rows - n_remaining, "n_remaining": n_remaining}
     files.save_report(spark, job_folder(spark, output_dir), "cleaning_report", counts)
     log.info("Cleaning removed %(n_removed)d rows; %(n_remaining)d remain", counts)
     return clean(listings)
