@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import Any, ClassVar
@@ -11,22 +10,24 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.functions.randomness import SEED
 from lintel.models.training_set import TrainingSet
-from lintel.sources.workspace import materialize
+from lintel.sources.workspace import job_folder, materialize
 
 # MLlib grows no deeper trees than this.
 MAX_TREE_DEPTH = 30
 
+ForestModel = RandomForestClassificationModel | RandomForestRegressionModel
+
 
 @dataclass(frozen=True)
 class ForestPredictor:
     """A forest over so many numbers, followed by the slots of places of these sizes."""
 
-    model: RandomForestClassificationModel | RandomForestRegressionModel
+    model: ForestModel
     n_numbers: int
     place_sizes: list[int]
 
@@ -67,7 +68,8 @@ class Forest:
     """A random forest on bootstrap resamples. `max_features` is an MLlib subset strategy or a share.
 
     Every slot can be split on, however rare. MLlib visits every feature of every row, so the cost
-    grows with the number of place names, and only `max_depth` bounds it.
+    grows with the number of place names, and only `max_depth` bounds it. A node with fewer than
+    `min_samples_split` rows of its tree's resample stays a leaf; leaves may be of any size.
     """
 
     name: ClassVar[str] = "RandomForest"
@@ -85,11 +87,26 @@ class Forest:
             labelCol="target",
             numTrees=self.n_estimators,
             maxDepth=self.max_depth or MAX_TREE_DEPTH,
-            minInstancesPerNode=math.ceil(self.min_samples_split / 2),
             featureSubsetStrategy=str(self.max_features),
             seed=self.seed,
         )
-        return ForestPredictor(estimator.fit(materialize(rows.select("target", "features"))), *shape)
+        model = estimator.fit(materialize(rows.select("target", "features")))
+        if self.min_samples_split > 2:
+            model = _without_small_splits(rows.sparkSession, model, self.min_samples_split)
+        return ForestPredictor(model, *shape)
+
+
+def _without_small_splits(spark: SparkSession, model: ForestModel, least_rows: int) -> ForestModel:
+    """Turn every node of too few rows into a leaf. MLlib has no such setting, so its saved node table is edited."""
+    folder, node = job_folder(spark, None), F.col("nodeData")
+    grown, pruned = f"{folder}/grown", f"{folder}/pruned"
+    model.save(grown)
+    leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
+    kept = F.when(node["rawCount"] < least_rows, leaf).otherwise(node)
+    spark.read.parquet(f"{grown}/data").withColumn("nodeData", kept).write.parquet(f"{pruned}/data")
+    spark.read.parquet(f"{grown}/treesMetadata").write.parquet(f"{pruned}/treesMetadata")
+    spark.read.text(f"{grown}/metadata").write.text(f"{pruned}/metadata")
+    return type(model).load(pruned)
 
 
 def _with_features(encoded: DataFrame, n_numbers: int, place_sizes: list[int]) -> DataFrame:
