@@ -117,6 +117,16 @@ class Boosting:
         """Learn a number or a class."""
         return boost([(self, data)])[0]
 
+    def fit_resamples(self, data: TrainingSet, n_resamples: int) -> list[BoostedPredictor]:
+        """Learn a number once per position in the rows' array `copies`. The rows are cached only once."""
+        bins = Bins(data.preprocessor.cuts, data.preprocessor.place_sizes)
+        copies = [F.col("copies")[index] for index in range(n_resamples)]
+        means = data.rows.agg(*[F.sum(times * F.col("target")) / F.sum(times) for times in copies]).first()
+        settings = self.learning_rate, self.max_depth, self.subsample, self.seed
+        keys = [ModelKey(0, len(bins), (mean,), *settings, resample) for resample, mean in enumerate(means)]
+        grown = _grow(_blocks(data, bins, keys, 1), [bins], dict.fromkeys(keys, self.n_estimators), patience=0)
+        return [BoostedPredictor(bins, key.start, grown[key]) for key in keys]
+
 
 @dataclass(frozen=True)
 class EarlyStoppedBoosting:
@@ -242,13 +252,14 @@ def _blocks(data: TrainingSet, bins: Bins, models: Sequence[ModelKey], n_sources
         for batch in batches:
             codes = bins.codes(as_matrix(batch["numbers"]), as_matrix(batch["slots"]))
             others = [batch[name].to_numpy(zero_copy_only=False) for name in ("target", "held_out", "random_bits")]
-            yield pa.record_batch([[pickle.dumps([codes, *others])]], ["block"])
+            yield pa.record_batch([[pickle.dumps([codes, as_matrix(batch["copies"]), *others])]], ["block"])
 
     def unpack(row: Row) -> Block:
         codes, *others = pickle.loads(row.block)
         return Block(codes, *others, {key: np.tile(np.float32(key.start)[:, None], codes.shape[1]) for key in models})
 
-    extras = _held_out(data).alias("held_out"), random_bits("subsample", "id").alias("random_bits")
+    copies = "copies" if "copies" in data.rows.columns else F.expr("array(1Y) AS copies")
+    extras = copies, _held_out(data).alias("held_out"), random_bits("subsample", "id").alias("random_bits")
     n_cores = max(1, round(data.rows.sparkSession.sparkContext.defaultParallelism / n_sources))
     rows_per_task = max(math.ceil(MIN_TASK_WORK / sum(len(key.start) for key in models)), data.n_rows // n_cores)
     rows = data.laid_out(["numbers", "slots", "target", *extras], rows_per_task)

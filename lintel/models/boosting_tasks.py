@@ -11,7 +11,7 @@ from lintel.models.binned_trees import Histogram, Tree
 
 
 class ModelKey(NamedTuple):
-    """A model being grown: the training set that it reads, its starting scores and its settings."""
+    """A model being grown: the training set that it reads, its starting scores, settings and resample."""
 
     source: int
     n_bins: int
@@ -20,12 +20,17 @@ class ModelKey(NamedTuple):
     max_depth: int
     subsample: float
     seed: int
+    resample: int = 0
 
 
 class Block(NamedTuple):
-    """A batch of one training set's rows, with the scores that each of its models gives them so far."""
+    """A batch of one training set's rows, with the scores that each of its models gives them so far.
+
+    `copies` is a (resample, row) matrix of how often each row counts.
+    """
 
     codes: np.ndarray
+    copies: np.ndarray
     target: np.ndarray
     held_out: np.ndarray
     random_bits: np.ndarray
@@ -56,7 +61,8 @@ def histograms(
     indices = {model: index for index, model in enumerate(growing)}
     for block in blocks:
         for model in block.scores.keys() & growing.keys():
-            residuals = _residuals(block, model) * _takes_part(block, model, round_number)
+            weights = block.copies[model.resample] * _takes_part(block, model, round_number)
+            residuals = _residuals(block, model) * weights
             for score, tree in enumerate(growing[model]):
                 key, part = (indices[model], score), tree.histogram(block.codes, residuals[score], model.n_bins)
                 sums[key] = sums[key] + part if key in sums else part

@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, ByteType, StructField, StructType
 
 from lintel.functions.randomness import SEED
 from lintel.functions.vectors import as_arrays, as_matrix
+from lintel.models.boosting import Boosting
 from lintel.models.fitting import fit_all
 from lintel.models.preprocessing import look_up_slots
 from lintel.models.ridge import LinearPredictor, Ridge
@@ -54,11 +55,11 @@ def with_resample_counts(rows: DataFrame, n_resamples: int, seed: int = SEED) ->
 def refit_on_resamples(
     learner: Learner, data: TrainingSet, n_resamples: int = N_RESAMPLES, seed: int = SEED
 ) -> list[Predictor]:
-    """One predictor per resample, keeping the encoding. Ridge and boosted fits share their passes."""
+    """One predictor per resample, keeping the encoding. Ridge and boosted fits weight one copy of the rows."""
     rows = data.laid_out(["target", "numbers", "slots"], rows_per_task=1_000)
     counted = with_resample_counts(rows, n_resamples, seed)
-    if isinstance(learner, Ridge):
-        return learner.fit_reweighted(counted.withColumnRenamed("copies", "weights"), data.preprocessor, n_resamples)
+    if isinstance(learner, Ridge | Boosting):
+        return learner.fit_resamples(replace(data, rows=counted), n_resamples)
 
     repeats = (F.explode(F.array_repeat("id", F.col("copies")[index].cast("int"))) for index in range(n_resamples))
     resamples = [replace(data, rows=counted.withColumn("id", ids)) for ids in repeats]

@@ -65,9 +65,9 @@ class Ridge:
         """Fit once per list of parts, on the encoded rows whose `part` is in it, each `weight` times."""
         return self._solve(rows, shape, len(fits), partial(_sums_of_parts, fits=fits))
 
-    def fit_reweighted(self, rows: DataFrame, shape: Preprocessor, n_fits: int) -> list[LinearPredictor]:
-        """Fit once per position in the encoded rows' array `weights`."""
-        return self._solve(rows, shape, n_fits, _sums_of_batches)
+    def fit_resamples(self, data: TrainingSet, n_resamples: int) -> list[LinearPredictor]:
+        """Fit once per position in the rows' array `copies`, which says how often each row counts."""
+        return self._solve(data.rows, data.preprocessor, n_resamples, _sums_of_batches)
 
     def _solve(self, rows: DataFrame, shape: Preprocessor, n_fits: int, sums_of: Summation) -> list[LinearPredictor]:
         """Solve each fit's sparse normal equations in a task of its own."""
@@ -124,20 +124,20 @@ def _solve_gram(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, size:
 
 
 def _sums_of_batches(rows: DataFrame, places: Sequence[str], terms: Sequence[str]) -> DataFrame:
-    """A `Summation` under each of the rows' `weights`. Batches are summed in place, so no row is copied per fit."""
+    """A `Summation` under each of the rows' `copies`. Batches are summed in place, so no row is copied per fit."""
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             slots, cell, sizes = np.unique(as_matrix(batch["slots"]), axis=1, return_inverse=True, return_counts=True)
             by_cell = batch.take(np.argsort(cell.ravel(), kind="stable"))
             cells, values, starts = as_arrays(slots), as_matrix(by_cell["terms"]), sizes.cumsum() - sizes
-            for fit, weights in enumerate(as_matrix(by_cell["weights"])):
+            for fit, weights in enumerate(as_matrix(by_cell["copies"])):
                 sums = as_arrays(np.add.reduceat(values * weights, starts, axis=1))
                 yield pa.record_batch({"fit": np.full(len(cells), fit, np.int32), "slots": cells, "sums": sums})
 
     slots = F.array(*places).cast("array<int>").alias("slots")
     return (
-        rows.select("weights", slots, F.expr(f"array({', '.join(terms)}) AS terms"))
+        rows.select("copies", slots, F.expr(f"array({', '.join(terms)}) AS terms"))
         .mapInArrow(add_up, "fit int, slots array<int>, sums array<double>")
         .groupBy("fit", "slots")
         .agg(F.expr(f"array({', '.join(f'sum(sums[{index}])' for index in range(len(terms)))}) AS sums"))

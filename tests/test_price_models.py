@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lintel.explain.importance import importance_ranking
+from lintel.explain.trees import TreeExplainer
 from lintel.models import boosting, price_selection
 from lintel.models.boosting import Boosting, boost
 from lintel.models.bootstrap import refit_on_resamples, with_resample_counts
@@ -235,6 +236,16 @@ def test_every_forest_setting_takes_effect(training):
     assert sizes == sorted(set(sizes))
 
 
+def test_the_least_split_size_stops_small_nodes_but_allows_small_leaves(training):
+    full, pruned = (
+        TreeExplainer.of(PriceModel.fit(training, Forest(n_estimators=1, min_samples_split=least))).trees[0].values()
+        for least in (2, 10)
+    )
+    splits = [sorted(node.weight for node in nodes if node.children) for nodes in (full, pruned)]
+    assert splits[0][0] < 10 and splits[1] == [n_rows for n_rows in splits[0] if n_rows >= 10]
+    assert min(node.weight for node in pruned) == 1
+
+
 def test_a_forest_can_be_tuned_over_its_features_per_split(training):
     grid = {**price_selection.GRIDS[Forest.name], "n_estimators": [3], "max_depth": [None], "min_samples_split": [10]}
     chosen = price_selection.select_model(training, price_selection.draw_settings(Forest(), grid=grid), n_folds=2)
@@ -263,6 +274,15 @@ def test_resamples_are_exactly_full_size_and_favour_no_partition(spark):
     assert copies[25_000:].mean() == pytest.approx(1, abs=0.03)
 
 
+@pytest.mark.parametrize("learner", [Ridge(), Boosting(n_estimators=2, subsample=0.8)], ids=lambda one: one.name)
+def test_weighting_rows_equals_repeating_them(training, learner):
+    data = price_training_set(training)
+    rows = data.rows.withColumn("copies", F.expr("array(1Y, tinyint(pmod(hash(id), 4)))"))
+    repeated = rows.withColumn("copies", F.explode(F.expr("array_repeat(array(1Y), int(copies[1]))")))
+    predictors = learner.fit_resamples(replace(data, rows=rows), 2)[1], learner.fit(replace(data, rows=repeated))
+    np.testing.assert_allclose(*[by_id(one.apply(data.rows).select("id", "output")) for one in predictors], rtol=1e-6)
+
+
 def test_bootstrap_intervals_are_as_wide_as_those_of_plain_resampling(spark, small_tables, tmp_path):
     found = by_id(price_models.bootstrap_price_intervals(spark, small_tables, str(tmp_path)))
     train, recent = brute_force.priced(small_tables), brute_force.listings(small_tables, "recent_listings")
