@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.columns import PRICE
-from lintel.functions.basics import rows_of
+from lintel.functions.basics import first_match, rows_of
 from lintel.functions.missing import is_finite
 from lintel.operators import intervals, price_metrics
 from lintel.operators.cleaning import distinct_listings
@@ -71,16 +71,19 @@ def conformal_intervals(spark: SparkSession, data_dir: str, output_dir: str | No
     folder = job_folder(spark, output_dir)
     calibration = _logged(spark, data_dir, "calibration")
     radii = save_table(intervals.conformal_radius(calibration.distinct(), VERSION), f"{folder}/radii")
-    live = _logged(spark, data_dir, "live").drop(PRICE).join(broadcast_if_small(radii), VERSION)
-    live = live.select("prediction_id", "prediction", "radius")
+    radii = broadcast_if_small(radii)
+    live = _logged(spark, data_dir, "live").join(radii, VERSION).select("prediction_id", "prediction", "radius")
 
     def bounded(rows: DataFrame) -> DataFrame:
         return intervals.with_radius_bounds(rows, F.col("radius"))
 
-    counts = {
-        "n_calibration_left_out": calibration.where(~_both_finite().eqNullSafe(True)).distinct().count(),
-        "n_zero_width": bounded(live).where(intervals.interval_width() == 0).distinct().count(),
+    faults = {
+        "n_calibration_left_out": (F.col("dataset") == "calibration") & ~_both_finite().eqNullSafe(True),
+        "n_zero_width": (F.col("dataset") == "live") & (intervals.interval_width() == 0),
     }
+    logged = bounded(read_table(spark, data_dir, "price_predictions").join(radii, VERSION, "left"))
+    faulty = logged.select("prediction_id", first_match(faults).alias("fault")).where(F.isnotnull("fault")).distinct()
+    counts = dict.fromkeys(faults, 0) | dict(faulty.groupBy("fault").count().collect())
     files.save_report(spark, folder, "interval_report", counts)
     log.info("Left out %(n_calibration_left_out)d calibration rows; %(n_zero_width)d intervals have no width", counts)
     return bounded(live.distinct()).select(

@@ -8,7 +8,7 @@ import pytest
 
 from lintel.plans import feature_store, monitoring, price_evaluation, serving, type_evaluation
 from lintel.sources.tables import FEATURE_VALUE_SCHEMA, LISTING_SCHEMA, PRICE_PREDICTION_SCHEMA, TRAINING_RUN_SCHEMA
-from tests.helpers import assert_same_rows, frame, records, write_table
+from tests.helpers import assert_same_rows, frame, records, saved_reports, write_table
 
 SCHEMAS = {
     "listings": LISTING_SCHEMA,
@@ -200,6 +200,16 @@ def test_city_errors_count_each_test_prediction_once(spark, given):
     )
 
 
+def test_the_interval_report_counts_each_faulty_prediction_once(spark, given, tmp_path):
+    rows = [(number, "calibration", 100.0, guess) for number, guess in enumerate([100.0, 100.0, None, math.inf])]
+    rows += [(5, "live", None, 70.0), (6, "live", None, -1.0), (7, "test", None, 70.0)]
+    folder = given("price_predictions", "prediction_id dataset prix prediction", *rows, *rows, model_version="m")
+    result = price_evaluation.conformal_intervals(spark, folder, str(tmp_path / "output"))
+    assert_rows(result, "prediction_id radius lower_bound upper_bound", (5, 0.0, 70.0, 70.0), (6, 0.0, None, None))
+    (report,) = saved_reports(tmp_path, "interval_report")
+    assert (report["n_calibration_left_out"], report["n_zero_width"]) == (2, 1)
+
+
 def test_each_serving_rule_shifts_the_price_by_its_own_term(spark, given):
     terms = ("intercept", 1000.0), ("nb_chambres", 10.0), ("ville_Rabat", 400.0), ("quartier_Autre Secteur", -8.0)
     given("price_model", "term weight", *terms, fill=3.0, center=0.0, spread=1.0)
