@@ -6,6 +6,7 @@ complex number, so that a histogram sums both in a single step.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -18,6 +19,9 @@ MIN_SIDE_WEIGHT = 1.0
 # A split whose range of bins is empty.
 _ALL_LEFT = np.array([[0], [0], [-1]], dtype=np.int32)
 
+# Given the leaves and first bins of all splits that gain anything, tells which of them may be taken.
+SplitFilter = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True, eq=False)
 class Bins:
@@ -52,6 +56,19 @@ class Bins:
             return predictor, self.edges[predictor][index]
         return len(self.edges) + sum(self.place_sizes[: predictor - len(self.edges)]) + index, 0.5
 
+    @property
+    def width(self) -> int:
+        """The number of encoded features."""
+        return len(self.edges) + sum(self.place_sizes)
+
+    @cached_property
+    def ordinals(self) -> np.ndarray:
+        """The encoded feature that a split at each bin tests."""
+        predictor, first, _ = self.splits(np.arange(len(self)))
+        n_numbers = len(self.edges)
+        slot = first - self._starts[n_numbers] - (predictor - n_numbers + 1)
+        return np.where(predictor < n_numbers, predictor, n_numbers + slot)
+
     @cached_property
     def _starts(self) -> np.ndarray:
         return np.cumsum([0, *[size + 1 for size in [*map(len, self.edges), *self.place_sizes]]])
@@ -77,6 +94,37 @@ class Histogram:
     def __add__(self, other: Histogram) -> Histogram:
         return self.of(np.concatenate([self.cells, other.cells]), np.concatenate([self.sums, other.sums]))
 
+    def best_splits(
+        self, bins: Bins, n_leaves: int, penalty: float = 0.0, is_allowed: SplitFilter | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each leaf's most gainful split, as in `Bins`, and the (leaf, side) matrix of sums that it leaves."""
+
+        def gain_of(side: np.ndarray) -> np.ndarray:
+            return side.real**2 / (np.maximum(side.imag, MIN_SIDE_WEIGHT) + penalty)
+
+        cells = self.cells
+        leaf = cells // len(bins)
+        candidates = predictor, first, last = bins.splits(cells - leaf * len(bins))
+        sums, splits = np.zeros((n_leaves, 2), dtype=complex), np.tile(_ALL_LEFT, n_leaves)
+        np.add.at(sums[:, 0], leaf[predictor == 0], self.sums[predictor == 0])
+        running, whole = np.append(0, self.sums.cumsum()), sums[leaf, 0]
+        right = running[np.searchsorted(cells, cells + last - first, "right")] - running[:-1]
+        left = whole - right
+        gain = gain_of(left) + gain_of(right)
+
+        is_sound = np.minimum(left.imag, right.imag) >= MIN_SIDE_WEIGHT
+        helps = is_sound & (gain > gain_of(whole) * (1 + 1e-9))
+        if is_allowed:
+            helps[helps] = is_allowed(leaf[helps], first[helps])
+        # Gains are compared in single precision, so that rounding does not decide between equal splits.
+        merit = np.where(helps, gain, 0).astype(np.float32)
+        most = np.zeros(n_leaves, np.float32)
+        np.maximum.at(most, leaf, merit)
+        tied = np.flatnonzero((merit == most[leaf]) & (merit > 0))
+        best = tied[np.diff(leaf[tied], prepend=-1) > 0]
+        sums[leaf[best]], splits[:, leaf[best]] = np.column_stack([left[best], right[best]]), candidates[:, best]
+        return splits, sums
+
 
 class Tree(NamedTuple):
     """A complete binary tree: `splits` as in `Bins`, level by level, then the leaves' values and weights.
@@ -118,29 +166,7 @@ class Tree(NamedTuple):
 
     def deepened(self, histogram: Histogram, bins: Bins, rate: float, penalty: float, max_step: float) -> Tree:
         """The tree with every leaf split where a Newton step gains most. Values are `rate` times that step."""
-
-        def gain_of(side: np.ndarray) -> np.ndarray:
-            return side.real**2 / (np.maximum(side.imag, MIN_SIDE_WEIGHT) + penalty)
-
-        cells, n_leaves = histogram.cells, len(self.values)
-        leaf = cells // len(bins)
-        candidates = predictor, first, last = bins.splits(cells - leaf * len(bins))
-        sums, splits = np.zeros((n_leaves, 2), dtype=complex), np.tile(_ALL_LEFT, n_leaves)
-        np.add.at(sums[:, 0], leaf[predictor == 0], histogram.sums[predictor == 0])
-        running, whole = np.append(0, histogram.sums.cumsum()), sums[leaf, 0]
-        right = running[np.searchsorted(cells, cells + last - first, "right")] - running[:-1]
-        left = whole - right
-        gain = gain_of(left) + gain_of(right)
-
-        is_sound = np.minimum(left.imag, right.imag) >= MIN_SIDE_WEIGHT
-        # Gains are compared in single precision, so that rounding does not decide between equal splits.
-        merit = np.where(is_sound & (gain > gain_of(whole) * (1 + 1e-9)), gain, 0).astype(np.float32)
-        most = np.zeros(n_leaves, np.float32)
-        np.maximum.at(most, leaf, merit)
-        tied = np.flatnonzero((merit == most[leaf]) & (merit > 0))
-        best = tied[np.diff(leaf[tied], prepend=-1) > 0]
-        sums[leaf[best]], splits[:, leaf[best]] = np.column_stack([left[best], right[best]]), candidates[:, best]
-
+        splits, sums = histogram.best_splits(bins, len(self.values), penalty)
         sums = sums.ravel()
         values = rate * np.clip(sums.real / np.maximum(sums.imag + penalty, MIN_SIDE_WEIGHT), -max_step, max_step)
         return Tree(np.hstack([self.splits, splits]), values, sums.imag)

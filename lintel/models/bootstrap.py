@@ -16,10 +16,10 @@ from pyspark.sql.types import ArrayType, ByteType, StructField, StructType
 from lintel.functions.randomness import SEED
 from lintel.functions.vectors import as_arrays, as_matrix
 from lintel.models.boosting import Boosting
-from lintel.models.fitting import fit_all
+from lintel.models.fitting import fit_all, with_outputs
 from lintel.models.preprocessing import look_up_slots
 from lintel.models.ridge import LinearPredictor, Ridge
-from lintel.models.training_set import Learner, Predictor, TrainingSet, with_outputs
+from lintel.models.training_set import Learner, Predictor, TrainingSet
 from lintel.sources.workspace import materialize
 
 N_RESAMPLES = 200

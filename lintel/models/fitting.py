@@ -1,11 +1,16 @@
-"""Fitting many models at once."""
+"""Fitting and applying many models at once."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Hashable, Sequence
 from itertools import product
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from lintel.models.boosting import Boosting, boost
+from lintel.models.deep_forest import DeepForest, DeepForestPredictor, TreeTable, fit_nested
 from lintel.models.training_set import Learner, Predictor, TrainingSet
 from lintel.operators.sizing import concurrently
 
@@ -28,13 +33,41 @@ def fit_on_folds(learners: Sequence[Learner], folds: Sequence[TrainingSet], whol
 
 
 def fit_all(jobs: Sequence[Job]) -> dict[Job, Predictor]:
-    """Fit the boosted jobs in shared passes, and the others beside them."""
-    shared = [job for job in jobs if isinstance(job[0], Boosting)]
-    batches = [[job] for job in jobs if not isinstance(job[0], Boosting)]
+    """Fit the boosted jobs in shared passes, deep forests on shared trees, and the others beside them."""
+    batches: dict[Hashable, list[Job]] = defaultdict(list)
+    for job in jobs:
+        batches[_batch_of(job)].append(job)
 
     def fit(batch: list[Job]) -> dict[Job, Predictor]:
-        fitted = boost(batch) if batch is shared else [learner.fit(data) for learner, data in batch]
-        return dict(zip(batch, fitted, strict=True))
+        learner, data = batch[0]
+        if isinstance(learner, Boosting):
+            return dict(zip(batch, boost(batch), strict=True))
+        if isinstance(learner, DeepForest):
+            return dict(zip(batch, fit_nested([forest for forest, _ in batch], data), strict=True))
+        return {batch[0]: learner.fit(data)}
 
-    results = concurrently(jobs[0][1].rows.sparkSession, fit, filter(None, [shared, *batches]))
+    # Boosting runs by far the most Spark jobs, so it starts first.
+    ordered = sorted(batches.values(), key=lambda batch: not isinstance(batch[0][0], Boosting))
+    results = concurrently(jobs[0][1].rows.sparkSession, fit, ordered)
     return {job: predictor for result in results for job, predictor in result.items()}
+
+
+def with_outputs(encoded: DataFrame, predictors: Sequence[Predictor]) -> DataFrame:
+    """Add `outputs`, an array of every predictor's output. Trees that forests share are descended once."""
+    names = [f"_output_{index}" for index in range(len(predictors))]
+    nested: dict[TreeTable, dict[str, DeepForest]] = defaultdict(dict)
+    for predictor, name in zip(predictors, names, strict=True):
+        if isinstance(predictor, DeepForestPredictor):
+            nested[predictor.trees][name] = predictor.forest
+        else:
+            encoded = predictor.apply(encoded).withColumnRenamed("output", name)
+    for trees, forests in nested.items():
+        encoded = trees.with_outputs(encoded, forests)
+    return encoded.withColumn("outputs", F.array(*names)).drop(*names)
+
+
+def _batch_of(job: Job) -> Hashable:
+    learner, data = job
+    if isinstance(learner, DeepForest):
+        return learner.max_features, learner.seed, data
+    return Boosting if isinstance(learner, Boosting) else job

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from lintel.models.boosting import BoostedPredictor
+from lintel.models.deep_forest import DeepForestPredictor
 from lintel.models.forest import ForestPredictor
 from lintel.models.logistic import SoftmaxPredictor
 from lintel.models.preprocessing import Preprocessor
@@ -38,6 +39,7 @@ def load_model(spark: SparkSession, path: str) -> tuple[Preprocessor, list[Predi
             "softmax": SoftmaxPredictor,
             "boosted": BoostedPredictor.load,
             "forest": partial(ForestPredictor.load, f"{folder}/predictors/{index}"),
+            "deep_forest": partial(DeepForestPredictor.load, spark, f"{folder}/predictors/{index}"),
         }
         predictors.append(loaders[saved.pop("kind")](**saved))
     return Preprocessor.load(spark, folder), predictors, settings

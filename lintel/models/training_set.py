@@ -8,7 +8,6 @@ from dataclasses import dataclass, replace
 from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from lintel.models.preprocessing import Preprocessor
 
@@ -68,11 +67,3 @@ class Learner(Protocol):
 
     def fit(self, data: TrainingSet) -> Predictor:
         """Learn the target."""
-
-
-def with_outputs(encoded: DataFrame, predictors: Sequence[Predictor]) -> DataFrame:
-    """Add `outputs`, an array of every predictor's output, in one pass."""
-    names = [f"_output_{index}" for index in range(len(predictors))]
-    for predictor, name in zip(predictors, names, strict=True):
-        encoded = predictor.apply(encoded).withColumnRenamed("output", name)
-    return encoded.withColumn("outputs", F.array(*names)).drop(*names)
