@@ -65,6 +65,8 @@ class TreeExplainer:
         """Read a model's trees."""
         if isinstance(model.predictor, BoostedPredictor):
             return cls(model, list(_boosted_trees(model.predictor)))
+        if not isinstance(model.predictor, ForestPredictor):
+            raise ValueError("Only trees that fit in memory have exact contributions; use the kernel method")
         return cls(model, _forest_trees(model.preprocessor.vocabulary.sparkSession, model.predictor))
 
     def explain(self, rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
-from itertools import accumulate, count
+from itertools import accumulate
 from typing import Any
 
 import numpy as np
@@ -98,7 +98,7 @@ class TreeTable:
         """Lead rows to their subtrees. `outputs` holds the value of each cut that ends on the way, else NaN."""
         rows = rows.withColumn("outputs", F.array_repeat(F.lit(math.nan), len(cuts)))
         for depth in range(self.n_forked):
-            forks = _forks(self.pieces.where(F.col("depth") == depth))
+            forks = _roots(self.pieces.where((F.col("depth") == depth) & F.isnotnull("fork")))
             ends = [F.lit(depth >= cut.max_depth) | (F.col("weight") < cut.min_samples_split) for cut in cuts]
             values = F.array(*[F.coalesce(F.when(end, F.col("value")), F.lit(math.nan)) for end in ends])
             rows = rows.join(forks, _NODE, "left").withColumn("outputs", F.zip_with("outputs", values, F.nanvl))
@@ -182,19 +182,18 @@ def _grow(forest: DeepForest, data: TrainingSet) -> TreeTable:
     splitter = Splitter(bins, forest.n_drawn(bins.width), forest.limits)
     coded = materialize(spread(_with_codes(data.rows, bins).select("id", "_codes", "target")))
     n_rows, mean = coded.agg(F.count("*"), F.avg("target")).first()
-    rows, pieces = _resampled(_at_roots(coded, forest), forest.seed), []
-    for depth in count():
-        if n_rows <= MAX_GATHERED_ROWS:
-            break
+    # The rows of all trees are never stored: each level leads the one stored copy through the forks again.
+    rows, levels = _resampled(_at_roots(coded, forest), forest.seed), []
+    while n_rows > MAX_GATHERED_ROWS:
         large = materialize(rows.groupBy(*_NODE).count().where(F.col("count") > MAX_GATHERED_ROWS))
         if large.isEmpty():
             break
-        large = broadcast_if_small(large)
-        tops = materialize(_split_once(rows.join(large, _NODE, "left_semi"), splitter, depth))
-        pieces += [tops, _finish(rows.join(large, _NODE, "left_anti"), splitter, depth)]
-        rows = materialize(_past_fork(rows.join(_forks(tops), _NODE)))
-    table = materialize(reduce(DataFrame.union, pieces, _finish(rows, splitter, depth)))
-    return TreeTable(bins, table, depth, mean)
+        crowded = rows.join(broadcast_if_small(large), _NODE, "left_semi")
+        levels.append(materialize(_split_once(crowded, splitter, len(levels))))
+        in_large_leaf = F.isnotnull("weight") & F.isnull("fork")
+        rows = _past_fork(rows.join(_roots(levels[-1]), _NODE, "left").where(~in_large_leaf))
+    pieces = materialize(reduce(DataFrame.union, levels, _finish(rows, splitter)))
+    return TreeTable(bins, pieces, len(levels), mean)
 
 
 def _with_codes(encoded: DataFrame, bins: Bins) -> DataFrame:
@@ -207,7 +206,7 @@ def _with_codes(encoded: DataFrame, bins: Bins) -> DataFrame:
 
 def _at_roots(rows: DataFrame, forest: DeepForest) -> DataFrame:
     trees = rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.n_estimators - 1))))
-    return trees.withColumn("node", random_bits("root", "tree", seed=forest.seed))
+    return trees.withColumns({"node": random_bits("root", "tree", seed=forest.seed), "depth": F.lit(0)})
 
 
 def _resampled(rows: DataFrame, seed: int) -> DataFrame:
@@ -215,15 +214,16 @@ def _resampled(rows: DataFrame, seed: int) -> DataFrame:
     steps = accumulate(math.exp(-1) / math.factorial(times) for times in range(16))
     copies = total((F.col("draw") >= step).cast("int") for step in steps)
     drawn = rows.withColumn("draw", uniform("resample", "id", "tree", seed=seed)).where(F.col("draw") >= math.exp(-1))
-    return drawn.select(*_NODE, "_codes", "target", copies.alias("copies"))
+    return drawn.select(*_NODE, "depth", "_codes", "target", copies.alias("copies"))
 
 
-def _finish(rows: DataFrame, splitter: Splitter, depth: int) -> DataFrame:
+def _finish(rows: DataFrame, splitter: Splitter) -> DataFrame:
     """The whole subtree of each small node."""
 
     def grow(group: pa.Table) -> pa.Table:
         sums = group["copies"].to_numpy() * (group["target"].to_numpy() + 1j)
-        return _piece(group, depth, splitter.grow(as_matrix(group["_codes"]), sums, group["node"][0].as_py(), depth))
+        key, depth = group["node"][0].as_py(), group["depth"][0].as_py()
+        return _piece(group, depth, splitter.grow(as_matrix(group["_codes"]), sums, key, depth))
 
     return spread(rows, "node").groupBy(*_NODE).applyInArrow(grow, from_arrow_schema(_PIECE))
 
@@ -248,13 +248,14 @@ def _piece(group: pa.Table, depth: int, nodes: Nodes, fork: dict[str, int] | Non
     return pa.table(columns, _PIECE)
 
 
-def _forks(pieces: DataFrame) -> DataFrame:
-    forks = pieces.where(F.isnotnull("fork")).selectExpr(*_NODE, "fork", "weight[0] AS weight", "value[0] AS value")
-    return broadcast_if_small(materialize(forks))
+def _roots(pieces: DataFrame) -> DataFrame:
+    roots = pieces.selectExpr(*_NODE, "fork", "weight[0] AS weight", "value[0] AS value")
+    return broadcast_if_small(materialize(roots))
 
 
 def _past_fork(rows: DataFrame) -> DataFrame:
     """Move rows that are joined to a fork into its left or right child."""
     goes_right = F.col("_codes")[F.col("fork.predictor")].between(F.col("fork.first"), F.col("fork.last"))
     child = F.when(goes_right, F.col("fork.right")).otherwise(F.col("fork.left"))
-    return rows.withColumn("node", F.coalesce(child, "node")).drop("fork", "weight", "value")
+    moved = {"node": F.coalesce(child, "node"), "depth": F.col("depth") + F.isnotnull("fork").cast("int")}
+    return rows.withColumns(moved).drop("fork", "weight", "value")

@@ -1,10 +1,13 @@
 """Forests of any depth: against brute force, across plans, and as the subject of a search."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from lintel.explain.trees import TreeExplainer
 from lintel.models.binned_trees import Bins
 from lintel.models.deep_forest import DeepForest
 from lintel.models.fitting import fit_all, with_outputs
@@ -74,6 +77,12 @@ def test_sharing_trees_and_splitting_large_nodes_in_spark_change_no_output(data,
     assert outputs(data, shared) == pytest.approx(apart)
 
 
+def test_a_large_node_of_equal_targets_is_one_leaf(data, monkeypatch):
+    monkeypatch.setattr("lintel.models.deep_forest.MAX_GATHERED_ROWS", 300)
+    predictor = DeepForest(n_estimators=2).fit(replace(data, rows=data.rows.withColumn("target", F.lit(7.0))))
+    assert [piece.value for piece in predictor.trees.pieces.collect()] == [[7.0], [7.0]]
+
+
 def test_the_search_saves_its_best_forest(spark, small_tables, tmp_path):
     grid = {"n_estimators": [8], "max_depth": [1, None], "min_samples_split": [5], "max_features": [0.5]}
     trials = tune_forest_price_model(spark, small_tables, str(tmp_path), grid=grid).collect()
@@ -85,3 +94,5 @@ def test_the_search_saves_its_best_forest(spark, small_tables, tmp_path):
     assert model.predictor.forest == DeepForest(8, None, 5, 0.5)
     assert model.predict(price_training_rows(spark, small_tables)).corr("prix", "prediction") > 0.8
     assert sum(model.predictor.importances(model.preprocessor.width)) == pytest.approx(1)
+    with pytest.raises(ValueError, match="kernel method"):
+        TreeExplainer.of(model)
