@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lintel.llm.copy_weights import with_copy_weights
 from lintel.llm.documents import document_key, map_texts, share
 from lintel.llm.packed import NUMBER, Characters, Packed, runs
 from lintel.operators.sizing import broadcast_if_small
@@ -28,8 +29,7 @@ from lintel.sources.workspace import materialize
 STEM_LENGTHS = range(4, 9)
 # Strength, in words, of the Dirichlet prior that pulls both classes towards their pooled frequencies.
 PRIOR_WORDS = 1_000
-# A cue must favour toxic text by these log-odds, and reach this likelihood-ratio statistic (p < 0.001).
-MIN_LOG_ODDS = 3.0
+# A cue may favour either class, however slightly, if it reaches this likelihood-ratio statistic (p < 0.001).
 MIN_SIGNIFICANCE = 10.83
 CUES_PER_DOCUMENT = 2
 MAX_PASSAGE_P_VALUE = 0.05
@@ -58,8 +58,9 @@ class Lexicon:
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
         for text in np.flatnonzero(np.diff(hit_bounds)).tolist():
             own = hits[hit_bounds[text] : hit_bounds[text + 1]]
-            # Hits alternate with the runs of neutral words between them, each run as one score.
-            steps = np.column_stack([scores[own], (np.diff(own, append=own[-1] + 1) - 1) * self.neutral])
+            # Hits alternate with the runs of other words between them, each run as one score.
+            between = np.add.reduceat(np.minimum(scores[own[0] : own[-1] + 1], 0), own - own[0])
+            steps = np.column_stack([scores[own], between])
             for first, last, total in maximal_segments(steps.ravel().tolist()):
                 found[text].append((words.starts[own[first // 2]], words.ends[own[last // 2]], total))
         return np.diff(words.bounds), found
@@ -121,6 +122,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000)
     Of more than `max_labels` labelled ids, that many are drawn by hash, which also bounds the
     lexicon at twice as many cues. Labels with a null or without a document are ignored, and an id
     with both labels is toxic. Unless both classes occur, no cue is learned and no text scores above 0.5.
+
+    A text and its exact and near copies with the same label weigh as much as one text, in the
+    lexicon and in its calibration. Otherwise the harmless words of a much-copied text would look significant.
     """
     chosen = (
         labels.select("doc_id", F.col("toxic").cast("boolean"))
@@ -130,14 +134,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000)
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_labels)
     )
-    examples = docs.select("doc_id", "text").join(broadcast_if_small(materialize(chosen)), "doc_id")
+    labelled = docs.select("doc_id", "text").join(broadcast_if_small(materialize(chosen)), "doc_id")
+    examples = with_copy_weights(labelled, "toxic")
     lexicon = _learn_lexicon(examples)
 
-    scanned = materialize(lexicon.segments(examples, toxic=F.col("toxic")))
-    n_segments, n_words = scanned.where(~F.col("toxic")).agg(F.sum(F.size("segments")), F.sum("n_words")).first()
-    # Every segment scores at least as much as the weakest cue, so their number fixes the tail at that score.
-    rate = ((n_segments or 0) + 1) / ((n_words or 0) + 1) * math.exp(min(lexicon.cues.values(), default=0))
-    histogram = _with_evidence(scanned, rate).groupBy(F.round("evidence", 2), "toxic").count()
+    weight = F.col("weight")
+    scanned = materialize(lexicon.segments(examples, toxic=F.col("toxic"), weight=weight))
+    clean = scanned.where(~F.col("toxic"))
+    n_segments, n_words = clean.agg(F.sum(weight * F.size("segments")), F.sum(weight * F.col("n_words"))).first()
+    # Every segment scores at least as much as the weakest toxic cue, so their number fixes the tail at that score.
+    weakest = min((score for score in lexicon.cues.values() if score > 0), default=0)
+    rate = ((n_segments or 0) + 1) / ((n_words or 0) + 1) * math.exp(weakest)
+    histogram = _with_evidence(scanned, rate).groupBy(F.round("evidence", 2), "toxic").sum("weight")
     return ToxicityModel(lexicon, rate, *_fit_sigmoid(*np.array(histogram.collect(), float).reshape(-1, 3).T))
 
 
@@ -201,10 +209,11 @@ def _with_cues(words: DataFrame) -> DataFrame:
 
 
 def _learn_lexicon(examples: DataFrame) -> Lexicon:
+    toxic, weight = F.col("toxic").cast("int"), F.col("weight")
     words = materialize(
-        _distinct_words(examples, toxic=F.col("toxic"))
+        _distinct_words(examples, toxic=F.col("toxic"), weight=weight)
         .groupBy("word")
-        .agg(F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean"))
+        .agg(F.sum(weight * toxic).alias("n_toxic"), F.sum(weight * (1 - toxic)).alias("n_clean"))
     )
     all_toxic, all_clean = words.agg(F.sum("n_toxic"), F.sum("n_clean")).first()
     if not all_toxic or not all_clean:
@@ -228,14 +237,14 @@ def _learn_lexicon(examples: DataFrame) -> Lexicon:
     return Lexicon({cue.cue: cue.log_odds for cue in cues}, float(neutral))
 
 
-def _candidate_cues(words: DataFrame, all_toxic: int, all_clean: int) -> DataFrame:
+def _candidate_cues(words: DataFrame, all_toxic: float, all_clean: float) -> DataFrame:
     toxic, clean = F.col("n_toxic"), F.col("n_clean")
     pooled = (toxic + clean) / (all_toxic + all_clean)
 
-    def log_share(n: Column, total: int) -> Column:
+    def log_share(n: Column, total: float) -> Column:
         return F.log((n + PRIOR_WORDS * pooled) / (total + PRIOR_WORDS))
 
-    def deviance(n: Column, total: int) -> Column:
+    def deviance(n: Column, total: float) -> Column:
         return F.when(n > 0, 2 * n * F.log(n / (pooled * total))).otherwise(0.0)
 
     return (
@@ -244,7 +253,7 @@ def _candidate_cues(words: DataFrame, all_toxic: int, all_clean: int) -> DataFra
         .agg(F.sum(toxic).alias("n_toxic"), F.sum(clean).alias("n_clean"))
         .withColumn("log_odds", log_share(toxic, all_toxic) - log_share(clean, all_clean))
         .withColumn("significance", deviance(toxic, all_toxic) + deviance(clean, all_clean))
-        .where((F.col("log_odds") >= MIN_LOG_ODDS) & (F.col("significance") >= MIN_SIGNIFICANCE))
+        .where(F.col("significance") >= MIN_SIGNIFICANCE)
     )
 
 

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from lintel.llm.jobs import score_toxicity
-from lintel.llm.toxicity import THRESHOLD, fit_toxicity, maximal_segments
+from lintel.llm.toxicity import THRESHOLD, Lexicon, fit_toxicity, maximal_segments
 from lintel.sources.tables import local_table, read_table
 from tests.helpers import keyed, physical_plan
 from tests.llm.samples import ODD_ROWS, documents, many_examples, prose, tally
@@ -31,6 +31,11 @@ def model(spark):
     return fit_toxicity(documents(spark, rows), local_table(spark, labels, LABELS))
 
 
+def fitted(spark, toxic: list[str], clean: list[str]):
+    labels = [(i, int(i < len(toxic))) for i in range(len(toxic) + len(clean))]
+    return fit_toxicity(documents(spark, list(enumerate(toxic + clean))), local_table(spark, labels, LABELS))
+
+
 def brute_force_segments(scores: list[int], offset: int = 0) -> list[tuple[int, int, int]]:
     spans = [(sum(scores[i : j + 1]), i - j, i, j) for i in range(len(scores)) for j in range(i, len(scores))]
     total, _, i, j = max(spans, default=(0, 0, 0, 0))
@@ -51,6 +56,31 @@ def test_cues_are_the_insults_and_not_the_other_words_of_a_much_copied_text(mode
     assert model.lexicon.neutral < 0
 
 
+@pytest.mark.parametrize("ending", ["", " copy {}"], ids=["exact", "near"])
+def test_a_third_of_the_rows_as_copies_of_one_toxic_text_costs_no_recall(spark, ending):
+    toxic = [f"{prose(100, i)} lout lout" for i in range(60)]
+    clean = [prose(100, i) + " lout" * (i % 40 == 0) for i in range(60, 280)]
+    copies = [insulting(999) + ending.format(i) for i in range(120)]
+    model = fitted(spark, toxic[:40] + copies, clean[:200])
+    kept = model.drop_toxic(documents(spark, list(enumerate(toxic[40:] + clean[200:]))))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(20, 40))
+    assert model.lexicon.cues == pytest.approx(fitted(spark, toxic[:40] + copies[:1], clean[:200]).lexicon.cues, 1e-4)
+
+
+def test_significant_words_are_cues_however_weak_and_whichever_class_they_favour(spark):
+    toxic = [f"{prose(30, i)} {'bah' if i % 5 else 'hug'}" for i in range(100)]
+    clean = [f"{prose(30, i)} {'hug' if i % 5 else 'bah'}" for i in range(100, 200)]
+    lexicon = fitted(spark, toxic, clean).lexicon
+    assert lexicon.cues["hug"] < lexicon.neutral < 0 < lexicon.cues["bah"] < 1.5
+
+
+def test_words_between_hits_score_their_own_log_odds(spark):
+    lexicon = Lexicon({"dolt": 4.0, "dear": -1.0, "sorry": -5.0}, neutral=-0.25)
+    docs = documents(spark, [(1, "dolt my dear dolt"), (2, "dolt sorry dolt")])
+    found = keyed(lexicon.segments(docs, doc_id=docs.doc_id), "doc_id")
+    assert [[segment["log_odds"] for segment in found[i]["segments"]] for i in (1, 2)] == [[6.75], [4.0, 4.0]]
+
+
 def test_every_passage_of_a_long_text_is_found_where_it_stands(spark, model):
     outbursts = ["DOLT, you “oaf", "Grumpnik and dolt"]
     text = f"{prose(20_000, 5)} {outbursts[0]}” {prose(20_000, 6)} {outbursts[1]}"
