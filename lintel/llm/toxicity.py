@@ -16,11 +16,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lintel.llm.copy_weights import with_copy_weights
-from lintel.llm.documents import document_key, map_texts, share
+from lintel.llm.documents import map_texts, share
 from lintel.llm.packed import NUMBER, Characters, Packed, runs
 from lintel.operators.sizing import broadcast_if_small
 from lintel.sources.workspace import materialize
@@ -31,7 +31,6 @@ STEM_LENGTHS = range(4, 9)
 PRIOR_WORDS = 1_000
 # A cue may favour either class, however slightly, if it reaches this likelihood-ratio statistic (p < 0.001).
 MIN_SIGNIFICANCE = 10.83
-CUES_PER_DOCUMENT = 2
 MAX_PASSAGE_P_VALUE = 0.05
 THRESHOLD = 0.7
 
@@ -119,8 +118,8 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000) -> ToxicityModel:
     """Learn from the documents that `labels` (doc_id, toxic) marks as toxic (1) or clean (0).
 
-    Of more than `max_labels` labelled ids, that many are drawn by hash, which also bounds the
-    lexicon at twice as many cues. Labels with a null or without a document are ignored, and an id
+    Of more than `max_labels` labelled ids, that many are drawn by hash. Every significant word and
+    stem of their texts is learned. Labels with a null or without a document are ignored, and an id
     with both labels is toxic. Unless both classes occur, no cue is learned and no text scores above 0.5.
 
     A text and its exact and near copies with the same label weigh as much as one text, in the
@@ -218,26 +217,38 @@ def _learn_lexicon(examples: DataFrame) -> Lexicon:
     all_toxic, all_clean = words.agg(F.sum("n_toxic"), F.sum("n_clean")).first()
     if not all_toxic or not all_clean:
         return Lexicon({}, 0.0)
-    candidates = broadcast_if_small(materialize(_candidate_cues(words, all_toxic, all_clean)))
-
-    # The harmless rare words of a much-copied toxic document look significant too. They are left
-    # out by letting each toxic document vouch only for the cues of its most telling words.
-    strength = F.struct("significance", F.length("cue"), "cue", "log_odds", "n_toxic", "n_clean")
-    vouched = (
-        _with_cues(_distinct_words(examples.where("toxic"), key=document_key()))
-        .join(candidates, "cue")
-        .groupBy("key", "word")
-        .agg(F.max(strength).alias("best"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("best"))))
-        .where(F.col("place") <= CUES_PER_DOCUMENT)
-    )
-    cues = sorted(vouched.select("best.cue", "best.log_odds", "best.n_toxic", "best.n_clean").distinct().collect())
-    # To first order, the log-odds of a word without a cue are the difference of the cues' shares.
-    neutral = sum(cue.n_clean / all_clean - cue.n_toxic / all_toxic for cue in cues)
-    return Lexicon({cue.cue: cue.log_odds for cue in cues}, float(neutral))
+    cues = _longest_forms(_significant_cues(words, all_toxic, all_clean).collect())
+    # To first order, the log-odds of the words outside all toxic cues are the difference of those cues' shares.
+    toxic_cues = {name: cue for name, cue in cues.items() if cue.log_odds > 0}
+    outermost = [cue for name, cue in toxic_cues.items() if not _stems_among(toxic_cues, name)]
+    neutral = sum(cue.n_clean / all_clean - cue.n_toxic / all_toxic for cue in outermost)
+
+    def implied(cue: Row) -> bool:
+        """Whether its words get the same score from its longest stem."""
+        return any(math.isclose(stem.log_odds, cue.log_odds) for stem in _stems_among(cues, cue.cue)[-1:])
+
+    return Lexicon({name: cue.log_odds for name, cue in cues.items() if not implied(cue)}, float(neutral))
+
+
+def _longest_forms(found: Iterable[Row]) -> dict[str, Row]:
+    """Cues by name. Of those that stand for the very same training words, the longest names them all."""
+    cues = {cue.cue: cue for cue in sorted(found)}
+    repeated = {
+        stem.cue
+        for name, cue in cues.items()
+        for stem in _stems_among(cues, name)
+        if (stem.n_toxic, stem.n_clean) == (cue.n_toxic, cue.n_clean)
+    }
+    return {name: cue for name, cue in cues.items() if name not in repeated}
+
+
+def _stems_among(cues: Mapping[str, Row], name: str) -> list[Row]:
+    """The cues that are shorter stems of a word or stem, the shortest first."""
+    stems = (f"{name[:length]}*" for length in STEM_LENGTHS if length < len(name.rstrip("*")))
+    return [cues[stem] for stem in stems if stem in cues]
 
 
-def _candidate_cues(words: DataFrame, all_toxic: float, all_clean: float) -> DataFrame:
+def _significant_cues(words: DataFrame, all_toxic: float, all_clean: float) -> DataFrame:
     toxic, clean = F.col("n_toxic"), F.col("n_clean")
     pooled = (toxic + clean) / (all_toxic + all_clean)
 

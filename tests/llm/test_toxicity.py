@@ -74,6 +74,18 @@ def test_significant_words_are_cues_however_weak_and_whichever_class_they_favour
     assert lexicon.cues["hug"] < lexicon.neutral < 0 < lexicon.cues["bah"] < 1.5
 
 
+def test_an_insult_that_only_comes_beside_two_commoner_ones_is_learned(spark):
+    toxic = [f"{prose(100, i)} dolt oaf" + " lout" * (i < 8) for i in range(40)]
+    model = fitted(spark, toxic, [prose(100, i) for i in range(40, 240)])
+    assert model.score(documents(spark, [(1, f"{prose(100, 999)} lout lout")])).first().score >= THRESHOLD
+
+
+def test_an_insult_is_not_hidden_by_a_commoner_harmless_stem(spark):
+    toxic = [prose(100, i) + " kindlout" * (i < 10) for i in range(40)]
+    cues = fitted(spark, toxic, [f"{prose(100, i)} kindly kindness" for i in range(40, 240)]).lexicon.cues
+    assert cues["kind*"] < 0 < cues["kindlout"]
+
+
 def test_words_between_hits_score_their_own_log_odds(spark):
     lexicon = Lexicon({"dolt": 4.0, "dear": -1.0, "sorry": -5.0}, neutral=-0.25)
     docs = documents(spark, [(1, "dolt my dear dolt"), (2, "dolt sorry dolt")])
