@@ -1,7 +1,7 @@
 """Turning messages that quote each other into conversations in reply order, without the quotes.
 
-Messages have conv_id, turn, role and text. Quoted passages are hashed and joined to the message
-that first wrote them, which tells what each message replies to. The reply trees are then
+Messages have conv_id, turn, role and text. Quoted passages are hashed and joined to the earlier
+messages that wrote them, which tells what each message replies to. The reply trees are then
 numbered, those of long conversations by pointer jumping, so that none of these is gathered in one task.
 """
 
@@ -15,7 +15,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -125,21 +125,71 @@ def _passages(lines: list[str]) -> Iterator[tuple[int, int]]:
 def _parents(parsed: DataFrame) -> DataFrame:
     """The `parent` of each `message` that quotes an earlier one."""
     passage = F.struct("message.conv_id", "passage").alias("passage")
-    originals = (
-        parsed.select("message", F.explode("written").alias("passage"))
-        .groupBy(passage)
-        .agg(F.min("message").alias("original"))
-    )
-    return (
+    written = parsed.select("message", F.explode("written").alias("passage"))
+    written = written.select(passage, F.col("message").alias("original"))
+    writers = written.groupBy("passage").agg(F.min("original").alias("original"), F.count("*").alias("n_writers"))
+    quotes = materialize(
         parsed.select("message", F.inline("quoted"))
         .withColumn("passage", passage)
-        .join(originals, "passage")
+        .join(writers, "passage")
+        .where(F.col("original") < F.col("message"))
+        .withColumn("shallowest", F.min("level").over(Window.partitionBy("message")))
+        .where("level = shallowest")
+        .drop("level", "shallowest")
+        .distinct()
+    )
+    sole, shared = quotes.where("n_writers = 1"), quotes.where("n_writers > 1")
+    if not shared.isEmpty():
+        passages = broadcast_if_small(materialize(shared.select("passage").distinct()))
+        written = materialize(written.join(passages, "passage", "left_semi"))
+        unsettled = broadcast_if_small(materialize(shared.select("message").distinct()))
+        latest = _at_latest_writers(shared, written).unionByName(sole.join(unsettled, "message", "left_semi"))
+        settled = sole.join(unsettled, "message", "left_anti")
+        quotes = _with_rivals(materialize(latest), written).unionByName(settled)
+    return _most_quoted(quotes).select("message", F.col("best.original").alias("parent"))
+
+
+def _most_quoted(quotes: DataFrame) -> DataFrame:
+    """Per message, as `best`, the greatest (n_words, original) among the originals that it quotes."""
+    totals = quotes.groupBy("message", "original").agg(F.sum("n_words").alias("n_words"))
+    return totals.groupBy("message").agg(F.max(F.struct("n_words", "original")).alias("best"))
+
+
+def _at_latest_writers(quotes: DataFrame, written: DataFrame) -> DataFrame:
+    """Make each quote's `original` the latest earlier writer of its passage."""
+    writes = written.withColumn("message", F.col("original"))
+    events = quotes.drop("original").unionByName(writes, allowMissingColumns=True)
+    # A quote has no original yet, so it sorts before what its own message writes.
+    scanned = scan(events, ["passage"], ["message", "original"], latest=max_before("original"))
+    return scanned.where(F.isnull("original")).drop("original").withColumnRenamed("latest", "original")
+
+
+def _with_rivals(quotes: DataFrame, written: DataFrame) -> DataFrame:
+    """To quotes at their latest writers, add those of every earlier writer that could be the most quoted.
+
+    Take a message's passages from the commonest to the rarest. A writer whose rarest is a given one has
+    at most the words up to there, and is no later than its latest writer. Only where that beats a known
+    writer are the others looked up, so a stock phrase does not pair all who quote it with all who wrote it.
+    """
+    shared = quotes.where("n_writers > 1").drop("original")
+
+    def with_quotes_of(candidates: DataFrame) -> DataFrame:
+        found = shared.join(candidates, "message").join(written, ["passage", "original"], "left_semi")
+        return quotes.unionByName(found).distinct()
+
+    rarity = F.struct(-F.col("n_writers"), "passage")
+    likely = quotes.groupBy("message").agg(F.max_by("original", rarity).alias("original"))
+    reach = F.sum("n_words").over(Window.partitionBy("message").orderBy(rarity))
+    rivals = (
+        quotes.withColumn("n_words", reach)
+        .join(_most_quoted(with_quotes_of(likely)), "message")
+        .where(F.struct("n_words", "original") > F.col("best"))
+        .select("message", "passage", F.col("original").alias("latest"))
+        .join(broadcast_if_small(written), "passage", "left")
+        .select("message", F.coalesce("original", "latest").alias("original"))
         .where(F.col("original") < F.col("message"))
-        .groupBy("message", "original", "level")
-        .agg(F.sum("n_words").alias("n_words"))
-        .groupBy("message")
-        .agg(F.max(F.struct(-F.col("level"), "n_words", "original"))["original"].alias("parent"))
     )
+    return with_quotes_of(rivals.union(likely).distinct())
 
 
 def _preorder(nodes: DataFrame) -> DataFrame:

@@ -50,6 +50,36 @@ def test_replies_follow_the_message_that_they_quote(spark):
     assert parts[2, 0]["text"] == "<|im_start|>assistant\nOh.<|im_end|>\n"
 
 
+def test_a_message_that_repeats_an_earlier_one_can_be_replied_to(spark):
+    texts = ["Continue.", "> Continue.\nFirst part", "Continue.", "> Continue.\nContinue.", "Continue."]
+    rows = [(1, turn, "user", text) for turn, text in enumerate(texts)]
+    texts = ["Hi\nPlease go on now", "Please go on now", "> Hi\n> Please go on now\nAll right"]
+    rows += [(2, turn, "user", text) for turn, text in enumerate(texts)]
+    linked = link_replies(messages(spark, rows)).where("reply_to IS NOT NULL").collect()
+    assert {(row.conv_id, row.turn): row.reply_to for row in linked} == {(1, 1): 0, (1, 3): 2, (2, 2): 0}
+
+
+def test_parents_equal_those_from_comparing_all_pairs(spark, as_if_large):
+    chance, rows, expected = random.Random(2), [], {}
+    lines = [f"line{number} " * (1 + number % 4) for number in range(60)]
+    for conv_id, n_lines in [(1, 4), (None, 12), (3, 60)]:
+        earlier = []
+        for turn in range(60):
+            text = "\n".join(chance.choice(["", "> ", "> > "]) + line for line in chance.choices(lines[:n_lines], k=7))
+            _, written, quoted = parse_message(text)
+            pairs = [
+                (-level, n_words, original)
+                for original, passages in enumerate(earlier)
+                for level in (1, 2)
+                if (n_words := sum(n for passage, at, n in quoted if at == level and passage in passages))
+            ]
+            expected[conv_id, turn] = max(pairs)[2] if pairs else None
+            rows += [(conv_id, turn, "user", text)] * chance.choice([1, 1, 1, 2])
+            earlier.append(written)
+    linked = keyed(link_replies(messages(spark, rows)), "conv_id", "turn")
+    assert {key: row["reply_to"] for key, row in linked.items()} == expected
+
+
 def test_deep_wide_and_random_trees_are_numbered_as_by_a_walk(spark, as_if_large, monkeypatch):
     monkeypatch.setattr("lintel.llm.quotations.MAX_WALKED_MESSAGES", 25)
     chance = random.Random(1)
