@@ -161,7 +161,9 @@ def _forest_trees(spark: SparkSession, predictor: ForestPredictor) -> list[dict[
         if saved.leftChild >= 0:
             feature, children = saved.split.featureIndex, (saved.leftChild, saved.rightChild)
             (threshold,) = saved.split.leftCategoriesOrThreshold
-            if feature >= predictor.n_numbers:
+            if feature < len(predictor.cuts):
+                threshold = predictor.cuts[feature][math.floor(threshold)]
+            else:
                 # The split of a slot names the value, 0 or 1, that goes left.
                 threshold, children = 0.5, children[::-1] if threshold else children
             node = node._replace(feature=feature, threshold=threshold, children=children)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import Any, ClassVar
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import Bucketizer, OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -19,16 +20,18 @@ from lintel.sources.workspace import job_folder, materialize
 
 # MLlib grows no deeper trees than this.
 MAX_TREE_DEPTH = 30
+# MLlib squares its number of bins in 32 bits.
+_MAX_BINS = math.isqrt(2**31 - 1)
 
 ForestModel = RandomForestClassificationModel | RandomForestRegressionModel
 
 
 @dataclass(frozen=True)
 class ForestPredictor:
-    """A forest over so many numbers, followed by the slots of places of these sizes."""
+    """A forest over numbers that are split at these `cuts`, followed by the slots of places of these sizes."""
 
     model: ForestModel
-    n_numbers: int
+    cuts: list[list[float]]
     place_sizes: list[int]
 
     @property
@@ -43,7 +46,7 @@ class ForestPredictor:
         if self.classifies:
             names = {model.probabilityCol: "output", model.predictionCol: "", model.rawPredictionCol: ""}
             output = vector_to_array(output)
-        scored = model.transform(_with_features(encoded, self.n_numbers, self.place_sizes), names)
+        scored = model.transform(_with_features(encoded, self.cuts, self.place_sizes), names)
         return scored.select(*encoded.columns, output.alias("output"))
 
     def importances(self, width: int) -> list[float]:
@@ -53,14 +56,14 @@ class ForestPredictor:
     def save(self, folder: str) -> dict[str, Any]:
         """Write the model in MLlib's format."""
         self.model.save(folder)
-        shape = {"n_numbers": self.n_numbers, "place_sizes": self.place_sizes}
+        shape = {"cuts": self.cuts, "place_sizes": self.place_sizes}
         return {"kind": "forest", "classifies": self.classifies, **shape}
 
     @classmethod
-    def load(cls, folder: str, classifies: bool, n_numbers: int, place_sizes: list[int]) -> ForestPredictor:
+    def load(cls, folder: str, classifies: bool, cuts: list[list[float]], place_sizes: list[int]) -> ForestPredictor:
         """Read what `save` wrote and returned."""
         kind = RandomForestClassificationModel if classifies else RandomForestRegressionModel
-        return cls(kind.load(folder), n_numbers, place_sizes)
+        return cls(kind.load(folder), cuts, place_sizes)
 
 
 @dataclass(frozen=True)
@@ -70,6 +73,7 @@ class Forest:
     Every slot can be split on, however rare. MLlib visits every feature of every row, so the cost
     grows with the number of place names, and only `max_depth` bounds it. A node with fewer than
     `min_samples_split` rows of its tree's resample stays a leaf; leaves may be of any size.
+    Numbers are split at the preprocessor's cuts, which are exact quantiles of all its rows.
     """
 
     name: ClassVar[str] = "RandomForest"
@@ -81,16 +85,20 @@ class Forest:
 
     def fit(self, data: TrainingSet) -> ForestPredictor:
         """Learn a number or a class."""
-        shape = len(data.preprocessor.scales), data.preprocessor.place_sizes
+        shape = [sorted(set(edges)) for edges in data.preprocessor.cuts], data.preprocessor.place_sizes
         rows = _with_features(data.laid_out(["target", "numbers", "slots"], rows_per_task=1_500), *shape)
+        rows = materialize(rows.select("target", "features"))
+        # MLlib looks for thresholds in a sample of maxBins² rows, which could miss a rare bucket unless it is all rows.
+        n_bins = max([2, math.isqrt(rows.count()) + 1, *(len(edges) + 1 for edges in data.preprocessor.cuts)])
         estimator = (RandomForestClassifier if data.n_classes else RandomForestRegressor)(
             labelCol="target",
             numTrees=self.n_estimators,
             maxDepth=self.max_depth or MAX_TREE_DEPTH,
+            maxBins=min(n_bins, _MAX_BINS),
             featureSubsetStrategy=str(self.max_features),
             seed=self.seed,
         )
-        model = estimator.fit(materialize(rows.select("target", "features")))
+        model = estimator.fit(rows)
         if self.min_samples_split > 2:
             model = _without_small_splits(rows.sparkSession, model, self.min_samples_split)
         return ForestPredictor(model, *shape)
@@ -109,10 +117,18 @@ def _without_small_splits(spark: SparkSession, model: ForestModel, least_rows: i
     return type(model).load(pruned)
 
 
-def _with_features(encoded: DataFrame, n_numbers: int, place_sizes: list[int]) -> DataFrame:
-    """Add the vector `features`. Its slots are marked as binary, so MLlib needs no sample to find their splits."""
-    numbers = {f"_number_{index}": F.col("numbers")[index] for index in range(n_numbers)}
+def _with_features(encoded: DataFrame, cuts: list[list[float]], place_sizes: list[int]) -> DataFrame:
+    """Add the vector `features`: how many of its cuts each number exceeds, then the slots, marked as binary."""
+    numbers = {f"_number_{index}": F.col("numbers")[index] for index in range(len(cuts))}
     rows, blocks = encoded.withColumns(numbers), []
+    if cuts:
+        buckets = {name: f"{name}_bucket" for name in numbers}
+        splits = [[-math.inf, *(math.nextafter(edge, math.inf) for edge in edges), math.inf] for edges in cuts]
+        rows = Bucketizer(splitsArray=splits, inputCols=[*buckets], outputCols=[*buckets.values()]).transform(rows)
+        # Buckets come marked as categories, whose order MLlib would not keep.
+        numeric = {"ml_attr": {"type": "numeric"}}
+        ordered = [F.col(bucket).alias(name, metadata=numeric) for name, bucket in buckets.items()]
+        rows = rows.drop(*numbers).select("*", *ordered)
     for index, (size, end) in enumerate(zip(place_sizes, accumulate(place_sizes), strict=True)):
         # An unseen value takes an extra, last category, which the encoder drops.
         category = F.coalesce(F.col("slots")[index] - (end - size), F.lit(size))

@@ -11,7 +11,7 @@ from lintel.models import boosting, price_selection
 from lintel.models.boosting import Boosting, boost
 from lintel.models.bootstrap import refit_on_resamples, with_resample_counts
 from lintel.models.forest import Forest
-from lintel.models.preprocessing import Preprocessor
+from lintel.models.preprocessing import CUT_FRACTIONS, Preprocessor
 from lintel.models.price import PriceModel, TermModel, price_training_set
 from lintel.models.ridge import Ridge
 from lintel.plans import price_models
@@ -236,6 +236,15 @@ def test_every_forest_setting_takes_effect(training):
     assert sizes == sorted(set(sizes))
 
 
+def test_a_forest_of_many_rows_splits_numbers_at_every_exact_cut(spark):
+    rows = spark.range(30_000).selectExpr("id", "double(id + 1) AS surface_m2", "double(id + 1000) AS prix")
+    model = PriceModel.fit(rows, Forest(n_estimators=1, max_depth=12))
+    thresholds = sorted(node.threshold for node in TreeExplainer.of(model).trees[0].values() if node.children)
+    assert thresholds == model.preprocessor.cuts[0]
+    ends = model.predict(rows).groupBy("prediction").agg(F.max("surface_m2").alias("end")).collect()
+    assert sorted(row.end for row in ends) == [math.ceil(30_000 * fraction) for fraction in [*CUT_FRACTIONS, 1]]
+
+
 def test_the_least_split_size_stops_small_nodes_but_allows_small_leaves(training):
     full, pruned = (
         TreeExplainer.of(PriceModel.fit(training, Forest(n_estimators=1, min_samples_split=least))).trees[0].values()
