@@ -33,6 +33,8 @@ from lintel.sources.workspace import materialize
 
 # A task gathers at most so many rows of a node. This decides the plan, never the result.
 MAX_GATHERED_ROWS = 100_000
+# Nodes of the first levels count as large at any size, so that no task gathers a tree's whole resample.
+MIN_FORKED_LEVELS = 2
 
 # A piece is a whole subtree, or a single node with a `fork` that leads to two further pieces.
 _FORK = {"predictor": pa.int32(), "first": pa.int32(), "last": pa.int32(), "left": pa.int64(), "right": pa.int64()}
@@ -184,8 +186,8 @@ def _grow(forest: DeepForest, data: TrainingSet) -> TreeTable:
     n_rows, mean = coded.agg(F.count("*"), F.avg("target")).first()
     # The rows of all trees are never stored: each level leads the one stored copy through the forks again.
     rows, levels = _resampled(_at_roots(coded, forest), forest.seed), []
-    while n_rows > MAX_GATHERED_ROWS:
-        large = materialize(rows.groupBy(*_NODE).count().where(F.col("count") > MAX_GATHERED_ROWS))
+    while n_rows > (most_rows := MAX_GATHERED_ROWS if len(levels) >= MIN_FORKED_LEVELS else 0):
+        large = materialize(rows.groupBy(*_NODE).count().where(F.col("count") > most_rows))
         if large.isEmpty():
             break
         crowded = rows.join(broadcast_if_small(large), _NODE, "left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lintel.explain.trees import TreeExplainer
 from lintel.models.binned_trees import Bins
-from lintel.models.deep_forest import DeepForest
+from lintel.models.deep_forest import MIN_FORKED_LEVELS, DeepForest
 from lintel.models.fitting import fit_all, with_outputs
 from lintel.models.price import PriceModel, price_training_set
 from lintel.models.subtrees import Limits, Splitter
@@ -73,10 +73,18 @@ def test_sharing_trees_and_splitting_large_nodes_in_spark_change_no_output(data,
     monkeypatch.setattr("lintel.models.deep_forest.MAX_GATHERED_ROWS", 300)
     shared = list(fit_all([(forest, data) for forest in forests]).values())
     assert len({predictor.trees for predictor in shared}) == 1
-    assert shared[0].trees.n_forked > 1
+    assert shared[0].trees.n_forked > MIN_FORKED_LEVELS
     assert outputs(data, shared) == pytest.approx(apart)
 
 
+def test_no_task_grows_a_whole_tree_however_few_the_rows(data, monkeypatch):
+    forest = DeepForest(3, None, 5, 0.5)
+    forked = forest.fit(data)
+    assert forked.trees.pieces.where(F.size("split") > 1).agg(F.min("depth")).first()[0] == 2
+    monkeypatch.setattr("lintel.models.deep_forest.MIN_FORKED_LEVELS", 0)
+    assert outputs(data, [forked]) == pytest.approx(outputs(data, [forest.fit(data)]))
+
+
 def test_a_large_node_of_equal_targets_is_one_leaf(data, monkeypatch):
     monkeypatch.setattr("lintel.models.deep_forest.MAX_GATHERED_ROWS", 300)
     predictor = DeepForest(n_estimators=2).fit(replace(data, rows=data.rows.withColumn("target", F.lit(7.0))))
