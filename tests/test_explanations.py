@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from lintel.explain import trees
 from lintel.explain.importance import contribution_ranking, importance_ranking
 from lintel.explain.kernel import kernel_contributions
 from lintel.explain.trees import TreeExplainer
@@ -208,3 +209,20 @@ def test_kernel_contributions_explain_every_listing_for_any_model(spark, small_t
     assert set(found.id) == set(brute_force.listings(small_tables, "recent_listings").index)
     assert_adds_up(found)
     assert found.contribution.abs().groupby(found.predictor).median().idxmax() in ("surface_m2", "nb_chambres")
+
+
+def test_contributions_looked_up_by_pattern_equal_those_of_single_rows():
+    chance = np.random.default_rng(2)
+    tree = {at: trees.Node(chance.integers(1, 9), chance.normal(size=3)) for at in range(63, 127)}
+    for at in reversed(range(63)):
+        children = 2 * at + 1, 2 * at + 2
+        tree[at] = trees.Node(sum(tree[child].weight for child in children), 0.0, at % 7, chance.normal(), children)
+    leaves, values = list(trees._leaves(tree, 0, {}, range(7))), chance.normal(size=(7, 300))
+    owner_of = {feature: min(feature, 4) for feature in range(7)}
+    together = trees._shapley_values(leaves, values, owner_of)
+    for row in range(5):
+        exact = shapley(range(7), lambda known: expected_output(tree, values[:, row], known))
+        by_owner = [sum(exact[feature] for feature in exact if owner_of[feature] == owner) for owner in range(5)]
+        alone = trees._shapley_values(leaves, values[:, [row]], owner_of)
+        np.testing.assert_allclose(together[1:6, :, row], by_owner, atol=1e-12)
+        np.testing.assert_allclose(together[:, :, [row]], alone, atol=1e-12)
