@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from lintel.plans import extraction, feature_store, featurization, price_evaluation
+from lintel.models.boosting import Boosting
+from lintel.plans import explanations, extraction, feature_store, featurization, price_evaluation
 from tests.helpers import physical_plan
 
 
@@ -34,3 +35,8 @@ def test_filters_reach_the_scan(spark, small_tables, job, pushed):
 def test_long_texts_stay_unread(spark, small_tables, job, unread):
     schemas = re.findall("ReadSchema.*", physical_plan(job(spark, small_tables)))
     assert schemas and not any(unread in schema for schema in schemas)
+
+
+def test_contributions_are_stored_per_listing_and_only_then_spread_over_rows(spark, small_tables):
+    plan = physical_plan(explanations.tree_shap_values(spark, small_tables, learner=Boosting(n_estimators=1)))
+    assert "Generate" in plan and "ArrowEvalPython" not in plan
