@@ -43,3 +43,20 @@ def test_leaves_and_histograms_equal_those_of_plain_rows_at_any_depth(codes, pac
         np.testing.assert_array_equal(found.cells, expected.cells)
         np.testing.assert_allclose(found.sums, expected.sums)
         tree = tree.deepened(found, BINS, 1.0, 0.0, np.inf)
+
+
+@pytest.mark.parametrize("packed", [apart, bundled])
+def test_a_level_follows_from_its_lighter_leaves_and_their_parents(codes, packed):
+    rows, tree, chance = packed(codes), Tree(), np.random.default_rng(2)
+    residuals = codes[0] + chance.normal(size=codes.shape[1]) + 1j * chance.uniform(0.5, 1, codes.shape[1])
+    found = tree.histogram(rows, residuals, len(BINS))
+    for _ in range(9):
+        tree = tree.deepened(found, BINS, 1.0, 0.0, np.inf)
+        picked, parent = tree.rows_in(tree.lighter_leaves, rows)
+        assert residuals[picked].imag.sum() <= residuals.imag.sum() / 2
+        lighter = [bundle._replace(of_row=bundle.of_row[picked]) for bundle in rows]
+        summed = Histogram.of_rows(lighter, parent, residuals[picked], len(BINS))
+        found = summed.with_siblings(found, tree.lighter_leaves, len(BINS))
+        expected = Histogram.of((walked(tree, codes) * len(BINS) + codes).ravel(), np.tile(residuals, len(codes)))
+        np.testing.assert_array_equal(found.cells, expected.cells)
+        np.testing.assert_allclose(found.sums, expected.sums)
