@@ -6,6 +6,7 @@ import pytest
 from lintel.models.binned_trees import Bins
 from lintel.models.forest import Forest
 from lintel.models.forest_tasks import Branches, Grower
+from lintel.models.packed_rows import bundled
 from lintel.models.price import PriceModel, price_training_set
 from lintel.models.property_type import LabelledSet, TypeModel
 from lintel.models.subtrees import LEAF
@@ -65,3 +66,24 @@ def test_resamples_and_features_are_drawn_at_their_stated_rates():
 def test_trees_with_an_empty_resample_answer_with_the_mean(spark):
     rows = spark.range(1).selectExpr("id", "3 AS etage", "500D AS prix")
     assert PriceModel.fit(rows, Forest(n_estimators=20)).predict(rows).first().prediction == 500
+
+
+@pytest.mark.parametrize("n_classes", [0, 3])
+def test_a_level_follows_from_its_smaller_children_and_their_parents(n_classes):
+    chance, bins = np.random.default_rng(0), Bins([list(np.linspace(0, 1, 30))] * 2, [9])
+    numbers, slots = chance.random((2, 9_000)), chance.integers(9, size=(1, 9_000))
+    codes, target = bins.codes(numbers, slots), numbers.sum(axis=0) + chance.random(9_000) / 20
+    target = np.floor(6 * target) % 3 if n_classes else target
+    grower, grown = Grower(bins, n_classes, bins.width, 2, seed=1), Branches(bins, 1, np.array([LEAF]))
+    rows, splits = (codes, target, grower.copies(0, 0, 9_000)), []
+    found = grower.histogram(grown, 0, *rows)
+    for depth in range(10):
+        split, sides = grower.split(0, depth, len(grown.newest(0)), *found)
+        splits.append(split)
+        smaller = grower.smaller_children(sides[split != LEAF].reshape(-1, grower.n_channels))
+        grown = Branches(bins, 1, np.concatenate([*splits, np.full(2 * len(smaller), LEAF)]))
+        summed = grower.histogram(grown, 0, *rows, bundled(codes), smaller)
+        found = grower.with_siblings(summed, grower.of_parents(found, split), smaller)
+        cells, sums = grower.histogram(grown, 0, *rows)
+        np.testing.assert_array_equal(found[0], cells)
+        np.testing.assert_allclose(found[1], sums)
