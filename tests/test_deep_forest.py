@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lintel.explain.trees import TreeExplainer
+from lintel.models import deep_forest
 from lintel.models.binned_trees import Bins
 from lintel.models.deep_forest import MIN_FORKED_LEVELS, DeepForest
 from lintel.models.fitting import fit_all, with_outputs
@@ -104,3 +105,21 @@ def test_the_search_saves_its_best_forest(spark, small_tables, tmp_path):
     assert sum(model.predictor.importances(model.preprocessor.width)) == pytest.approx(1)
     with pytest.raises(ValueError, match="kernel method"):
         TreeExplainer.of(model)
+
+
+def test_the_resamples_are_read_once_per_forked_level_and_once_to_finish(spark, monkeypatch):
+    rows = spark.range(200).selectExpr("id", "id % 16 AS etage", "1D + id % 16 AS prix")
+    n_reads, resampled, sizes = spark.sparkContext.accumulator(0), deep_forest._resampled, []
+
+    @F.udf("boolean")
+    def is_read(_):
+        n_reads.add(1)
+        return True
+
+    def counted(rows, seed):
+        sizes.append(resampled(rows, seed).count())
+        return resampled(rows, seed).where(is_read.asNondeterministic()("tree"))
+
+    monkeypatch.setattr(deep_forest, "_resampled", counted)
+    trees = DeepForest(n_estimators=2).fit(price_training_set(rows)).trees
+    assert n_reads.value == (trees.n_forked + 1) * sum(sizes)
