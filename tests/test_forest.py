@@ -87,3 +87,17 @@ def test_a_level_follows_from_its_smaller_children_and_their_parents(n_classes):
         cells, sums = grower.histogram(grown, 0, *rows)
         np.testing.assert_array_equal(found[0], cells)
         np.testing.assert_allclose(found[1], sums)
+
+
+def test_prices_are_summed_from_the_bundles_without_reading_each_predictor():
+    chance, bins = np.random.default_rng(0), Bins([list(np.linspace(0, 1, 30))] * 2, [9])
+    area = chance.random(5_000)
+    codes = bins.codes(np.array([area, area / 2]), chance.integers(9, size=(1, 5_000)))
+    grower = Grower(bins, 0, bins.width, 2, seed=1)
+    for splits in ([LEAF], [12, LEAF, LEAF]):
+        for copies in (grower.copies(0, 0, 5_000), np.zeros(5_000, np.uint8)):
+            grown = Branches(bins, 1, np.array(splits))
+            cells, sums = grower.histogram(grown, 0, codes, area, copies)
+            found = grower.histogram(grown, 0, np.zeros_like(codes), area, copies, bundled(codes))
+            np.testing.assert_array_equal(found[0], cells)
+            np.testing.assert_allclose(found[1], sums)
