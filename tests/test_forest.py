@@ -101,3 +101,19 @@ def test_prices_are_summed_from_the_bundles_without_reading_each_predictor():
             found = grower.histogram(grown, 0, np.zeros_like(codes), area, copies, bundled(codes))
             np.testing.assert_array_equal(found[0], cells)
             np.testing.assert_allclose(found[1], sums)
+
+
+def test_all_nodes_of_a_level_are_split_at_once_and_as_each_would_be_alone(monkeypatch):
+    chance, bins = np.random.default_rng(0), Bins([list(range(15))], [])
+    grower, weights = Grower(bins, 0, bins.width, 2, seed=1), chance.integers(1, 9, size=(40, 16))
+    sums = np.dstack([weights, weights * chance.random((40, 16))])
+    sums[0, :, 1] *= 1e18
+    sums[7, :, 1] = weights[7]
+    alone = [grower.split(0, 0, 1, np.arange(32), of_node.ravel()) for of_node in sums]
+    searches, splits_of = [], Bins.splits
+    monkeypatch.setattr(Bins, "splits", lambda self, first: searches.append(first) or splits_of(self, first))
+    splits, sides = grower.split(0, 0, 40, np.arange(sums.size), sums.ravel())
+    assert len(searches) == 1
+    assert np.flatnonzero(splits == LEAF).tolist() == [7]
+    for found, expected in zip((splits, sides), zip(*alone, strict=True), strict=True):
+        np.testing.assert_array_equal(found, np.concatenate(expected))
