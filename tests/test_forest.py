@@ -5,7 +5,7 @@ import pytest
 
 from lintel.models.binned_trees import Bins
 from lintel.models.forest import Forest
-from lintel.models.forest_tasks import Branches, Grower
+from lintel.models.forest_tasks import Branches, Grower, pack_sums, unpack_sums
 from lintel.models.packed_rows import bundled
 from lintel.models.price import PriceModel, price_training_set
 from lintel.models.property_type import LabelledSet, TypeModel
@@ -117,3 +117,10 @@ def test_all_nodes_of_a_level_are_split_at_once_and_as_each_would_be_alone(monke
     assert np.flatnonzero(splits == LEAF).tolist() == [7]
     for found, expected in zip((splits, sides), zip(*alone, strict=True), strict=True):
         np.testing.assert_array_equal(found, np.concatenate(expected))
+
+
+@pytest.mark.parametrize(("amount", "bytes_per_cell"), [(200, 2), (300, 3), (0.5, 9), (-1, 9), (1e300, 9)])
+def test_sums_are_shuffled_in_few_bytes_and_without_loss(amount, bytes_per_cell):
+    sums = 7 * np.arange(10_000), np.append(np.ones(9_999), amount)
+    assert len(pack_sums(sums)) // 10_000 == bytes_per_cell
+    np.testing.assert_array_equal(unpack_sums(pack_sums(sums)), sums)
