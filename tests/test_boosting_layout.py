@@ -3,6 +3,8 @@
 import numpy as np
 
 from lintel.models import boosting
+from lintel.models.fitting import with_outputs
+from lintel.models.learning_curve import learning_curve
 from lintel.models.price import price_training_set
 from lintel.models.property_type import LabelledSet
 
@@ -22,3 +24,25 @@ def test_tasks_get_equal_work_from_training_sets_with_unequal_numbers_of_trees(s
     boosting.boost([(learner, price_training_set(rows)), (learner, LabelledSet.encode(rows).data)])
     assert sum(work) == 128_000
     np.testing.assert_allclose(work, [32_000] * 4, rtol=0.05)
+
+
+def test_a_learning_curve_caches_each_row_once_and_grows_each_distinct_model_once(spark, monkeypatch):
+    rows = spark.range(700).selectExpr("id", "id % 9 AS etage", "1D + id % 9 AS prix")
+    grow_round, held = boosting._grow_round, []
+
+    def measured(blocks, bins, models, number):
+        held.append((blocks.map(lambda block: len(block.target)).sum(), len(models)))
+        return grow_round(blocks, bins, models, number)
+
+    monkeypatch.setattr(boosting, "_grow_round", measured)
+    assert len(learning_curve(rows, boosting.Boosting(n_estimators=1)).collect()) == 8
+    assert held == [(700, 28)]
+
+
+def test_fits_on_shared_parts_equal_separate_fits(spark):
+    rows = spark.range(900).selectExpr("id", "id % 9 AS etage", "int(id / 200) AS part", "9D + hash(id) % 8 AS prix")
+    data, learner = price_training_set(rows), boosting.Boosting(n_estimators=2, subsample=0.8)
+    fits = [[0], [0, 2], [2, 3, 4], [0]]
+    apart = boosting.boost([(learner, data.where(data.rows.part.isin(parts))) for parts in fits])
+    outputs = np.array([row.outputs for row in with_outputs(data.rows, learner.fit_many(data, fits) + apart).collect()])
+    np.testing.assert_allclose(*np.hsplit(outputs, 2))
