@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from lintel.models.binned_trees import Bins, Histogram, Tree
+from lintel.models.binned_trees import Bins, Histogram, Tree, leaves_of
 from lintel.models.packed_rows import apart, bundled
 
 BINS = Bins([list(np.linspace(-2, 2, 40))] * 2, [200, 400])
@@ -60,3 +60,14 @@ def test_a_level_follows_from_its_lighter_leaves_and_their_parents(codes, packed
         expected = Histogram.of((walked(tree, codes) * len(BINS) + codes).ravel(), np.tile(residuals, len(codes)))
         np.testing.assert_array_equal(found.cells, expected.cells)
         np.testing.assert_allclose(found.sums, expected.sums)
+
+
+def test_shallow_trees_share_their_lookups_and_reach_the_same_leaves(codes, monkeypatch):
+    chance, trees, alone, leaf_of = np.random.default_rng(3), [], [], Tree.leaf_of
+    for depth in [*range(8), *[3] * 40]:
+        splits = BINS.splits(chance.integers(120, size=2**depth - 1))
+        splits[:, 4::5] = [[0], [0], [-1]]
+        trees.append(Tree(splits, np.zeros(2**depth), np.zeros(2**depth)))
+    monkeypatch.setattr(Tree, "leaf_of", lambda tree, rows: alone.append(tree.depth) or leaf_of(tree, rows))
+    np.testing.assert_array_equal([*leaves_of(trees, codes)], [walked(tree, codes) for tree in trees])
+    assert alone == [7]
