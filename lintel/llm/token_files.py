@@ -14,9 +14,9 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import batched, chain
+from itertools import batched, chain, compress
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +29,9 @@ from tokenizers import Tokenizer
 from lintel.llm.blobs import BlobFolder
 from lintel.llm.documents import chunks, map_texts, share
 from lintel.llm.packed import Packed, bounds_of, to_list
-from lintel.llm.pieces import TOKEN_ID, PieceCache
+from lintel.llm.pieces import TOKEN_ID
+from lintel.llm.plain_words import PLAIN_WORD, find_words, for_plain_words, is_clip_style
+from lintel.llm.word_cache import WordCache
 from lintel.operators.ordered import scan, sum_so_far
 from lintel.operators.sizing import spread
 from lintel.sources import files
@@ -135,7 +137,8 @@ class _Encoder:
             raise ValueError("end_id must lie between 0 and 2**24")
         self.definition, self.end_id, self.by_word = definition, end_id, by_word
         self.id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
-        self._cache = PieceCache(MAX_CACHE_BYTES)
+        self.clip_style = is_clip_style(definition)
+        self._cache = WordCache(self.id_type, MAX_CACHE_BYTES)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -146,32 +149,46 @@ class _Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _plain_tokenizer(self) -> Tokenizer:
+        return for_plain_words(self._tokenizer)
+
     def encode(self, texts: Packed) -> pa.Array:
         if self.by_word:
-            words = texts.words(b" \t\n\r")
-            encoded = self._cache.encode(words.values, self._encode_words)
-            ids, bounds = encoded.data.view(self.id_type), encoded.bounds[words.bounds] // self.id_type.itemsize
+            texts, starts, ends = find_words(texts, self.clip_style)
+            ids, word_bounds = self._cache.encode(texts, starts, ends, self._encode_words)
+            bounds = word_bounds[np.searchsorted(starts, texts.bounds)]
         else:
-            each = [self._ids(text) for text in texts.strings()]
+            each = [self._ids(self._tokenizer, text) for text in texts.strings()]
             ids, bounds = np.concatenate(each), bounds_of(list(map(len, each)))
         ended = np.insert(ids, bounds[1:], self.end_id)
         return Packed(ended.view(np.uint8), (bounds + np.arange(len(bounds))) * ended.itemsize).to_arrow()
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, new: list[bytes]) -> list[bytes]:
+        """Normalizing and splitting cost as much as the model itself, so plain words go without."""
+        words = list(map(bytes.decode, new))
+        if not self.clip_style:
+            return self._encode_in_groups(self._tokenizer, words)
+        is_plain = np.fromiter(map(PLAIN_WORD.fullmatch, words), bool)
+        plain = iter(self._encode_in_groups(self._plain_tokenizer, compress(words, is_plain)))
+        others = iter(self._encode_in_groups(self._tokenizer, compress(words, ~is_plain)))
+        return [next(plain if flag else others) for flag in is_plain.tolist()]
+
+    def _encode_in_groups(self, tokenizer: Tokenizer, words: Iterable[str]) -> list[bytes]:
         """A call costs as much as a word, so words are encoded in groups, with a marker word after each."""
-        marker, encodings = self._ids(_MARKER), []
-        for group in batched(map(bytes.decode, words), 256):
-            ids = self._ids(_MARKER.join([*group, ""]))
+        marker, encodings = self._ids(tokenizer, _MARKER), []
+        for group in batched(words, 256):
+            ids = self._ids(tokenizer, _MARKER.join([*group, ""]))
             ends = np.flatnonzero(ids == marker) if len(marker) == 1 else []
             if len(ends) == len(group):
                 bounds = np.append(0, ends - np.arange(len(ends))) * ids.itemsize
                 encodings += to_list(Packed(np.delete(ids, ends).view(np.uint8), bounds).to_arrow())
             else:
-                encodings += [self._ids(word).tobytes() for word in group]
+                encodings += [self._ids(tokenizer, word).tobytes() for word in group]
         return encodings
 
-    def _ids(self, text: str) -> np.ndarray:
-        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    def _ids(self, tokenizer: Tokenizer, text: str) -> np.ndarray:
+        [encoding] = tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, self.id_type)
 
 
